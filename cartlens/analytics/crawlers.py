@@ -1,0 +1,35 @@
+"""Spotting accounts that behave like crawlers, as candidates for the skip list."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlens.functions.days import is_valid_day
+from cartlens.functions.predicates import is_action, present
+from cartlens.operators.joins import lookup_join
+from cartlens.schemas import CLICK
+from cartlens.sources.scratch import materialize
+
+
+def click_bursts(log: DataFrame, min_items: int = 50, min_click_percent: int = 95) -> DataFrame:
+    """The days on which a user clicked at least ``min_items`` items and did little else.
+
+    Plain counts rule out almost every user's day, so distinct items are counted only for the rest.
+    """
+    user_day = ["user_id", "time_stamp"]
+    suspects = materialize(
+        log.where(present("user_id") & is_valid_day(F.col("time_stamp")))
+        .groupBy(*user_day)
+        .agg(F.count("*").alias("actions"), F.count_if(is_action(CLICK)).alias("n_clicks"))
+        .where(F.col("n_clicks") >= min_items)
+        .where(100 * F.col("n_clicks") >= min_click_percent * F.col("actions"))
+    )
+    clicks = log.where(is_action(CLICK)).select(*user_day, "item_id", "seller_id")
+    return (
+        lookup_join(clicks, suspects, user_day)
+        .groupBy(*suspects.columns)
+        .agg(
+            F.count_distinct("item_id").alias("items_clicked"),
+            F.count_distinct("seller_id").alias("merchants_clicked"),
+        )
+        .where(F.col("items_clicked") >= min_items)
+    )
