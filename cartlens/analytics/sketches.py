@@ -71,13 +71,13 @@ def hot_items(log: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("actions"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input; an empty sketch could not be merged.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("actions").alias("actions"),
     )
     return (
-        merged.where("actions > 0")
-        .select("actions", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+        merged.select("actions", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
         .where(F.col("count") * one_in >= F.col("actions"))
         .selectExpr("item AS item_id", "count AS estimated_count")
     )

@@ -44,9 +44,12 @@ def predict_gender(
         )
     )
     examples = users.where(F.col("split") == TRAIN).withColumn("label", binary_label("gender"))
-    regression = LogisticRegression(regParam=0.1, maxIter=30, tol=1e-4)
-    model = fit(regression, fixed_layout(examples, ["user_id"]))
-    return score(model, users).select("user_id", "gender", "split", "probability")
+    if examples.isEmpty():
+        scored = users.withColumn("probability", F.lit(0.5))
+    else:
+        regression = LogisticRegression(regParam=0.1, maxIter=30, tol=1e-4)
+        scored = score(fit(regression, fixed_layout(examples, ["user_id"])), users)
+    return scored.select("user_id", "gender", "split", "probability")
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:

@@ -26,7 +26,7 @@ def shopper_segments(log: DataFrame, segments: int = 4, seed: int = SEED) -> Dat
         .groupBy("user_id")
         .agg(*(F.avg(is_action(code).cast("int")).alias(name) for name, code in SHARES.items()))
     )
-    if users.isEmpty():
+    if len(users.select(*SHARES).distinct().take(2)) < 2:
         return users.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(users)
     clustering = KMeans(k=segments, seed=seed, predictionCol="segment")

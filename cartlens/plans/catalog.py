@@ -22,6 +22,7 @@ from cartlens.plans import (
     loading,
     prediction,
     rankings,
+    steps,
     streams,
 )
 
@@ -47,6 +48,7 @@ PLANS = public_functions(
     estimates,
     learning,
     streams,
+    steps,
 )
 
 
