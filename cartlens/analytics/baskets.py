@@ -6,7 +6,6 @@ buyers of every size count.
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from cartlens.functions.days import with_valid_day
 from cartlens.functions.predicates import is_purchase, present
 from cartlens.operators.cooccurrence import co_occurrence_links, co_occurring_pairs
 from cartlens.operators.graphs import connected_components
+from cartlens.operators.itemsets import frequent_sets
 from cartlens.operators.joins import lookup_join
 from cartlens.operators.ranking import best_first, top_k_per_group
 from cartlens.sources.scratch import materialize
@@ -60,30 +60,15 @@ def similar_merchants(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def frequent_category_sets(log: DataFrame, min_buyers: int = 5, one_in: int = 200) -> DataFrame:
-    """All category sets bought by at least ``min_buyers`` users and one in ``one_in`` buyers.
-
-    Rare categories are in no such set, so they go before each user's categories are gathered. That
-    bounds a user's array, however many categories a crawler touches.
-    """
+    """All category sets bought by at least ``min_buyers`` users and one in ``one_in`` buyers."""
     owned = bought(log, "cat_id")
     users = owned.select("user_id").distinct().count()
     needed = max(min_buyers, math.ceil(users / one_in))
-    frequent = owned.groupBy("cat_id").count().where(F.col("count") >= needed)
-    category_sets = materialize(
-        lookup_join(owned, frequent, ["cat_id"], "left")
-        .groupBy("user_id")
-        .agg(F.collect_list(F.when(present("count"), F.col("cat_id"))).alias("items"))
-    )
-    if users < needed:
-        found = category_sets.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
-    else:
-        # FP-growth takes a share and goes up to whole users; half a user less is safe from drift.
-        found = FPGrowth(minSupport=(needed - 0.5) / users).fit(category_sets).freqItemsets
-    return found.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("cat_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("buyers"),
-        (F.col("freq") / users).alias("support"),
+    return frequent_sets(owned.toDF("group", "member"), needed).select(
+        F.array_join(F.col("members").cast("array<string>"), ",").alias("cat_ids"),
+        F.size("members").alias("set_size"),
+        F.col("count").alias("buyers"),
+        (F.col("count") / users).alias("support"),
     )
 
 

@@ -11,6 +11,7 @@ from cartlens.analytics.audiences import one_profile_per_user, with_merchant_id
 from cartlens.functions.days import parse_day, with_valid_day
 from cartlens.functions.predicates import is_action, present
 from cartlens.functions.profiles import UNKNOWN_CODES
+from cartlens.operators.distinct import count_distinct_by
 from cartlens.operators.joins import lookup_join, prefilter
 from cartlens.operators.ordering import forward_fill
 from cartlens.schemas import ACTIVITY_FEATURES, FEATURES, PAIR, SALE_DAY
@@ -57,13 +58,13 @@ def row_counts() -> dict[str, Column]:
 def pair_activity(log: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The eight activity features of every pair in the log, or at least of those in ``pairs``.
 
-    A distinct count is null instead of 0. Distinct values are shuffled by pair and value, which
-    spreads even a huge pair over many tasks; a set per pair would not.
+    A distinct count is null instead of 0.
     """
-    distinct = {name: F.nullifzero(F.count_distinct(c)) for name, c in DISTINCT_COUNTS.items()}
-    features = row_counts() | distinct
-    per_pair = pair_actions(log, pairs).groupBy(*PAIR)
-    return per_pair.agg(*(features[name].alias(name) for name in ACTIVITY_FEATURES))
+    return (
+        count_distinct_by(pair_actions(log, pairs), PAIR, DISTINCT_COUNTS, row_counts())
+        .withColumns({name: F.nullifzero(name) for name in DISTINCT_COUNTS})
+        .select(*PAIR, *ACTIVITY_FEATURES)
+    )
 
 
 def attach_profiles(pairs: DataFrame, info: DataFrame) -> DataFrame:

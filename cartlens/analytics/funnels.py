@@ -19,14 +19,21 @@ def merchant_funnel(log: DataFrame) -> DataFrame:
 
     The log has no time of day, so steps on the same day count as in order.
     """
+    save_day = F.when(is_action(CART, FAVOURITE), F.col("day")).alias("save_day")
+    # Gathering lists is slow, so a plain aggregation shrinks the log first.
     visitors = (
         with_valid_day(log.where(present("user_id", "seller_id")))
-        .groupBy("seller_id", "user_id")
+        .groupBy("seller_id", "user_id", save_day)
         .agg(
             F.min(F.when(is_action(CLICK), F.col("day"))).alias("first_click"),
-            F.collect_set(F.when(is_action(CART, FAVOURITE), F.col("day"))).alias("save_days"),
             F.max(F.when(is_purchase(), F.col("day"))).alias("last_purchase"),
         )
+        .groupBy("seller_id", "user_id")
+        .agg(
+            F.min("first_click").alias("first_click"),
+            F.collect_list("save_day").alias("save_days"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
     )
     first_save = F.array_min(F.filter("save_days", lambda day: day >= F.col("first_click")))
     return (

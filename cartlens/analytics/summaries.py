@@ -1,11 +1,9 @@
 """Descriptive tables derived from the log: per shopper, item, category and merchant."""
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.days import day_text, is_valid_day, parse_day, with_valid_day
+from cartlens.functions.days import day_text, days_before, is_valid_day, with_valid_day
 from cartlens.functions.predicates import is_engagement, is_purchase, on_day, present
 from cartlens.schemas import SALE_DAY
 
@@ -82,10 +80,9 @@ def category_brand_rollup(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
 
 def sale_day_lift(log: DataFrame, day: str = SALE_DAY, base_days: int = 30) -> DataFrame:
     """Each merchant's purchases on the day over its daily average of the ``base_days`` before."""
-    sale = parse_day(day)
     return (
-        with_valid_day(log.where(is_purchase() & present("seller_id")))
-        .where(F.col("day").between(sale - datetime.timedelta(days=base_days), sale))
+        log.where(is_purchase() & present("seller_id"))
+        .where(F.col("time_stamp").isin(day, *days_before(day, base_days)))
         .groupBy("seller_id")
         .agg(
             F.count_if(on_day(day)).alias("sale_purchases"),

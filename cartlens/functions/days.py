@@ -22,6 +22,11 @@ def is_valid_day(text: Column) -> Column:
     return text.rlike(rf"\A(?:{_MMDD})\z")
 
 
+def day_key(text: Column) -> Column:
+    """The folder in which a stored log keeps a row: its day if that is valid, else 'unknown'."""
+    return F.when(is_valid_day(text), text).otherwise("unknown")
+
+
 def day_text(date: Column | str) -> Column:
     """A date as ``MMdd``."""
     return F.date_format(date, "MMdd")
@@ -34,8 +39,16 @@ def parse_day(day: str) -> datetime.date:
     return datetime.date(_YEAR, int(day[:2]), int(day[2:]))
 
 
+def days_before(day: str, count: int) -> list[str]:
+    """The ``count`` days before a day, or fewer if the year begins sooner."""
+    earlier = (parse_day(day) - datetime.timedelta(days=n) for n in range(1, count + 1))
+    return [f"{date:%m%d}" for date in earlier if date.year == _YEAR]
+
+
 def with_valid_day(log: DataFrame) -> DataFrame:
     """Keep the rows whose ``time_stamp`` is valid, and add it as the date column ``day``."""
-    text = F.col("time_stamp")
-    iso_text = F.concat_ws("-", F.lit(str(_YEAR)), text.substr(1, 2), text.substr(3, 2))
-    return log.where(is_valid_day(text)).withColumn("day", iso_text.try_cast("date"))
+    # Unlike make_date this cannot fail, wherever the optimizer moves it, and it parses no date.
+    month_starts = ", ".join(f"DATE '{_YEAR}-{month}-1'" for month in range(1, 13))
+    mmdd = "try_cast(time_stamp AS INT)"
+    day = F.expr(f"date_add(get(array({month_starts}), int({mmdd} DIV 100) - 1), {mmdd} % 100 - 1)")
+    return log.where(is_valid_day(F.col("time_stamp"))).withColumn("day", day)

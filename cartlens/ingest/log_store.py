@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from cartlens import schemas
-from cartlens.functions.days import is_valid_day
+from cartlens.functions.days import day_key
 from cartlens.ingest.parsing import parse_log_lines
-from cartlens.operators.joins import lookup_join
+from cartlens.sources.readers import read_deliveries
 from cartlens.sources.versioned import Draft, VersionedTable
 
-UNKNOWN_DAY = "unknown"
-
 _STORED = schemas.schema_of(
     schemas.USER_LOG,
     line_id=LongType(),
     file_name=StringType(),
     damaged=BooleanType(),
+    raw_line=StringType(),
     day_key=StringType(),
 )
 _FILES = schemas.schema_of(file_name=StringType())
@@ -27,7 +26,7 @@ class LogStore(VersionedTable):
     """A log that only grows. A load's rows, damaged lines and file names are published as one.
 
     Rows lie in ``day_key=MMdd`` folders, however late they came, or under ``day_key=unknown``. The
-    root is ordinary Parquet, so it can be given to any job as its log.
+    root also reads as ordinary Parquet, so a stream can follow it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -39,19 +38,21 @@ class LogStore(VersionedTable):
             with self.draft(_STARTING_BATCH) as draft:
                 self._write_by_day(draft, log.withColumn("damaged", F.lit(False)))
 
-    def load_new_files(self, lines: DataFrame) -> None:
-        """Add the lines of all files that are not recorded as loaded."""
-        loaded = self.loaded_files()
-        new_lines = lookup_join(lines, loaded, ["file_name"], "left_anti")
+    def load_new_files(self, deliveries: str) -> None:
+        """Add the lines of all delivered files that are not recorded as loaded."""
+        batch = f"files-{len(self.versions()) + 1}"
+        new_lines = read_deliveries(self.spark, deliveries, known=self.loaded_files())
         if not new_lines.isEmpty():
-            self.add_lines(new_lines, f"files-{len(self.versions()) + 1}")
+            self.add_lines(new_lines, batch)
 
     def add_lines(self, lines: DataFrame, batch: str) -> None:
         """Add these lines. A damaged one is stored as far as it can be read, and quarantined."""
-        rows = parse_log_lines(lines)
+        # Damaged rows keep their text, so that the quarantine needs no second parse.
+        rows = parse_log_lines(lines).withColumn("raw_line", F.expr("IF(damaged, raw_line, NULL)"))
         with self.draft(batch) as draft:
             self._write_by_day(draft, rows)
-            self.write_side(draft, "quarantine", rows.where("damaged").to(schemas.DELIVERED_LINES))
+            damaged = self.spark.read.schema(self.schema).parquet(draft.path).where("damaged")
+            self.write_side(draft, "quarantine", damaged.to(schemas.DELIVERED_LINES))
             self.write_side(draft, "files", lines.select("file_name").distinct())
 
     def read_day(self, day: str) -> DataFrame:
@@ -83,8 +84,7 @@ class LogStore(VersionedTable):
         )
 
     def _write_by_day(self, draft: Draft, rows: DataFrame) -> None:
-        day = F.col("time_stamp")
-        keyed = rows.withColumn("day_key", F.when(is_valid_day(day), day).otherwise(UNKNOWN_DAY))
+        keyed = rows.withColumn("day_key", day_key(F.col("time_stamp")))
         # Rebalancing gives a quiet day one file and spreads the sale day over many tasks.
         by_day = keyed.to(self.schema).hint("rebalance", "day_key")
         by_day.write.parquet(draft.path, mode="append", partitionBy="day_key")

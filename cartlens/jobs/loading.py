@@ -24,7 +24,7 @@ _WARNINGS_SHOWN = 20
 def load_activity_log(spark: SparkSession, deliveries: str, store: str) -> DataFrame:
     """Load delivered log files into a log stored by day, and quarantine their damaged lines."""
     log = LogStore(spark, store)
-    log.load_new_files(read_deliveries(spark, deliveries))
+    log.load_new_files(deliveries)
     return log.typed_lines()
 
 
@@ -32,11 +32,10 @@ def append_log_deliveries(
     spark: SparkSession, deliveries: str, store: str, starting_log: str | None = None
 ) -> DataFrame:
     """Add the files not loaded yet to the stored log, and count its rows per day."""
-    lines = read_deliveries(spark, deliveries)
     log = LogStore(spark, store)
     if starting_log:
         log.start_from(read_log(spark, starting_log))
-    log.load_new_files(lines)
+    log.load_new_files(deliveries)
     return log.day_counts()
 
 

@@ -2,7 +2,6 @@
 
 import logging
 import posixpath
-from collections.abc import Callable
 from functools import reduce
 from typing import Literal
 
@@ -13,18 +12,25 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 from cartlens.analytics import demographics, rankings
 from cartlens.analytics.rankings import TOP
 from cartlens.functions.days import parse_day
+from cartlens.functions.predicates import is_engagement
 from cartlens.ingest.parsing import item_actions_on_day
 from cartlens.operators.ranking import best_first, numbered
 from cartlens.schemas import SALE_DAY, schema_of
 from cartlens.sources import files
 from cartlens.sources.readers import read_log, read_profiles, read_skip_list, read_text
-from cartlens.sources.scratch import checkpoint
+from cartlens.sources.scratch import checkpoint, materialize
 from cartlens.sources.writers import write_pairs_text, write_table
 
 logger = logging.getLogger(__name__)
 
 Dimension = Literal["gender", "age_range"]
 
+_SALE_DAY_REPORTS = {
+    "items": lambda log, info, day: rankings.top_items(log, day),
+    "young_merchants": rankings.top_young_merchants,
+    "gender": lambda log, info, day: demographics.purchase_share(log, info, "gender", day),
+    "age": lambda log, info, day: demographics.purchase_share(log, info, "age_range", day),
+}
 _REPORT_LINES = schema_of(
     report=StringType(),
     line_no=IntegerType(),
@@ -62,6 +68,7 @@ def top_merchants_excluding(
 ) -> DataFrame:
     """Save the k merchants most popular on the day with users who are not on the skip list."""
     actions, listed = read_log(spark, log, day), read_skip_list(spark, skip_list)
+    files.require_unused(spark, output)
     counts = checkpoint(rankings.unlisted_merchant_counts(actions, listed, day))
     matched = counts.agg(F.sum("count")).first()[0] or 0
     logger.info("%d actions passed the day, action and skip-list filters", matched)
@@ -107,28 +114,24 @@ def sale_day_report(
 ) -> DataFrame:
     """Save the day's four reports, each in its own folder. A restart redoes only the missing ones.
 
-    A report's folder appears only when it is complete. Beside its text it keeps its rows in a hidden
-    table named after the day, from which the result is read and by which a wrong day is noticed.
+    A report's folder appears only when it is complete. Beside its text, it keeps its rows in a
+    hidden table named after the day. The result is read from there, and a wrong day is noticed.
     """
     parse_day(day)
     actions, info = read_log(spark, log, day), read_profiles(spark, profiles)
-    reports: dict[str, Callable[[], DataFrame]] = {
-        "items": lambda: rankings.top_items(actions, day),
-        "young_merchants": lambda: rankings.top_young_merchants(actions, info, day),
-        "gender": lambda: demographics.purchase_share(actions, info, "gender", day),
-        "age": lambda: demographics.purchase_share(actions, info, "age_range", day),
-    }
     rows_folder = posixpath.join("_rows", day)
-    saved = {name: posixpath.join(output, name, rows_folder) for name in reports}
-    finished = reports.keys() & set(files.list_names(spark, output))
-    for name in finished:
-        if not files.exists(spark, saved[name]):
-            raise FileExistsError(f"{output}/{name} is not this job's report for day {day}")
-        logger.info("Keeping the finished report %s", name)
-    for name, compute in reports.items():
-        if name not in finished:
+    saved = {name: posixpath.join(output, name, rows_folder) for name in _SALE_DAY_REPORTS}
+    missing = [name for name, path in saved.items() if not files.exists(spark, path)]
+    if foreign := set(missing).intersection(files.list_names(spark, output)):
+        raise FileExistsError(f"{output} has {sorted(foreign)}, but not as reports for day {day}")
+    logger.info("Reports still to write: %s", missing)
+    if missing:
+        # One scan of the log serves all reports.
+        engagement = materialize(actions.where(is_engagement()).drop("cat_id", "brand_id"))
+        for name in missing:
+            report = _SALE_DAY_REPORTS[name](engagement, info, day)
             with files.publishing(spark, output, name) as draft:
-                _save_report(name, compute(), draft, rows_folder)
+                _save_report(name, report, draft, rows_folder)
     parts = (spark.read.schema(_REPORT_LINES).parquet(path) for path in saved.values())
     return reduce(DataFrame.union, parts)
 

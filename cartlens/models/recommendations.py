@@ -81,6 +81,9 @@ def _popular_unvisited(visited: DataFrame, merchants: DataFrame, k: int) -> Data
         lookup_join(places, reach, ["user_id"])
         .groupBy("user_id")
         .agg((F.count_if(F.col("place") <= F.col("reach")) + k).alias("last_place"))
-        .select("user_id", F.explode(F.sequence(F.lit(1), "last_place")).alias("place"))
+        # A crawler's long run of places is cut up, so that no one task has to list it.
+        .selectExpr("*", "explode(sequence(1, last_place, 1000)) AS start")
+        .hint("rebalance", "user_id", "start")
+        .selectExpr("user_id", "explode(sequence(start, least(start + 999, last_place))) AS place")
     )
     return lookup_join(materialize(offered), merchants, ["place"]).drop("place")

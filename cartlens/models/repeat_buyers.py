@@ -54,7 +54,7 @@ def new_forest(
 ) -> RandomForestClassifier:
     """An unfitted forest with Gini impurity and no class weights."""
     return RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, impurity="gini", seed=seed
+        numTrees=num_trees, maxDepth=max_depth, impurity="gini", cacheNodeIds=True, seed=seed
     )
 
 

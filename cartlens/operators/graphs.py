@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import SaltedRows, lookup_join
@@ -49,19 +49,20 @@ def iterate(
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component, size)`` from undirected links ``(a, b)`` between different nodes.
 
-    A component is named after its smallest node. In each pass every node merges into the neighbour,
-    or itself, that draws the lowest random number. That removes a steady share of the nodes, so the
-    passes grow with the logarithm of a component's size, even for one long chain.
+    A component is named after its smallest node. In each pass every node merges into the node
+    within two links that draws the lowest random number. That removes a steady share of the nodes,
+    so the passes grow with the logarithm of a component's size, even for one long chain.
     """
-    links = materialize(_simplified(links))
-    nodes = links.select(F.col("a").alias("node"), F.col("a").alias("leader")).limit(0)
+    both_ways = F.inline(F.array(F.struct("a", "b"), F.expr("struct(b AS a, a AS b)")))
+    links = materialize(links.where("a != b").select(both_ways).distinct())
+    nodes = links.toDF("node", "leader").limit(0)
     merges = []
     while not links.isEmpty():
         leaders = materialize(_choose_leaders(links, seed=len(merges)))
         merges.append(leaders)
         for end in "ab":
             links = lookup_join(links, leaders.toDF(end, f"new_{end}"), [end])
-        links = materialize(_simplified(links.select("new_a", "new_b").toDF("a", "b")))
+        links = materialize(links.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct())
     for leaders in reversed(merges):
         followed = lookup_join(leaders, nodes.toDF("leader", "final"), ["leader"], "left")
         nodes = followed.select("node", F.coalesce("final", "leader").alias("leader"))
@@ -72,18 +73,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup_join(nodes, components, ["leader"]).drop("leader")
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return links.where("a != b").select(*ends).distinct()
-
-
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    winner = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-        .groupBy("node")
-        .agg(F.min_by("winner", draw("winner")).alias("leader"))
-    )
+    """``(node, leader)``: the lowest draw that any neighbour sees among itself and its own."""
+    lowest_draw = F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader")
+    ends = links.select("b", F.explode(F.array("a", "b")).alias("leader"))
+    nearby = lookup_join(links, ends.groupBy("b").agg(lowest_draw), ["b"])
+    return nearby.groupBy(F.col("a").alias("node")).agg(lowest_draw)

@@ -6,6 +6,7 @@ and salted explicitly. Salting changes where rows meet, never which rows meet.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cartlens.session import shuffle_partitions
 
-_SAMPLE_SHARE = 0.01
+SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 10
+_PIECES_PER_TASK = 4
 _BLOCK_ROWS = 256
 _SALT = "_salt"
 
@@ -63,42 +66,43 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str
 
 
 class SaltedRows:
-    """Rows whose hot keys are cut into pieces of about one task's share, ready for many joins."""
+    """Rows whose hot keys are cut into pieces well below one task's share, ready for many joins."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        self.pieces_by_hash = {} if is_small(rows) else self._measure_hot_keys()
+        self._pieces = None if is_small(rows) else _pieces_per_key(rows, keys)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``lookup``, whose rows for a hot key are copied to each of its pieces."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would repeat the lookup's unmatched rows")
-        if not self.pieces_by_hash:
+        if self._pieces is None:
             return self._rows.join(lookup, self._keys, how)
         # The partition id parts exact copies of a row and, unlike rand(), is the same on a retry.
         spread = F.xxhash64(F.spark_partition_id(), *self._rows.columns)
-        salted = self._rows.withColumn(_SALT, F.pmod(spread, self._pieces()))
-        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+        salted = self._rows.withColumn(_SALT, F.pmod(spread, self._pieces))
+        copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
         return salted.join(copied, [*self._keys, _SALT], how).drop(_SALT)
 
-    def _measure_hot_keys(self) -> dict[int, int]:
-        """Pieces per hash of each key above one task's share: fewer keys than there are tasks."""
-        tasks = shuffle_partitions(self._rows.sparkSession)
-        hashes = self._rows.select(F.xxhash64(*self._keys).alias("key"))
-        sizes = hashes.sample(_SAMPLE_SHARE, seed=0).rollup("key").count()
-        largest = sizes.orderBy(F.desc("count")).take(tasks + 1)
-        total = max((count for _, count in largest), default=0)
-        return {
-            key: math.ceil(count * tasks / total)
-            for key, count in largest
-            if key is not None and count * tasks > total
-        }
-
-    def _pieces(self) -> Column:
-        """A row's number of pieces. Both sides hash the key in the same types, so they agree."""
-        schema = self._rows.schema
-        key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self._keys))
-        entries = (F.lit(n).cast("long") for entry in self.pieces_by_hash.items() for n in entry)
-        is_hot = key_hash.isin(*self.pieces_by_hash)
-        return F.when(is_hot, F.create_map(*entries)[key_hash]).otherwise(1)
+
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of pieces that a row's key is cut into, or None if no key needs more than one.
+
+    It is judged on a sample. The list of hot keys is short: there are at most a few per task.
+    """
+    # The casts make a lookup with narrower key types hash the same way.
+    typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    key_hash = f"xxhash64({', '.join(typed)})"
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sample = rows.selectExpr(f"{key_hash} AS key").sample(SAMPLE_SHARE, seed=0)
+    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(all_pieces + 1))
+    piece_size = max(sizes.pop(None, 0) / all_pieces, _MIN_SAMPLED_ROWS)
+
+    # Powers of two turn the list into a handful of set lookups.
+    hashes_by_pieces = defaultdict(list)
+    for key, size in sizes.items():
+        if size > piece_size:
+            hashes_by_pieces[2 ** math.ceil(math.log2(size / piece_size))].append(f"{key}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(h)}) THEN {n}" for n, h in hashes_by_pieces.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END") if cases else None

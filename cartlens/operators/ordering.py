@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartlens.session import shuffle_partitions
 from cartlens.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -56,8 +55,7 @@ def forward_fill(rows: DataFrame, columns: Sequence[str], order_by: str = "row_i
 
 def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range boundaries come from a sample, so the slices are saved for all readers to agree on.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _up_to_row(order: Sequence[Column | str], by: Sequence[str]) -> WindowSpec:

@@ -1,9 +1,10 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop's file API."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +27,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it is missing."""
+def literal_pattern(path: str) -> str:
+    """A glob that matches exactly this path, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside a folder that match a glob; none if it is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matches = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().getName() for status in matches)
 
 
 def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
@@ -41,11 +48,8 @@ def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     if not matches:
         raise FileNotFoundError(f"Input not found: {path}")
     for status in _data_files(file_system, matches):
-        stream = file_system.open(status.getPath())
-        try:
+        with closing(file_system.open(status.getPath())) as stream:
             return bytes(stream.readNBytes(count))
-        finally:
-            stream.close()
     return b""
 
 
@@ -60,6 +64,20 @@ def _data_files(file_system, statuses) -> Iterator:
             yield status
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short new text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text, "utf-8"))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Read a short text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode("utf-8")
+
+
 def require_unused(spark: SparkSession, folder: str) -> None:
     """Fail unless the folder is missing or empty."""
     if list_names(spark, folder):

@@ -1,4 +1,4 @@
-"""Sources. An input is Parquet, delimited text, or a catalog table written as ``table:NAME``.
+"""Sources: Parquet, delimited text, a table stored by this library, or ``table:NAME`` of a catalog.
 
 A path may be a file, a folder or a glob; its content tells the format. A missing input or column
 fails at once, before a job has written anything. A value that does not fit its column becomes null.
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from cartlens import schemas
-from cartlens.functions.days import is_valid_day
+from cartlens.functions.days import day_key
 from cartlens.functions.predicates import on_day
 from cartlens.ingest.parsing import parse_skip_list
 from cartlens.operators.joins import lookup_join
 from cartlens.operators.ordering import running_totals
 from cartlens.sources import files
 from cartlens.sources.scratch import materialize
+from cartlens.sources.versioned import empty_table, open_table
 
 CATALOG_PREFIX = "table:"
 _PARQUET_MAGIC = b"PAR1"
@@ -24,18 +25,12 @@ _PARQUET_MAGIC = b"PAR1"
 _ROW_BITS = 33
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
-
-
 def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     """Read a table, or CSV with a header, into the declared columns, matched by name.
 
     CSV that lacks a declared ``row_id`` gets one that rises in file order.
     """
-    table = _open_table(spark, source)
+    table = _typed_input(spark, source)
     if table is None:
         return _read_csv(spark, source, schema)
     return _conform(table, schema, source)
@@ -43,12 +38,12 @@ def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFram
 
 def read_log(spark: SparkSession, source: str, day: str | None = None) -> DataFrame:
     """Read the activity log, or one day of it. Of a log stored by day, only that day is opened."""
-    table = _open_table(spark, source)
+    table = _typed_input(spark, source)
     if table is None:
         log = _read_csv(spark, source, schemas.USER_LOG)
     else:
         if day is not None and "day_key" in table.columns:
-            table = _day_partition(table, day)
+            table = table.where(F.col("day_key") == day_key(F.lit(day)))
         log = _conform(table, schemas.USER_LOG, source)
     return log if day is None else log.where(on_day(day))
 
@@ -60,7 +55,7 @@ def read_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 def read_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Read user-merchant pairs, with their label if the input has that column."""
-    table = _open_table(spark, source)
+    table = _typed_input(spark, source)
     columns = (_open_csv(spark, source) if table is None else table).columns
     schema = schemas.LABELLED_PAIRS if "label" in columns else schemas.PAIRS
     return _read_csv(spark, source, schema) if table is None else _conform(table, schema, source)
@@ -68,9 +63,9 @@ def read_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 def read_skip_list(spark: SparkSession, source: str) -> DataFrame:
     """Read listed users from a table of ids, a table of raw lines, or text with an id per line."""
-    table = _open_table(spark, source)
+    table = _typed_input(spark, source)
     if table is None:
-        return parse_skip_list(spark.read.text(source).toDF("raw_line"))
+        return parse_skip_list(_open_text(spark, source).toDF("raw_line"))
     if "raw_line" in table.columns:
         return parse_skip_list(table)
     return _conform(table, schemas.SKIP_USERS, source)
@@ -78,23 +73,28 @@ def read_skip_list(spark: SparkSession, source: str) -> DataFrame:
 
 def read_text(spark: SparkSession, source: str) -> DataFrame:
     """Read ``raw_line`` from plain text files or from a table of lines."""
-    table = _open_table(spark, source)
+    table = _typed_input(spark, source)
     if table is None:
-        return spark.read.text(source).toDF("raw_line")
+        return _open_text(spark, source).toDF("raw_line")
     return _conform(table, schemas.TEXT_LINES, source)
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: str, known: DataFrame | None = None) -> DataFrame:
     """Read ``(line_id, file_name, raw_line)`` from plain text files or from a table of lines.
 
-    Text files count as delivered in the order of their paths, and are known by their base names.
+    Text files count as delivered in the order of their paths, and go by their base names. Files
+    whose ``file_name`` is in ``known`` are left out; such text files are not even opened.
     """
-    table = _open_table(spark, source)
+    table = _typed_input(spark, source)
     if table is not None:
-        return _conform(table, schemas.DELIVERED_LINES, source)
-    text = spark.read.text(source, lineSep="\n")
-    columns = [F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("raw_line")]
-    return _in_file_order(text, columns, "line_id").select(*schemas.DELIVERED_LINES.names)
+        lines = _conform(table, schemas.DELIVERED_LINES, source)
+        return lines if known is None else lookup_join(lines, known, ["file_name"], "left_anti")
+    paths = source if known is None else _paths_except(spark, source, known)
+    if not paths:
+        return empty_table(spark, schemas.DELIVERED_LINES)
+    columns = [_file_name(), F.col("value").alias("raw_line")]
+    lines = _in_file_order(_open_text(spark, paths), columns, "line_id")
+    return lines.select(*schemas.DELIVERED_LINES.names)
 
 
 def read_csv_inferred(spark: SparkSession, source: str) -> DataFrame:
@@ -110,15 +110,22 @@ def read_pairs_text(spark: SparkSession, source: str, schema: StructType) -> Dat
     )
 
 
-def _open_table(spark: SparkSession, source: str) -> DataFrame | None:
-    """The catalog table or Parquet data that ``source`` names, or None if it names text."""
+def _typed_input(spark: SparkSession, source: str) -> DataFrame | None:
+    """The typed table that ``source`` names, or None if it names text."""
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
+    if stored := open_table(spark, source):
+        return stored.read()
     if files.leading_bytes(spark, source, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
         return spark.read.parquet(source)
     return None
 
 
+def _open_text(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    # A lone carriage return is part of a spoilt line, not the end of one.
+    return spark.read.text(source, lineSep="\n")
+
+
 def _open_csv(spark: SparkSession, source: str) -> DataFrame:
     """CSV as text columns. A file whose header differs from the others' fails the read."""
     # An empty field is null anyway; naming another null marker keeps a quoted "" as empty text.
@@ -144,7 +151,8 @@ def _from_text(field: StructField) -> Column:
 
 def _conform(table: DataFrame, schema: StructType, source: str) -> DataFrame:
     _require_columns(table, schema.names, source)
-    return table.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+    casts = (f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    return table.selectExpr(*casts)
 
 
 def _require_columns(table: DataFrame, names: list[str], source: str) -> None:
@@ -152,10 +160,17 @@ def _require_columns(table: DataFrame, names: list[str], source: str) -> None:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
 
 
-def _day_partition(log: DataFrame, day: str) -> DataFrame:
-    # Where all folder names are digits, Spark reads them as numbers, without the leading zero.
-    key = F.lpad(F.col("day_key").cast("string"), 4, "0")
-    return log.where((key == day) | ~is_valid_day(F.lit(day)))
+def _file_name() -> Column:
+    # Spark gives the name percent-encoded, in which a plus sign stands for itself.
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
+def _paths_except(spark: SparkSession, source: str, known: DataFrame) -> list[str]:
+    """The paths of the files not yet known: part of the listing that any scan makes to plan."""
+    listing = spark.read.format("binaryFile").load(source).select("path", _file_name())
+    new_files = listing.join(known, "file_name", "left_anti")
+    return [files.literal_pattern(row.path) for row in new_files.collect()]
 
 
 def _in_file_order(scan: DataFrame, columns: list[Column], name: str) -> DataFrame:

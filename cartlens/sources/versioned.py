@@ -10,6 +10,7 @@ So a stopped writer leaves the table as it was, and the folder names tell a rest
 batches are done. A table has one writer at a time. Nothing published is ever changed or deleted.
 """
 
+import json
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
@@ -23,9 +24,9 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 from cartlens.operators.joins import prefilter
 from cartlens.schemas import schema_of
 from cartlens.sources import files
-from cartlens.sources.readers import empty_table
 from cartlens.sources.writers import write_table
 
+_DESCRIPTION = "_table.json"
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
 _VERSION_FOLDER = re.compile(rf"version=([0-9]+)-(full|delta)-({_BATCH_NAME})")
 
@@ -53,15 +54,11 @@ class VersionedTable:
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.keys: list[str] = []
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        folders = map(_VERSION_FOLDER.fullmatch, files.list_names(self.spark, self.root))
-        return sorted(
-            Version(int(name[1]), name[2] == "full", name[3], posixpath.join(self.root, name[0]))
-            for name in folders
-            if name
-        )
+        return _list_versions(self.spark, self.root)
 
     def live_versions(self) -> list[Version]:
         """The latest full version and those after it. Older ones are no longer read."""
@@ -105,6 +102,8 @@ class VersionedTable:
         number = earlier[-1].number + 1 if earlier else 1
         name = f"version={number:08d}-{'full' if is_full else 'delta'}-{batch}"
         with files.publishing(self.spark, self.root, name) as folder:
+            description = json.dumps({"schema": self.schema.jsonValue(), "keys": self.keys})
+            files.write_note(self.spark, posixpath.join(folder, _DESCRIPTION), description)
             yield Draft(folder, is_full)
             if any(version.number >= number for version in self.versions()):
                 raise FileExistsError(f"Another writer changed {self.root}; run the batch again")
@@ -185,6 +184,31 @@ class KeyedTable(VersionedTable):
         return history.groupBy(*self.keys).agg(*(F.max_by(v, "version").alias(v) for v in values))
 
 
+def open_table(spark: SparkSession, root: str) -> VersionedTable | None:
+    """The table stored at ``root``, as its latest version describes it, or None if there is none."""
+    versions = _list_versions(spark, root)
+    if not versions:
+        return None
+    description = json.loads(files.read_note(spark, posixpath.join(versions[-1].path, _DESCRIPTION)))
+    schema, keys = StructType.fromJson(description["schema"]), description["keys"]
+    return KeyedTable(spark, root, schema, keys) if keys else VersionedTable(spark, root, schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)
+
+
+def _list_versions(spark: SparkSession, root: str) -> list[Version]:
+    names = files.list_names(spark, root, "version=*")
+    folders = filter(None, map(_VERSION_FOLDER.fullmatch, names))
+    return sorted(
+        Version(int(name[1]), name[2] == "full", name[3], posixpath.join(root, name[0]))
+        for name in folders
+    )
+
+
 def _side_path(version_path: str, name: str) -> str:
     # Readers of the main rows skip folders whose name starts with an underscore.
     return posixpath.join(version_path, "_side", name)

@@ -17,8 +17,6 @@ from cartlens.schemas import SALE_DAY, schema_of
 from cartlens.sources.versioned import KeyedTable, VersionedTable
 from cartlens.streaming.live_table import LiveTable
 
-# How many tasks share the purchases of one account before it is reduced to a single buyer.
-_LANES = 32
 
 
 class Leaderboard(VersionedTable):
@@ -73,30 +71,40 @@ def live_young_merchants(
 
 
 def live_buyer_mix(log: DataFrame, info: DataFrame, output: str) -> LiveTable:
-    """The gender and age mix of distinct buyers. Spark's state remembers who has been counted."""
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), "user_id"), F.lit(_LANES))
-    new_buyers = (
-        log.where(is_purchase() & present("user_id"))
-        .select("user_id", lane.alias("lane"))
-        .dropDuplicates()
-        .drop("lane")
-        .dropDuplicates()
+    """The gender and age mix of distinct buyers. Each batch adds its first-time buyers."""
+    schema = schema_of(
+        dimension=StringType(), code=IntegerType(), num=LongType(), ratio=DoubleType()
     )
+    mix = VersionedTable(log.sparkSession, output, schema)
     genders, ages = (
         known_values(info, name).toDF("user_id", "code").withColumn("dimension", F.lit(name))
         for name in ("gender", "age_range")
     )
-    counts = (
-        new_buyers.join(genders.union(ages), "user_id")
-        .groupBy("dimension", "code")
-        .agg(F.count("*").alias("num"))
-    )
-    schema = schema_of(
-        dimension=StringType(), code=IntegerType(), num=LongType(), ratio=DoubleType()
-    )
-    mix = VersionedTable(log.sparkSession, output, schema)
 
-    def store(ten_counts: DataFrame, batch: str) -> None:
-        mix.replace(ten_counts.withColumn("ratio", share_of_total("num", ["dimension"])), batch)
+    def store(new_buyers: DataFrame, batch: str) -> None:
+        added = genders.union(ages).join(new_buyers, "user_id").withColumn("num", F.lit(1))
+        counts = (
+            added.unionByName(mix.read(), allowMissingColumns=True)
+            .groupBy("dimension", "code")
+            .agg(F.sum("num").alias("num"))
+        )
+        mix.replace(counts.withColumn("ratio", share_of_total("num", ["dimension"])), batch)
+
+    return LiveTable(mix, _first_time_buyers(log), "update", store)
+
+
+def _first_time_buyers(log: DataFrame) -> DataFrame:
+    """Each buyer, in the one batch that brings their first purchase.
 
-    return LiveTable(mix, counts, "complete", store)
+    ``dropDuplicates`` would send all purchases of a hot account to one task, while an aggregation
+    reduces them where they are read. In a stream, the current timestamp is that of the batch, and it
+    is the same when the batch is replayed.
+    """
+    return (
+        log.where(is_purchase() & present("user_id"))
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("user_id")
+        .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+        .where("first_batch = last_batch")
+        .select("user_id")
+    )

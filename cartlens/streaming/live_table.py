@@ -21,7 +21,7 @@ def read_stream(
     if files.is_file(spark, source):
         # The file source wants a folder or a pattern, so name the file by a pattern.
         folder, name = posixpath.split(source)
-        source = posixpath.join(folder, f"{{{name}}}")
+        source = posixpath.join(folder, "{" + files.literal_pattern(name) + "}")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source).select(*schema.names)
 

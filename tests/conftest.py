@@ -45,8 +45,15 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Make every table count as large, so that joins take the path they take on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: salted shuffle joins, and many slices."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    monkeypatch.setattr("cartlens.operators.joins.SAMPLE_SHARE", 1.0)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.unset(name)

@@ -13,6 +13,7 @@ from cartlens.analytics.lookalikes import similar_shoppers
 from cartlens.analytics.markets import merchant_communities
 from cartlens.operators.cooccurrence import co_occurrence_links, co_occurring_pairs
 from cartlens.operators.graphs import connected_components
+from cartlens.operators.itemsets import frequent_sets
 from cartlens.plans import affinities
 from cartlens.plans.catalog import equivalent_sql
 from cartlens.sources.data_folder import table
@@ -53,6 +54,17 @@ def test_two_equal_huge_groups_give_one_link_per_member(spark):
     assert co_occurrence_links(twins).count() == 99_999
 
 
+def test_frequent_sets_match_counting_all_subsets(spark):
+    rng = random.Random(6)
+    groups = [sorted(rng.sample(range(-3, 7), rng.randint(1, 8))) for _ in range(60)]
+    subsets = (s for g in groups for n in range(1, 9) for s in itertools.combinations(g, n))
+    expected = sorted((list(s), count) for s, count in Counter(subsets).items() if count >= 4)
+    memberships = [(g, member) for g, group in enumerate(groups) for member in group]
+    crawler = spark.range(100, 200_000).selectExpr("0L", "id")
+    rows = frame(spark, "group long, member long", memberships).union(crawler)
+    assert rows_of(frequent_sets(rows, 4)) == expected
+
+
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     links = [(n, n + 1) for n in range(300)] + [(-5, n) for n in range(1000, 1200)]
     links += [(2**63 - 1, 5000), (5000, 2**63 - 1), (6000, 6001)]

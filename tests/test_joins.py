@@ -15,12 +15,11 @@ def skewed(spark):
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def many_tasks(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     yield
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def largest_task_share(rows):
@@ -28,7 +27,7 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, skewed, how):
     lookup = frame(spark, "key int, value int", [(7, 1), (7, 2), (8, 3), (None, 4), (9999, 5)])
@@ -39,7 +38,7 @@ def test_salting_changes_no_row(spark, skewed, how):
     )
 
 
-@pytest.mark.usefixtures("no_broadcast", "uncoalesced")
+@pytest.mark.usefixtures("as_if_large", "many_tasks")
 def test_copies_and_null_keys_are_spread_over_tasks(spark, skewed):
     lookup = spark.range(500).selectExpr("id AS key", "id AS value")
     assert largest_task_share(skewed.join(lookup, "key", "left")) > 0.33
@@ -64,7 +63,7 @@ def test_prefilter_filters_only_by_a_small_table(spark):
     assert prefilter(rows, spark.range(10**9), ["id"]) is rows
 
 
-@pytest.mark.usefixtures("uncoalesced")
+@pytest.mark.usefixtures("many_tasks")
 def test_block_join_spreads_one_key_and_pairs_every_row_once(spark):
     left = spark.range(300).selectExpr("id DIV 1000 + 4000 AS size", "id AS a")
     right = spark.range(4000).selectExpr("id DIV 4000 + 4000 AS size", "id AS b")

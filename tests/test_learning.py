@@ -89,7 +89,7 @@ def test_recommendations_are_bought_far_more_often_than_random_picks(spark, samp
     assert sum((user, seller) in new for user, _, seller, _ in picks) > 10 * by_chance
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 def test_picks_are_the_best_of_all_unvisited_merchants(spark, awkward_dir):
     log = table(spark, awkward_dir, "user_log")
     visited = earlier_visits(log)
@@ -117,7 +117,7 @@ def test_embeddings_tell_what_held_out_users_browse_together(spark, sample_dir):
     assert ((one * other).sum(axis=1) > (one * unrelated).sum(axis=1)).mean() > 0.75
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 def test_embeddings_of_fewer_items_than_dimensions(spark):
     views = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 2), (3, 3), (None, 4), (3, None)]
     log = log_of(spark, *(action(user, item, kind=CLICK) for user, item in views))

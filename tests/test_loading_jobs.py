@@ -1,5 +1,7 @@
 """Loads and merges can be stopped and repeated. The spoilt lines are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from cartlens import schemas
@@ -68,6 +70,17 @@ def test_each_file_is_appended_once_even_across_a_stop(spark, inbox, tmp_path, m
     assert append() == append() == [("0512", 1, 2, 3), *before[1:]]
 
 
+def test_loaded_files_of_any_name_are_not_opened_again(spark, inbox, tmp_path):
+    oddly_named = inbox / "second [50%] a+b, é.csv.gz"
+    oddly_named.write_bytes(gzip.compress(b"8,2,3,4,5,0512,0"))
+    store = LogStore(spark, str(tmp_path / "log"))
+    store.load_new_files(str(inbox))
+    oddly_named.write_bytes(b"no longer readable")
+    store.load_new_files(str(inbox))
+    assert rows_of(store.loaded_files()) == [("first.csv",), (oddly_named.name,)]
+    assert store.read().count() == 5
+
+
 def test_profile_files_with_another_header_are_reported(spark, tmp_path, caplog):
     source, output = str(tmp_path / "lines"), tmp_path / "profiles"
     good, swapped = ["user_id,age_range,gender\r", "1,0,2"], ["user_id,gender,age_range", "2,1,x"]
@@ -102,7 +115,7 @@ def test_profile_merge_is_all_or_nothing_and_repeatable(spark, tmp_path, monkeyp
     assert again == [(*row[:3], "unchanged") for row in merged]
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 def test_merged_batches_equal_the_features_of_the_whole_log(spark, awkward_dir, tmp_path):
     log = table(spark, awkward_dir, "user_log")
     store = PairActivityStore(spark, str(tmp_path))

@@ -15,7 +15,7 @@ def test_on_realistic_tables(spark, sample_dir, name):
     assert_matches_sql(PLANS[name](spark, sample_dir), SQL[name], sample_dir)
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
     result = PLANS[name](spark, awkward_dir)
     assert_matches_sql(result, SQL[name], awkward_dir)

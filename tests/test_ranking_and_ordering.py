@@ -11,6 +11,8 @@ from cartlens.operators.ordering import forward_fill, running_totals
 from cartlens.operators.ranking import best_first, top_k, top_k_per_group
 from tests.support import frame, physical_plan, rows_of
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 def test_top_k_stops_inside_a_tie_at_the_numerically_smaller_key(spark):
     counts = frame(spark, "key long, count long", [(11, 5), (9, 5), (10, 5), (100, 6), (1, 1)])

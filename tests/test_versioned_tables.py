@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from cartlens.schemas import schema_of
+from cartlens.sources.readers import read_table
 from cartlens.sources.versioned import KeyedTable, VersionedTable
 from tests.support import frame, rows_of
 
@@ -18,7 +19,7 @@ def test_appends_add_up_and_a_replacement_starts_over(spark, tmp_path):
     table.append(frame(spark, SCHEMA, [(1, "a")]), "second")
     earlier = table.read()
     table.replace(frame(spark, SCHEMA, [(2, "b")]), "third")
-    assert rows_of(table.read()) == [(2, "b")]
+    assert rows_of(table.read()) == rows_of(read_table(spark, table.root, SCHEMA)) == [(2, "b")]
     assert rows_of(earlier) == [(1, "a"), (1, "a")]
     assert table.has("first") and not table.has("fourth")
 
@@ -62,5 +63,6 @@ def test_upserts_and_removals_survive_rewrites(spark, tmp_path):
         table.upsert(frame(spark, SCHEMA, changes.items()), f"b{number}", F.col("value") == "gone")
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(read_table(spark, table.root, SCHEMA)) == sorted(expected.items())
     assert [version.batch for version in table.live_versions()] == ["b3", "b4", "b5"]
     assert spark.read.parquet(table.versions()[-1].path).count() == 1
