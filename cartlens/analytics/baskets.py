@@ -14,7 +14,6 @@ from cartlens.functions.predicates import is_purchase, present
 from cartlens.operators.cooccurrence import co_occurrence_links, co_occurring_pairs
 from cartlens.operators.graphs import connected_components
 from cartlens.operators.itemsets import frequent_sets
-from cartlens.operators.joins import lookup_join
 from cartlens.operators.ranking import best_first, top_k_per_group
 from cartlens.sources.scratch import materialize
 

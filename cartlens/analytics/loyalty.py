@@ -6,8 +6,9 @@ The sets and windows here hold days or months, so the calendar bounds them.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.analytics.features import pair_actions
-from cartlens.functions.days import day_text, parse_day, with_valid_day
+from cartlens.analytics.audiences import with_merchant_id
+from cartlens.analytics.features import pair_actions, pair_activity
+from cartlens.functions.days import day_text, is_valid_day, parse_day, with_valid_day
 from cartlens.functions.predicates import is_purchase, on_day, present
 from cartlens.operators.joins import lookup_join
 from cartlens.schemas import PAIR, SALE_DAY
@@ -56,6 +57,27 @@ def new_buyer_repeat_rate(log: DataFrame, cutoff: str = "0814", horizon: int = 9
     )
 
 
+def past_new_buyers(log: DataFrame, cutoff: str = "0814", horizon: int = 90) -> DataFrame:
+    """The buyers of `new_buyer_repeat_rate` as labelled pairs, for testing a model on the past.
+
+    The eight activity features end with the day of the first purchase, so they do not give away the
+    return that the label records.
+    """
+    returned = F.datediff(F.get("days", 1), F.get("days", 0)) <= horizon
+    buyers = materialize(
+        _purchase_days(log)
+        .withColumn("first_purchase_day", day_text(F.get("days", 0)))
+        .withColumn("label", F.when(returned, 1).otherwise(0))
+        .where(F.get("days", 0) <= parse_day(cutoff))
+        .drop("days")
+    )
+    early = log.where((F.col("time_stamp") <= cutoff) & is_valid_day(F.col("time_stamp")))
+    known_then = lookup_join(early.drop("brand_id"), buyers, ["user_id", "seller_id"]).where(
+        "time_stamp <= first_purchase_day"
+    )
+    return with_merchant_id(buyers).join(pair_activity(materialize(known_then)), list(PAIR))
+
+
 def repurchase_intervals(log: DataFrame) -> DataFrame:
     """Per merchant, its returning buyers and the mean, median and 90th percentile gap in days."""
     gap = F.datediff("day", F.get("days", F.col("position") - 1))

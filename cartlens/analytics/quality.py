@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cartlens.analytics.features import pair_actions
 from cartlens.functions.days import is_valid_day
 from cartlens.functions.predicates import present
-from cartlens.schemas import CLICK, FAVOURITE, PAIR, USER_LOG
+from cartlens.operators.ordering import forward_fill, running_totals
+from cartlens.schemas import CLICK, FAVOURITE, FEATURES, PAIR, USER_LOG
 
 
 def log_quality_report(log: DataFrame, info: DataFrame) -> DataFrame:
@@ -48,6 +49,60 @@ def input_key_audit(
     return findings.select("finding", *PAIR, "n_rows")
 
 
+def forward_fill_audit(features: DataFrame) -> DataFrame:
+    """Per feature of an unfilled table: its gaps, and where forward filling would take values from.
+
+    A value ``from_other_user`` tells the model something untrue about the shopper.
+    """
+    owner = F.struct("user_id")
+    donors = features.select(
+        "row_id",
+        "user_id",
+        F.array_compact(F.array(*(F.when(F.isnull(f), f) for f in FEATURES))).alias("gaps"),
+        *(F.when(present(name), owner).alias(name) for name in FEATURES),
+    )
+    is_gap = F.array_contains("gaps", F.col("feature"))
+    own = F.expr("(donor.user_id = user_id) IS TRUE")
+    return (
+        forward_fill(donors, FEATURES)
+        .unpivot(["user_id", "gaps"], list(FEATURES), "feature", "donor")
+        .groupBy("feature")
+        .agg(
+            F.count_if(is_gap).alias("gaps"),
+            F.count_if(is_gap & own).alias("from_same_user"),
+            F.count_if(is_gap & present("donor") & ~own).alias("from_other_user"),
+            F.count_if(F.isnull("donor")).alias("left_open"),
+        )
+    )
+
+
+def feature_drift(learned: DataFrame, scored: DataFrame) -> DataFrame:
+    """How far each feature of the ``scored`` rows lies from the rows that a model ``learned`` from.
+
+    ``distance`` is the exact Kolmogorov-Smirnov statistic: the widest gap between the two
+    cumulative distributions, from 0 to 1. Both tables must be free of gaps.
+    """
+    sides = ("learned", "scored")
+    rows = learned.select(*FEATURES, F.lit(1).alias("learned"), F.lit(0).alias("scored")).union(
+        scored.select(*FEATURES, F.lit(0), F.lit(1))
+    )
+    histogram = (
+        rows.unpivot(list(sides), list(FEATURES), "feature", "value")
+        .groupBy("feature", "value")
+        .agg(*(F.sum(side).alias(side) for side in sides))
+    )
+    so_far = {f"{side}_so_far": F.col(side) for side in sides}
+    levels = running_totals(histogram, ["value"], so_far, by=["feature"])
+    ten_totals = levels.groupBy("feature").agg(*(F.sum(s).alias(f"{s}_rows") for s in sides))
+    one, other = (F.try_divide(f"{side}_so_far", f"{side}_rows") for side in sides)
+    means = (F.expr(f"try_divide(sum(value * {s}), sum({s})) AS {s}_mean") for s in sides)
+    return (
+        levels.join(F.broadcast(ten_totals), "feature")
+        .groupBy("feature")
+        .agg(*means, F.max(F.abs(one - other)).alias("distance"))
+    )
+
+
 def _profile_findings(info: DataFrame) -> DataFrame:
     variants = F.count_distinct(F.struct("age_range", "gender"))
     users = (

@@ -3,7 +3,8 @@
 Every such action weighs 1, and repeated log rows each count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,20 +106,28 @@ def young_ranking_reconciliation(
         "young": young_merchant_counts(log, info, day),
         "unlisted": unlisted_merchant_counts(log.where(present("seller_id")), skip_users, day),
     }
-    young, unlisted = (rows.withColumn("ranking", F.lit(name)) for name, rows in rankings.items())
-    ranked = running_totals(
-        young.unionByName(unlisted), best_first("seller_id"), {"rank": F.lit(1)}, by=["ranking"]
-    )
+    return compare_rankings(rankings, "seller_id", k)
+
+
+def compare_rankings(counts: Mapping[str, DataFrame], key: str, k: int) -> DataFrame:
+    """``NAME_count`` and ``NAME_rank`` from each table of counts, for the keys in any top ``k``.
+
+    Ranks go on beyond k. A key that a table lacks has count 0 and no rank there.
+    """
+    tagged = (rows.withColumn("ranking", F.lit(name)) for name, rows in counts.items())
+    stacked = reduce(DataFrame.unionByName, tagged)
+    ranked = running_totals(stacked, best_first(key), {"rank": F.lit(1)}, by=["ranking"])
     side_by_side = (
         F.max(F.when(F.col("ranking") == name, F.col(value))).alias(f"{name}_{value}")
-        for name in rankings
+        for name in counts
         for value in ("count", "rank")
     )
     return (
-        ranked.groupBy("seller_id")
-        .agg(*side_by_side)
-        .where(F.least("young_rank", "unlisted_rank") <= k)
-        .fillna(0, ["young_count", "unlisted_count"])
+        ranked.groupBy(key)
+        .agg(*side_by_side, F.min("rank").alias("best_rank"))
+        .where(F.col("best_rank") <= k)
+        .drop("best_rank")
+        .fillna(0, [f"{name}_count" for name in counts])
     )
 
 

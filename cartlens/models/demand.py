@@ -42,10 +42,10 @@ def predict_sale_day_purchases(log: DataFrame, day: str = SALE_DAY, seed: int =
     merchants = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(merchants)
     training = merchants.where(F.col("split") == TRAIN)
     if training.where("purchases > 0").isEmpty():
-        predicted = merchants.withColumn("predicted", F.lit(0.0))
+        predicted = merchants.withColumn("prediction", F.lit(0.0))
     else:
         regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="purchases", predictionCol="predicted", regParam=0.01, tol=1e-3
+            family="poisson", labelCol="purchases", regParam=0.01, tol=1e-3
         )
         predicted = fit(regression, fixed_layout(training, ["seller_id"])).transform(merchants)
-    return predicted.select("seller_id", "purchases", "split", "predicted")
+    return predicted.selectExpr("seller_id", "purchases", "split", "prediction AS predicted")

@@ -1,5 +1,6 @@
 """The random forest that tells which of a merchant's new buyers will buy there again."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -32,9 +33,9 @@ class HoldoutRun(NamedTuple):
         return scored.unionByName(self.training.select(*columns), allowMissingColumns=True)
 
 
-def assemble_features(features: DataFrame) -> DataFrame:
-    """Add the vector ``features``: the ten features in order, unscaled, with gaps closed."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+def assemble_features(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the vector ``features``: the columns in order, unscaled, with gaps closed."""
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
     return assembler.transform(close_gaps(features))
 
 
@@ -43,9 +44,9 @@ def train_test_split(pairs: DataFrame, train_share: float = 0.7, seed: int = SEE
     return pairs.withColumn("split", random_split(PAIR, train_share, seed))
 
 
-def training_examples(features: DataFrame) -> DataFrame:
+def training_examples(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """The labelled rows of a feature table as ``(pair, features, label)``, ready for fitting."""
-    examples = assemble_features(labelled(features))
+    examples = assemble_features(labelled(features), columns)
     return fixed_layout(examples.select("row_id", *PAIR, "features", binary_label()), ["row_id"])
 
 

@@ -20,7 +20,8 @@ def frequent_sets(memberships: DataFrame, min_groups: int) -> DataFrame:
     group is gathered, so its array has at most (input rows / ``min_groups``) entries. A set is
     extended only if it is frequent itself, and only by commoner members, of which there are few.
     """
-    singles = materialize(memberships.groupBy("member").count().where(F.col("count") >= min_groups))
+    is_frequent = F.col("count") >= min_groups
+    singles = materialize(memberships.groupBy("member").count().where(is_frequent))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "member")))["member"]
     groups = materialize(
         lookup_join(memberships, singles, ["member"])
@@ -32,7 +33,7 @@ def frequent_sets(memberships: DataFrame, min_groups: int) -> DataFrame:
     holders = _extended(groups)
     while True:
         larger = _extended(holders)
-        frequent = materialize(larger.groupBy("members").count().where(F.col("count") >= min_groups))
+        frequent = materialize(larger.groupBy("members").count().where(is_frequent))
         if frequent.isEmpty():
             return reduce(DataFrame.union, found).withColumn("members", F.sort_array("members"))
         found.append(frequent)

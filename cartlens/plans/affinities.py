@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.analytics import age_inference, baskets, flows, lookalikes, markets
+from cartlens.analytics import age_inference, baskets, flows, markets
 from cartlens.sources.data_folder import table, tables
 
 
@@ -26,11 +26,6 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_category_sets(table(spark, data_dir, "user_log"))
 
 
-def approx_similar_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that bought nearly the same items, a sign of fake orders."""
-    return lookalikes.similar_shoppers(table(spark, data_dir, "user_log"))
-
-
 def merchant_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants scored by how strongly buyers flow to them from other merchants."""
     return flows.merchant_flow_rank(table(spark, data_dir, "user_log"))

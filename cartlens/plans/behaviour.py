@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.analytics import crawlers, funnels, loyalty, summaries
+from cartlens.analytics import funnels, loyalty, summaries
 from cartlens.sources.data_folder import table
 
 
@@ -41,6 +41,11 @@ def new_buyer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.new_buyer_repeat_rate(table(spark, data_dir, "user_log"))
 
 
+def past_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past new buyers with their activity up to the first purchase, and whether they returned."""
+    return loyalty.past_new_buyers(table(spark, data_dir, "user_log"))
+
+
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's returning buyers and the days between their purchases."""
     return loyalty.repurchase_intervals(table(spark, data_dir, "user_log"))
@@ -64,8 +69,3 @@ def presale_intent_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase traced back to the latest earlier click, cart or favourite."""
     return funnels.purchase_last_touch(table(spark, data_dir, "user_log"))
-
-
-def click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that click through many items in a day and do little else."""
-    return crawlers.click_bursts(table(spark, data_dir, "user_log"))

@@ -24,6 +24,7 @@ from cartlens.plans import (
     rankings,
     steps,
     streams,
+    suspects,
 )
 
 
@@ -44,6 +45,7 @@ PLANS = public_functions(
     features,
     prediction,
     behaviour,
+    suspects,
     affinities,
     estimates,
     learning,

@@ -3,9 +3,9 @@
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.analytics import features, labels
+from cartlens.analytics import features, labels, quality
 from cartlens.jobs import exports
-from cartlens.models import repeat_buyers
+from cartlens.models import context, repeat_buyers
 from cartlens.sources.data_folder import table, table_paths, tables
 from cartlens.sources.scratch import scratch_path
 
@@ -50,3 +50,23 @@ def feature_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the new buyers of each age band and gender become repeat buyers."""
     return labels.repeat_rate_by_segment(*tables(spark, data_dir, "train_pairs", "user_info"))
+
+
+def pair_loyalty_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loyal each labelled pair's user, and its merchant's buyers, have been in general."""
+    return context.attach_loyalty(*tables(spark, data_dir, "train_pairs", "user_log"))
+
+
+def forward_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many gaps each feature has, and how many forward filling closes with another's value."""
+    unfilled = features.pair_features(*tables(spark, data_dir, *LABELLED_INPUTS))
+    return quality.forward_fill_audit(unfilled)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the unlabelled pairs lies from that of the labelled ones."""
+    learned, scored = (
+        features.close_gaps(features.pair_features(*tables(spark, data_dir, *names)))
+        for names in (LABELLED_INPUTS, UNLABELLED_INPUTS)
+    )
+    return quality.feature_drift(learned, scored)

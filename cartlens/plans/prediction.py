@@ -8,7 +8,7 @@ from cartlens.analytics.features import Fill, attach_action_count, close_gaps, p
 from cartlens.analytics.labels import labelled
 from cartlens.functions.predicates import is_purchase, present
 from cartlens.jobs import exports, prediction, streams
-from cartlens.models import evaluation, repeat_buyers, selection
+from cartlens.models import context, evaluation, repeat_buyers, selection
 from cartlens.plans.features import LABELLED_INPUTS, UNLABELLED_INPUTS
 from cartlens.schemas import PAIR
 from cartlens.sources.data_folder import table, table_paths, tables
@@ -73,6 +73,12 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+def context_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forest gets better when it also knows the merchant's and the user's loyalty."""
+    log = table(spark, data_dir, "user_log")
+    return context.context_feature_gain(_features(spark, data_dir, "none"), log)
+
+
 def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the rule of thumb that three purchases make a repeat buyer."""
     pairs, log = tables(spark, data_dir, "train_pairs", "user_log")

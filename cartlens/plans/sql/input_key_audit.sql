@@ -5,7 +5,8 @@ WITH users AS (
 ), pairs AS (
     SELECT user_id, merchant_id, count(*) AS n_rows, list(label) AS labels,
            count(*) FILTER (in_train) AS train_rows, count(*) FILTER (NOT in_train) AS test_rows
-    FROM (SELECT *, true AS in_train FROM train_pairs UNION ALL SELECT *, NULL, false FROM test_pairs)
+    FROM (SELECT *, true AS in_train FROM train_pairs
+          UNION ALL SELECT *, NULL, false FROM test_pairs)
     WHERE user_id IS NOT NULL AND merchant_id IS NOT NULL
     GROUP BY user_id, merchant_id
 )

@@ -11,7 +11,8 @@ WITH rankings AS (
     FROM sale_purchases JOIN user_info USING (user_id) WHERE age_range BETWEEN 1 AND 8
 )
 SELECT report,
-       CAST(row_number() OVER (PARTITION BY report ORDER BY count(*) DESC, entry) AS INT) AS line_no,
+       CAST(row_number() OVER (PARTITION BY report ORDER BY count(*) DESC, entry) AS INT)
+           AS line_no,
        entry, count(*) AS count, CAST(NULL AS DOUBLE) AS ratio
 FROM rankings WHERE entry IS NOT NULL GROUP BY report, entry QUALIFY line_no <= 100
 UNION ALL

@@ -1,7 +1,8 @@
 -- The delivered profile lines as typed rows, without headers and blank lines.
 WITH split AS (
     SELECT line_id, [trim(f, E' \t\r') FOR f IN string_split(raw_line, ',')] AS fields,
-           [try_cast(regexp_extract(f, '^([0-9]+)(\.0)?$', 1) AS BIGINT) FOR f IN fields] AS numbers,
+           [try_cast(regexp_extract(f, '^([0-9]+)(\.0)?$', 1) AS BIGINT) FOR f IN fields]
+               AS numbers,
            try_cast(numbers[2] AS INTEGER) AS age_code,
            try_cast(numbers[3] AS INTEGER) AS gender_code
     FROM user_info_lines

@@ -185,12 +185,12 @@ class KeyedTable(VersionedTable):
 
 
 def open_table(spark: SparkSession, root: str) -> VersionedTable | None:
-    """The table stored at ``root``, as its latest version describes it, or None if there is none."""
+    """The table at ``root``, as its latest version describes it, or None if there is none."""
     versions = _list_versions(spark, root)
     if not versions:
         return None
-    description = json.loads(files.read_note(spark, posixpath.join(versions[-1].path, _DESCRIPTION)))
-    schema, keys = StructType.fromJson(description["schema"]), description["keys"]
+    described = json.loads(files.read_note(spark, posixpath.join(versions[-1].path, _DESCRIPTION)))
+    schema, keys = StructType.fromJson(described["schema"]), described["keys"]
     return KeyedTable(spark, root, schema, keys) if keys else VersionedTable(spark, root, schema)
 
 

@@ -18,7 +18,6 @@ from cartlens.sources.versioned import KeyedTable, VersionedTable
 from cartlens.streaming.live_table import LiveTable
 
 
-
 class Leaderboard(VersionedTable):
     """The top ``k`` of counts that only ever rise."""
 
@@ -97,8 +96,8 @@ def _first_time_buyers(log: DataFrame) -> DataFrame:
     """Each buyer, in the one batch that brings their first purchase.
 
     ``dropDuplicates`` would send all purchases of a hot account to one task, while an aggregation
-    reduces them where they are read. In a stream, the current timestamp is that of the batch, and it
-    is the same when the batch is replayed.
+    reduces them where they are read. In a stream, the current timestamp is that of the batch, and
+    it is the same when the batch is replayed.
     """
     return (
         log.where(is_purchase() & present("user_id"))

@@ -34,8 +34,8 @@ def test_a_day_parameter_must_be_valid(text):
 
 def test_numbers_are_plain_digits_that_fit(spark):
     # The junk values are made up for the test.
-    expected = {"7": 7, "007": 7, "7.0": 7, "2147483647": 2**31 - 1}
-    expected |= dict.fromkeys(["", "-7", "+7", "7.", "7.00", "7.5", "7e3", "７", "7\n", "2147483648"])
+    junk = ["", "-7", "+7", "7.", "7.00", "7.5", "7e3", "７", "7\n", "2147483648"]
+    expected = {"7": 7, "007": 7, "7.0": 7, "2147483647": 2**31 - 1} | dict.fromkeys(junk)
     texts = frame(spark, "text string", zip(expected))
     assert dict(texts.select("text", as_number(F.col("text"), "int")).collect()) == expected
 

@@ -78,7 +78,8 @@ def test_bundling_wide_buyers_changes_no_flow_score(spark, awkward_dir):
 
 
 def test_flow_scores_without_dead_ends(spark):
-    log = log_of(spark, *(action(seller=s, day=f"060{d}") for d, s in enumerate([1, 2, 1, 3, 1], 1)))
+    route = {"0601": 1, "0602": 2, "0603": 1, "0604": 3, "0605": 1}
+    log = log_of(spark, *(action(seller=seller, day=day) for day, seller in route.items()))
     scores = dict(merchant_flow_rank(log, iterations=1).collect())
     assert scores == pytest.approx({1: 0.05 + 0.85 * 2 / 3, 2: 0.05 + 0.85 / 6, 3: 0.05 + 0.85 / 6})
 

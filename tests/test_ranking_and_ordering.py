@@ -38,7 +38,7 @@ def test_top_k_per_group_cuts_groups_before_gathering_them(spark, k):
 
 def test_running_totals_span_slices_and_restart_per_group(spark):
     rng = random.Random(1)
-    data = [(rng.choice("aaab") if n % 9 else None, n, rng.choice([None, 1, 5])) for n in range(900)]
+    data = [(rng.choice([*"aaaab", None]), n, rng.choice([None, 1, 5])) for n in range(900)]
     expected, so_far = [], {}
     for group, key, value in reversed(data):
         number, total = so_far.get(group, (0, 0))

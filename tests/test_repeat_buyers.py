@@ -10,8 +10,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cartlens.analytics.features import pair_features
+from cartlens.functions.sampling import random_fold
 from cartlens.jobs import prediction, streams
-from cartlens.models import evaluation, repeat_buyers, selection
+from cartlens.models import context, evaluation, repeat_buyers, selection
 from cartlens.plans import prediction as plans
 from cartlens.plans.features import LABELLED_INPUTS, UNLABELLED_INPUTS
 from cartlens.schemas import ACTIVITY_FEATURES, FEATURES, PAIR
@@ -161,6 +162,23 @@ def test_every_classifier_beats_the_constant_guess(spark, sample_dir, labels):
     assert constant.accuracy == pytest.approx(1 - constant.holdout_positives / constant.n_holdout)
 
 
+def test_both_feature_sets_beat_chance(spark, sample_dir):
+    areas = dict(plans.context_feature_gain(spark, sample_dir).collect())
+    assert areas.keys() == {"pair", "pair_and_context"} and min(areas.values()) > 0.7
+
+
+def test_a_label_rate_uses_only_the_merchants_other_folds(spark, awkward_dir):
+    pairs = table(spark, awkward_dir, "train_pairs").withColumn("own_fold", random_fold(PAIR, 5, 2))
+    rows = context.attach_label_rate(pairs, pairs, folds=5, prior_rows=3, seed=1).collect()
+    known = [row for row in rows if row.label in (0, 1)]
+    overall = sum(row.label for row in known) / len(known)
+    assert len(rows) == pairs.count()
+    for row in rows:
+        peers = [k for k in known if k.merchant_id == row.merchant_id is not None]
+        seen = [peer.label for peer in peers if peer.own_fold != row.own_fold]
+        assert row.merchant_label_rate == pytest.approx((sum(seen) + 3 * overall) / (len(seen) + 3))
+
+
 def test_tuning_saves_the_best_setting(spark, sample_dir, labels, tmp_path):
     features, model = str(tmp_path / "features"), str(tmp_path / "model")
     pair_features(*tables(spark, sample_dir, *LABELLED_INPUTS)).write.parquet(features)

@@ -69,7 +69,7 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path
     assert len({row_id for row_id, _, _ in pairs}) == 2400
     lines = rows_of(readers.read_deliveries(session, str(tmp_path)))
     assert [line[1:] for line in lines] == [
-        (file.name, line) for file in sorted(tmp_path.iterdir()) for line in file.read_text().split()
+        (csv.name, line) for csv in sorted(tmp_path.iterdir()) for line in csv.read_text().split()
     ]
 
 
