@@ -27,33 +27,74 @@ def similar_shoppers(log: DataFrame, threshold: float = 0.5, min_items: int = 5)
 
     Returns ``(user_a, user_b, shared_items, jaccard)`` with ``user_a < user_b``.
     """
+    owned = bought(log, "item_id")
+    accounts = _accounts(owned, min_items)
+    with_twins = accounts.where("user_id = twins.first AND twins.count > 1")
+    pairs = _similar_sets(owned, accounts, threshold, min_items).unionByName(
+        with_twins.selectExpr("twins", "twins AS other", "size AS shared_items", "1D AS jaccard")
+    )
+    for side, member in ("twins", "one_id"), ("other", "other_id"):
+        members = accounts.select("twins", "user_id").toDF(side, member)
+        pairs = block_join(pairs, members, [side], size=f"{side}.count")
+    return pairs.where("twins != other OR one_id < other_id").select(
+        F.least("one_id", "other_id").alias("user_a"),
+        F.greatest("one_id", "other_id").alias("user_b"),
+        "shared_items",
+        "jaccard",
+    )
+
+
+def lookalike_links(log: DataFrame, threshold: float = 0.5, min_items: int = 5) -> DataFrame:
+    """Links ``(a, b)`` that connect the same accounts as `similar_shoppers`, n for n twins."""
+    owned = bought(log, "item_id")
+    accounts = _accounts(owned, min_items)
+    between_sets = _similar_sets(owned, accounts, threshold, min_items)
+    within_sets = accounts.where("user_id != twins.first").select("twins.first", "user_id")
+    return between_sets.select("twins.first", "other.first").union(within_sets).toDF("a", "b")
+
+
+def _accounts(owned: DataFrame, min_items: int) -> DataFrame:
+    """``(user_id, size, twins)``, where ``twins`` is ``struct(first, count)`` of equal accounts.
+
+    Equal sets are recognised by their size and a 128-bit fingerprint, and are compared only once.
+    """
+    fingerprint = ["size", "low_bits", "high_bits"]
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in fingerprint[1:])
+    sets = owned.groupBy("user_id").agg(F.count("*").alias("size"), *halves)
+    sets = materialize(sets.where(F.col("size") >= min_items))
+    twins = F.struct(F.min("user_id").alias("first"), F.count("*").alias("count")).alias("twins")
+    accounts = lookup_join(sets, sets.groupBy(*fingerprint).agg(twins), fingerprint)
+    return materialize(accounts.select("user_id", "size", "twins"))
+
+
+def _similar_sets(
+    owned: DataFrame, accounts: DataFrame, threshold: float, min_items: int
+) -> DataFrame:
+    """``(twins, other, shared_items, jaccard)`` for the similar pairs of different sets."""
     exact = Fraction(threshold).limit_denominator(10**6)
     if not 0 < exact <= 1 or min_items * 2 * exact <= 1 + exact:
         raise ValueError("threshold and min_items must call for at least two shared items")
-    owned = bought(log, "item_id")
-    sizes = owned.groupBy("user_id").agg(F.count("*").alias("size"))
+    sets = accounts.where("user_id = twins.first")
+    items = lookup_join(owned, sets.drop("twins"), ["user_id"])
     popularity = owned.groupBy("item_id").agg(F.count("*").alias("buyers"))
-    sized = lookup_join(owned, sizes.where(F.col("size") >= min_items), ["user_id"])
     rarest_first = running_totals(
-        lookup_join(sized, popularity, ["item_id"]),
+        lookup_join(items, popularity, ["item_id"]),
         ["buyers", "item_id"],
         {"position": F.lit(1)},
         by=["user_id"],
     )
-    candidates = _candidates(_signatures(rarest_first, exact), exact)
-    items_of_small = rarest_first.select("user_id", "size", "item_id")
-    shared = (
-        block_join(candidates, items_of_small, ["user_id", "size"], size="size")
+    candidates = _candidates(_signatures(rarest_first.where("buyers > 1"), exact), exact)
+    similar = materialize(
+        block_join(candidates, rarest_first.select(*items.columns), ["user_id", "size"], "size")
         .join(owned.toDF("other_id", "item_id"), ["other_id", "item_id"])
         .groupBy("user_id", "other_id", "size", "other_size")
         .agg(F.count("*").alias("shared_items"))
+        .withColumn("jaccard", F.expr("shared_items / (size + other_size - shared_items)"))
+        .where(F.col("jaccard") >= threshold)
     )
-    return shared.select(
-        F.least("user_id", "other_id").alias("user_a"),
-        F.greatest("user_id", "other_id").alias("user_b"),
-        "shared_items",
-        F.expr("shared_items / (size + other_size - shared_items)").alias("jaccard"),
-    ).where(F.col("jaccard") >= threshold)
+    for key, side in ("user_id", "twins"), ("other_id", "other"):
+        similar = lookup_join(similar, sets.drop("size").toDF(key, side), [key])
+    return similar.select("twins", "other", "shared_items", "jaccard")
 
 
 def _signatures(rarest_first: DataFrame, threshold: Fraction) -> DataFrame:

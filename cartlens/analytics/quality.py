@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.analytics.features import pair_actions
+from cartlens.analytics.features import close_gaps, pair_actions, pair_features
 from cartlens.functions.days import is_valid_day
 from cartlens.functions.predicates import present
 from cartlens.operators.ordering import forward_fill, running_totals
@@ -76,16 +76,19 @@ def forward_fill_audit(features: DataFrame) -> DataFrame:
     )
 
 
-def feature_drift(learned: DataFrame, scored: DataFrame) -> DataFrame:
-    """How far each feature of the ``scored`` rows lies from the rows that a model ``learned`` from.
+def feature_drift(
+    learned: DataFrame, scored: DataFrame, log: DataFrame, info: DataFrame
+) -> DataFrame:
+    """How far each feature of the ``scored`` pairs lies from the pairs a model ``learned`` from.
 
     ``distance`` is the exact Kolmogorov-Smirnov statistic: the widest gap between the two
-    cumulative distributions, from 0 to 1. Both tables must be free of gaps.
+    cumulative distributions, from 0 to 1.
     """
     sides = ("learned", "scored")
-    rows = learned.select(*FEATURES, F.lit(1).alias("learned"), F.lit(0).alias("scored")).union(
-        scored.select(*FEATURES, F.lit(0), F.lit(1))
+    pairs = learned.selectExpr(*PAIR, "1 AS learned", "0 AS scored").union(
+        scored.selectExpr(*PAIR, "0 AS learned", "1 AS scored")
     )
+    rows = close_gaps(pair_features(pairs, log, info))
     histogram = (
         rows.unpivot(list(sides), list(FEATURES), "feature", "value")
         .groupBy("feature", "value")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.analytics.audiences import exclude_users
-from cartlens.analytics.lookalikes import similar_shoppers
+from cartlens.analytics.lookalikes import lookalike_links
 from cartlens.analytics.rankings import TOP, compare_rankings, item_counts
 from cartlens.functions.days import is_valid_day
 from cartlens.functions.predicates import is_action, is_engagement, on_day, present
@@ -41,13 +41,12 @@ def click_bursts(log: DataFrame, min_items: int = 50, min_click_percent: int = 9
 
 def shopper_rings(log: DataFrame) -> DataFrame:
     """``(user_id, ring_id, ring_size)``: accounts chained together by nearly equal purchases."""
-    links = similar_shoppers(log).selectExpr("user_a AS a", "user_b AS b")
-    return connected_components(links).toDF("user_id", "ring_id", "ring_size")
+    return connected_components(lookalike_links(log)).toDF("user_id", "ring_id", "ring_size")
 
 
 def suspect_accounts(log: DataFrame) -> DataFrame:
     """A skip list of everyone with a burst of clicks or a look-alike account."""
-    lookalikes = similar_shoppers(log).select(F.explode(F.array("user_a", "user_b")))
+    lookalikes = lookalike_links(log).select(F.explode(F.array("a", "b")))
     return click_bursts(log).select("user_id").union(lookalikes).distinct()
 
 

@@ -4,23 +4,36 @@ Without an interval, a job takes in the files that are there and ends; run it ag
 ones. With an interval such as '1 minute', it keeps running.
 """
 
+from typing import Literal
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.analytics.rankings import TOP
 from cartlens.schemas import ACTIVITY_FEATURES, DELIVERED_LINES, PAIR, PAIRS, SALE_DAY, USER_LOG
 from cartlens.sources.readers import read_log, read_pairs, read_profiles
+from cartlens.sources.streams import read_stream, read_text_stream
 from cartlens.streaming import activity, boards
-from cartlens.streaming.live_table import read_stream
 from cartlens.streaming.scoring import live_scores
 
 
 def stream_log_ingest(
-    spark: SparkSession, lines: str, store: str, interval: str | None = None
+    spark: SparkSession,
+    deliveries: str,
+    store: str,
+    file_format: Literal["parquet", "text"] = "parquet",
+    interval: str | None = None,
 ) -> DataFrame:
-    """Keep loading delivered lines into the log stored by day, each line exactly once."""
-    live = activity.live_log(read_stream(spark, lines, DELIVERED_LINES), store)
-    return live.run(interval).select("line_id", *USER_LOG.names, "damaged")
+    """Keep loading delivered lines into the log stored by day, each line exactly once.
+
+    The deliveries are tables of lines, or the plain text files themselves.
+    """
+    if file_format == "text":
+        lines = read_text_stream(spark, deliveries)
+    else:
+        lines = read_stream(spark, deliveries, DELIVERED_LINES)
+    stored = activity.live_log(lines, store).run(interval)
+    return stored.select("line_id", *USER_LOG.names, "damaged")
 
 
 def stream_top_items(

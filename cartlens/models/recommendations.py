@@ -1,89 +1,92 @@
 """Recommending merchants that a shopper has not visited yet.
 
-The model is the chance that a user's next visit goes to a merchant. Mostly a user picks one of
-their main categories, as often as they did before, and then one of its leading merchants, as often
-as everybody did. Otherwise they follow the whole marketplace, which gives every merchant a score.
+The model sees the marketplace as *shelves*: one per category, and one with every merchant. It
+learns each user's *taste* for the shelves they browse, and each merchant's *appeal* on its shelves.
+A merchant's score for a user is the highest product of the two.
 
-The best picks under this model are exact, although users and merchants are never crossed: apart
-from their categories' leaders, only the most popular unvisited merchants can be among them.
+The best picks among all merchants are found exactly, without crossing users and merchants. Shelves
+are read from the top in ever longer stretches, and a user leaves a shelf once nothing further down
+can beat the picks they have.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.days import with_valid_day
+from cartlens.functions.days import is_valid_day
 from cartlens.functions.predicates import present
 from cartlens.operators.joins import lookup_join
 from cartlens.operators.ordering import running_totals
-from cartlens.operators.ranking import best_first, grand_total, share_of_total, top_k_per_group
+from cartlens.operators.ranking import best_first, top_k_per_group
 from cartlens.schemas import SALE_DAY
 from cartlens.sources.scratch import materialize
 
+# Everyone's taste for the shelf of all merchants: a fallback once their own shelves run out.
+_GENERAL_TASTE = 0.01
 
-def recommend_merchants(
-    log: DataFrame,
-    before: str = SALE_DAY,
-    k: int = 10,
-    main_categories: int = 12,
-    leading_merchants: int = 12,
-    personal_share: float = 0.6,
-) -> DataFrame:
-    """``(user_id, pick_rank, seller_id, score)``: ``k`` new merchants for every earlier visitor."""
-    earlier = log.where(present("user_id", "seller_id") & (F.col("time_stamp") < before))
-    visits = materialize(
-        with_valid_day(earlier).select("user_id", "seller_id", "cat_id").distinct()
-    )
-    visited = materialize(visits.select("user_id", "seller_id").distinct())
-    merchants = _by_popularity(visited)
-
-    tastes = _leaders(visits, "user_id", "cat_id", main_categories, "taste")
-    stocks = _leaders(visits, "cat_id", "seller_id", leading_merchants, "draw")
-    personal = lookup_join(
-        materialize(tastes), materialize(stocks.join(merchants, "seller_id")), ["cat_id"]
-    ).selectExpr("user_id", "seller_id", "popularity", "taste * draw AS affinity")
-    popular = _popular_unvisited(visited, merchants, k).withColumn("affinity", F.lit(0.0))
+_FIRST_STRETCH = 4
+_STRETCH_GROWTH = 8
+_PLACES_PER_BLOCK = 256
 
-    chance = personal_share * F.sum("affinity") + (1 - personal_share) * F.max("popularity")
-    scores = (
-        personal.unionByName(popular)
-        .groupBy("user_id", "seller_id")
-        .agg(chance.alias("score"))
-        .join(visited, ["user_id", "seller_id"], "left_anti")
-    )
-    picks = top_k_per_group(scores, ["user_id"], best_first("seller_id", "score"), k, "pick_rank")
-    return picks.select("user_id", "pick_rank", "seller_id", "score")
 
+def recommend_merchants(log: DataFrame, before: str = SALE_DAY, k: int = 10) -> DataFrame:
+    """``(user_id, pick_rank, seller_id, score)``: ``k`` new merchants for every earlier visitor."""
+    day = F.col("time_stamp")
+    earlier = log.where(present("user_id", "seller_id") & (day < before) & is_valid_day(day))
+    visits = materialize(earlier.select("user_id", "seller_id", "cat_id").distinct())
+    visited = materialize(visits.drop("cat_id").distinct())
+    # The shelf of all merchants has no category. Inside a struct, that null can be joined on.
+    shelved = visits.where(present("cat_id")).unionByName(visited, allowMissingColumns=True)
+    shelved = shelved.withColumn("shelf", F.struct("cat_id"))
+    return _best_unvisited(_tastes(shelved), _appeals(shelved, visited), visited, k)
 
-def _by_popularity(visited: DataFrame) -> DataFrame:
-    """``(seller_id, place, popularity)``: all merchants by their share of the visitors."""
-    counts = visited.groupBy("seller_id").count()
-    ranked = running_totals(counts, best_first("seller_id"), {"place": F.lit(1)})
-    popularity = F.col("count") / grand_total(ranked, "count")
-    return materialize(ranked.select("seller_id", "place", popularity.alias("popularity")))
 
+def _tastes(shelved: DataFrame) -> DataFrame:
+    """``(user_id, shelf, taste)``. Visits are squared, so that favourites outweigh stray looks."""
+    visits = materialize(shelved.groupBy("user_id", "shelf").count())
+    weight = F.when(present("shelf.cat_id"), F.pow("count", 2))
+    totals = visits.groupBy("user_id").agg(F.sum(weight).alias("total"))
+    taste = F.coalesce(weight / F.col("total"), F.lit(_GENERAL_TASTE))
+    return lookup_join(visits, totals, ["user_id"]).select("user_id", "shelf", taste.alias("taste"))
 
-def _leaders(visits: DataFrame, group: str, member: str, n: int, share: str) -> DataFrame:
-    """Each group's ``n`` most visited members, with their shares among themselves."""
-    counts = visits.where(present("cat_id")).groupBy(group, member).count()
-    leaders = top_k_per_group(counts, [group], best_first(member), n, "rank")
-    return leaders.select(group, member, share_of_total("count", [group]).alias(share))
 
+def _appeals(shelved: DataFrame, visited: DataFrame) -> DataFrame:
+    """``(shelf, seller_id, appeal)``: a share of the shelf's visits, scaled by overall renown."""
+    counts = materialize(shelved.groupBy("shelf", "seller_id").count())
+    totals = counts.groupBy("shelf").agg(F.sum("count").alias("total"))
+    visitors = counts.where("shelf.cat_id IS NULL")
+    renown = F.sqrt(F.col("count") / visited.count()).alias("renown")
+    joined = lookup_join(counts, totals, ["shelf"])
+    joined = lookup_join(joined, visitors.select("seller_id", renown), ["seller_id"])
+    return joined.selectExpr("shelf", "seller_id", "count / total * renown AS appeal")
 
-def _popular_unvisited(visited: DataFrame, merchants: DataFrame, k: int) -> DataFrame:
-    """Rows that include each user's ``k`` most popular unvisited merchants.
 
-    With n visited merchants, those lie within the first n + k places. Only the visits within these
-    places push them down, which for most users leaves little more than k places to offer.
-    """
-    places = lookup_join(visited, merchants, ["seller_id"])
-    reach = visited.groupBy("user_id").agg((F.count("*") + k).alias("reach"))
-    offered = (
-        lookup_join(places, reach, ["user_id"])
-        .groupBy("user_id")
-        .agg((F.count_if(F.col("place") <= F.col("reach")) + k).alias("last_place"))
-        # A crawler's long run of places is cut up, so that no one task has to list it.
-        .selectExpr("*", "explode(sequence(1, last_place, 1000)) AS start")
-        .hint("rebalance", "user_id", "start")
-        .selectExpr("user_id", "explode(sequence(start, least(start + 999, last_place))) AS place")
-    )
-    return lookup_join(materialize(offered), merchants, ["place"]).drop("place")
+def _best_unvisited(tastes: DataFrame, appeals: DataFrame, visited: DataFrame, k: int) -> DataFrame:
+    order = best_first("seller_id", "appeal")
+    shelves = materialize(running_totals(appeals, order, {"place": F.lit(1)}, by=["shelf"]))
+    shelves = shelves.withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
+    picks = visited.selectExpr("user_id", "0 AS pick_rank", "seller_id", "0D AS score").limit(0)
+    first, last = 1, _FIRST_STRETCH
+    while True:
+        stretch = shelves.where(F.col("place").between(first, last))
+        blocks = stretch.groupBy("shelf", "block").agg(F.max("appeal").alias("best"))
+        to_beat = picks.where(F.col("pick_rank") == k).select("user_id", "score")
+        promising = materialize(
+            lookup_join(lookup_join(tastes, to_beat, ["user_id"], "left"), blocks, ["shelf"])
+            .where("score IS NULL OR taste * best >= score")
+            .select("user_id", "shelf", "taste", "block")
+        )
+        if promising.isEmpty():
+            return picks
+        contenders = (
+            lookup_join(promising, stretch, ["shelf", "block"])
+            .selectExpr("user_id", "seller_id", "taste * appeal AS score")
+            .unionByName(picks.drop("pick_rank"))
+            .groupBy("user_id", "seller_id")
+            .agg(F.max("score").alias("score"))
+            .join(visited, ["user_id", "seller_id"], "left_anti")
+        )
+        by_score = best_first("seller_id", "score")
+        best = top_k_per_group(contenders, ["user_id"], by_score, k, "pick_rank")
+        picks = materialize(best.select(*picks.columns))
+        tastes = promising.drop("block").distinct()
+        first, last = last + 1, last * _STRETCH_GROWTH

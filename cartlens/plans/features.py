@@ -65,8 +65,4 @@ def forward_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the unlabelled pairs lies from that of the labelled ones."""
-    learned, scored = (
-        features.close_gaps(features.pair_features(*tables(spark, data_dir, *names)))
-        for names in (LABELLED_INPUTS, UNLABELLED_INPUTS)
-    )
-    return quality.feature_drift(learned, scored)
+    return quality.feature_drift(*tables(spark, data_dir, "train_pairs", *UNLABELLED_INPUTS))

@@ -101,9 +101,11 @@ def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     streaming checkpoints do too.
     """
     target = posixpath.join(parent, name)
-    draft = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
+    hidden = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
+    draft = posixpath.join(hidden, "content")
     file_system, draft_location = _locate(spark, draft)
     _, target_location = _locate(spark, target)
+    _, hidden_location = _locate(spark, hidden)
     file_system.mkdirs(draft_location)
     try:
         yield draft
@@ -111,6 +113,5 @@ def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
             raise FileExistsError(f"Output already exists: {target}")
         if not file_system.rename(draft_location, target_location):
             raise OSError(f"Could not publish {target}")
-    except Exception:
-        file_system.delete(draft_location, True)
-        raise
+    finally:
+        file_system.delete(hidden_location, True)

@@ -92,7 +92,7 @@ def read_deliveries(spark: SparkSession, source: str, known: DataFrame | None =
     paths = source if known is None else _paths_except(spark, source, known)
     if not paths:
         return empty_table(spark, schemas.DELIVERED_LINES)
-    columns = [_file_name(), F.col("value").alias("raw_line")]
+    columns = [source_file_name(), F.col("value").alias("raw_line")]
     lines = _in_file_order(_open_text(spark, paths), columns, "line_id")
     return lines.select(*schemas.DELIVERED_LINES.names)
 
@@ -110,6 +110,13 @@ def read_pairs_text(spark: SparkSession, source: str, schema: StructType) -> Dat
     )
 
 
+def source_file_name() -> Column:
+    """``file_name``: the base name of the file that a row is being read from."""
+    # Spark gives the name percent-encoded, in which a plus sign stands for itself.
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
 def _typed_input(spark: SparkSession, source: str) -> DataFrame | None:
     """The typed table that ``source`` names, or None if it names text."""
     if source.startswith(CATALOG_PREFIX):
@@ -160,15 +167,9 @@ def _require_columns(table: DataFrame, names: list[str], source: str) -> None:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
 
 
-def _file_name() -> Column:
-    # Spark gives the name percent-encoded, in which a plus sign stands for itself.
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
-
-
 def _paths_except(spark: SparkSession, source: str, known: DataFrame) -> list[str]:
     """The paths of the files not yet known: part of the listing that any scan makes to plan."""
-    listing = spark.read.format("binaryFile").load(source).select("path", _file_name())
+    listing = spark.read.format("binaryFile").load(source).select("path", source_file_name())
     new_files = listing.join(known, "file_name", "left_anti")
     return [files.literal_pattern(row.path) for row in new_files.collect()]
 
@@ -185,6 +186,8 @@ def _in_file_order(scan: DataFrame, columns: list[Column], name: str) -> DataFra
         F.col("_metadata.file_block_start").alias("_offset"),
         F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("_row"),
     )
+    # A second scan could split the files differently, if executors have come or gone meanwhile.
+    rows = materialize(rows)
     splits = running_totals(rows.select(*split).distinct(), split, {"_split": F.lit(1)})
     return (
         lookup_join(rows, materialize(splits), split)

@@ -1,12 +1,11 @@
-"""The frame shared by all streams: a file source, and a stored table that takes each batch once."""
+"""The frame shared by all streams: a stored table that takes each batch exactly once."""
 
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cartlens.sources import files
 from cartlens.sources.versioned import VersionedTable
@@ -14,18 +13,6 @@ from cartlens.sources.versioned import VersionedTable
 _BATCH_PREFIX = "stream-"
 
 
-def read_stream(
-    spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1000
-) -> DataFrame:
-    """The Parquet files of a folder as they appear, or a single file, with a declared schema."""
-    if files.is_file(spark, source):
-        # The file source wants a folder or a pattern, so name the file by a pattern.
-        folder, name = posixpath.split(source)
-        source = posixpath.join(folder, "{" + files.literal_pattern(name) + "}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source).select(*schema.names)
-
-
 @dataclass
 class LiveTable:
     """A stored table that a stream keeps current.

@@ -11,6 +11,7 @@ import pytest
 from cartlens.analytics.flows import merchant_flow_rank
 from cartlens.analytics.lookalikes import similar_shoppers
 from cartlens.analytics.markets import merchant_communities
+from cartlens.analytics.suspects import shopper_rings
 from cartlens.operators.cooccurrence import co_occurrence_links, co_occurring_pairs
 from cartlens.operators.graphs import connected_components
 from cartlens.operators.itemsets import frequent_sets
@@ -106,6 +107,12 @@ def test_buyers_of_the_same_bestsellers_are_not_compared(spark):
     assert similar_shoppers(log).isEmpty()
 
 
+def test_a_huge_ring_of_equal_accounts_is_found_without_listing_its_pairs(spark):
+    log = spark.range(500_000).selectExpr("id DIV 5 user_id", "id % 5 item_id", "2 action_type")
+    rings = shopper_rings(log).groupBy("ring_id", "ring_size").count()
+    assert rows_of(rings) == [(0, 100_000, 100_000)]
+
+
 def test_markets_are_found_with_or_without_an_anchor(spark):
     rng = random.Random(4)
     planted = [range(0, 8), range(10, 18), range(20, 28)]

@@ -98,10 +98,7 @@ def test_picks_are_the_best_of_all_unvisited_merchants(spark, awkward_dir):
     assert sorted((user, seller) for user, _, seller, _ in everything) == sorted(
         (user, seller) for user in visited.index for seller in merchants - visited[user]
     )
-    picks = rows_of(recommend_merchants(log))
-    best = [row for row in everything if row[1] <= 10]
-    assert [row[:2] for row in picks] == [row[:2] for row in best]
-    assert [row[3] for row in picks] == pytest.approx([row[3] for row in best])
+    assert rows_of(recommend_merchants(log)) == [row for row in everything if row[1] <= 10]
 
 
 def test_embeddings_tell_what_held_out_users_browse_together(spark, sample_dir):

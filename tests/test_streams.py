@@ -1,5 +1,6 @@
 """A stream's result depends neither on batch sizes, nor on arrival order, nor on restarts."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -11,7 +12,8 @@ from cartlens.ingest.log_store import LogStore
 from cartlens.jobs import streams
 from cartlens.plans.catalog import equivalent_sql
 from cartlens.sources.data_folder import table_path, table_paths
-from cartlens.streaming.boards import Leaderboard
+from cartlens.sources.streams import read_stream
+from cartlens.streaming.boards import Leaderboard, live_buyer_mix
 from cartlens.streaming.live_table import LiveTable
 from tests.support import action, arrow_table, assert_matches_sql, log_of, profiles_of, rows_of
 
@@ -92,6 +94,34 @@ def test_carts_open_and_close_by_day_not_by_arrival(spark, inbox, tmp_path):
         assert rows_of(result) == open_carts
 
 
+def test_text_files_stream_in_however_old_they_are(spark, inbox, tmp_path):
+    store = LogStore(spark, str(tmp_path / "log"))
+    (inbox / "new.csv").write_text("1,2,3,4,5,1111,2\n")
+    streams.stream_log_ingest(spark, str(inbox), store.root, "text")
+    # The cut-off line is made up for the test.
+    (inbox / "old.csv").write_text("1,2,3,4,5,512,0\n1,2\n")
+    os.utime(inbox / "old.csv", (10**9, 10**9))
+    streams.stream_log_ingest(spark, str(inbox), store.root, "text")
+    store.load_new_files(str(inbox))
+    assert rows_of(store.read().select("day_key")) == [("0512",), ("1111",), ("unknown",)]
+    assert rows_of(store.quarantine()) == [(None, "old.csv", "1,2")]
+
+
+def test_a_running_stream_publishes_after_every_batch(spark, inbox, tmp_path):
+    deliver(inbox, action(user=1))
+    deliver(inbox, action(user=1), action(user=2))
+    log = read_stream(spark, str(inbox), schemas.USER_LOG, files_per_batch=1)
+    info = profiles_of(spark, (1, 0, 0), (2, 0, 1), (3, 0, 1), (4, 0, 1))
+    live = live_buyer_mix(log, info, str(tmp_path / "out"))
+    query = live.start(interval="50 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(live.table.versions()) == 2
+    assert rows_of(live.table.read()) == [("gender", 0, 1, 0.5), ("gender", 1, 1, 0.5)]
+
+
 def test_the_stored_log_can_feed_another_stream(spark, tmp_path):
     store = LogStore(spark, str(tmp_path / "log"))
     store.start_from(log_of(spark, action(), action(day="0601")))
