@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.analytics.audiences import known_values, profile_weights
+from cartlens.analytics.baskets import bought
 from cartlens.functions.predicates import is_known, is_purchase, on_day, present
 from cartlens.operators.joins import lookup_join
 from cartlens.operators.ranking import count_by_key, share_of_total
@@ -74,17 +75,17 @@ def purchase_demographic_cube(log: DataFrame, info: DataFrame, day: str = SALE_D
 
 def merchant_age_mix(log: DataFrame, info: DataFrame) -> DataFrame:
     """Each merchant's distinct buyers by age band; ``affinity`` 1 is the marketplace's mix."""
-    purchases = log.where(is_purchase() & present("user_id", "seller_id"))
-    bands = known_values(info, "age_range")
+    buyers, bands = bought(log, "seller_id"), known_values(info, "age_range")
     mix = (
-        lookup_join(purchases.select("user_id", "seller_id"), bands, ["user_id"])
+        lookup_join(buyers, bands, ["user_id"])
         .groupBy("seller_id", "age_range")
-        .agg(F.count_distinct("user_id").alias("num"))
+        .agg(F.count("*").alias("num"))
         .withColumn("ratio", share_of_total("num", by=["seller_id"]))
     )
-    eight_bands = buyer_share(purchases, info, "age_range")
-    usual = F.broadcast(eight_bands.select("age_range", F.col("ratio").alias("usual_ratio")))
-    affinity = F.col("ratio") / F.col("usual_ratio")
+    everyone = buyers.select("user_id").distinct().join(bands, "user_id")
+    eight_bands = count_by_key(everyone, "age_range")
+    usual = F.broadcast(eight_bands.select("age_range", share_of_total("count").alias("usual")))
+    affinity = F.col("ratio") / F.col("usual")
     return mix.join(usual, "age_range").select(*mix.columns, affinity.alias("affinity"))
 
 

@@ -3,7 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,22 @@ NUM_TREES = 200
 MAX_DEPTH = 5
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """A fitted forest that wraps its trees in Python objects only when they are asked for.
+
+    PySpark's own class does so as soon as it lists its parameters, which takes seconds per forest.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 class HoldoutRun(NamedTuple):
     """A forest, the rows that taught it, and its scores of the rows that it has not seen."""
 
@@ -54,7 +74,7 @@ def new_forest(
     num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> RandomForestClassifier:
     """An unfitted forest with Gini impurity and no class weights."""
-    return RandomForestClassifier(
+    return _Forest(
         numTrees=num_trees, maxDepth=max_depth, impurity="gini", cacheNodeIds=True, seed=seed
     )
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from cartlens.sources.scratch import checkpoint
 
-_ROWS_PER_PARTITION = 500_000
-_MIN_PARTITIONS = 8
+# Every partition sends statistics for each tree node, so small ones cost more than they gain.
+_MIN_PARTITION_ROWS = 2_500
+_MAX_PARTITION_ROWS = 500_000
+_USUAL_PARTITIONS = 8
 
 
 def binary_label(column: str = "label") -> Column:
@@ -30,7 +32,8 @@ def fixed_layout(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     count = examples.count()
     if not count:
         raise ValueError("There are no examples to learn from")
-    partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
+    rows_each = min(max(count / _USUAL_PARTITIONS, _MIN_PARTITION_ROWS), _MAX_PARTITION_ROWS)
+    partitions = math.ceil(count / rows_each)
     return checkpoint(examples.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 

@@ -96,6 +96,12 @@ def test_a_saved_model_scores_alike_in_batch_and_in_a_resumed_stream(
     assert at_once.count() == spark.read.parquet(pairs).count()
 
 
+def test_the_forest_has_200_gini_trees_of_depth_five_at_most(awkward_features):
+    forest = repeat_buyers.train_forest(awkward_features)
+    assert len(forest.trees) == 200 and max(tree.depth for tree in forest.trees) == 5
+    assert forest.getImpurity() == "gini" and forest.numFeatures == 10
+
+
 def test_the_same_seed_gives_the_same_forest_in_any_partitioning(awkward_features):
     def scores(features, seed):
         forest = repeat_buyers.train_forest(features, num_trees=5, seed=seed)
