@@ -18,12 +18,15 @@ from cartlens.sources.scratch import materialize
 
 
 def merchant_communities(log: DataFrame, anchors: int = 256, passes: int = 2) -> DataFrame:
-    """``(seller_id, community_id, community_size, buyers)`` for every merchant with a buyer.
+    """Every merchant with a buyer, with its ``community_id`` and ``community_size``.
 
     Markets grow around the ``anchors`` best-connected merchants. All merchants then move to the
     market that suits them best, ``passes`` times before and after close markets are merged.
     Merchants that no market reaches stay with those they share buyers with, or alone. A community
     is named after its smallest ``seller_id``.
+
+    ``buyers`` and ``inside_share``, the share of its ties that stay in the community, tell how
+    firmly a merchant belongs there. That share is null if its buyers bought nowhere else.
     """
     purchases = bought(log, "seller_id")
     graph = _BuyerGraph(purchases)
@@ -36,6 +39,7 @@ def merchant_communities(log: DataFrame, anchors: int = 256, passes: int = 2) ->
         placed = graph.move(placed)
 
     markets = placed.select("seller_id", "market").union(graph.unreached_groups(placed))
+    markets = graph.with_inside_share(materialize(markets))
     merchants = materialize(
         purchases.groupBy("seller_id")
         .agg(F.count("*").alias("buyers"))
@@ -46,7 +50,7 @@ def merchant_communities(log: DataFrame, anchors: int = 256, passes: int = 2) ->
         F.min("seller_id").alias("community_id"), F.count("*").alias("community_size")
     )
     named = lookup_join(merchants, communities, ["market"])
-    return named.select("seller_id", "community_id", "community_size", "buyers")
+    return named.select("seller_id", "community_id", "community_size", "buyers", "inside_share")
 
 
 class _BuyerGraph:
@@ -93,6 +97,16 @@ class _BuyerGraph:
         links = lookup_join(rest, hubs, ["user_id"]).selectExpr("hub AS a", "seller_id AS b")
         return connected_components(links).select("node", "component")
 
+    def with_inside_share(self, markets: DataFrame) -> DataFrame:
+        """Add to ``(seller_id, market)`` the share of the merchant's ties within that market."""
+        edges = self._by_merchant.join(markets)
+        per_buyer = edges.groupBy("user_id", "market").agg(F.count("*").alias("merchants"))
+        return (
+            lookup_join(edges, per_buyer, ["user_id", "market"])
+            .groupBy("seller_id", "market")
+            .agg(F.expr("avg((merchants - 1) / others) AS inside_share"))
+        )
+
     def _ties(self, placed: DataFrame) -> DataFrame:
         """``tie``: the weight from each merchant, now in market ``home``, to each ``market``."""
         homes = placed.selectExpr("seller_id", "market AS home")

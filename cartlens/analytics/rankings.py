@@ -58,6 +58,13 @@ def top_merchants(counts: DataFrame, k: int = TOP) -> DataFrame:
     return top_k(counts.where(present("seller_id")), "seller_id", k)
 
 
+def top_merchants_excluding(
+    log: DataFrame, skip_users: DataFrame, day: str = SALE_DAY, k: int = TOP
+) -> DataFrame:
+    """The ``k`` merchants most popular on the day with users who are not listed."""
+    return top_merchants(unlisted_merchant_counts(log, skip_users, day), k)
+
+
 def matched_event_count(log: DataFrame, skip_users: DataFrame, day: str = SALE_DAY) -> DataFrame:
     """``n_events``: how many actions pass the day, action and skip-list filters."""
     per_user = log.where(on_day(day) & is_engagement()).groupBy("user_id").count()

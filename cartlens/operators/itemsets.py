@@ -1,7 +1,7 @@
 """Frequent sets, grown by one member at a time.
 
 FP-growth keeps all groups that hold a member in one task's tree, and that tree grows with the data.
-Here groups stay where they are read, and only pre-aggregated counts of sets are shuffled.
+Here equal groups are merged once, and after that only pre-aggregated counts of sets are shuffled.
 """
 
 from functools import reduce
@@ -27,13 +27,16 @@ def frequent_sets(memberships: DataFrame, min_groups: int) -> DataFrame:
         lookup_join(memberships, singles, ["member"])
         .groupBy("group")
         .agg(rarest_first.alias("rest"))
-        .select(F.slice("rest", 1, 0).alias("members"), "rest")
+        .groupBy("rest")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("members", F.slice("rest", 1, 0))
     )
     found = [singles.select(F.array("member").alias("members"), "count")]
     holders = _extended(groups)
     while True:
         larger = _extended(holders)
-        frequent = materialize(larger.groupBy("members").count().where(is_frequent))
+        counts = larger.groupBy("members").agg(F.sum("copies").alias("count"))
+        frequent = materialize(counts.where(is_frequent))
         if frequent.isEmpty():
             return reduce(DataFrame.union, found).withColumn("members", F.sort_array("members"))
         found.append(frequent)
@@ -46,4 +49,5 @@ def _extended(holders: DataFrame) -> DataFrame:
     return holders.select("*", F.posexplode("rest")).select(
         F.array_append("members", F.col("col")).alias("members"),
         F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
+        "copies",
     )

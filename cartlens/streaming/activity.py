@@ -15,7 +15,7 @@ from cartlens.ingest.log_store import LogStore
 from cartlens.operators.joins import lookup_join
 from cartlens.schemas import CART, PAIR, PURCHASE
 from cartlens.sources.versioned import KeyedTable
-from cartlens.streaming.live_table import LiveTable
+from cartlens.streaming.live_table import LiveTable, computed_once
 
 _DAILY_COUNTS = {
     "n_clicks": schemas.CLICK,
@@ -75,10 +75,7 @@ def live_pair_activity(log: DataFrame, pairs: DataFrame, output: str) -> LiveTab
     watched = pairs.select(*PAIR).distinct()
 
     def store(actions: DataFrame, batch: str) -> None:
-        relevant = lookup_join(actions, watched, PAIR, "left_semi").persist()
-        try:
+        with computed_once(lookup_join(actions, watched, PAIR, "left_semi")) as relevant:
             table.merge(relevant, batch)
-        finally:
-            relevant.unpersist()
 
     return LiveTable(table, pair_actions(log).drop("brand_id"), "append", store)

@@ -15,7 +15,7 @@ from cartlens.functions.predicates import is_engagement, is_purchase, on_day, pr
 from cartlens.operators.ranking import best_first, numbered, share_of_total, top_k
 from cartlens.schemas import SALE_DAY, schema_of
 from cartlens.sources.versioned import KeyedTable, VersionedTable
-from cartlens.streaming.live_table import LiveTable
+from cartlens.streaming.live_table import LiveTable, computed_once
 
 
 class Leaderboard(VersionedTable):
@@ -80,14 +80,15 @@ def live_buyer_mix(log: DataFrame, info: DataFrame, output: str) -> LiveTable:
         for name in ("gender", "age_range")
     )
 
-    def store(new_buyers: DataFrame, batch: str) -> None:
-        added = genders.union(ages).join(new_buyers, "user_id").withColumn("num", F.lit(1))
-        counts = (
-            added.unionByName(mix.read(), allowMissingColumns=True)
-            .groupBy("dimension", "code")
-            .agg(F.sum("num").alias("num"))
-        )
-        mix.replace(counts.withColumn("ratio", share_of_total("num", ["dimension"])), batch)
+    def store(buyers: DataFrame, batch: str) -> None:
+        with computed_once(buyers) as new_buyers:
+            added = genders.union(ages).join(new_buyers, "user_id").withColumn("num", F.lit(1))
+            counts = (
+                added.unionByName(mix.read(), allowMissingColumns=True)
+                .groupBy("dimension", "code")
+                .agg(F.sum("num").alias("num"))
+            )
+            mix.replace(counts.withColumn("ratio", share_of_total("num", ["dimension"])), batch)
 
     return LiveTable(mix, _first_time_buyers(log), "update", store)
 

@@ -1,7 +1,8 @@
 """The frame shared by all streams: a stored table that takes each batch exactly once."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,20 @@ from cartlens.sources.versioned import VersionedTable
 _BATCH_PREFIX = "stream-"
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute part of a micro-batch in full and cache it for the block.
+
+    Use it where a batch is read twice, or feeds a join that the optimizer may skip: Spark saves a
+    batch's state only if its rows are consumed.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @dataclass
 class LiveTable:
     """A stored table that a stream keeps current.
@@ -57,5 +72,5 @@ class LiveTable:
         if not self.table.has(batch):
             self.store(rows, batch)
         else:
-            # Spark saves a batch's state only once its rows have been consumed.
+            # The rows must still be consumed for the batch's state to be saved.
             rows.write.format("noop").mode("append").save()

@@ -119,9 +119,11 @@ def test_markets_are_found_with_or_without_an_anchor(spark):
     baskets = [rng.sample(market, 3) for market in planted for _ in range(60)]
     baskets += [(0, 10), (11, 21), (22, 2), (50, 51), (51, 52), (60,), (None, 3)]
     log = log_of(spark, *(action(u, seller=s) for u, basket in enumerate(baskets) for s in basket))
-    found = merchant_communities(log, anchors=16).drop("buyers")
+    found = rows_of(merchant_communities(log, anchors=16))
     groups = [*planted, [50, 51, 52], [60]]
-    assert rows_of(found) == [(seller, min(g), len(g)) for g in groups for seller in g]
+    assert [row[:3] for row in found] == [(seller, min(g), len(g)) for g in groups for seller in g]
+    assert all(0.9 < row[4] <= 1 for row in found[:-1]) and found[0][4] < 1
+    assert found[-2:] == [(52, 50, 3, 1, 1.0), (60, 60, 1, 1, None)]
 
 
 def test_markets_of_realistic_tables_have_high_modularity(spark, sample_dir):

@@ -7,14 +7,14 @@ import pytest
 from cartlens.functions.days import with_valid_day
 from cartlens.functions.sampling import random_split
 from cartlens.models.demand import predict_sale_day_purchases
-from cartlens.models.embeddings import item_embeddings
+from cartlens.models.embeddings import item_embeddings, similar_items
 from cartlens.models.recommendations import recommend_merchants
 from cartlens.models.segments import SHARES, shopper_segments
 from cartlens.plans import learning
 from cartlens.plans.catalog import public_functions
 from cartlens.schemas import CLICK
 from cartlens.sources.data_folder import table
-from tests.support import action, duckdb_over, log_of, roc_area, rows_of
+from tests.support import action, duckdb_over, frame, log_of, roc_area, rows_of
 
 
 @pytest.mark.parametrize("plan", public_functions(learning).values())
@@ -123,3 +123,10 @@ def test_embeddings_of_fewer_items_than_dimensions(spark):
     assert np.inner(vectors, vectors) == pytest.approx(
         np.array([[1, 1, 0], [1, 1, 0], [0, 0, 1]]), abs=1e-6
     )
+
+
+def test_similar_items_are_the_closest_others(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.8, 0.6]), (4, [-1.0, 0.0])]
+    embeddings = frame(spark, "item_id long, embedding array<double>", vectors)
+    assert [tuple(row) for row in similar_items(embeddings, 1, k=2).collect()] == [(3, 0.8), (2, 0)]
+    assert similar_items(embeddings, 99).isEmpty()

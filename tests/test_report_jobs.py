@@ -6,9 +6,9 @@ import pytest
 
 from cartlens.analytics import demographics, rankings
 from cartlens.jobs import exports, reports
-from cartlens.schemas import CART, CLICK
+from cartlens.schemas import CART, CLICK, SKIP_USERS
 from cartlens.sources.writers import write_csv
-from tests.support import action, log_of, physical_plan, profiles_of, rows_of, text_lines
+from tests.support import action, frame, log_of, physical_plan, profiles_of, rows_of, text_lines
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,12 @@ def test_a_skip_list_lets_users_without_a_profile_through(
     assert f"{count + 1} actions passed" in caplog.text
 
 
+def test_a_null_in_the_skip_list_excludes_nobody(spark):
+    log = log_of(spark, action(user=None), action(user=1), action(user=2), action(seller=None))
+    listed = frame(spark, SKIP_USERS, [(None,), (2,), (2,)])
+    assert rows_of(rankings.top_merchants_excluding(log, listed)) == [(30, 2)]
+
+
 @pytest.mark.parametrize("job", [reports.top_merchants_excluding, exports.exclude_users])
 def test_a_missing_skip_list_fails_before_writing(spark, inputs, tmp_path, job):
     with pytest.raises(FileNotFoundError):

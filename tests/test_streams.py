@@ -122,6 +122,13 @@ def test_a_running_stream_publishes_after_every_batch(spark, inbox, tmp_path):
     assert rows_of(live.table.read()) == [("gender", 0, 1, 0.5), ("gender", 1, 1, 0.5)]
 
 
+def test_buyers_are_remembered_even_if_no_profile_is_usable(spark, inbox, tmp_path):
+    for _ in range(2):
+        deliver(inbox, action())
+        log = read_stream(spark, str(inbox), schemas.USER_LOG)
+        assert live_buyer_mix(log, profiles_of(spark), str(tmp_path / "out")).run().isEmpty()
+
+
 def test_the_stored_log_can_feed_another_stream(spark, tmp_path):
     store = LogStore(spark, str(tmp_path / "log"))
     store.start_from(log_of(spark, action(), action(day="0601")))
