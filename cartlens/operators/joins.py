@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from cartlens.session import shuffle_partitions
 
+# Hot keys are judged on this share of the rows, and need this many sampled rows per piece.
 SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
+
+# Pieces are hashed to tasks, and several small ones per task even out the collisions.
 _PIECES_PER_TASK = 4
+
+# 134 million bits: of the unwanted rows, one in seven passes at 20 million wanted keys.
+_BITMAP_WORDS = 2**21
+
 _BLOCK_ROWS = 256
 _SALT = "_salt"
 
@@ -41,13 +48,20 @@ def lookup_join(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is not in ``wanted``, if that can be done without a shuffle.
+    """Drop most rows whose key is not in ``wanted``, without shuffling ``rows``.
 
     Use it ahead of an aggregation whose result is then joined with ``wanted``. If ``wanted`` is too
-    large to broadcast, all rows stay, and that later join does the filtering.
+    large to broadcast, a bitmap of its hashes goes instead. That has a fixed size and keeps every
+    wanted row, but lets more others through as it fills.
     """
-    wanted_keys = wanted.select(*keys)
-    return rows.join(wanted_keys, list(keys), "left_semi") if is_small(wanted_keys) else rows
+    if is_small(wanted.select(*keys)):
+        return rows.join(wanted.select(*keys), list(keys), "left_semi")
+    key_hash = _key_hash(rows, keys)
+    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi")
 
 
 def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
@@ -91,9 +105,7 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     It is judged on a sample. The list of hot keys is short: there are at most a few per task.
     """
-    # The casts make a lookup with narrower key types hash the same way.
-    typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-    key_hash = f"xxhash64({', '.join(typed)})"
+    key_hash = _key_hash(rows, keys)
     all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     sample = rows.selectExpr(f"{key_hash} AS key").sample(SAMPLE_SHARE, seed=0)
     sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(all_pieces + 1))
@@ -106,3 +118,9 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
             hashes_by_pieces[2 ** math.ceil(math.log2(size / piece_size))].append(f"{key}L")
     cases = [f"WHEN {key_hash} IN ({', '.join(h)}) THEN {n}" for n, h in hashes_by_pieces.items()]
     return F.expr(f"CASE {' '.join(cases)} ELSE 1L END") if cases else None
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for the hash of the keys. The casts make a table with narrower key types hash alike."""
+    typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    return f"xxhash64({', '.join(typed)})"

@@ -57,10 +57,17 @@ def test_outer_joins_on_the_lookup_side_are_refused(skewed):
         SaltedRows(skewed, ["key"]).join(skewed, "full")
 
 
-def test_prefilter_filters_only_by_a_small_table(spark):
-    rows = spark.range(10)
-    assert rows_of(prefilter(rows, spark.range(2), ["id"])) == [(0,), (1,)]
-    assert prefilter(rows, spark.range(10**9), ["id"]) is rows
+def test_prefilter_by_a_small_table_is_exact(spark):
+    assert rows_of(prefilter(spark.range(10), spark.range(2), ["id"])) == [(0,), (1,)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_prefilter_by_a_large_table_keeps_all_wanted_rows_and_few_others(spark):
+    wanted = spark.range(200_000).selectExpr("int(id) AS id")
+    kept = prefilter(spark.range(1_000_000), wanted, ["id"])
+    assert kept.where("id < 200000").count() == 200_000
+    assert kept.count() < 203_000
+    assert "SortMergeJoin" not in physical_plan(kept)
 
 
 @pytest.mark.usefixtures("many_tasks")
