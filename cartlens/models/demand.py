@@ -44,8 +44,18 @@ def predict_sale_day_purchases(log: DataFrame, day: str = SALE_DAY, seed: int =
     if training.where("purchases > 0").isEmpty():
         predicted = merchants.withColumn("prediction", F.lit(0.0))
     else:
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="purchases", regParam=0.01, tol=1e-3
-        )
-        predicted = fit(regression, fixed_layout(training, ["seller_id"])).transform(merchants)
+        regression = GeneralizedLinearRegression(family="poisson", regParam=0.01, tol=1e-3)
+        examples = fixed_layout(_with_plausible_label(training), ["seller_id"])
+        predicted = fit(regression, examples).transform(merchants)
     return predicted.selectExpr("seller_id", "purchases", "split", "prediction AS predicted")
+
+
+def _with_plausible_label(training: DataFrame) -> DataFrame:
+    """Add ``label``: the purchases, held to the 99th percentile of purchases per earlier action.
+
+    Otherwise one merchant with a flood of fake orders would throw the fit off for everyone.
+    """
+    earlier_actions = F.exp("actions")
+    rate = F.col("purchases") / earlier_actions
+    highest_rate = training.where("purchases > 0").agg(F.percentile_approx(rate, 0.99)).scalar()
+    return training.withColumn("label", F.least("purchases", highest_rate * earlier_actions))

@@ -49,6 +49,16 @@ def test_demand_is_predicted_for_held_out_merchants(spark, sample_dir):
     assert holdout.predicted.sum() == pytest.approx(holdout.purchases.sum(), rel=0.2)
 
 
+def test_a_flood_of_fake_orders_does_not_throw_off_other_predictions(spark, sample_dir):
+    log = table(spark, sample_dir, "user_log")
+    before = predict_sale_day_purchases(log).toPandas()
+    seller = int(before.query("split == 'train' and purchases == 5").seller_id.min())
+    flood = log_of(spark, *[action(seller=seller)] * 45_000)
+    after = predict_sale_day_purchases(log.union(flood)).toPandas()
+    assert after.purchases.max() == 45_005
+    assert after.predicted.sum() == pytest.approx(before.predicted.sum(), rel=0.05)
+
+
 def test_a_held_out_merchants_sale_day_does_not_reach_the_model(spark, awkward_dir):
     log = table(spark, awkward_dir, "user_log")
     before = rows_of(predict_sale_day_purchases(log))
