@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import SaltedRows, lookup_join
-from cartlens.sources.scratch import materialize
+from cartlens.sources.scratch import materialize, release, supersede
 
 
 class Links:
@@ -38,10 +38,14 @@ def sum_by_node(values: DataFrame) -> DataFrame:
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, save_every: int = 1
 ) -> DataFrame:
-    """Apply ``step`` repeatedly, saving the state so that plans stay short and losses small."""
+    """Apply ``step`` repeatedly, saving the state so that plans stay short and losses small.
+
+    Only the latest saved state is kept, so ``step`` must not hold on to earlier ones.
+    """
+    saved = state.limit(0)
     for done in range(times):
         if done and done % save_every == 0:
-            state = materialize(state)
+            state = saved = supersede(saved, state)
         state = step(state)
     return state
 
@@ -55,18 +59,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both_ways = F.inline(F.array(F.struct("a", "b"), F.expr("struct(b AS a, a AS b)")))
     links = materialize(links.where("a != b").select(both_ways).distinct())
-    nodes = links.toDF("node", "leader").limit(0)
     merges = []
     while not links.isEmpty():
         leaders = materialize(_choose_leaders(links, seed=len(merges)))
         merges.append(leaders)
+        moved = links
         for end in "ab":
-            links = lookup_join(links, leaders.toDF(end, f"new_{end}"), [end])
-        links = materialize(links.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct())
+            moved = lookup_join(moved, leaders.toDF(end, f"new_{end}"), [end])
+        moved = moved.selectExpr("new_a AS a", "new_b AS b")
+        links = supersede(links, moved.where("a != b").distinct())
+    nodes = merges.pop() if merges else links.toDF("node", "leader")
     for leaders in reversed(merges):
         followed = lookup_join(leaders, nodes.toDF("leader", "final"), ["leader"], "left")
-        nodes = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    nodes = materialize(nodes)
+        nodes = supersede(nodes, followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+        release(leaders)
     components = nodes.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -9,7 +9,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The file system that serves a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -17,13 +17,13 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
@@ -34,7 +34,7 @@ def literal_pattern(path: str) -> str:
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names directly inside a folder that match a glob; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     matches = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
@@ -43,7 +43,7 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
 
 def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """The start of one non-empty data file under a file, folder or glob; empty if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     matches = file_system.globStatus(location)
     if not matches:
         raise FileNotFoundError(f"Input not found: {path}")
@@ -66,14 +66,14 @@ def _data_files(file_system, statuses) -> Iterator:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short new text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(bytearray(text, "utf-8"))
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a short text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode("utf-8")
 
@@ -87,7 +87,7 @@ def require_unused(spark: SparkSession, folder: str) -> None:
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder under ``parent`` that goes away when the application ends."""
     folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
@@ -103,9 +103,9 @@ def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     target = posixpath.join(parent, name)
     hidden = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
     draft = posixpath.join(hidden, "content")
-    file_system, draft_location = _locate(spark, draft)
-    _, target_location = _locate(spark, target)
-    _, hidden_location = _locate(spark, hidden)
+    file_system, draft_location = locate(spark, draft)
+    _, target_location = locate(spark, target)
+    _, hidden_location = locate(spark, hidden)
     file_system.mkdirs(draft_location)
     try:
         yield draft

@@ -7,12 +7,18 @@ own, which is removed when the application ends.
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,11 +50,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _shuffles_removed_after_use(spark):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of scratch tables that nothing will read again.
+
+    Only a DataFrame that ``materialize`` itself returned is affected. Any other is left alone.
+    """
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            file_system, location = files.locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize a loop's next state, and release the ``table`` that it takes the place of."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def _shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
