@@ -39,11 +39,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``lookup`` that has few rows per key.
 
-    If either side is small, Spark's own plan is safe. Otherwise the key columns of ``rows`` are
+    If either side is small, the other is not shuffled. Otherwise the key columns of ``rows`` are
     read one extra time to find the hot keys, so pass a scan or a materialized table.
     """
-    if is_small(lookup) or is_small(rows):
+    if is_small(lookup):
         return rows.join(lookup, list(keys), how)
+    if is_small(rows):
+        # Spark can broadcast the left side of an inner join only.
+        needed = lookup if how == "inner" else prefilter(lookup, rows, keys)
+        return rows.join(needed, list(keys), how)
     return SaltedRows(rows, keys).join(lookup, how)
 
 
