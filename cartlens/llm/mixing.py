@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.sampling import SEED
+from cartlens.llm.identity import content_key, with_documents
 from cartlens.llm.words import word_count
 from cartlens.operators.joins import lookup_join
 from cartlens.operators.ordering import running_totals
@@ -50,9 +51,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     """
     sized = _sized(docs)
     schedule = _schedule(sized, *_targets(sized, weights, recipe), recipe)
-    contents = docs.select(_content(docs), F.struct("*").alias("document"))
-    places = materialize(schedule.select("content", "mixed_words"))
-    placed = lookup_join(places, contents.dropDuplicates(["content"]), ["content"])
+    placed = with_documents(schedule.select("content", "mixed_words"), docs)
     return placed.orderBy("mixed_words").select("document.*")
 
 
@@ -77,13 +76,6 @@ def mix_report(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -
     return report.select("doc_id", "size", "source_size", "target", "taken", "queue.source")
 
 
-def _content(docs: DataFrame) -> Column:
-    """A 128-bit digest of the whole row."""
-    others = F.to_json(F.struct("*").withField("text", docs["text"].isNull()))
-    halves = (F.xxhash64(F.lit(half), others, "text").alias(half) for half in ("high", "low"))
-    return F.struct(*halves).alias("content")
-
-
 def _queue() -> Column:
     """The source as a key that also matches when it is null."""
     return F.struct("source").alias("queue")
@@ -92,7 +84,7 @@ def _queue() -> Column:
 def _sized(docs: DataFrame) -> DataFrame:
     row = F.monotonically_increasing_id().alias("row")
     size = word_count().alias("size")
-    return materialize(docs.select(row, "doc_id", _content(docs), _queue(), size))
+    return materialize(docs.select(row, "doc_id", content_key(docs), _queue(), size))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:

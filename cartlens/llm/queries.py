@@ -5,10 +5,14 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic
 ``NAME.parquet``. Vocabulary files come from the folder named by ``TOKENIZER_DIR``.
 """
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import mixing, sentence_pieces, token_counts
+from cartlens.llm import language_model, mixing, quality, sentence_pieces, token_counts, toxicity
+from cartlens.llm.embedding_duplicates import embedding_groups
+from cartlens.llm.near_duplicates import Resemblance, near_duplicate_groups
 from cartlens.llm.vocabulary import read_sentencepiece, tokenizer_file
 from cartlens.llm.words import text_of
 from cartlens.sources.data_folder import table_path
@@ -22,6 +26,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def plain_sql(name: str) -> str:
+    """DuckDB SQL from the ``sql`` folder. It states a result by brute force, for the tests."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words and greedy word pieces, to budget a training run."""
     automaton = token_counts.read_automaton(tokenizer_file(PIECE_MODEL))
@@ -45,3 +54,34 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("piece_ids").cast("long").alias("n_pieces"),
         (F.col("decoded") == text_of()).alias("lossless"),
     )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.98 or more."""
+    return embedding_groups(corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 85% of their three-word shingles."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Resemblance(words=3, threshold=0.85))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(corpus_table(spark, data_dir, "documents"), held_out)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good prose, learned without labels."""
+    docs = corpus_table(spark, data_dir, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality(docs))
+    return scored.select("doc_id", "quality", F.col("is_good").alias("kept"))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 3, learned from the flagged ones."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_severity(docs, labels, grade="toxic"))
+    return scored.select("doc_id", "severity", "grade", "toxic_probability", "is_toxic")

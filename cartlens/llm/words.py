@@ -54,3 +54,10 @@ class Words:
     def total(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of a value that is given for each of its words."""
         return np.bincount(self.owners, values, len(self.per_text))
+
+    def before(self, values: np.ndarray, at_start: int | bool, distance: int = 1) -> np.ndarray:
+        """Per word, the value of the word ``distance`` earlier in its text, or ``at_start``."""
+        shifted = np.full_like(values, at_start)
+        same_text = self.owners[distance:] == self.owners[:-distance]
+        np.copyto(shifted[distance:], values[:-distance], where=same_text)
+        return shifted
