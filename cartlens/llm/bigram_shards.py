@@ -115,7 +115,7 @@ def merge(parcels: pa.Table, shards: int) -> pa.Table:
     parts = opened(parcels.filter(pc.invert(is_roster)))
 
     def joined(field: str) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.int64), *(vars(p)[field] for p in parts.values())])
+        return np.concatenate([vars(part)[field] for part in parts.values()])
 
     spelled = [vars(part)[end] for end in ("contexts", "dishes") for part in parts.values()]
     coded = pa.chunked_array(spelled, pa.string()).combine_chunks().dictionary_encode()
@@ -197,12 +197,13 @@ def _chunk_parcels(chunk: pa.RecordBatch, number: int, shards: int) -> Iterator[
         docs=docs[stood_for],
         times=times[stood_for],
     )
-    yield int(scramble(np.array([number]))[0] % shards), None, roster
     docs[starts[common]] = size + np.arange(len(common))
     times[starts[common]] = spread[common] = 1
 
     hashes = hash_strings(words.distinct)
     targets = scramble(scramble(hashes)[contexts] + hashes[dishes]) % shards
+    # Any shard that gets some of the bigrams can look after the roster.
+    yield int(targets[len(targets) // 2]), None, roster
     by_target = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
     for target, run in runs(targets[by_target]):
         sent = by_target[run]

@@ -285,10 +285,12 @@ def _reseat(
 ) -> pa.Table:
     """Add a new seating of the shard's repeated bigrams, and keep only the latest ones."""
     menu = Bigrams.unpack(bigrams)
+    appeal = np.zeros(0)
     if len(menu.counts):
-        appeal = words.openness[0, menu.contexts] * state.in_parent(words.weights, 0)[0, menu.dishes]
-        drawn = state.contexts.draw_tables(menu.counts, appeal, state.random(f"shard {shard}"))
-        tables = pack(repeated=np.vstack([unpack(tables).repeated, drawn])[-keep:])
+        in_parent = state.in_parent(words.weights, 0)
+        appeal = words.openness[0, menu.contexts] * in_parent[0, menu.dishes]
+    drawn = state.contexts.draw_tables(menu.counts, appeal, state.random(f"shard {shard}"))
+    tables = pack(repeated=np.vstack([unpack(tables).repeated, drawn])[-keep:])
     return pa.table({"shard": [shard], "bigrams": [bigrams], "tables": [tables]})
 
 

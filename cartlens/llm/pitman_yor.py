@@ -86,8 +86,12 @@ class Process:
             logit -= step * np.sign(np.log(appeal / customers) + log_z + (discount - 1) * log_rest)
         mean = -appeal * np.expm1(discount * log_rest) / discount
         variance = mean - customers / (1 + (1 - discount) * np.exp(logit))
-        trials = np.minimum(np.ceil(mean / np.maximum(1 - variance / mean, 1e-9)), customers - 1)
-        return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        # All customers but the first either open a table or join one. The rarer kind is drawn.
+        most_join = mean < customers / 2
+        rarer = np.maximum(np.where(most_join, mean, customers - mean), 1e-100)
+        trials = np.clip(np.ceil(rarer / np.maximum(1 - variance / rarer, 1e-9)), 1, customers - 1)
+        drawn = random.binomial(trials.astype(np.int64), np.minimum(rarer / trials, 1))
+        return np.where(most_join, 1 + drawn, customers - drawn)
 
 
 def estimate_discount(once: float, twice: float) -> float:

@@ -68,7 +68,8 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     chance = random.Random(3)
 
     def counting(length: int) -> str:
-        return " ".join(f"W{n % 20}" for n in range(start := chance.randrange(20), start + length))
+        start = chance.randrange(20)
+        return " ".join(f"W{n % 20}" for n in range(start, start + length))
 
     rows = [(n, counting(30)) for n in range(300)] + [(300, counting(50_000)), *odd_rows()]
     rows += [(-1, "w1 w2 w3 w4"), (-2, "w4 w3 w2 w1"), (-3, "w1 unseen"), (-4, None)]
