@@ -53,12 +53,24 @@ def iterate(
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component, size)`` from undirected links ``(a, b)`` between different nodes.
 
-    A component is named after its smallest node. In each pass every node merges into the node
-    within two links that draws the lowest random number. That removes a steady share of the nodes,
-    so the passes grow with the logarithm of a component's size, even for one long chain.
+    A component is named after its smallest node.
+    """
+    nodes = component_leaders(links.distinct())
+    components = nodes.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup_join(nodes, components, ["leader"]).drop("leader")
+
+
+def component_leaders(links: DataFrame) -> DataFrame:
+    """A scratch table ``(node, leader)``, where each component has one of its nodes as leader.
+
+    In each pass every node merges into the node within two links that draws the lowest random
+    number. That removes a steady share of the nodes, so the passes grow with the logarithm of a
+    component's size, even for one long chain.
     """
     both_ways = F.inline(F.array(F.struct("a", "b"), F.expr("struct(b AS a, a AS b)")))
-    links = materialize(links.where("a != b").select(both_ways).distinct())
+    links = materialize(links.where("a != b").select(both_ways))
     merges = []
     while not links.isEmpty():
         leaders = materialize(_choose_leaders(links, seed=len(merges)))
@@ -73,10 +85,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = lookup_join(leaders, nodes.toDF("leader", "final"), ["leader"], "left")
         nodes = supersede(nodes, followed.selectExpr("node", "coalesce(final, leader) AS leader"))
         release(leaders)
-    components = nodes.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup_join(nodes, components, ["leader"]).drop("leader")
+    return nodes
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
