@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.days import with_valid_day
 from cartlens.functions.predicates import is_purchase, present
-from cartlens.operators.cooccurrence import co_occurrence_links, co_occurring_pairs
+from cartlens.operators.cooccurrence import closest_members, co_occurrence_links, co_occurring_pairs
 from cartlens.operators.graphs import connected_components
 from cartlens.operators.itemsets import frequent_sets
-from cartlens.operators.ranking import best_first, top_k_per_group
 from cartlens.sources.scratch import materialize
 
 
@@ -44,18 +43,8 @@ def item_families(log: DataFrame) -> DataFrame:
 
 def similar_merchants(log: DataFrame, k: int = 10) -> DataFrame:
     """Each merchant's ``k`` closest others by buyer overlap, among those sharing two buyers."""
-    pairs = co_occurring_pairs(bought(log, "seller_id").toDF("group", "member"))
-    both_ways = (
-        F.struct(F.col(one).alias("seller_id"), F.col(other).alias("other_seller_id"))
-        for one, other in ("ab", "ba")
-    )
-    neighbours = pairs.select(
-        F.inline(F.array(*both_ways)),
-        F.col("shared").alias("shared_buyers"),
-        F.expr("shared / (groups_a + groups_b - shared)").alias("jaccard"),
-    )
-    closest_first = best_first("other_seller_id", "jaccard")
-    return top_k_per_group(neighbours, ["seller_id"], closest_first, k, "neighbour_rank")
+    closest = closest_members(bought(log, "seller_id").toDF("group", "member"), k)
+    return closest.toDF("seller_id", "other_seller_id", "shared_buyers", "jaccard", "neighbour_rank")
 
 
 def frequent_category_sets(log: DataFrame, min_buyers: int = 5, one_in: int = 200) -> DataFrame:

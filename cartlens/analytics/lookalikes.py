@@ -8,18 +8,24 @@ of a bestseller are never paired with each other just for that. No similar pair
 * If items are given c colours by a hash, two of those c + 1 have the same colour.
 
 An account's signatures are the same-coloured item pairs of its prefix. The number of colours grows
-with the size of the set, which keeps the signatures at a few per item.
+with the size of the set, which keeps the signatures at a few per item. Where many accounts have
+the same signature, it is lengthened by a third item before they are paired.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.analytics.baskets import bought
+from cartlens.operators.graphs import connected_components
 from cartlens.operators.joins import block_join, lookup_join
 from cartlens.operators.ordering import running_totals
-from cartlens.sources.scratch import materialize
+from cartlens.sources.scratch import materialize, release, supersede
+
+# A pass with pivots is worth its cost once a signer would have to meet this many others on average.
+_CROWD = 16
 
 
 def similar_shoppers(log: DataFrame, threshold: float = 0.5, min_items: int = 5) -> DataFrame:
@@ -27,10 +33,13 @@ def similar_shoppers(log: DataFrame, threshold: float = 0.5, min_items: int = 5)
 
     Returns ``(user_a, user_b, shared_items, jaccard)`` with ``user_a < user_b``.
     """
-    owned = bought(log, "item_id")
-    accounts = _accounts(owned, min_items)
+    sets = _ItemSets(log, threshold, min_items)
+    accounts = sets.accounts
+    similar = sets.similar(sets.candidates(_contested(sets.signatures)))
+    for key, side in ("user_id", "twins"), ("other_id", "other"):
+        similar = lookup_join(similar, accounts.drop("size").toDF(key, side), [key])
     with_twins = accounts.where("user_id = twins.first AND twins.count > 1")
-    pairs = _similar_sets(owned, accounts, threshold, min_items).unionByName(
+    pairs = similar.select("twins", "other", "shared_items", "jaccard").unionByName(
         with_twins.selectExpr("twins", "twins AS other", "size AS shared_items", "1D AS jaccard")
     )
     for side, member in ("twins", "one_id"), ("other", "other_id"):
@@ -45,12 +54,108 @@ def similar_shoppers(log: DataFrame, threshold: float = 0.5, min_items: int = 5)
 
 
 def lookalike_links(log: DataFrame, threshold: float = 0.5, min_items: int = 5) -> DataFrame:
-    """Links ``(a, b)`` that connect the same accounts as `similar_shoppers`, n for n twins."""
-    owned = bought(log, "item_id")
-    accounts = _accounts(owned, min_items)
-    between_sets = _similar_sets(owned, accounts, threshold, min_items)
-    within_sets = accounts.where("user_id != twins.first").select("twins.first", "user_id")
-    return between_sets.select("twins.first", "other.first").union(within_sets).toDF("a", "b")
+    """Links ``(a, b)`` that connect the same accounts as `similar_shoppers`, about n for a ring of n.
+
+    If signatures are crowded, each account is first compared with just one pivot per signature.
+    After that, only accounts in different rings need to meet. New pivots follow for as long as a
+    pass halves the pairing that is left.
+    """
+    sets = _ItemSets(log, threshold, min_items)
+    signatures = sets.signatures
+    links, before = signatures.selectExpr("user_id AS a", "ring AS b").limit(0), math.inf
+    contested = _contested(signatures)
+    while True:
+        signers, pairings = contested.agg(F.count("*"), F.zeroifnull(F.sum("strays"))).first()
+        if not _CROWD * signers < pairings < before / 2:
+            break
+        pivots = contested.groupBy("signature").agg(F.min(F.struct("size", "user_id")).alias("pivot"))
+        spokes = lookup_join(contested, pivots, ["signature"]).where("user_id != pivot.user_id")
+        stars = spokes.selectExpr("user_id", "size", "pivot.user_id other_id", "pivot.size other_size")
+        links = links.union(sets.similar(stars).select("user_id", "other_id"))
+        rings = connected_components(links).selectExpr("node AS user_id", "component")
+        regrouped = lookup_join(spokes, rings, ["user_id"], "left").withColumn(
+            "ring", F.coalesce("component", "user_id")
+        )
+        earlier, contested = contested, _contested(regrouped.select(*signatures.columns))
+        release(earlier)
+        before = pairings
+    rest = sets.similar(sets.candidates(contested))
+    twins = sets.accounts.where("user_id != twins.first").select("twins.first", "user_id")
+    return links.union(rest.select("user_id", "other_id")).union(twins)
+
+
+class _ItemSets:
+    """The distinct item sets of the accounts, each under the first ``user_id`` that has it."""
+
+    def __init__(self, log: DataFrame, threshold: float, min_items: int):
+        self._threshold = exact = Fraction(threshold).limit_denominator(10**6)
+        if not 0 < exact <= 1 or min_items * 2 * exact <= 1 + exact:
+            raise ValueError("threshold and min_items must call for at least two shared items")
+        owned = bought(log, "item_id")
+        self.accounts = _accounts(owned, min_items)
+        sets = self.accounts.where("user_id = twins.first").drop("twins")
+        popularity = owned.groupBy("item_id").agg(F.count("*").alias("buyers"))
+        items = lookup_join(lookup_join(owned, sets, ["user_id"]), popularity, ["item_id"])
+        ranked = running_totals(items, ["buyers", "item_id"], {"position": F.lit(1)}, ["user_id"])
+        self._items = supersede(owned, ranked.where("buyers > 1").drop("buyers"))
+        self.signatures = _signatures(self._items, exact).withColumn("ring", F.col("user_id"))
+
+    def candidates(self, contested: DataFrame) -> DataFrame:
+        """``(user_id, size, other_id, other_size)`` that share a signature but not their ``ring``."""
+        signed = _contested(self._lengthened(contested))
+        # The signers in a signature's main ring meet only the others.
+        in_main = F.col("ring") == F.col("main_ring")
+        sides = F.when(in_main, F.lit([False])).otherwise(F.lit([False, True]))
+        rows = "IF(main_side, smaller_in_main, smaller - smaller_in_main) AS rows"
+        larger = signed.withColumn("main_side", F.explode(sides)).selectExpr(
+            "signature", "main_side", rows, "user_id other_id", "size other_size", "ring other_ring"
+        )
+        smaller = signed.where("as_smaller").withColumn("main_side", in_main)
+        smaller = smaller.selectExpr("signature", "main_side", rows, "user_id", "size", "ring")
+        return (
+            block_join(larger.where("rows > 0"), smaller, ["signature", "main_side", "rows"], "rows")
+            .where("ring != other_ring AND (size, user_id) < (other_size, other_id)")
+            .where(F.col("size") >= _at_least(self._threshold, F.col("other_size")))
+        )
+
+    def similar(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that reach the threshold, once each, with ``shared_items`` and ``jaccard``."""
+        pair = ["user_id", "size", "other_id", "other_size"]
+        candidates = materialize(candidates.select(*pair).distinct())
+        own = block_join(candidates, self._items.drop("position"), ["user_id", "size"], "size")
+        theirs = self._items.selectExpr("user_id AS other_id", "item_id")
+        return supersede(
+            candidates,
+            lookup_join(own, theirs, ["other_id", "item_id"])
+            .groupBy(*pair)
+            .agg(F.count("*").alias("shared_items"))
+            .withColumn("jaccard", F.expr("shared_items / (size + other_size - shared_items)"))
+            .where(F.col("jaccard") >= float(self._threshold)),
+        )
+
+    def _lengthened(self, signed: DataFrame) -> DataFrame:
+        """Add a third item to each signature for which that makes fewer rows than pairing would.
+
+        Two sets that must share n items have their first three shared ones among all but their last
+        n - 3. So at least one shared item besides the signature's two lies that early in both.
+        """
+        size, threshold = F.col("size"), self._threshold
+        has_third = _shared_with_larger(F.col("smallest"), threshold) > 2
+        is_crowded = has_third & (F.col("smaller") > F.col("mean_size") / 4)
+        needed = F.when(F.col("as_smaller"), _shared_with_larger(size, threshold))
+        reach = size - F.col("position") + 3
+        thirds = self._items.where(reach >= _at_least(threshold, size))
+        longer = block_join(signed.where(is_crowded), thirds, ["user_id", "size"], "size")
+        longer = longer.where(~F.array_contains("items", F.col("item_id"))).withColumns(
+            {
+                "signature": F.xxhash64(F.sort_array(F.array_append("items", F.col("item_id")))),
+                "as_smaller": F.coalesce(reach >= needed, F.lit(False)),
+            }
+        )
+        longer = longer.groupBy("signature", "user_id", "size", "ring").agg(
+            F.bool_or("as_smaller").alias("as_smaller")
+        )
+        return materialize(longer.union(signed.where(~is_crowded).select(*longer.columns)))
 
 
 def _accounts(owned: DataFrame, min_items: int) -> DataFrame:
@@ -67,38 +172,8 @@ def _accounts(owned: DataFrame, min_items: int) -> DataFrame:
     return materialize(accounts.select("user_id", "size", "twins"))
 
 
-def _similar_sets(
-    owned: DataFrame, accounts: DataFrame, threshold: float, min_items: int
-) -> DataFrame:
-    """``(twins, other, shared_items, jaccard)`` for the similar pairs of different sets."""
-    exact = Fraction(threshold).limit_denominator(10**6)
-    if not 0 < exact <= 1 or min_items * 2 * exact <= 1 + exact:
-        raise ValueError("threshold and min_items must call for at least two shared items")
-    sets = accounts.where("user_id = twins.first")
-    items = lookup_join(owned, sets.drop("twins"), ["user_id"])
-    popularity = owned.groupBy("item_id").agg(F.count("*").alias("buyers"))
-    rarest_first = running_totals(
-        lookup_join(items, popularity, ["item_id"]),
-        ["buyers", "item_id"],
-        {"position": F.lit(1)},
-        by=["user_id"],
-    )
-    candidates = _candidates(_signatures(rarest_first.where("buyers > 1"), exact), exact)
-    similar = materialize(
-        block_join(candidates, rarest_first.select(*items.columns), ["user_id", "size"], "size")
-        .join(owned.toDF("other_id", "item_id"), ["other_id", "item_id"])
-        .groupBy("user_id", "other_id", "size", "other_size")
-        .agg(F.count("*").alias("shared_items"))
-        .withColumn("jaccard", F.expr("shared_items / (size + other_size - shared_items)"))
-        .where(F.col("jaccard") >= threshold)
-    )
-    for key, side in ("user_id", "twins"), ("other_id", "other"):
-        similar = lookup_join(similar, sets.drop("size").toDF(key, side), [key])
-    return similar.select("twins", "other", "shared_items", "jaccard")
-
-
 def _signatures(rarest_first: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(user_id, size, signature, as_smaller)``.
+    """``(user_id, size, signature, items, as_smaller)``.
 
     A pair uses the colours of its smaller set. So every set signs in the colours of each smaller
     set it could match, and ``as_smaller`` marks the fewer signatures it needs in that role itself.
@@ -119,31 +194,35 @@ def _signatures(rarest_first: DataFrame, threshold: Fraction) -> DataFrame:
     )
     same_colour = ["user_id", "level", "colour"]
     rarer = prefix.select(*same_colour, F.struct("position", "item_id").alias("rarer"))
-    signature = F.xxhash64("level", "rarer.item_id", "item_id")
-    return materialize(
+    items = F.array("rarer.item_id", "item_id")
+    signature = F.xxhash64("level", items).alias("signature")
+    return supersede(
+        prefix,
         prefix.join(rarer, same_colour)
         .where("rarer.position < position")
-        .select("user_id", "size", signature.alias("signature"), "as_smaller")
+        .select("user_id", "size", signature, items.alias("items"), "as_smaller"),
     )
 
 
-def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """Distinct ``(user_id, size, other_id, other_size)`` that share a signature, smaller first."""
-    buckets = signatures.groupBy("signature").agg(
-        F.count("*").alias("signers"), F.count_if("as_smaller").alias("smaller_signers")
+def _contested(signatures: DataFrame) -> DataFrame:
+    """The rows of the signatures that several rings have, with counts of who signs each."""
+    per_ring = signatures.groupBy("signature", "ring").agg(
+        F.count("*").alias("signers"),
+        F.count_if("as_smaller").alias("smaller"),
+        F.min("size").alias("smallest"),
+        F.sum("size").alias("sizes"),
     )
-    in_use = buckets.where("signers > 1 AND smaller_signers > 0")
-    signed = materialize(lookup_join(signatures, in_use, ["signature"]))
-    bucket = ["signature", "smaller_signers"]
-    larger = signed.selectExpr(*bucket, "user_id AS other_id", "size AS other_size")
-    smaller = signed.where("as_smaller").select(*bucket, "user_id", "size")
-    return (
-        block_join(larger, smaller, bucket, size="smaller_signers")
-        .where("size < other_size OR (size = other_size AND user_id < other_id)")
-        .where(F.col("size") >= _at_least(threshold, F.col("other_size")))
-        .select("user_id", "size", "other_id", "other_size")
-        .distinct()
+    main = F.max(F.struct("signers", "ring", "smaller"))
+    buckets = per_ring.groupBy("signature").agg(
+        main["ring"].alias("main_ring"),
+        main["smaller"].alias("smaller_in_main"),
+        (F.sum("signers") - F.max("signers")).alias("strays"),
+        F.sum("smaller").alias("smaller"),
+        F.min("smallest").alias("smallest"),
+        (F.sum("sizes") / F.sum("signers")).alias("mean_size"),
     )
+    in_use = buckets.where("strays > 0 AND smaller > 0")
+    return materialize(lookup_join(signatures, in_use, ["signature"]))
 
 
 def _at_least(share: Fraction, size: Column) -> Column:

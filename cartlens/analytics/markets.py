@@ -1,148 +1,153 @@
 """Markets: groups of merchants that share far more buyers among themselves than with the rest.
 
 Each buyer ties a merchant to their other merchants with a total weight of 1, so a crawler counts no
-more than anyone else. Markets are chosen to raise the modularity of that graph. Merchant pairs are
-never listed: a merchant's tie to a market follows from how many merchants each buyer has in it.
+more than anyone else. Every merchant starts as a market of its own, and the markets' labels spread
+through the buyers: each buyer passes on those that they have the most merchants in. So merchant
+pairs are never listed, a pass is linear in the purchases, and there may be any number of markets.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+import itertools
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.analytics.baskets import bought
-from cartlens.functions.predicates import present
+from cartlens.functions.sampling import uniform
 from cartlens.operators.graphs import connected_components
 from cartlens.operators.joins import SaltedRows, lookup_join
-from cartlens.operators.ranking import top_k
-from cartlens.sources.scratch import materialize
+from cartlens.operators.ranking import top_k_per_group
+from cartlens.sources.scratch import materialize, release, supersede
+
+_LABELS_PER_BUYER = 3
 
 
-def merchant_communities(log: DataFrame, anchors: int = 256, passes: int = 2) -> DataFrame:
+def merchant_communities(
+    log: DataFrame, merge_share: float = 0.15, tolerance: float = 0.05
+) -> DataFrame:
     """Every merchant with a buyer, with its ``community_id`` and ``community_size``.
 
-    Markets grow around the ``anchors`` best-connected merchants. All merchants then move to the
-    market that suits them best, ``passes`` times before and after close markets are merged.
-    Merchants that no market reaches stay with those they share buyers with, or alone. A community
-    is named after its smallest ``seller_id``.
+    Merchants move to the market to which their ties most exceed those of chance. A whole market
+    then joins the one that suits it best, provided that its ties there come to ``merge_share`` of
+    those within itself; a few stray buyers do not join two markets, however small they are. Both
+    steps repeat until they change no more than a share ``tolerance`` of the merchants or markets.
+    A community is named after its smallest ``seller_id``.
 
     ``buyers`` and ``inside_share``, the share of its ties that stay in the community, tell how
     firmly a merchant belongs there. That share is null if its buyers bought nowhere else.
     """
     purchases = bought(log, "seller_id")
-    graph = _BuyerGraph(purchases)
-    founders = top_k(graph.degrees, "seller_id", anchors).withColumn("market", F.col("seller_id"))
-    placed = graph.move(materialize(founders), keep_placed=True)
-    for _ in range(passes):
-        placed = graph.move(placed)
-    placed = graph.merge_markets(placed)
-    for _ in range(passes):
-        placed = graph.move(placed)
-
-    markets = placed.select("seller_id", "market").union(graph.unreached_groups(placed))
-    markets = graph.with_inside_share(materialize(markets))
+    markets = _Markets(purchases)
+    markets.settle(tolerance)
+    while markets.merge(merge_share) > tolerance:
+        markets.settle(tolerance)
+
     merchants = materialize(
         purchases.groupBy("seller_id")
         .agg(F.count("*").alias("buyers"))
-        .join(markets, "seller_id", "left")
-        .withColumn("market", F.coalesce("market", "seller_id"))
+        .join(markets.with_inside_share(), "seller_id", "left")
+        .withColumn("home", F.coalesce("home", "seller_id"))
     )
-    communities = merchants.groupBy("market").agg(
+    communities = merchants.groupBy("home").agg(
         F.min("seller_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    named = lookup_join(merchants, communities, ["market"])
+    named = lookup_join(merchants, communities, ["home"])
     return named.select("seller_id", "community_id", "community_size", "buyers", "inside_share")
 
 
-class _BuyerGraph:
-    """The purchases of users with several merchants.
+class _Markets:
+    """The merchants that share buyers, each in a ``home`` market.
 
-    A placement is ``(seller_id, count, market)``, where ``count`` is the sum of a merchant's ties.
-    There are never more markets than anchors.
+    A merchant's ``degree`` is the sum of its ties, and a market's ``volume`` that of its merchants.
     """
 
     def __init__(self, purchases: DataFrame):
         users = purchases.groupBy("user_id").agg((F.count("*") - 1).alias("others"))
         edges = materialize(lookup_join(purchases, users.where("others > 0"), ["user_id"]))
-        self.degrees = edges.groupBy("seller_id").count()
-        self._total = edges.count()
-        self._by_merchant = SaltedRows(
-            materialize(lookup_join(edges, self.degrees, ["seller_id"])), ["seller_id"]
+        degrees = edges.groupBy("seller_id").agg(F.count("*").alias("degree"))
+        self._placed = materialize(degrees.withColumn("home", F.col("seller_id")))
+        self._merchants, self._total = self._placed.agg(F.count("*"), F.sum("degree")).first()
+        self._by_merchant = SaltedRows(edges, ["seller_id"])
+        self._seeds = itertools.count()
+
+    def settle(self, tolerance: float) -> None:
+        """Move merchants until few want to move, or their number has stopped falling."""
+        before = math.inf
+        while tolerance * self._merchants < (restless := self._move()) < (1 - tolerance) * before:
+            before = restless
+
+    def merge(self, merge_share: float) -> float:
+        """Join closely tied markets, and return the share of markets that joined another."""
+        volumes = self._volumes()
+        between = self._ties("home").join(volumes.toDF("home", "degree"), "home")
+        elsewhere = F.when(F.expr("market != home"), F.struct(self._surplus(), "market", "tie"))
+        choices = materialize(
+            lookup_join(between, volumes, ["market"])
+            .groupBy("home")
+            .agg(F.max(elsewhere).alias("best"), F.expr("sum(IF(market = home, tie, 0)) AS inside"))
         )
-
-    def move(self, placed: DataFrame, keep_placed: bool = False) -> DataFrame:
-        """Put each merchant in the market to which its ties most exceed those of chance."""
-        volumes = F.broadcast(placed.groupBy("market").agg(F.sum("count").alias("volume")))
-        at_home = F.col("market").eqNullSafe(F.col("home"))
-        others_volume = F.col("volume") - at_home.cast("int") * F.col("count")
-        surplus = F.col("tie") - F.col("count") * (others_volume / self._total)
-        preference = F.struct(at_home & F.lit(keep_placed), surplus, "market")
-        return materialize(
-            self._ties(placed)
-            .join(volumes, "market")
-            .groupBy("seller_id", "count")
-            .agg(F.max_by("market", preference).alias("market"))
-        )
-
-    def merge_markets(self, placed: DataFrame) -> DataFrame:
-        """Join markets for as long as that raises the modularity."""
-        between = self._ties(placed).where(present("home")).groupBy("home", "market").sum("tie")
-        merged = _merge_greedily(between.collect())
-        old, new = (F.lit(np.fromiter(ids, np.int64)) for ids in (merged, merged.values()))
-        return placed.withColumn("market", F.map_from_arrays(old, new)[F.col("market")])
-
-    def unreached_groups(self, placed: DataFrame) -> DataFrame:
-        """``(seller_id, market)`` for unplaced merchants, grouped by chains of shared buyers."""
-        rest = materialize(self._by_merchant.join(placed.select("seller_id"), "left_anti"))
-        hubs = rest.groupBy("user_id").agg(F.min("seller_id").alias("hub"))
-        links = lookup_join(rest, hubs, ["user_id"]).selectExpr("hub AS a", "seller_id AS b")
-        return connected_components(links).select("node", "component")
-
-    def with_inside_share(self, markets: DataFrame) -> DataFrame:
-        """Add to ``(seller_id, market)`` the share of the merchant's ties within that market."""
-        edges = self._by_merchant.join(markets)
-        per_buyer = edges.groupBy("user_id", "market").agg(F.count("*").alias("merchants"))
+        is_close = F.expr("best.surplus > 0") & (F.col("best.tie") >= merge_share * F.col("inside"))
+        joining, markets = choices.agg(F.count_if(is_close), F.count("*")).first()
+        if joining:
+            links = choices.where(is_close).selectExpr("home AS a", "best.market AS b")
+            merged = connected_components(links).selectExpr("node AS home", "component")
+            renamed = lookup_join(self._placed, merged, ["home"], "left")
+            renamed = renamed.selectExpr("seller_id", "degree", "coalesce(component, home) AS home")
+            self._placed = supersede(self._placed, renamed)
+        release(choices)
+        return joining / max(markets, 1)
+
+    def with_inside_share(self) -> DataFrame:
+        """``(seller_id, home, inside_share)``: the share of each merchant's ties within its home."""
+        edges = self._edges()
+        per_buyer = edges.groupBy("user_id", "home").agg(F.count("*").alias("merchants"))
         return (
-            lookup_join(edges, per_buyer, ["user_id", "market"])
-            .groupBy("seller_id", "market")
+            lookup_join(edges, per_buyer, ["user_id", "home"])
+            .groupBy("seller_id", "home")
             .agg(F.expr("avg((merchants - 1) / others) AS inside_share"))
         )
 
-    def _ties(self, placed: DataFrame) -> DataFrame:
-        """``tie``: the weight from each merchant, now in market ``home``, to each ``market``."""
-        homes = placed.selectExpr("seller_id", "market AS home")
-        edges = self._by_merchant.join(homes, "left")
-        per_buyer = (
-            edges.where(present("home"))
-            .groupBy("user_id", F.col("home").alias("market"))
-            .agg(F.count("*").alias("merchants"))
+    def _move(self) -> int:
+        """One pass. Return the number of merchants that preferred another market to their own."""
+        volumes = self._volumes()
+        options = lookup_join(self._ties("seller_id", "degree", "home"), volumes, ["market"])
+        preference = F.struct(self._surplus(), F.expr("market = home"), "market", "volume")
+        best = options.groupBy("seller_id").agg(F.max(preference).alias("best"))
+        # Moves to a smaller market happen only half the time, or merchants would keep swapping.
+        goes = F.expr("best.volume > volume") | (uniform(["seller_id"], next(self._seeds)) < 0.5)
+        moved = (
+            lookup_join(self._placed, volumes.withColumnRenamed("market", "home"), ["home"])
+            .join(best, "seller_id", "left")
+            .select(
+                "seller_id",
+                "degree",
+                F.coalesce(F.when(goes, F.col("best.market")), "home").alias("home"),
+                F.expr("best.market != home").alias("restless"),
+            )
         )
-        other_merchants = F.expr("merchants - int(market <=> home)")
+        self._placed = supersede(self._placed, moved)
+        return self._placed.where("restless").count()
+
+    def _ties(self, *unit: str) -> DataFrame:
+        """``tie``: the weight from each unit to each ``market`` that its buyers pass on."""
+        edges = self._edges()
+        per_buyer = edges.groupBy("user_id", F.col("home").alias("market")).count()
+        strongest_first = [F.desc("count"), uniform(["market"], next(self._seeds))]
+        passed = top_k_per_group(per_buyer, ["user_id"], strongest_first, _LABELS_PER_BUYER, "rank")
         return (
-            lookup_join(edges, per_buyer, ["user_id"])
-            .groupBy("seller_id", "count", "home", "market")
-            .agg(F.sum(other_merchants / F.col("others")).alias("tie"))
+            lookup_join(edges, passed, ["user_id"])
+            .groupBy(*unit, "market")
+            .agg(F.expr("sum((count - int(market = home)) / others) AS tie"))
+            .where("tie > 0")
         )
 
+    def _edges(self) -> DataFrame:
+        return self._by_merchant.join(self._placed.select("seller_id", "degree", "home"))
+
+    def _volumes(self) -> DataFrame:
+        return self._placed.groupBy("home").sum("degree").toDF("market", "volume")
 
-def _merge_greedily(between: list[tuple[int, int, float]]) -> dict[int, int]:
-    """From the ties between a few hundred markets, the market that each one is merged into."""
-    markets = sorted({market for row in between for market in row[:2]})
-    index = {market: position for position, market in enumerate(markets)}
-    ties = np.zeros((len(markets), len(markets)))
-    for one, other, tie in between:
-        ties[index[one], index[other]] = tie
-    merged_into = np.arange(len(markets))
-    while ties.any():
-        volumes = ties.sum(axis=1)
-        by_chance = np.outer(volumes, volumes) / volumes.sum()
-        # Scaling the surplus lets small close markets join before large loosely tied ones.
-        closeness = (ties - by_chance) / np.sqrt(np.maximum(by_chance, 1e-12))
-        np.fill_diagonal(closeness, 0)
-        kept, absorbed = sorted(np.unravel_index(closeness.argmax(), closeness.shape))
-        if closeness.max() <= 0:
-            break
-        ties[kept] += ties[absorbed]
-        ties[:, kept] += ties[:, absorbed]
-        ties[absorbed] = ties[:, absorbed] = 0
-        merged_into[merged_into == absorbed] = kept
-    return {market: markets[target] for market, target in zip(markets, merged_into)}
+    def _surplus(self) -> Column:
+        """By how much a ``tie`` exceeds that of chance. Rounding keeps reruns from parting ways."""
+        by_chance = F.expr("double(degree) * (volume - IF(market = home, degree, 0))") / self._total
+        return F.round(F.col("tie") - by_chance, 9).alias("surplus")

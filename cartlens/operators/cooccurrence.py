@@ -1,14 +1,17 @@
 """Which members share at least two groups, such as items in baskets or merchants of buyers.
 
-The input has distinct rows of ``(group, member)`` and is read several times. Both operators are
-exact for groups of any size, and neither lists the pairs of a huge group: a pair needs a second
+The input has distinct rows of ``(group, member)`` and is read several times. All operators are
+exact for groups of any size, and none lists the pairs of a huge group: a pair needs a second
 group to count, and that one is enough to find it.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import block_join, lookup_join
+from cartlens.operators.ranking import best_first, top_k_per_group
 from cartlens.sources.scratch import materialize
 
 
@@ -19,35 +22,29 @@ def co_occurring_pairs(memberships: DataFrame) -> DataFrame:
     smaller of two shared groups is never set aside, so no pair is missed. Only one shared group can
     go uncounted, the smaller of the pair's two largest, and one lookup settles that.
     """
-    sized = materialize(_with_size(memberships, memberships, "group"))
-    members = sized.groupBy("member").agg(
-        F.max("group").alias("largest"), F.count("*").alias("groups")
-    )
-    remaining = materialize(
-        lookup_join(sized.where("group.size > 1"), members.where("groups > 1"), ["member"]).where(
-            "group != largest"
-        )
-    )
-    left, right = (
-        remaining.withColumnsRenamed(
-            {"member": side, "largest": f"largest_{side}", "groups": f"groups_{side}"}
-        )
-        for side in "ab"
-    )
-    unchecked_group = F.least("largest_a", "largest_b")["id"].alias("group")
-    unchecked_member = F.expr("IF(largest_a <= largest_b, b, a)").alias("member")
-    met = (
-        block_join(left, right, ["group"], size="group.size")
-        .where("a < b")
-        .groupBy("a", "b", "groups_a", "groups_b", unchecked_group, unchecked_member)
-        .count()
-    )
-    shared = F.col("count") + F.coalesce("one_more", F.lit(0))
-    return (
-        met.join(memberships.withColumn("one_more", F.lit(1)), ["group", "member"], "left")
-        .select("a", "b", shared.alias("shared"), "groups_a", "groups_b")
-        .where("shared > 1")
+    met = _meetings(_remaining(memberships), "a.id < b.id")
+    return _completed(met, memberships)
+
+
+def closest_members(memberships: DataFrame, k: int, wide_above: int = 256) -> DataFrame:
+    """``(a, b, shared, jaccard, rank)``: for each member, the ``k`` best of `co_occurring_pairs`.
+
+    Pairs are listed only through groups of at most ``wide_above`` members. The members of exactly
+    the same wider groups form a class. Where only those groups are shared, the overlap with a
+    class's member just falls with its number of groups. So each class offers its ``k + 1`` members
+    with the fewest, which loses no neighbour.
+    """
+    remaining = _remaining(memberships, wide_above)
+    is_wide = F.col("group.size") > wide_above
+    met = _meetings(remaining.where(~is_wide), "a.id < b.id")
+    if not (wide := remaining.where(is_wide)).isEmpty():
+        met = _with_wide_meetings(met, wide, k)
+    pairs = _completed(met, memberships).select(
+        F.inline(F.array(F.struct("a", "b"), F.expr("struct(b AS a, a AS b)"))),
+        "shared",
+        F.expr("shared / (groups_a + groups_b - shared)").alias("jaccard"),
     )
+    return top_k_per_group(pairs, ["a"], best_first("b", "jaccard"), k, "rank")
 
 
 def co_occurrence_links(memberships: DataFrame) -> DataFrame:
@@ -67,6 +64,69 @@ def co_occurrence_links(memberships: DataFrame) -> DataFrame:
     return direct.select(*corners).union(spokes.select("hub", "via")).toDF("a", "b")
 
 
+def _remaining(memberships: DataFrame, wide_above: float = math.inf) -> DataFrame:
+    """``(group, member)`` without each member's largest group, and without those that meet nobody.
+
+    ``member`` is a struct of its ``id``, its number of ``groups``, the ``largest`` of them, and its
+    ``class``: a 128-bit fingerprint of its wide groups, null if it has none.
+    """
+    sized = materialize(_with_size(memberships, memberships, "group"))
+    is_wide = F.col("group.size") > wide_above
+    halves = (F.bit_xor(F.when(is_wide, F.xxhash64(F.lit(half), "group"))) for half in range(2))
+    facts = F.struct(
+        F.col("member").alias("id"),
+        F.count("*").alias("groups"),
+        F.max("group").alias("largest"),
+        F.when(F.bool_or(is_wide), F.struct(*halves)).alias("class"),
+    )
+    members = sized.groupBy("member").agg(facts.alias("facts")).where("facts.groups > 1")
+    described = lookup_join(sized.where("group.size > 1"), members, ["member"])
+    return materialize(described.where("group != facts.largest").selectExpr("group", "facts AS member"))
+
+
+def _meetings(remaining: DataFrame, wanted: str) -> DataFrame:
+    """``(a, b, count)``: in how many of these groups the ``wanted`` pairs of members meet."""
+    left, right = (remaining.withColumnRenamed("member", side) for side in "ab")
+    return block_join(left, right, ["group"], "group.size").where(wanted).groupBy("a", "b").count()
+
+
+def _with_wide_meetings(met: DataFrame, wide: DataFrame, k: int) -> DataFrame:
+    """Add each member's pairs with what the classes offer, and count wide groups for all pairs."""
+    classes = materialize(wide.selectExpr("group.id AS group", "member.class AS member").distinct())
+    between = _meetings(_with_size(classes, classes, "group"), "true")
+    between = materialize(between.toDF("class_a", "class_b", "wide_count"))
+    members = materialize(wide.select("member", "member.class").distinct())
+    fewest_first = [F.col("member.groups"), F.col("member.id")]
+    offered = top_k_per_group(members, ["class"], fewest_first, k + 1, "rank").drop("rank")
+    facing = lookup_join(members.toDF("a", "class_a"), between, ["class_a"])
+    offers = lookup_join(facing, offered.toDF("b", "class_b"), ["class_b"]).where("a.id != b.id")
+    pairs = materialize(
+        met.union(offers.select(F.least("a", "b"), F.greatest("a", "b"), F.lit(0)))
+        .groupBy("a", "b")
+        .agg(F.max("count").alias("count"))
+    )
+    pairs = pairs.selectExpr("*", "a.class AS class_a", "b.class AS class_b")
+    counted = lookup_join(pairs, between, ["class_a", "class_b"], "left")
+    return counted.selectExpr("a", "b", "count + zeroifnull(wide_count) AS count")
+
+
+def _completed(met: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add the one group that a pair may share without meeting in it, and keep those with two."""
+    unchecked = met.selectExpr(
+        "a.id AS id_a",
+        "b.id AS id_b",
+        "count",
+        "a.groups AS groups_a",
+        "b.groups AS groups_b",
+        "least(a.largest, b.largest).id AS group",
+        "IF(a.largest <= b.largest, b.id, a.id) AS member",
+    )
+    known = memberships.withColumn("one_more", F.lit(1))
+    checked = lookup_join(materialize(unchecked), known, ["group", "member"], "left")
+    shared = "count + zeroifnull(one_more) AS shared"
+    return checked.selectExpr("id_a AS a", "id_b AS b", shared, "groups_a", "groups_b").where("shared > 1")
+
+
 def _with_size(rows: DataFrame, memberships: DataFrame, side: str) -> DataFrame:
     """Turn the column ``side`` into ``struct(size, id)``, which sorts by size without ties."""
     sizes = memberships.groupBy(side).agg(F.count("*").alias("size"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import lookup_join
-from cartlens.sources.scratch import materialize
+from cartlens.sources.scratch import materialize, supersede
 
 
 def frequent_sets(memberships: DataFrame, min_groups: int) -> DataFrame:
@@ -32,7 +32,7 @@ def frequent_sets(memberships: DataFrame, min_groups: int) -> DataFrame:
         .withColumn("members", F.slice("rest", 1, 0))
     )
     found = [singles.select(F.array("member").alias("members"), "count")]
-    holders = _extended(groups)
+    holders = supersede(groups, _spread(_extended(groups)))
     while True:
         larger = _extended(holders)
         counts = larger.groupBy("members").agg(F.sum("copies").alias("count"))
@@ -40,8 +40,13 @@ def frequent_sets(memberships: DataFrame, min_groups: int) -> DataFrame:
         if frequent.isEmpty():
             return reduce(DataFrame.union, found).withColumn("members", F.sort_array("members"))
         found.append(frequent)
-        holders = lookup_join(larger.where(F.size("rest") > 0), frequent, ["members"], "left_semi")
-        holders = materialize(holders)
+        growing = lookup_join(larger.where(F.size("rest") > 0), frequent, ["members"], "left_semi")
+        holders = supersede(holders, _spread(growing))
+
+
+def _spread(holders: DataFrame) -> DataFrame:
+    """Merge equal rows. The shuffle also deals the many sets of one wide group out over all tasks."""
+    return holders.groupBy("members", "rest").agg(F.sum("copies").alias("copies"))
 
 
 def _extended(holders: DataFrame) -> DataFrame:

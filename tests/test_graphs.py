@@ -8,11 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cartlens.analytics import lookalikes
+from cartlens.analytics.baskets import similar_merchants
 from cartlens.analytics.flows import merchant_flow_rank
 from cartlens.analytics.lookalikes import similar_shoppers
 from cartlens.analytics.markets import merchant_communities
 from cartlens.analytics.suspects import shopper_rings
-from cartlens.operators.cooccurrence import co_occurrence_links, co_occurring_pairs
+from cartlens.operators.cooccurrence import closest_members, co_occurrence_links, co_occurring_pairs
 from cartlens.operators.graphs import connected_components
 from cartlens.operators.itemsets import frequent_sets
 from cartlens.plans import affinities
@@ -55,6 +57,25 @@ def test_two_equal_huge_groups_give_one_link_per_member(spark):
     assert co_occurrence_links(twins).count() == 99_999
 
 
+def test_closest_members_under_several_wide_groups_match_all_pairs(spark):
+    rng = random.Random(8)
+    groups = [rng.sample(range(120), size) for size in [100, 90, 80, 30] + [2, 3, 5] * 25]
+    held = {m: {g for g, group in enumerate(groups) if m in group} for m in range(120)}
+    expected = []
+    for a, own in held.items():
+        close = [(b, len(own & held[b]), len(own & held[b]) / len(own | held[b])) for b in held if len(own & held[b]) > 1 and b != a]
+        close.sort(key=lambda pair: (-pair[2], pair[0]))
+        expected += [(a, *pair, rank) for rank, pair in enumerate(close[:3], 1)]
+    rows = frame(spark, "group long, member long", [(g, m) for m in held for g in held[m]])
+    assert rows_of(closest_members(rows, k=3, wide_above=10)) == sorted(expected)
+
+
+def test_three_accounts_that_buy_everywhere_do_not_pair_all_merchants(spark):
+    log = spark.range(300_000).selectExpr("id % 3 user_id", "id DIV 3 seller_id", "2 action_type")
+    found = similar_merchants(log).selectExpr("count(*)", "max(other_seller_id)", "min(jaccard)")
+    assert rows_of(found) == [(1_000_000, 10, 1.0)]
+
+
 def test_frequent_sets_match_counting_all_subsets(spark):
     rng = random.Random(6)
     groups = [sorted(rng.sample(range(-3, 7), rng.randint(1, 8))) for _ in range(60)]
@@ -113,13 +134,65 @@ def test_a_huge_ring_of_equal_accounts_is_found_without_listing_its_pairs(spark)
     assert rows_of(rings) == [(0, 100_000, 100_000)]
 
 
-def test_markets_are_found_with_or_without_an_anchor(spark):
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The number of pairings in each pass of the look-alike search."""
+    counts, similar = [], lookalikes._ItemSets.similar
+
+    def counting(sets, candidates):
+        counts.append(candidates.count())
+        return similar(sets, candidates)
+
+    monkeypatch.setattr(lookalikes._ItemSets, "similar", counting)
+    return counts
+
+
+def test_a_huge_ring_of_nearly_equal_accounts_takes_few_comparisons(spark, comparisons):
+    log = spark.range(300_000).selectExpr(
+        "id DIV 6 AS user_id", "IF(id % 6 < 5, id % 6, id) AS item_id", "2 AS action_type"
+    )
+    assert rows_of(shopper_rings(log).groupBy("ring_id").count()) == [(0, 50_000)]
+    assert sum(comparisons) < 10 * 50_000
+
+
+def test_shoppers_among_few_bestsellers_take_few_comparisons(spark, comparisons):
+    rng = random.Random(5)
+    sets = [sorted(rng.sample(range(200), 5)) for _ in range(10_000)]
+    four_shared = Counter(four for items in sets for four in itertools.combinations(items, 4))
+    log = log_of(spark, *(action(user, item) for user, items in enumerate(sets) for item in items))
+    assert similar_shoppers(log).count() == sum(n * (n - 1) // 2 for n in four_shared.values())
+    assert sum(comparisons) < 10_000
+
+
+def test_rings_found_by_pivots_equal_those_of_all_pairs(spark, comparisons):
+    rng = random.Random(7)
+    pools = [range(start, start + 9) for start in (0, 5, 30)] * 100 + [range(60)] * 150
+    sets = [{*rng.sample(pool, rng.randint(5, 8)), 100 + user} for user, pool in enumerate(pools)]
+    pairs = itertools.combinations(enumerate(sets), 2)
+    rings = components_of((a, b) for (a, x), (b, y) in pairs if 2 * len(x & y) >= len(x | y))
+    log = log_of(spark, *(action(user, item) for user, items in enumerate(sets) for item in items))
+    assert rows_of(shopper_rings(log)) == sorted((u, min(r), len(r)) for u, r in rings.items())
+    assert len(comparisons) > 1
+
+
+def test_a_thousand_small_markets_survive_stray_buyers_and_one_who_buys_everywhere(spark):
+    rng = random.Random(9)
+    planted = [range(first, first + 6) for first in range(0, 6000, 6)]
+    baskets = [rng.sample(market, 3) for market in planted * 20]
+    baskets = [basket + rng.sample(range(6000), rng.random() < 0.07) for basket in baskets]
+    baskets.append(range(6000))
+    log = log_of(spark, *(action(u, seller=s) for u, basket in enumerate(baskets) for s in basket))
+    found = merchant_communities(log).toPandas().groupby("community_id").seller_id.agg(frozenset)
+    assert len(set(found) & set(map(frozenset, planted))) >= 950
+
+
+def test_large_small_and_lone_markets_are_found(spark):
     rng = random.Random(4)
     planted = [range(0, 8), range(10, 18), range(20, 28)]
     baskets = [rng.sample(market, 3) for market in planted for _ in range(60)]
     baskets += [(0, 10), (11, 21), (22, 2), (50, 51), (51, 52), (60,), (None, 3)]
     log = log_of(spark, *(action(u, seller=s) for u, basket in enumerate(baskets) for s in basket))
-    found = rows_of(merchant_communities(log, anchors=16))
+    found = rows_of(merchant_communities(log))
     groups = [*planted, [50, 51, 52], [60]]
     assert [row[:3] for row in found] == [(seller, min(g), len(g)) for g in groups for seller in g]
     assert all(0.9 < row[4] <= 1 for row in found[:-1]) and found[0][4] < 1
