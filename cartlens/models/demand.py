@@ -1,7 +1,7 @@
 """Predicting each merchant's sale-day purchases from what happened before that day."""
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,9 @@ from cartlens.sources.scratch import materialize
 def predict_sale_day_purchases(log: DataFrame, day: str = SALE_DAY, seed: int = SEED) -> DataFrame:
     """``(seller_id, purchases, split, predicted)`` for every merchant active before the day.
 
-    A Poisson regression on the logarithms of earlier counts learns from 70% of the merchants. It
-    predicts expected counts, so predictions are never negative and can be added up for planning.
+    A Huber regression between the logarithms of the counts learns from 70% of the merchants. It
+    sees every label as it is, but no single merchant can pull hard on the fit, so a flood of fake
+    orders at one leaves the predictions for the others steady.
     """
     days_before = F.datediff(F.lit(parse_day(day)), "day")
     earlier = days_before > 0
@@ -44,18 +45,8 @@ def predict_sale_day_purchases(log: DataFrame, day: str = SALE_DAY, seed: int =
     if training.where("purchases > 0").isEmpty():
         predicted = merchants.withColumn("prediction", F.lit(0.0))
     else:
-        regression = GeneralizedLinearRegression(family="poisson", regParam=0.01, tol=1e-3)
-        examples = fixed_layout(_with_plausible_label(training), ["seller_id"])
+        regression = LinearRegression(loss="huber", epsilon=2.0, regParam=0.001, tol=1e-6)
+        examples = fixed_layout(training.withColumn("label", F.log1p("purchases")), ["seller_id"])
         predicted = fit(regression, examples).transform(merchants)
-    return predicted.selectExpr("seller_id", "purchases", "split", "prediction AS predicted")
-
-
-def _with_plausible_label(training: DataFrame) -> DataFrame:
-    """Add ``label``: the purchases, held to the 99th percentile of purchases per earlier action.
-
-    Otherwise one merchant with a flood of fake orders would throw the fit off for everyone.
-    """
-    earlier_actions = F.exp("actions")
-    rate = F.col("purchases") / earlier_actions
-    highest_rate = training.where("purchases > 0").agg(F.percentile_approx(rate, 0.99)).scalar()
-    return training.withColumn("label", F.least("purchases", highest_rate * earlier_actions))
+    count = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted")
+    return predicted.select("seller_id", "purchases", "split", count)

@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from cartlens.functions.predicates import is_known, present
 from cartlens.functions.sampling import SEED, TRAIN, random_split
 from cartlens.models.training import binary_label, fit, fixed_layout, score
+from cartlens.operators.joins import lookup_join
+from cartlens.operators.ordering import running_totals
 from cartlens.schemas import schema_of
 from cartlens.sources.scratch import materialize
 
 
-def predict_gender(
-    log: DataFrame, info: DataFrame, slots: int = 2**14, seed: int = SEED
-) -> DataFrame:
+def predict_gender(log: DataFrame, info: DataFrame, seed: int = SEED) -> DataFrame:
     """``(user_id, gender, split, probability)``: every browsing user's chance of gender 1.
 
     A logistic regression learns from 70% of the users of known gender. Its inputs are the square
     roots of the user's shares of rows per category, which damps a single much-visited category.
-    Categories are hashed to ``slots``, which bounds a user's vector however many there are.
+    Every category has an input of its own.
     """
-    slot = F.pmod(F.xxhash64("cat_id"), F.lit(slots)).cast("int").alias("slot")
+    visits = materialize(log.where(present("user_id", "cat_id")).groupBy("user_id", "cat_id").count())
+    categories = category_slots(visits)
+    slots = categories.count()
     browsing = (
-        log.where(present("user_id", "cat_id"))
-        .groupBy("user_id", slot)
-        .count()
+        lookup_join(visits, categories, ["cat_id"])
         .groupBy("user_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("cells"),
@@ -52,6 +52,12 @@ def predict_gender(
     return scored.select("user_id", "gender", "split", "probability")
 
 
+def category_slots(rows: DataFrame) -> DataFrame:
+    """``(cat_id, slot)``: the distinct categories, numbered from 0 without gaps."""
+    numbered = running_totals(rows.select("cat_id").distinct(), ["cat_id"], {"place": F.lit(1)})
+    return materialize(numbered.selectExpr("cat_id", "int(place - 1) AS slot"))
+
+
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An ML vector from sorted indices. Going through JSON builds it without a Python worker."""
     stored_form = F.struct(

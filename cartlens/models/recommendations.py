@@ -18,7 +18,7 @@ from cartlens.operators.joins import lookup_join
 from cartlens.operators.ordering import running_totals
 from cartlens.operators.ranking import best_first, top_k_per_group
 from cartlens.schemas import SALE_DAY
-from cartlens.sources.scratch import materialize
+from cartlens.sources.scratch import materialize, supersede
 
 # Everyone's taste for the shelf of all merchants: a fallback once their own shelves run out.
 _GENERAL_TASTE = 0.01
@@ -65,15 +65,16 @@ def _best_unvisited(tastes: DataFrame, appeals: DataFrame, visited: DataFrame, k
     shelves = materialize(running_totals(appeals, order, {"place": F.lit(1)}, by=["shelf"]))
     shelves = shelves.withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
     picks = visited.selectExpr("user_id", "0 AS pick_rank", "seller_id", "0D AS score").limit(0)
-    first, last = 1, _FIRST_STRETCH
+    first, last, promising = 1, _FIRST_STRETCH, tastes
     while True:
         stretch = shelves.where(F.col("place").between(first, last))
         blocks = stretch.groupBy("shelf", "block").agg(F.max("appeal").alias("best"))
         to_beat = picks.where(F.col("pick_rank") == k).select("user_id", "score")
-        promising = materialize(
+        promising = supersede(
+            promising,
             lookup_join(lookup_join(tastes, to_beat, ["user_id"], "left"), blocks, ["shelf"])
             .where("score IS NULL OR taste * best >= score")
-            .select("user_id", "shelf", "taste", "block")
+            .select("user_id", "shelf", "taste", "block"),
         )
         if promising.isEmpty():
             return picks
@@ -87,6 +88,6 @@ def _best_unvisited(tastes: DataFrame, appeals: DataFrame, visited: DataFrame, k
         )
         by_score = best_first("seller_id", "score")
         best = top_k_per_group(contenders, ["user_id"], by_score, k, "pick_rank")
-        picks = materialize(best.select(*picks.columns))
+        picks = supersede(picks, best.select(*picks.columns))
         tastes = promising.drop("block").distinct()
         first, last = last + 1, last * _STRETCH_GROWTH

@@ -8,6 +8,7 @@ from cartlens.functions.days import with_valid_day
 from cartlens.functions.sampling import random_split
 from cartlens.models.demand import predict_sale_day_purchases
 from cartlens.models.embeddings import item_embeddings, similar_items
+from cartlens.models.gender import category_slots
 from cartlens.models.recommendations import recommend_merchants
 from cartlens.models.segments import SHARES, shopper_segments
 from cartlens.plans import learning
@@ -41,6 +42,11 @@ def test_every_browsing_user_gets_a_gender_probability(spark, awkward_dir):
         assert (split == "unknown") == (gender is None) and 0 <= probability <= 1
 
 
+def test_every_category_has_a_slot_of_its_own(spark):
+    slots = category_slots(spark.range(60_000).selectExpr("xxhash64(id % 30000) AS cat_id"))
+    assert sorted(slot for _, slot in slots.collect()) == list(range(30_000))
+
+
 def test_demand_is_predicted_for_held_out_merchants(spark, sample_dir):
     merchants = learning.predict_sale_day_purchases(spark, sample_dir).toPandas()
     holdout = merchants[merchants.split == "holdout"]
