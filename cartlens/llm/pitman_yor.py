@@ -75,7 +75,7 @@ class Process:
     def _draw_for_crowds(
         self, customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
-        """Binomial draws with the mean and variance that the saddle-point method gives.
+        """Poisson draws, scaled to the mean and variance that the saddle-point method gives.
 
         The weights have the generating function ``exp(appeal (1 - (1 - z)^d) / d)``. Its saddle
         point solves ``appeal z (1 - z)^(d - 1) = customers``, here by bisection on the logit of z.
@@ -89,8 +89,8 @@ class Process:
         # All customers but the first either open a table or join one. The rarer kind is drawn.
         most_join = mean < customers / 2
         rarer = np.maximum(np.where(most_join, mean, customers - mean), 1e-100)
-        trials = np.clip(np.ceil(rarer / np.maximum(1 - variance / rarer, 1e-9)), 1, customers - 1)
-        drawn = random.binomial(trials.astype(np.int64), np.minimum(rarer / trials, 1))
+        deviation = (random.poisson(rarer) - rarer) * np.sqrt(np.maximum(variance, 0) / rarer)
+        drawn = np.clip(np.rint(rarer + deviation), 0, customers - 1).astype(np.int64)
         return np.where(most_join, 1 + drawn, customers - drawn)
 
 
