@@ -6,7 +6,6 @@ from pyspark.sql.types import LongType
 
 from cartlens.analytics.features import DISTINCT_COUNTS, row_counts
 from cartlens.ingest.tracked import TrackedTable
-from cartlens.operators.joins import prefilter
 from cartlens.schemas import ACTIVITY_FEATURES, PAIR, schema_of
 
 _FEATURES = schema_of(**dict.fromkeys([*PAIR, *ACTIVITY_FEATURES], LongType()))
@@ -17,7 +16,8 @@ class PairActivityStore(TrackedTable):
     """The eight activity features by pair. A merge reads only the store and the new actions.
 
     To keep the distinct counts exact, a side table has one row for each item, category and day that
-    a pair has met. Rows, unlike a set per pair, let a huge pair spread over many tasks.
+    a pair has met. Rows, unlike a set per pair, let a huge pair spread over many tasks. Both tables
+    lie in buckets by user, so a small batch reads only a small part of them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,7 +47,7 @@ class PairActivityStore(TrackedTable):
             .select(*PAIR, *columns)
             .dropna(how="all", subset=columns)
         )
-        seen = prefilter(self.read_side(_SEEN, values.schema), actions, PAIR)
+        seen = self.read_side(_SEEN, values.schema, only=actions.select(*PAIR))
         return values.join(seen, [values[c].eqNullSafe(seen[c]) for c in seen.columns], "left_anti")
 
     def _added_to_stored(self, added: DataFrame, stored: DataFrame, batch: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 from cartlens import schemas
 from cartlens.functions.days import day_key
 from cartlens.ingest.parsing import parse_log_lines
-from cartlens.sources.readers import read_deliveries
+from cartlens.sources.readers import FILES_PER_BATCH, in_file_order, new_deliveries
+from cartlens.sources.scratch import release
 from cartlens.sources.versioned import Draft, VersionedTable
 
 _STORED = schemas.schema_of(
@@ -38,22 +39,26 @@ class LogStore(VersionedTable):
             with self.draft(_STARTING_BATCH) as draft:
                 self._write_by_day(draft, log.withColumn("damaged", F.lit(False)))
 
-    def load_new_files(self, deliveries: str) -> None:
+    def load_new_files(self, deliveries: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Add the lines of all delivered files that are not recorded as loaded."""
-        batch = f"files-{len(self.versions()) + 1}"
-        new_lines = read_deliveries(self.spark, deliveries, known=self.loaded_files())
-        if not new_lines.isEmpty():
-            self.add_lines(new_lines, batch)
+        for lines in new_deliveries(self.spark, deliveries, self.loaded_files(), files_per_batch):
+            if not lines.isEmpty():
+                self.add_lines(lines, f"files-{self.latest().number + 1}")
 
     def add_lines(self, lines: DataFrame, batch: str) -> None:
-        """Add these lines. A damaged one is stored as far as it can be read, and quarantined."""
-        # Damaged rows keep their text, so that the quarantine needs no second parse.
-        rows = parse_log_lines(lines).withColumn("raw_line", F.expr("IF(damaged, raw_line, NULL)"))
+        """Add these lines. A damaged one is stored as far as it can be read, and quarantined.
+
+        Lines from text files are numbered on from the highest ``line_id`` that the store has seen,
+        so their ids are unique in it, and the same if the batch has to be run again.
+        """
         with self.draft(batch) as draft:
-            self._write_by_day(draft, rows)
-            damaged = self.spark.read.schema(self.schema).parquet(draft.path).where("damaged")
-            self.write_side(draft, "quarantine", damaged.to(schemas.DELIVERED_LINES))
-            self.write_side(draft, "files", lines.select("file_name").distinct())
+            if "line_id" in lines.columns:
+                self._write_lines(draft, lines)
+            else:
+                first = draft.manifest.counters.get("line_id", 0) + 1
+                numbered = in_file_order(lines, "line_id", first)
+                self._write_lines(draft, numbered)
+                release(numbered)
 
     def read_day(self, day: str) -> DataFrame:
         """The rows of one day, without opening the files of any other."""
@@ -83,6 +88,16 @@ class LogStore(VersionedTable):
             )
         )
 
+    def _write_lines(self, draft: Draft, lines: DataFrame) -> None:
+        # Damaged rows keep their text, so that the quarantine needs no second parse.
+        rows = parse_log_lines(lines).withColumn("raw_line", F.expr("IF(damaged, raw_line, NULL)"))
+        self._write_by_day(draft, rows)
+        damaged = self.spark.read.schema(self.schema).parquet(draft.path).where("damaged")
+        self.write_side(draft, "quarantine", damaged.to(schemas.DELIVERED_LINES))
+        self.write_side(draft, "files", lines.select("file_name").distinct())
+        counters, highest = draft.manifest.counters, lines.agg(F.max("line_id")).first()[0]
+        counters["line_id"] = max(counters.get("line_id", 0), highest or 0)
+
     def _write_by_day(self, draft: Draft, rows: DataFrame) -> None:
         keyed = rows.withColumn("day_key", day_key(F.col("time_stamp")))
         # Rebalancing gives a quiet day one file and spreads the sale day over many tasks.

@@ -17,7 +17,7 @@ class ProfileStore(TrackedTable):
 
     def start_from(self, info: DataFrame) -> None:
         """Fill a new store from a profile export in which users may repeat."""
-        if not self.versions():
+        if not self.latest().number:
             tracking = self.tracking("start", is_new=F.lit(True))
             self.upsert(one_profile_per_user(info).withColumns(tracking), "start")
 

@@ -19,7 +19,7 @@ from cartlens.schemas import SALE_DAY, schema_of
 from cartlens.sources import files
 from cartlens.sources.readers import read_log, read_profiles, read_skip_list, read_text
 from cartlens.sources.scratch import checkpoint, materialize
-from cartlens.sources.writers import write_pairs_text, write_table
+from cartlens.sources.writers import write_pairs_text, write_summary, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,10 @@ def top_young_merchants(
 def top_merchants_excluding(
     spark: SparkSession, log: str, skip_list: str, output: str, day: str = SALE_DAY, k: int = TOP
 ) -> DataFrame:
-    """Save the k merchants most popular on the day with users who are not on the skip list."""
+    """Save the k merchants most popular on the day with users who are not on the skip list.
+
+    The number of actions behind the ranking is saved in the output's summary.
+    """
     actions, listed = read_log(spark, log, day), read_skip_list(spark, skip_list)
     files.require_unused(spark, output)
     counts = checkpoint(rankings.unlisted_merchant_counts(actions, listed, day))
@@ -74,6 +77,7 @@ def top_merchants_excluding(
     logger.info("%d actions passed the day, action and skip-list filters", matched)
     ranking = rankings.top_merchants(counts, k)
     write_pairs_text(ranking, "seller_id", "count", best_first("seller_id"), output)
+    write_summary(spark, output, {"matched_actions": matched})
     return ranking
 
 

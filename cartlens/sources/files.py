@@ -84,6 +84,12 @@ def require_unused(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"Output already exists and is not empty: {folder}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder under ``parent`` that goes away when the application ends."""
     folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")

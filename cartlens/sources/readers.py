@@ -4,9 +4,13 @@ A path may be a file, a folder or a glob; its content tells the format. A missin
 fails at once, before a job has written anything. A value that does not fit its column becomes null.
 """
 
+import json
+import posixpath
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from cartlens import schemas
 from cartlens.functions.days import day_key
@@ -15,14 +19,14 @@ from cartlens.ingest.parsing import parse_skip_list
 from cartlens.operators.joins import lookup_join
 from cartlens.operators.ordering import running_totals
 from cartlens.sources import files
-from cartlens.sources.scratch import materialize
-from cartlens.sources.versioned import empty_table, open_table
+from cartlens.sources.scratch import materialize, release, supersede
+from cartlens.sources.versioned import open_table
+from cartlens.sources.writers import SUMMARY
 
 CATALOG_PREFIX = "table:"
 _PARQUET_MAGIC = b"PAR1"
 
-# The low bits of monotonically_increasing_id, which number the rows of one partition.
-_ROW_BITS = 33
+FILES_PER_BATCH = 1000
 
 
 def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
@@ -79,27 +83,45 @@ def read_text(spark: SparkSession, source: str) -> DataFrame:
     return _conform(table, schemas.TEXT_LINES, source)
 
 
-def read_deliveries(spark: SparkSession, source: str, known: DataFrame | None = None) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Read ``(line_id, file_name, raw_line)`` from plain text files or from a table of lines.
 
-    Text files count as delivered in the order of their paths, and go by their base names. Files
-    whose ``file_name`` is in ``known`` are left out; such text files are not even opened.
+    Text files go by their full paths, and count as delivered in the order of those.
+    """
+    table = _typed_input(spark, source)
+    if table is None:
+        table = in_file_order(placed_lines(_open_text(spark, source)), "line_id")
+    return _conform(table, schemas.DELIVERED_LINES, source)
+
+
+def new_deliveries(
+    spark: SparkSession, source: str, known: DataFrame, files_per_batch: int = FILES_PER_BATCH
+) -> Iterator[DataFrame]:
+    """The lines of the files whose ``file_name`` is not in ``known``, in one or more batches.
+
+    Known text files are not even opened. The others come as `placed_lines`, not yet numbered.
     """
     table = _typed_input(spark, source)
     if table is not None:
         lines = _conform(table, schemas.DELIVERED_LINES, source)
-        return lines if known is None else lookup_join(lines, known, ["file_name"], "left_anti")
-    paths = source if known is None else _paths_except(spark, source, known)
-    if not paths:
-        return empty_table(spark, schemas.DELIVERED_LINES)
-    columns = [source_file_name(), F.col("value").alias("raw_line")]
-    lines = _in_file_order(_open_text(spark, paths), columns, "line_id")
-    return lines.select(*schemas.DELIVERED_LINES.names)
+        yield lookup_join(lines, known, ["file_name"], "left_anti")
+        return
+    listing = spark.read.format("binaryFile").load(source).select("path", _file_name())
+    waiting, last = materialize(listing.join(known, "file_name", "left_anti")), ""
+    while due := waiting.where(F.col("path") > last).orderBy("path").take(files_per_batch):
+        yield placed_lines(_open_text(spark, [files.literal_pattern(row.path) for row in due]))
+        last = due[-1].path
+    release(waiting)
 
 
 def read_csv_inferred(spark: SparkSession, source: str) -> DataFrame:
-    """Read CSV with a header and guess its types, at the price of a second pass over the files."""
-    return spark.read.csv(source, header=True, inferSchema=True)
+    """Read CSV with a header and guess its types, at the price of a second pass over the files.
+
+    A ``time_stamp`` stays text, because as a number the day ``0512`` would lose its zero.
+    """
+    guessed = spark.read.csv(source, header=True, inferSchema=True, nullValue=r"\N").schema
+    fields = [StructField(f.name, StringType()) if f.name == "time_stamp" else f for f in guessed]
+    return spark.read.csv(source, StructType(fields), header=True, nullValue=r"\N")
 
 
 def read_pairs_text(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
@@ -110,11 +132,43 @@ def read_pairs_text(spark: SparkSession, source: str, schema: StructType) -> Dat
     )
 
 
-def source_file_name() -> Column:
-    """``file_name``: the base name of the file that a row is being read from."""
-    # Spark gives the name percent-encoded, in which a plus sign stands for itself.
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+def read_summary(spark: SparkSession, output: str) -> dict:
+    """The key figures that a job saved with its output."""
+    return json.loads(files.read_note(spark, posixpath.join(output, SUMMARY)))
+
+
+def placed_lines(text: DataFrame) -> DataFrame:
+    """From a scan or stream of text files: ``file_name``, ``raw_line`` and the line's ``_split``."""
+    return text.select(_file_name(), F.col("value").alias("raw_line"), _split())
+
+
+def in_file_order(scan: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Replace the ``_split`` of rows read from files by their number in the order of path and line.
+
+    Only the list of splits is sorted, not the rows. The numbers have no gaps, so they are the same
+    however the files are split. The result is a scratch table.
+    """
+    # A second scan could split the files differently, if executors have come or gone meanwhile.
+    rows = materialize(scan.withColumn("_row", F.monotonically_increasing_id()))
+    splits = rows.groupBy("_split").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+    ends = running_totals(splits, ["_split"], {"end": F.col("rows")})
+    shifts = materialize(ends.selectExpr("_split", "end - last AS _shift"))
+    number = F.col("_row") + F.col("_shift") + (first - 1)
+    numbered = lookup_join(rows, shifts, ["_split"]).withColumn(name, number)
+    saved = supersede(rows, numbered.drop("_split", "_row", "_shift"))
+    release(shifts)
+    return saved
+
+
+def _split() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+
+
+def _file_name() -> Column:
+    """The full path of the file that a row is being read from, alike in a scan and in a stream."""
+    # Spark gives the path percent-encoded, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.replace(path, F.lit(":///"), F.lit(":/")).alias("file_name")
 
 
 def _typed_input(spark: SparkSession, source: str) -> DataFrame | None:
@@ -143,7 +197,7 @@ def _read_csv(spark: SparkSession, source: str, schema: StructType) -> DataFrame
     text = _open_csv(spark, source)
     _require_columns(text, [name for name in schema.names if name != "row_id"], source)
     if "row_id" in schema.names and "row_id" not in text.columns:
-        text = _in_file_order(text, [F.col("*")], "row_id")
+        text = in_file_order(text.select("*", _split()), "row_id")
     is_repeated_header = F.col(schema.names[-1]).eqNullSafe(schema.names[-1])
     return text.where(~is_repeated_header).select(*map(_from_text, schema))
 
@@ -165,32 +219,3 @@ def _conform(table: DataFrame, schema: StructType, source: str) -> DataFrame:
 def _require_columns(table: DataFrame, names: list[str], source: str) -> None:
     if missing := [name for name in names if name not in table.columns]:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
-
-
-def _paths_except(spark: SparkSession, source: str, known: DataFrame) -> list[str]:
-    """The paths of the files not yet known: part of the listing that any scan makes to plan."""
-    listing = spark.read.format("binaryFile").load(source).select("path", source_file_name())
-    new_files = listing.join(known, "file_name", "left_anti")
-    return [files.literal_pattern(row.path) for row in new_files.collect()]
-
-
-def _in_file_order(scan: DataFrame, columns: list[Column], name: str) -> DataFrame:
-    """Select columns from a file scan, plus a unique id that rises with file path and line.
-
-    Only the list of file splits is sorted, not the rows, so the ids have gaps between splits.
-    """
-    split = ["_path", "_offset"]
-    rows = scan.select(
-        *columns,
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("_row"),
-    )
-    # A second scan could split the files differently, if executors have come or gone meanwhile.
-    rows = materialize(rows)
-    splits = running_totals(rows.select(*split).distinct(), split, {"_split": F.lit(1)})
-    return (
-        lookup_join(rows, materialize(splits), split)
-        .withColumn(name, F.shiftleft(F.col("_split") - 1, _ROW_BITS) + F.col("_row") + 1)
-        .drop(*split, "_split", "_row")
-    )

@@ -6,14 +6,11 @@ A file must be complete when it appears, so write it elsewhere and move it in.
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cartlens.sources import files
-from cartlens.sources.readers import source_file_name
-
-FILES_PER_BATCH = 1000
+from cartlens.sources.readers import FILES_PER_BATCH, placed_lines
 
 
 def read_stream(
@@ -27,13 +24,9 @@ def read_stream(
 def read_text_stream(
     spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream plain text files as delivered lines. Their ``line_id`` is null."""
+    """Stream plain text files as `placed_lines`, which a log store numbers as it takes them in."""
     reader = _reader(spark, files_per_batch)
-    return reader.text(_folder_or_pattern(spark, source), lineSep="\n").select(
-        F.lit(None).cast("long").alias("line_id"),
-        source_file_name(),
-        F.col("value").alias("raw_line"),
-    )
+    return placed_lines(reader.text(_folder_or_pattern(spark, source), lineSep="\n"))
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -2,49 +2,66 @@
 
 A batch is written to a draft folder and published by a single rename::
 
-    ROOT/version=00000001-full-BATCH/part-*.parquet     the whole table
-    ROOT/version=00000002-delta-BATCH/part-*.parquet    only what the batch added or changed
-    ROOT/version=00000002-delta-BATCH/_side/NAME/       rows that must be saved along with it
-
-So a stopped writer leaves the table as it was, and the folder names tell a restarted one which
-batches are done. A table has one writer at a time. Nothing published is ever changed or deleted.
+    ROOT/version=00000002/part-*.parquet     the whole table, or what the batch added or changed
+    ROOT/version=00000002/_side/NAME/        rows that must be saved along with it
+    ROOT/version=00000002/_manifest.json     its batch, and which versions are still in use
+    ROOT/_batches/batch=BATCH/2              where to look for a batch
+
+So a stopped writer leaves the table as it was. The latest manifest says all that a reader or writer
+needs, and no step lists the history. A table has one writer at a time. Nothing published is ever
+changed or deleted.
 """
 
 import json
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from cartlens.operators.joins import prefilter
 from cartlens.schemas import schema_of
 from cartlens.sources import files
+from cartlens.sources.buckets import BUCKET, in_buckets, rows_near
 from cartlens.sources.writers import write_table
 
-_DESCRIPTION = "_table.json"
-_BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_VERSION_FOLDER = re.compile(rf"version=([0-9]+)-(full|delta)-({_BATCH_NAME})")
+_MANIFEST = "_manifest.json"
 
+# A part of a side table is merged with the later ones once they have this many times its rows.
+_MERGE_FACTOR = 3
 
-class Version(NamedTuple):
-    """One published batch."""
 
-    number: int
-    is_full: bool
-    batch: str
-    path: str
+@dataclass
+class Manifest:
+    """A version, and the state of its table. Number 0 stands for the table before its first batch.
 
+    The rows lie in the versions from ``first_live`` on. ``sides`` has the ``[version, rows]`` of
+    each part of each side table. ``counters`` are numbers that a writer carries from batch to batch.
+    """
 
-class Draft(NamedTuple):
+    number: int = 0
+    batch: str = ""
+    first_live: int = 1
+    schema: dict = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    sides: dict[str, list[list[int]]] = field(default_factory=dict)
+    counters: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def live(self) -> range:
+        """The latest version that holds the whole table, and those after it."""
+        return range(self.first_live, self.number + 1)
+
+
+@dataclass
+class Draft:
     """A version that is still being written."""
 
     path: str
-    is_full: bool
+    manifest: Manifest
 
 
 class VersionedTable:
@@ -55,31 +72,38 @@ class VersionedTable:
         self.root = root
         self.schema = schema
         self.keys: list[str] = []
-
-    def versions(self) -> list[Version]:
-        """All published versions, oldest first."""
-        return _list_versions(self.spark, self.root)
-
-    def live_versions(self) -> list[Version]:
-        """The latest full version and those after it. Older ones are no longer read."""
-        versions = self.versions()
-        start = max((version.number for version in versions if version.is_full), default=0)
-        return [version for version in versions if version.number >= start]
+        self._last_seen = 0
+
+    def latest(self) -> Manifest:
+        """The newest version. It is sought in doubling steps from the last one seen."""
+        step = 1
+        while step:
+            if files.exists(self.spark, self._path(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, 2 * step
+            else:
+                step //= 2
+        return self._manifest(self._last_seen)
 
     def has(self, batch: str) -> bool:
         """Whether this batch is already in the table."""
-        return any(version.batch == batch for version in self.versions())
+        attempts = map(int, files.list_names(self.spark, self._attempts_folder(batch)))
+        published = (n for n in attempts if files.exists(self.spark, self._path(n)))
+        return any(self._manifest(number).batch == batch for number in published)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later batches don't change the returned DataFrame."""
-        paths = [version.path for version in self.live_versions()]
-        return self._scan(paths, self.schema).select(*self.schema.names)
+        return self._scan(self.latest().live, self.schema).select(*self.schema.names)
 
-    def read_side(self, name: str, schema: StructType) -> DataFrame:
-        """The rows of a side table, over all live versions that have one."""
-        paths = (_side_path(version.path, name) for version in self.live_versions())
-        written = [path for path in paths if files.exists(self.spark, path)]
-        return self._scan(written, schema).select(*schema.names)
+    def read_side(
+        self, name: str, schema: StructType, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of a side table. Those that match no row of ``only`` may be left out.
+
+        The columns of ``only`` must be the side table's first ones.
+        """
+        numbers = [number for number, _ in self.latest().sides.get(name, [])]
+        rows = self._scan(numbers, _with_bucket(schema), _side_folder(name))
+        return (rows if only is None else rows_near(rows, only, only.columns)).select(*schema.names)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows."""
@@ -87,37 +111,66 @@ class VersionedTable:
             rows.to(self.schema).write.parquet(draft.path, mode="append")
 
     def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make these rows the whole table."""
+        """Make these rows the whole table. Side tables stay as they are."""
         with self.draft(batch, is_full=True) as draft:
             rows.to(self.schema).write.parquet(draft.path, mode="append")
 
     @contextmanager
     def draft(self, batch: str, is_full: bool = False) -> Iterator[Draft]:
         """Yield a folder to fill, which becomes the next version if the block succeeds."""
-        if not re.fullmatch(_BATCH_NAME, batch):
-            raise ValueError(f"A batch name has only letters, digits and _.- but got {batch!r}")
-        earlier = self.versions()
-        if any(version.batch == batch for version in earlier):
+        if self.has(batch):
             raise FileExistsError(f"Batch {batch} is already in {self.root}")
-        number = earlier[-1].number + 1 if earlier else 1
-        name = f"version={number:08d}-{'full' if is_full else 'delta'}-{batch}"
-        with files.publishing(self.spark, self.root, name) as folder:
-            description = json.dumps({"schema": self.schema.jsonValue(), "keys": self.keys})
-            files.write_note(self.spark, posixpath.join(folder, _DESCRIPTION), description)
-            yield Draft(folder, is_full)
-            if any(version.number >= number for version in self.versions()):
+        earlier = self.latest()
+        number = earlier.number + 1
+        manifest = replace(
+            earlier,
+            number=number,
+            batch=batch,
+            first_live=number if is_full else earlier.first_live,
+            schema=self.schema.jsonValue(),
+            keys=self.keys,
+        )
+        files.make_folder(self.spark, posixpath.join(self._attempts_folder(batch), str(number)))
+        with files.publishing(self.spark, *posixpath.split(self._path(number))) as folder:
+            yield Draft(folder, manifest)
+            files.write_note(self.spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest)))
+            if files.exists(self.spark, self._path(number)):
                 raise FileExistsError(f"Another writer changed {self.root}; run the batch again")
 
     def write_side(self, draft: Draft, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a side table as part of a draft, and return just those rows as saved."""
-        path = _side_path(draft.path, name)
-        added = write_table(rows, path)
-        if draft.is_full and self.versions():
-            self.read_side(name, rows.schema).write.parquet(path, mode="append")
+        """Add rows to a side table as part of a draft, and return just those rows as saved.
+
+        Small earlier parts are copied in beside them. So the number of parts, and the times that a
+        row is ever copied, grow only with the logarithm of the table.
+        """
+        path, key = posixpath.join(draft.path, _side_folder(name)), rows.columns[0]
+        added = write_table(in_buckets(rows, key), path).drop(BUCKET)
+        if count := added.count():
+            parts = [*draft.manifest.sides.get(name, []), [draft.manifest.number, count]]
+            numbers, sizes = zip(*parts)
+            outgrown = (at for at, size in enumerate(sizes) if _MERGE_FACTOR * size <= sum(sizes[at + 1 :]))
+            first = next(outgrown, len(parts) - 1)
+            if merged := numbers[first:-1]:
+                earlier = self._scan(merged, rows.schema, _side_folder(name)).drop("version")
+                in_buckets(earlier, key).write.parquet(path, mode="append")
+            draft.manifest.sides[name] = [*parts[:first], [numbers[-1], sum(sizes[first:])]]
         return added
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        with_version = schema_of(schema, version=StringType())
+    def _path(self, number: int) -> str:
+        return posixpath.join(self.root, f"version={number:08d}")
+
+    def _attempts_folder(self, batch: str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
+            raise ValueError(f"A batch name has only letters, digits and _.- but got {batch!r}")
+        return posixpath.join(self.root, "_batches", f"batch={batch}")
+
+    def _manifest(self, number: int) -> Manifest:
+        note = files.read_note(self.spark, f"{self._path(number)}/{_MANIFEST}") if number else "{}"
+        return Manifest(**json.loads(note))
+
+    def _scan(self, numbers: Iterable[int], schema: StructType, folder: str = "") -> DataFrame:
+        with_version = schema_of(schema, version=IntegerType())
+        paths = [posixpath.join(self._path(number), folder) for number in numbers]
         if not paths:
             return empty_table(self.spark, with_version)
         return self.spark.read.schema(with_version).option("basePath", self.root).parquet(*paths)
@@ -144,12 +197,15 @@ class KeyedTable(VersionedTable):
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows. With ``only``, rows whose key is not among its keys may be left out."""
-        live = self.live_versions()
-        history = self._history(live)
+        live = self.latest().live
+        history = self._scan(live, _with_bucket(self._stored_schema))
         if only is not None:
-            history = prefilter(history, only, self.keys)
-        newest = self._newest(history) if len(live) > 1 else history
-        return newest.where("NOT removed").select(*self.schema.names)
+            history = rows_near(history, only, self.keys)
+        return self._present(self._newest(history) if len(live) > 1 else history)
+
+    def last_changes(self) -> DataFrame:
+        """The rows that the latest batch stored: those it changed, or all if it wrote them anew."""
+        return self._present(self._scan(self.latest().live[-1:], self._stored_schema))
 
     def upsert(self, changes: DataFrame, batch: str, remove_if: Column | None = None) -> None:
         """Store ``changes``, one row per key, or remove the key where ``remove_if`` holds."""
@@ -157,8 +213,8 @@ class KeyedTable(VersionedTable):
             self.write_changes(draft, changes, remove_if)
 
     def needs_full_version(self) -> bool:
-        """Whether the next version is the first, or is due to sum up the live ones."""
-        return not 0 < len(self.live_versions()) < self.max_versions
+        """Whether the next version is due to sum up the live ones."""
+        return len(self.latest().live) >= self.max_versions
 
     def write_changes(
         self, draft: Draft, changes: DataFrame, remove_if: Column | None = None
@@ -166,31 +222,31 @@ class KeyedTable(VersionedTable):
         """The work of `upsert`, for callers that put side tables into the same draft."""
         removed = F.lit(False) if remove_if is None else F.coalesce(remove_if, F.lit(False))
         rows = changes.withColumn("removed", removed).to(self._stored_schema)
-        if draft.is_full and (live := self.live_versions()):
-            rows = rows.withColumn("version", F.lit(live[-1].number + 1))
-            rows = self._newest(self._history(live).unionByName(rows))
-        (rows.where("NOT removed") if draft.is_full else rows).write.parquet(draft.path, "append")
+        if len(draft.manifest.live) == 1:
+            if superseded := self.latest().live:
+                rows = rows.withColumn("version", F.lit(draft.manifest.number))
+                rows = self._newest(self._scan(superseded, self._stored_schema).unionByName(rows))
+            rows = rows.where("NOT removed")
+        in_buckets(rows, self.keys[0]).write.parquet(draft.path, mode="append")
 
     @property
     def _stored_schema(self) -> StructType:
         return schema_of(self.schema, removed=BooleanType())
 
-    def _history(self, versions: list[Version]) -> DataFrame:
-        rows = self._scan([version.path for version in versions], self._stored_schema)
-        return rows.withColumn("version", F.substring_index("version", "-", 1).cast("int"))
-
     def _newest(self, history: DataFrame) -> DataFrame:
         values = [name for name in self._stored_schema.names if name not in self.keys]
         return history.groupBy(*self.keys).agg(*(F.max_by(v, "version").alias(v) for v in values))
 
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT removed").select(*self.schema.names)
+
 
 def open_table(spark: SparkSession, root: str) -> VersionedTable | None:
     """The table at ``root``, as its latest version describes it, or None if there is none."""
-    versions = _list_versions(spark, root)
-    if not versions:
+    manifest = VersionedTable(spark, root, StructType()).latest()
+    if not manifest.number:
         return None
-    described = json.loads(files.read_note(spark, posixpath.join(versions[-1].path, _DESCRIPTION)))
-    schema, keys = StructType.fromJson(described["schema"]), described["keys"]
+    schema, keys = StructType.fromJson(manifest.schema), manifest.keys
     return KeyedTable(spark, root, schema, keys) if keys else VersionedTable(spark, root, schema)
 
 
@@ -200,15 +256,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def _list_versions(spark: SparkSession, root: str) -> list[Version]:
-    names = files.list_names(spark, root, "version=*")
-    folders = filter(None, map(_VERSION_FOLDER.fullmatch, names))
-    return sorted(
-        Version(int(name[1]), name[2] == "full", name[3], posixpath.join(root, name[0]))
-        for name in folders
-    )
+def _with_bucket(schema: StructType) -> StructType:
+    return schema_of(schema, **{BUCKET: IntegerType()})
 
 
-def _side_path(version_path: str, name: str) -> str:
+def _side_folder(name: str) -> str:
     # Readers of the main rows skip folders whose name starts with an underscore.
-    return posixpath.join(version_path, "_side", name)
+    return posixpath.join("_side", name)

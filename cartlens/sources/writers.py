@@ -1,12 +1,17 @@
 """Sinks. Each needs a new or empty folder, so that no run destroys an earlier result."""
 
+import json
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.sources import files
 
+# Readers of the rows skip folders whose name starts with an underscore.
+SUMMARY = "_reports/summary.json"
+
 
 def _writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     files.require_unused(rows.sparkSession, folder)
@@ -31,12 +36,23 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def write_pairs_text(
-    report: DataFrame, key: str, value: str, order: Sequence[Column | str], folder: str
+    report: DataFrame,
+    key: str,
+    value: str,
+    order: Sequence[Column | str],
+    folder: str,
+    single_file: bool = True,
 ) -> None:
-    """Save a short report, such as a top 100, as one file of ``(key,value)`` lines in order."""
-    lines = (
-        report.repartition(1)
-        .sortWithinPartitions(*order)
-        .select(F.format_string("(%s,%s)", F.col(key), F.col(value)))
-    )
+    """Save a report as ``(key,value)`` lines in order.
+
+    A single file suits a short one, such as a top 100. Otherwise each task writes one range of the
+    lines, and the order runs through the files by name.
+    """
+    ordered = report.repartition(1).sortWithinPartitions(*order) if single_file else report.sort(*order)
+    lines = ordered.select(F.format_string("(%s,%s)", F.col(key), F.col(value)))
     _writer(lines, folder).text(folder)
+
+
+def write_summary(spark: SparkSession, folder: str, figures: dict) -> None:
+    """Save a job's few key figures as JSON inside its output folder."""
+    files.write_note(spark, posixpath.join(folder, SUMMARY), json.dumps(figures, indent=2))

@@ -11,9 +11,11 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from cartlens.analytics.audiences import known_values
 from cartlens.analytics.rankings import TOP, item_counts, young_merchant_counts
-from cartlens.functions.predicates import is_engagement, is_purchase, on_day, present
+from cartlens.functions.predicates import is_engagement, is_purchase, is_young, on_day, present
 from cartlens.operators.ranking import best_first, numbered, share_of_total, top_k
 from cartlens.schemas import SALE_DAY, schema_of
+from cartlens.sources.buckets import in_buckets, rows_near
+from cartlens.sources.scratch import materialize
 from cartlens.sources.versioned import KeyedTable, VersionedTable
 from cartlens.streaming.live_table import LiveTable, computed_once
 
@@ -53,24 +55,26 @@ def live_young_merchants(
     board = Leaderboard(spark, output, "seller_id", "merchant_rank", k)
     counts = schema_of(seller_id=LongType(), count=LongType())
     totals = KeyedTable(spark, posixpath.join(output, "_totals"), counts, ["seller_id"])
+    young = materialize(in_buckets(info.where(is_young()), "user_id"))
 
     def store(actions: DataFrame, batch: str) -> None:
         if not totals.has(batch):
-            before = totals.read().withColumnRenamed("count", "before")
-            risen = (
-                young_merchant_counts(actions, info, day)
-                .join(before, "seller_id", "left")
-                .withColumn("count", F.col("count") + F.zeroifnull("before"))
-            )
-            totals.upsert(risen, batch)
-        board.update(totals.read(), batch)
+            profiles = rows_near(young, actions, ["user_id"])
+            with computed_once(young_merchant_counts(actions, profiles, day)) as added:
+                before = totals.read(only=added).withColumnRenamed("count", "before")
+                total = F.col("count") + F.zeroifnull("before")
+                totals.upsert(added.join(before, "seller_id", "left").withColumn("count", total), batch)
+        board.update(totals.last_changes(), batch)
 
     needed = log.where(on_day(day) & is_engagement()).drop("item_id", "cat_id", "brand_id")
     return LiveTable(board, needed, "append", store)
 
 
 def live_buyer_mix(log: DataFrame, info: DataFrame, output: str) -> LiveTable:
-    """The gender and age mix of distinct buyers. Each batch adds its first-time buyers."""
+    """The gender and age mix of distinct buyers.
+
+    Each batch adds those of its buyers who are not yet in a side table of the mix.
+    """
     schema = schema_of(
         dimension=StringType(), code=IntegerType(), num=LongType(), ratio=DoubleType()
     )
@@ -79,32 +83,22 @@ def live_buyer_mix(log: DataFrame, info: DataFrame, output: str) -> LiveTable:
         known_values(info, name).toDF("user_id", "code").withColumn("dimension", F.lit(name))
         for name in ("gender", "age_range")
     )
-
-    def store(buyers: DataFrame, batch: str) -> None:
-        with computed_once(buyers) as new_buyers:
-            added = genders.union(ages).join(new_buyers, "user_id").withColumn("num", F.lit(1))
+    codes = materialize(in_buckets(genders.union(ages), "user_id"))
+
+    def store(purchases: DataFrame, batch: str) -> None:
+        counted = mix.read_side("buyers", purchases.schema, only=purchases)
+        with mix.draft(batch, is_full=True) as draft:
+            uncounted = purchases.distinct().join(counted, "user_id", "left_anti")
+            buyers = mix.write_side(draft, "buyers", uncounted)
+            added = rows_near(codes, buyers, ["user_id"]).join(buyers, "user_id")
             counts = (
-                added.unionByName(mix.read(), allowMissingColumns=True)
+                added.withColumn("num", F.lit(1))
+                .unionByName(mix.read(), allowMissingColumns=True)
                 .groupBy("dimension", "code")
                 .agg(F.sum("num").alias("num"))
+                .withColumn("ratio", share_of_total("num", ["dimension"]))
             )
-            mix.replace(counts.withColumn("ratio", share_of_total("num", ["dimension"])), batch)
-
-    return LiveTable(mix, _first_time_buyers(log), "update", store)
+            counts.to(schema).write.parquet(draft.path, mode="append")
 
-
-def _first_time_buyers(log: DataFrame) -> DataFrame:
-    """Each buyer, in the one batch that brings their first purchase.
-
-    ``dropDuplicates`` would send all purchases of a hot account to one task, while an aggregation
-    reduces them where they are read. In a stream, the current timestamp is that of the batch, and
-    it is the same when the batch is replayed.
-    """
-    return (
-        log.where(is_purchase() & present("user_id"))
-        .withColumn("batch", F.current_timestamp())
-        .groupBy("user_id")
-        .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
-        .where("first_batch = last_batch")
-        .select("user_id")
-    )
+    purchases = log.where(is_purchase() & present("user_id")).select("user_id")
+    return LiveTable(mix, purchases, "append", store)

@@ -46,7 +46,7 @@ class LiveTable:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start the stream. Without an ``interval`` such as '1 minute', it ends once caught up."""
         checkpoint = posixpath.join(self.table.root, "_checkpoint")
-        streamed = any(v.batch.startswith(_BATCH_PREFIX) for v in self.table.versions())
+        streamed = self.table.has(f"{_BATCH_PREFIX}0")
         if streamed and not files.exists(self.table.spark, checkpoint):
             raise FileNotFoundError(f"Cannot resume without the checkpoint {checkpoint}")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -7,12 +7,26 @@ from pyspark.sql.types import DoubleType
 from cartlens.analytics.audiences import one_profile_per_user
 from cartlens.analytics.features import look_up_features, pair_activity
 from cartlens.models.repeat_buyers import score_pairs
-from cartlens.schemas import PAIRS, schema_of
+from cartlens.schemas import PAIR, PAIRS, schema_of
+from cartlens.sources.buckets import in_buckets, rows_near
 from cartlens.sources.scratch import materialize
 from cartlens.sources.versioned import VersionedTable
 from cartlens.streaming.live_table import LiveTable
 
 
+class FeatureIndex:
+    """The log and the profiles, summed up once so that a batch reads and shuffles only its part."""
+
+    def __init__(self, log: DataFrame, info: DataFrame):
+        self._activity = materialize(in_buckets(pair_activity(log), "user_id"))
+        self._profiles = materialize(in_buckets(one_profile_per_user(info), "user_id"))
+
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        """Each row of ``pairs`` with its ten features."""
+        activity = rows_near(self._activity, pairs, PAIR)
+        return look_up_features(pairs, activity, rows_near(self._profiles, pairs, ["user_id"]))
+
+
 def live_scores(
     pairs: DataFrame,
     forest: RandomForestClassificationModel,
@@ -22,14 +36,12 @@ def live_scores(
 ) -> LiveTable:
     """Each arriving row's probability of a repeat purchase.
 
-    The log and the profiles are summed up once, at the start, so that a batch only looks up its
-    features. Nothing is filled from other rows, so a score does not depend on its batch.
+    Nothing is filled from other rows, so a score does not depend on its batch.
     """
-    activity = materialize(pair_activity(log))
-    profiles = materialize(one_profile_per_user(info))
+    features = FeatureIndex(log, info)
     scores = VersionedTable(pairs.sparkSession, output, schema_of(PAIRS, probability=DoubleType()))
 
     def store(arrived: DataFrame, batch: str) -> None:
-        scores.append(score_pairs(forest, look_up_features(arrived, activity, profiles)), batch)
+        scores.append(score_pairs(forest, features.look_up(arrived)), batch)
 
     return LiveTable(scores, pairs, "append", store)

@@ -59,6 +59,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metric(result: DataFrame, node_name: str, metric: str) -> int:
+    """The total of a metric over the plan nodes of one name, once the result has been collected."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().strip() == node_name else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    return total(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each standard table."""
     database = duckdb.connect()

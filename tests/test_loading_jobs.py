@@ -39,7 +39,19 @@ def test_loading_types_lines_and_quarantines_damage_once(spark, inbox, tmp_path)
             (5, 1, 2, None, 4, 5, "0512", 9, False),
             (6, 1, None, 3, None, None, None, None, True),
         ]
-        assert rows_of(LogStore(spark, store).quarantine()) == [(6, "first.csv", "1,n/a,3")]
+        quarantine = LogStore(spark, store).quarantine()
+        assert rows_of(quarantine) == [(6, f"file:{inbox}/first.csv", "1,n/a,3")]
+
+
+def test_files_of_one_name_in_different_folders_are_each_loaded_once(spark, tmp_path):
+    store = LogStore(spark, str(tmp_path / "log"))
+    for users in [1], [2, 3], []:
+        for user in users:
+            (tmp_path / f"day-{user}").mkdir()
+            (tmp_path / f"day-{user}" / "log.csv").write_text(f"{user},2,3,4,5,1111,2\n")
+        store.load_new_files(str(tmp_path / "day-*"), files_per_batch=1)
+    assert rows_of(store.read().select("line_id", "user_id")) == [(1, 1), (2, 2), (3, 3)]
+    assert store.latest().number == 3
 
 
 @pytest.mark.parametrize("other_day", ["1111", "not a day"])
@@ -77,7 +89,7 @@ def test_loaded_files_of_any_name_are_not_opened_again(spark, inbox, tmp_path):
     store.load_new_files(str(inbox))
     oddly_named.write_bytes(b"no longer readable")
     store.load_new_files(str(inbox))
-    assert rows_of(store.loaded_files()) == [("first.csv",), (oddly_named.name,)]
+    assert rows_of(store.loaded_files()) == [(f"file:{inbox}/first.csv",), (f"file:{oddly_named}",)]
     assert store.read().count() == 5
 
 

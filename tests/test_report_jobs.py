@@ -8,6 +8,7 @@ from cartlens.analytics import demographics, rankings
 from cartlens.jobs import exports, reports
 from cartlens.schemas import CART, CLICK, SKIP_USERS
 from cartlens.sources.writers import write_csv
+from cartlens.sources.readers import read_summary
 from tests.support import action, frame, log_of, physical_plan, profiles_of, rows_of, text_lines
 
 
@@ -65,6 +66,7 @@ def test_a_skip_list_lets_users_without_a_profile_through(
     assert text_lines(tmp_path / "young") == ["(30,2)"]
     assert text_lines(tmp_path / "out") == [f"(30,{count})"]
     assert f"{count + 1} actions passed" in caplog.text
+    assert read_summary(spark, str(tmp_path / "out")) == {"matched_actions": count + 1}
 
 
 def test_a_null_in_the_skip_list_excludes_nobody(spark):

@@ -44,6 +44,12 @@ def test_inferred_csv_gets_number_types(spark, tmp_path):
     assert inferred.dtypes == [("a", "int"), ("b", "double"), ("c", "string")]
 
 
+def test_an_inferred_log_keeps_its_days(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(f"{LOG_HEADER}\n1,2,3,4,,0512,0\n1,2,3,4,5,1111,2\n")
+    log = readers.read_csv_inferred(spark, str(tmp_path))
+    assert rows_of(log) == [(1, 2, 3, 4, None, "0512", 0), (1, 2, 3, 4, 5, "1111", 2)]
+
+
 def test_a_catalog_table_is_cast_to_the_declared_types(spark):
     spark.sql("SELECT '7' user_id, 3.0D age_range, 'x' gender").createOrReplaceTempView("people")
     assert rows_of(readers.read_profiles(spark, "table:people")) == [(7, 3, None)]
@@ -66,10 +72,12 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     pairs = rows_of(readers.read_pairs(session, str(tmp_path)))
     assert [user for _, user, _ in pairs] == list(range(2400))
-    assert len({row_id for row_id, _, _ in pairs}) == 2400
+    assert [row_id for row_id, _, _ in pairs] == list(range(1, 2401))
     lines = rows_of(readers.read_deliveries(session, str(tmp_path)))
     assert [line[1:] for line in lines] == [
-        (csv.name, line) for csv in sorted(tmp_path.iterdir()) for line in csv.read_text().split()
+        (f"file:{csv}", line)
+        for csv in sorted(tmp_path.iterdir())
+        for line in csv.read_text().split()
     ]
 
 
@@ -92,6 +100,14 @@ def test_pairs_text_is_one_ordered_file_that_keeps_every_digit(spark, tmp_path):
     assert rows_of(readers.read_pairs_text(spark, str(tmp_path), report.schema)) == shares
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_long_pairs_text_is_ordered_across_several_files(spark, tmp_path):
+    report = spark.range(1000).selectExpr("id", "-id AS value").repartition(3)
+    writers.write_pairs_text(report, "id", "value", ["id"], str(tmp_path), single_file=False)
+    parts = [file.read_text() for file in sorted(tmp_path.glob("part-*"))]
+    assert len(parts) > 1 and "".join(parts).split() == [f"({n},{-n})" for n in range(1000)]
+
+
 @pytest.mark.parametrize("write", [writers.write_csv, writers.write_table])
 def test_writers_leave_an_occupied_folder_alone(spark, tmp_path, write):
     (tmp_path / "notes.txt").write_text("keep me")
@@ -118,3 +134,10 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:").lstrip("/")
     assert saved.count() == 5
     assert all(shared in file for file in saved.inputFiles())
+
+
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    own = writers.write_table(spark.range(5), str(tmp_path))
+    first = scratch.supersede(own, own.where("id > 0"))
+    (file, *_), second = first.inputFiles(), scratch.supersede(first, first.where("id > 1"))
+    assert (own.count(), second.count(), files.exists(spark, file)) == (5, 3, False)

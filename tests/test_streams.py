@@ -15,7 +15,17 @@ from cartlens.sources.data_folder import table_path, table_paths
 from cartlens.sources.streams import read_stream
 from cartlens.streaming.boards import Leaderboard, live_buyer_mix
 from cartlens.streaming.live_table import LiveTable
-from tests.support import action, arrow_table, assert_matches_sql, log_of, profiles_of, rows_of
+from cartlens.streaming.scoring import FeatureIndex
+from tests.support import (
+    action,
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    log_of,
+    plan_metric,
+    profiles_of,
+    rows_of,
+)
 
 # Per job, the table that is streamed and then the fixed tables.
 INPUTS = {
@@ -104,7 +114,10 @@ def test_text_files_stream_in_however_old_they_are(spark, inbox, tmp_path):
     streams.stream_log_ingest(spark, str(inbox), store.root, "text")
     store.load_new_files(str(inbox))
     assert rows_of(store.read().select("day_key")) == [("0512",), ("1111",), ("unknown",)]
-    assert rows_of(store.quarantine()) == [(None, "old.csv", "1,2")]
+    assert rows_of(store.quarantine()) == [(3, f"file:{inbox}/old.csv", "1,2")]
+    (inbox / "last.csv").write_text("1,2,3,4,5,1111,2\n")
+    store.load_new_files(str(inbox))
+    assert rows_of(store.read().select("line_id")) == [(1,), (2,), (3,), (4,)]
 
 
 def test_a_running_stream_publishes_after_every_batch(spark, inbox, tmp_path):
@@ -118,7 +131,7 @@ def test_a_running_stream_publishes_after_every_batch(spark, inbox, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert len(live.table.versions()) == 2
+    assert live.table.latest().number == 2
     assert rows_of(live.table.read()) == [("gender", 0, 1, 0.5), ("gender", 1, 1, 0.5)]
 
 
@@ -137,6 +150,18 @@ def test_the_stored_log_can_feed_another_stream(spark, tmp_path):
 
 
 def test_a_table_without_its_checkpoint_is_not_resumed(spark, inbox, tmp_path):
-    (tmp_path / "out" / "version=00000001-full-stream-0").mkdir(parents=True)
+    board = Leaderboard(spark, str(tmp_path / "out"), "item_id", "item_rank", k=1)
+    board.replace(board.read(), "stream-0")
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         streams.stream_top_items(spark, str(inbox), str(tmp_path / "out"))
+
+
+def test_scoring_a_small_batch_shuffles_only_its_own_features(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    users = session.range(100_000).withColumnRenamed("id", "user_id")
+    log = users.join(log_of(session, action()).drop("user_id"))
+    index = FeatureIndex(log, users.selectExpr("user_id", "3 AS age_range", "1 AS gender"))
+    features = index.look_up(frame(session, schemas.PAIRS, [(n, n, 30) for n in range(5)]))
+    assert [(row.age_range, row.total_logs) for row in features.collect()] == [(3, 1)] * 5
+    assert plan_metric(features, "Exchange", "shuffleRecordsWritten") <= 4 * 5

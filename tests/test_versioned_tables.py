@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from cartlens.schemas import schema_of
+from cartlens.sources import files
 from cartlens.sources.readers import read_table
 from cartlens.sources.versioned import KeyedTable, VersionedTable
-from tests.support import frame, rows_of
+from tests.support import frame, plan_metric, rows_of
 
 SCHEMA = schema_of(key=LongType(), value=StringType())
 
@@ -37,7 +38,7 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     with pytest.raises(FileExistsError, match="Another writer"), table.draft("slow"):
         table.append(frame(spark, SCHEMA, [(1, "a")]), "fast")
-    assert [version.batch for version in table.versions()] == ["fast"]
+    assert table.latest().number == 1 and table.has("fast") and not table.has("slow")
 
 
 def test_the_draft_of_a_killed_writer_is_invisible(spark, tmp_path):
@@ -64,5 +65,35 @@ def test_upserts_and_removals_survive_rewrites(spark, tmp_path):
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert rows_of(table.read()) == sorted(expected.items())
     assert rows_of(read_table(spark, table.root, SCHEMA)) == sorted(expected.items())
-    assert [version.batch for version in table.live_versions()] == ["b3", "b4", "b5"]
-    assert spark.read.parquet(table.versions()[-1].path).count() == 1
+    assert list(table.latest().live) == [4, 5, 6]
+    assert rows_of(table.last_changes()) == [(2, "back")]
+
+
+def test_the_file_operations_of_a_batch_do_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    table, calls, locate = VersionedTable(spark, str(tmp_path), SCHEMA), [], files.locate
+
+    def counting(session, path):
+        assert path != table.root
+        calls[-1] += 1
+        return locate(session, path)
+
+    monkeypatch.setattr(files, "locate", counting)
+    for number in range(40):
+        calls.append(0)
+        with table.draft(f"b{number}"):
+            pass
+    assert len(set(calls[1:])) == 1
+    assert VersionedTable(spark, table.root, SCHEMA).latest().batch == "b39" and table.has("b7")
+
+
+def test_small_batches_neither_read_nor_copy_most_of_a_side_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    batches = [spark.range(-1_000_000, 0), *(spark.range(n, n + 1) for n in range(6))]
+    for number, rows in enumerate(batches):
+        with table.draft(f"b{number}", is_full=True) as draft:
+            assert table.write_side(draft, "seen", rows).count() == rows.count()
+    assert table.latest().sides["seen"] == [[1, 1_000_000], [5, 4], [6, 1], [7, 1]]
+    assert table.read_side("seen", rows.schema).count() == 1_000_006
+    found = table.read_side("seen", rows.schema, only=spark.range(-1, 1))
+    assert rows_of(found) == [(-1,), (0,)]
+    assert 0 < plan_metric(found, "Scan parquet", "numOutputRows") < 100_000
