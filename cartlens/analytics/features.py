@@ -12,9 +12,10 @@ from cartlens.functions.days import parse_day, with_valid_day
 from cartlens.functions.predicates import is_action, present
 from cartlens.functions.profiles import UNKNOWN_CODES
 from cartlens.operators.distinct import count_distinct_by
-from cartlens.operators.joins import lookup_join, prefilter
+from cartlens.operators.joins import is_small, lookup_join, prefilter
 from cartlens.operators.ordering import forward_fill
 from cartlens.schemas import ACTIVITY_FEATURES, FEATURES, PAIR, SALE_DAY
+from cartlens.sources.scratch import materialize
 
 Fill = Literal["forward", "none"]
 
@@ -60,8 +61,12 @@ def pair_activity(log: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
 
     A distinct count is null instead of 0.
     """
+    actions = pair_actions(log, pairs).drop("brand_id")
+    if pairs is not None and not is_small(actions):
+        # The counts read a large input more than once, and these actions are a fraction of the log.
+        actions = materialize(actions)
     return (
-        count_distinct_by(pair_actions(log, pairs), PAIR, DISTINCT_COUNTS, row_counts())
+        count_distinct_by(actions, PAIR, DISTINCT_COUNTS, row_counts())
         .withColumns({name: F.nullifzero(name) for name in DISTINCT_COUNTS})
         .select(*PAIR, *ACTIVITY_FEATURES)
     )

@@ -31,7 +31,7 @@ _SALT = "_salt"
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate lies within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 def lookup_join(
@@ -56,11 +56,14 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     Use it ahead of an aggregation whose result is then joined with ``wanted``. If ``wanted`` is too
     large to broadcast, a bitmap of its hashes goes instead. That has a fixed size and keeps every
-    wanted row, but lets more others through as it fills.
+    wanted row, but lets more others through as it fills, and is left out once it would be full.
     """
     if is_small(wanted.select(*keys)):
         return rows.join(wanted.select(*keys), list(keys), "left_semi")
-    key_hash = _key_hash(rows, keys)
+    key_hash, bits = _key_hash(rows, keys), 64 * _BITMAP_WORDS
+    distinct_keys = wanted.selectExpr(f"approx_count_distinct({key_hash})")
+    if _estimated_bytes(wanted) > bits and distinct_keys.first()[0] > bits:
+        return rows
     word = F.expr(f"pmod(shiftright({key_hash}, 6), {_BITMAP_WORDS})")
     bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
     bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
@@ -124,6 +127,10 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"CASE {' '.join(cases)} ELSE 1L END") if cases else None
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     """SQL for the hash of the keys. The casts make a table with narrower key types hash alike."""
     typed = (f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)

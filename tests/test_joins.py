@@ -52,6 +52,19 @@ def test_a_small_lookup_is_broadcast_without_salt(spark, skewed):
     assert is_small(lookup) and not is_small(spark.range(10**9))
 
 
+def test_a_large_lookup_is_filtered_by_a_small_left_side_before_it_is_shuffled(spark):
+    lookup = spark.range(10**9).selectExpr("xxhash64(id) AS key", "id AS value")
+    plan = physical_plan(lookup_join(spark.range(5).toDF("key"), lookup, ["key"], "left"))
+    assert "LeftSemi" in plan[plan.rindex("Exchange hashpartitioning") :]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_bitmap_that_would_be_full_is_left_out(spark, monkeypatch):
+    monkeypatch.setattr("cartlens.operators.joins._BITMAP_WORDS", 4)
+    rows = spark.range(10_000)
+    assert prefilter(rows, spark.range(1000), ["id"]) is rows
+
+
 def test_outer_joins_on_the_lookup_side_are_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         SaltedRows(skewed, ["key"]).join(skewed, "full")
