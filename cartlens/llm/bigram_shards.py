@@ -6,13 +6,11 @@ its postings: the documents of the chunk that have it. A bigram that many of the
 stand-in document instead, and the chunk's roster remembers whom that stands for. So a frequent
 bigram weighs no more on its shard than a rare one.
 
-Rows between tasks are parcels ``(to, sender, content)``: the arrays for one receiver, compressed.
 Words are told apart by their spelling; hashes only decide where they meet.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +19,9 @@ from pyspark import TaskContext
 
 from cartlens.llm.batches import offsets_of, ranges, slices
 from cartlens.llm.hashing import hash_strings, scramble
-from cartlens.llm.parcels import pack, unpack
+from cartlens.llm.parcels import Parcel, joined, opened, pack, parcel_table, unpack
 from cartlens.llm.words import Words
 
-PARCELS = "to long, sender long, content binary"
 SHARDS = "shard long, bigrams binary, postings binary, once long, twice long"
 
 # Ends every text, and is the context of its first word. No lower-cased word is spelled like this.
@@ -32,19 +29,6 @@ _BOUNDARY = "END"
 
 _MAX_POSTINGS = 8
 
-Parcel = tuple[int | None, int | None, bytes]
-
-
-def parcel_table(parcels: Iterable[Parcel]) -> pa.Table:
-    """The parcels as rows."""
-    kind = pa.struct({"to": pa.int64(), "sender": pa.int64(), "content": pa.binary()})
-    return pa.Table.from_struct_array(pa.array(list(parcels), kind))
-
-
-def opened(parcels: pa.Table) -> dict[int | None, SimpleNamespace]:
-    """The contents of one receiver's parcels by sender, in a fixed order."""
-    return {row["sender"]: unpack(row["content"]) for row in parcels.sort_by("sender").to_pylist()}
-
 
 def runs(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each value of a sorted array, and where it lies."""
@@ -114,9 +98,6 @@ def merge(parcels: pa.Table, shards: int) -> pa.Table:
     rosters = parcels["content"].filter(is_roster).to_pylist()
     parts = opened(parcels.filter(pc.invert(is_roster)))
 
-    def joined(field: str) -> np.ndarray:
-        return np.concatenate([vars(part)[field] for part in parts.values()])
-
     spelled = [vars(part)[end] for end in ("contexts", "dishes") for part in parts.values()]
     coded = pa.chunked_array(spelled, pa.string()).combine_chunks().dictionary_encode()
     homes = (hash_strings(coded.dictionary) % shards).view(np.int64)
@@ -124,26 +105,32 @@ def merge(parcels: pa.Table, shards: int) -> pa.Table:
     order = pc.sort_indices(pa.table({"home": homes, "word": coded.dictionary}), by_home).to_numpy()
     contexts, dishes = np.argsort(order)[coded.indices.to_numpy()].reshape(2, -1)
     keys, places = np.unique(contexts * len(order) + dishes, return_inverse=True)
-    counts = add_up(places, joined("counts"), len(keys))
+    counts = add_up(places, joined(parts, "counts"), len(keys))
     bigrams = Bigrams(coded.dictionary.take(order), homes[order], *divmod(keys, len(order)), counts)
 
     readers = [np.unique(part.docs, return_inverse=True) for part in parts.values()]
     per_chunk = np.array([len(docs) for docs, _ in readers], np.int64)
     for part, (docs, numbers), first in zip(parts.values(), readers, offsets_of(per_chunk)):
         part.gaps, part.readers = np.diff(docs, prepend=0), first + numbers
-    read = np.repeat(places, joined("spread"))
+    read = np.repeat(places, joined(parts, "spread"))
     by_bigram = np.argsort(read, kind="stable")
     postings = pack(
         spread=np.bincount(read, minlength=len(keys)),
-        readers=joined("readers")[by_bigram],
-        times=joined("times")[by_bigram],
+        readers=joined(parts, "readers")[by_bigram],
+        times=joined(parts, "times")[by_bigram],
         chunks=list(parts),
         readers_per_chunk=per_chunk,
-        doc_gaps=joined("gaps"),
+        doc_gaps=joined(parts, "gaps"),
         rosters=rosters,
     )
-    row = {"shard": parcels["to"][0].as_py(), "bigrams": pack(**vars(bigrams)), "postings": postings}
-    return pa.Table.from_pylist([row | {"once": np.sum(counts == 1), "twice": np.sum(counts == 2)}])
+    row = {
+        "shard": parcels["to"][0].as_py(),
+        "bigrams": pack(**vars(bigrams)),
+        "postings": postings,
+        "once": np.sum(counts == 1),
+        "twice": np.sum(counts == 2),
+    }
+    return pa.Table.from_pylist([row])
 
 
 def send_back(postings: bytes, values: dict[str, np.ndarray], sender: int) -> Iterator[Parcel]:
@@ -168,7 +155,7 @@ def gather(parcels: pa.Table) -> pa.Table:
     docs = np.concatenate([np.cumsum(vars(part).pop("doc_gaps")) for part in parts.values()])
     result, size = roster.documents, len(roster.documents)
     for name in vars(next(iter(parts.values()))):
-        sums = np.bincount(docs, np.concatenate([vars(part)[name] for part in parts.values()]), size)
+        sums = np.bincount(docs, joined(parts, name), size)
         stood_for = np.repeat(sums[size:], roster.spread) * roster.times
         totals = sums[:size] + np.bincount(roster.docs, stood_for, size)
         result = result.append_column(name, pa.array(totals))

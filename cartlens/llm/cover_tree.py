@@ -76,7 +76,7 @@ class CoverTree:
 def linked_nodes(
     one: CoverTree, other: CoverTree, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of node pairs that hold each pair of points with cosine >= ``threshold`` just once."""
+    """Batches of node pairs that hold each pair of points with cosine >= ``threshold`` once."""
     limit = distance_at(threshold)
     waiting = [(np.array([0]), np.array([0]))]
     while waiting:
@@ -92,14 +92,15 @@ def linked_nodes(
         yield ours[rows], theirs[columns]
         undecided = ~are_points & ~all_linked & (distances - radii <= limit + SLACK)
         for row in np.flatnonzero(undecided.any(axis=1)):
-            waiting.append((one.children_of(ours[[row]]), other.children_of(theirs[undecided[row]])))
+            facing = theirs[undecided[row]]
+            waiting.append((one.children_of(ours[[row]]), other.children_of(facing)))
 
 
 def join(one: CoverTree, other: CoverTree, threshold: float) -> dict[str, np.ndarray]:
     """Per linked ``point``: the weight of its ``links``, and a ``partner`` that it is connected to.
 
-    The partners connect exactly what the links do, with one entry per point. If ``other`` is ``one``
-    itself, a point's links include its own weight, provided its own cosine reaches the threshold.
+    The partners connect exactly what the links do, with one entry per point. If ``other`` is
+    ``one`` itself, a point's links include its own weight.
     """
     pairs = np.concatenate([np.stack(batch) for batch in linked_nodes(one, other, threshold)], 1)
     trees = [one] if other is one else [one, other]

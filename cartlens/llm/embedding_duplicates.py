@@ -22,7 +22,7 @@ from cartlens.llm import cover_tree
 from cartlens.llm.batches import lists_of, map_slices, struct_of
 from cartlens.llm.cover_tree import SLACK, CoverTree
 from cartlens.llm.parcels import pack, unpack
-from cartlens.operators.graphs import connected_components
+from cartlens.operators.graphs import component_leaders
 from cartlens.operators.joins import lookup_join
 from cartlens.sources.scratch import materialize, release, supersede
 
@@ -32,7 +32,9 @@ _FAN_OUT, _CANDIDATES = 16, 256
 _FINDINGS = "array<struct<point: long, links: long, partner: long>>"
 
 
-def embedding_groups(vectors: DataFrame, threshold: float = 0.98, cell_size: int = 2048) -> DataFrame:
+def embedding_groups(
+    vectors: DataFrame, threshold: float = 0.98, cell_size: int = 2048
+) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row ``(vec_id, embedding, label)``.
 
     Two rows are linked if they have the same label and length, and a cosine of at least
@@ -48,24 +50,20 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, cell_size: int
     if not -1 < threshold < 1 - 1e-9 or cell_size < 1:
         raise ValueError("The threshold must lie between -1 and 1, and a cell must hold a vector")
     rows = materialize(_directions(vectors))
-    points = materialize(
-        rows.dropna(subset="digest")
-        .groupBy("digest", "space")
-        .agg(F.min("row").alias("point"), F.count("*").alias("weight"), F.first("unit").alias("unit"))
-    )
+    copies = rows.dropna(subset="digest").groupBy("digest", "space")
+    as_one = "min(row) AS point", "count(*) AS weight", "first(unit) AS unit"
+    points = materialize(copies.agg(*map(F.expr, as_one)))
     findings = _traverse(points, threshold, cell_size)
-    components = connected_components(findings.selectExpr("point AS a", "partner AS b"))
+    components = component_leaders(findings.selectExpr("point AS a", "partner AS b"))
     per_point = (
         points.select("digest", "point")
         .join(findings.groupBy("point").agg((F.sum("links") - 1).alias("n_links")), "point")
-        .join(components.selectExpr("node AS point", "component"), "point", "left")
-    )
-    grouped = materialize(
-        lookup_join(rows.select("row", "vec_id", "digest"), per_point, ["digest"], "left").selectExpr(
-            "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, point, row) AS group"
-        )
+        .join(components.toDF("point", "component"), "point", "left")
     )
-    release(rows, points)
+    linked = lookup_join(rows.select("row", "vec_id", "digest"), per_point, ["digest"], "left")
+    group = "coalesce(component, point, row) AS group"
+    grouped = materialize(linked.selectExpr("vec_id", "zeroifnull(n_links) AS n_links", group))
+    release(rows, points, findings, components)
     names = grouped.groupBy("group").agg(F.min("vec_id").alias("component_id"))
     return lookup_join(grouped, names, ["group"]).selectExpr(
         "vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept"
@@ -88,7 +86,7 @@ def _directions(vectors: DataFrame) -> DataFrame:
         "vec_id",
         space.alias("space"),
         F.transform("vector", lambda x: x / F.col("scale") / F.col("length")).alias("unit"),
-        F.when(F.col("scale").isNotNull(), F.struct(*halves)).alias("digest"),
+        F.when(F.col("length") > 0, F.struct(*halves)).alias("digest"),
     )
 
 
@@ -137,7 +135,9 @@ def _to_nearest_centre(members: DataFrame) -> DataFrame:
         return F.struct(distance.alias("distance"), draw, centre["point"].alias("node"))
 
     chosen = members.withColumn("best", F.array_min(F.transform("centres", option)))
-    return chosen.selectExpr("point", "weight", "unit", "node AS parent", "best.node", "best.distance")
+    return chosen.selectExpr(
+        "point", "weight", "unit", "node AS parent", "best.node", "best.distance"
+    )
 
 
 def _summarise(members: DataFrame) -> DataFrame:

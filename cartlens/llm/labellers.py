@@ -34,9 +34,12 @@ LABELLERS = {
 # The shares of a shorter text say nothing, so all labellers abstain.
 MIN_WORDS = 12
 
-# Imaginary votes that every labeller has cast rightly and wrongly, and texts that were good and junk.
+# Every estimate starts from so many imaginary right and wrong votes, or good and junk texts.
 _PRIOR_RIGHT, _PRIOR_WRONG = 3, 1
 
+# Letters and digits, with the few marks that prose puts inside and around a word.
+_PLAIN_WORD = r"^\pP?[\pL\pM\pN'’-]+[\p{Pe}\p{Pf}\"]?\pP?$"
+
 
 def cast_votes(words: Words) -> np.ndarray:
     """One row per text, with the vote of each of the ``LABELLERS``."""
@@ -98,8 +101,7 @@ def _shares(words: Words) -> dict[str, np.ndarray]:
 
     spelled, codes = words.distinct, words.codes
     first, last = pc.utf8_slice_codeunits(spelled, 0, 1), pc.utf8_slice_codeunits(spelled, -1)
-    # Letters and digits, with the few marks that prose puts inside and around a word.
-    plain = holds(pc.match_substring_regex(spelled, r"^\pP?[\pL\pM\pN'’-]+[\p{Pe}\p{Pf}\"]?\pP?$"))
+    plain = holds(pc.match_substring_regex(spelled, _PLAIN_WORD))
     lower = holds(pc.and_(pc.utf8_is_lower(spelled), pc.utf8_is_alpha(spelled)))
     ends_sentence = plain & holds(pc.is_in(last, pa.array(list(".!?"))))
     bare = pc.utf8_trim(spelled, string.punctuation)

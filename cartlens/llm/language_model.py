@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from cartlens.functions.sampling import SEED
 from cartlens.llm import bigram_shards
 from cartlens.llm.batches import offsets_of
-from cartlens.llm.bigram_shards import PARCELS, SHARDS, Bigrams, add_up, opened, parcel_table
-from cartlens.llm.parcels import pack, unpack
+from cartlens.llm.bigram_shards import SHARDS, Bigrams, add_up
+from cartlens.llm.parcels import PARCELS, joined, opened, pack, parcel_table, unpack
 from cartlens.llm.pitman_yor import STRENGTHS, Process, estimate_discount
 from cartlens.llm.words import text_of
 from cartlens.sources.scratch import materialize, release, supersede
@@ -164,13 +164,13 @@ def _for_each_shard(shards: DataFrame, work: Callable[..., pa.Table], schema: st
 def _with_replies(
     shards: DataFrame, replies: DataFrame, work: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Like ``_for_each_shard``, but ``work`` first gets what the homes said of the shard's words."""
+    """Like ``_for_each_shard``, but ``work`` first gets the replies about the shard's words."""
 
     def apply(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        parts = [vars(part) for part in opened(parcels).values()]
-        names = parts[0] if parts else ()
-        words = {name: np.concatenate([part[name] for part in parts], axis=-1) for name in names}
-        return work(SimpleNamespace(**words), **shard.to_pylist()[0])
+        parts = opened(parcels)
+        names = {name for part in parts.values() for name in vars(part)}
+        words = SimpleNamespace(**{name: joined(parts, name) for name in names})
+        return work(words, **shard.to_pylist()[0])
 
     parcels = replies.dropna(subset="to").select("to", "sender", "content")
     return shards.groupBy("shard").cogroup(parcels.groupBy("to")).applyInArrow(apply, schema)
@@ -197,8 +197,7 @@ def _ask_homes(
             for sender, asked in places.items()
             if sender is not None
         )
-        totals = pa.array([_home_totals(state, words)], pa.map_(pa.string(), pa.list_(pa.float64())))
-        return pa.concat_tables([replies, pa.table({"totals": totals})], promote_options="default")
+        return pa.concat_tables([replies, _home_totals(state, words)], promote_options="default")
 
     answers = materialize(tallies.groupBy("to").applyInArrow(answer, _REPLIES))
     cells = answers.select(F.explode("totals")).select("key", F.posexplode("value"))
@@ -208,7 +207,7 @@ def _ask_homes(
     return answers, _advance(state, totals, tune) if totals else state
 
 
-def _home_totals(state: _State, words: SimpleNamespace) -> dict[str, np.ndarray]:
+def _home_totals(state: _State, words: SimpleNamespace) -> pa.Table:
     totals = {
         "tokens_and_words": [words.counts.sum(), np.count_nonzero(words.counts)],
         "parent_customers": words.served.sum(axis=1),
@@ -216,7 +215,8 @@ def _home_totals(state: _State, words: SimpleNamespace) -> dict[str, np.ndarray]
         "once_and_twice": [np.sum(words.served[-1] == 1), np.sum(words.served[-1] == 2)],
         "strength_fit": state.contexts.strength_fit(words.counts, words.hosted[-1]),
     }
-    return {name: np.array(values, float) for name, values in totals.items()}
+    entries = [(name, np.array(values, float)) for name, values in totals.items()]
+    return pa.table({"totals": pa.array([entries], pa.map_(pa.string(), pa.list_(pa.float64())))})
 
 
 def _advance(state: _State, totals: dict[str, list[float]], tune: bool) -> _State:
@@ -242,8 +242,7 @@ def _add_tallies(parcels: pa.Table) -> tuple[SimpleNamespace, dict[int | None, n
     coded = pa.concat_arrays([part.words for part in parts.values()]).dictionary_encode()
     places, totals = coded.indices.to_numpy(), {"words": coded.dictionary}
     for name in "counts", "hosted", "served":
-        values = np.concatenate([vars(part)[name] for part in parts.values()], axis=-1)
-        totals[name] = add_up(places, values, len(coded.dictionary))
+        totals[name] = add_up(places, joined(parts, name), len(coded.dictionary))
     cuts = offsets_of([len(part.words) for part in parts.values()])[1:-1]
     return SimpleNamespace(**totals), dict(zip(parts, np.split(places, cuts)))
 
@@ -308,17 +307,22 @@ def _tally_samples(shard: int, bigrams: bytes, tables: bytes) -> pa.Table:
 
 
 def _score(
-    state: _State, words: SimpleNamespace, shard: int, bigrams: bytes, postings: bytes, tables: bytes
+    state: _State,
+    words: SimpleNamespace,
+    shard: int,
+    bigrams: bytes,
+    postings: bytes,
+    tables: bytes,
 ) -> pa.Table:
     """What the shard's bigrams add to the scores of the documents that have them."""
     menu = Bigrams.unpack(bigrams)
-    seatings = _all_tables(menu, tables)
-    parents, customers = state.in_parent(words.served, words.parent_tables), words.counts[menu.contexts]
+    contexts, dishes, seatings = menu.contexts, menu.dishes, _all_tables(menu, tables)
+    parents, customers = state.in_parent(words.served, words.parent_tables), words.counts[contexts]
     predicted = sum(
-        state.contexts.predict(menu.counts, own, customers, hosted[menu.contexts], parent[menu.dishes])
+        state.contexts.predict(menu.counts, own, customers, hosted[contexts], parent[dishes])
         for own, hosted, parent in zip(seatings, words.hosted, parents)
     )
-    seen = words.counts[menu.dishes]
+    seen = words.counts[dishes]
     values = {
         "n_known": np.minimum(seen, 1),
         "base_score": np.log10((seen + 1) / (state.tokens + state.vocabulary + 1)),

@@ -67,7 +67,7 @@ class ShingleSets:
         return struct_of(high=high.view(np.int64), low=low.view(np.int64))
 
     def signatures(self) -> np.ndarray:
-        """``BINS`` hashes per set. Two sets agree on each with their Jaccard similarity as chance."""
+        """``BINS`` hashes per set. The chance that two sets agree on one is their similarity."""
         owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
         cells = owners * BINS + (self.hashes >> np.uint64(64 - _BIN_BITS)).view(np.int64)
         smallest = np.flatnonzero(np.diff(cells, prepend=-1))

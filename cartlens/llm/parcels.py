@@ -1,6 +1,10 @@
-"""Named arrays compressed into one binary value, for shuffles where a row per element is too big."""
+"""Named arrays compressed into one binary value, where a row per element would be too large.
+
+Between tasks they travel as rows ``(to, sender, content)``, which Spark groups by receiver.
+"""
 
 import pickle
+from collections.abc import Iterable
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,6 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+PARCELS = "to long, sender long, content binary"
+
+Parcel = tuple[int, int | None, bytes]
+
 
 def pack(**fields: object) -> bytes:
     """Pack the fields. An Arrow array must hold words, which have no spaces."""
@@ -21,6 +29,22 @@ def unpack(parcel: bytes) -> SimpleNamespace:
     return SimpleNamespace(**{name: _restore(*value) for name, value in shrunk.items()})
 
 
+def parcel_table(parcels: Iterable[Parcel]) -> pa.Table:
+    """The parcels as rows."""
+    kind = pa.struct({"to": pa.int64(), "sender": pa.int64(), "content": pa.binary()})
+    return pa.Table.from_struct_array(pa.array(list(parcels), kind))
+
+
+def opened(parcels: pa.Table) -> dict[int | None, SimpleNamespace]:
+    """The contents of one receiver's parcels by sender, in a fixed order."""
+    return {row["sender"]: unpack(row["content"]) for row in parcels.sort_by("sender").to_pylist()}
+
+
+def joined(parts: dict[int | None, SimpleNamespace], field: str) -> np.ndarray:
+    """One field of all ``opened`` parcels, end to end."""
+    return np.concatenate([vars(part)[field] for part in parts.values()], axis=-1)
+
+
 def _shrink(value: object) -> tuple[str, object]:
     if isinstance(value, pa.Array):
         whole = pa.ListArray.from_arrays([0, len(value)], value.cast(pa.string()))

@@ -46,7 +46,8 @@ class Process:
         for count in range(2, len(ends)):
             # The latest customer either joined a table or opened one.
             joined = log_stirling + np.log(count - 1 - self.discount * np.arange(1, count))
-            log_stirling = np.logaddexp(np.append(joined, -np.inf), np.append(-np.inf, log_stirling))
+            opened = np.append(-np.inf, log_stirling)
+            log_stirling = np.logaddexp(np.append(joined, -np.inf), opened)
             if len(dishes := shared[ends[count - 1] : ends[count]]):
                 weights = log_stirling + np.outer(np.log(appeal[dishes]), np.arange(count))
                 tables[dishes] = 1 + np.argmax(weights + random.gumbel(size=weights.shape), axis=1)

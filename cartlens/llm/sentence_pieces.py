@@ -109,7 +109,8 @@ class _Lattice:
     def sample(self, texts: pa.Array, seeds: pa.Array) -> pa.Array:
         """One list of piece ids per text."""
         if self._leading_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         data, text_bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = ~self._spanned[data[:-1], data[1:]]

@@ -150,7 +150,8 @@ class HammingSearch:
 
         probes = F.col("members.fingerprint").alias("probes")
         alone = tiled.where("tiles = 1").select("mask", probes, "members")
-        copied = tiled.where("tiles > 1").selectExpr("*", "explode(sequence(0, tiles - 1)) AS facing")
+        every_tile = F.expr("explode(sequence(0, tiles - 1))")
+        copied = tiled.where("tiles > 1").withColumn("facing", every_tile)
         left = copied.select(*bucket, "tile", "facing", probes)
         right = copied.selectExpr(*bucket, "facing AS tile", "tile AS facing", "members")
         # The work far exceeds the size of the rows, so that size must not decide the parallelism.
@@ -159,7 +160,7 @@ class HammingSearch:
         return alone.unionByName(facing.select(*alone.columns))
 
     def _masks(self) -> Column:
-        """Per table, the bits of its key. Masking stands in for moving those blocks to the front."""
+        """Per table, the bits of its key. A mask does what moving those blocks first would."""
         count = self._radius + self._key_blocks
         bounds = [BITS * block // count for block in range(count + 1)]
         blocks = [2**end - 2**start for start, end in zip(bounds, bounds[1:])]

@@ -38,7 +38,7 @@ class Lexicon:
     leanings: np.ndarray
 
     def features(self, texts: pa.Array) -> SparseRows:
-        """Per text and term: leaning times ``1 + ln(count)``, over the root of the text's length."""
+        """Per text and term: leaning times ``1 + ln(count)``, over the root of its length."""
         words = Words.of(texts)
         terms = _terms(words)
         found = pc.index_in(terms.ravel(), pa.array(self.terms)).fill_null(-1).to_numpy()
@@ -140,13 +140,15 @@ def fit_cumulative_link(
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, gaps = thresholds_of(parameters)
-        bounds, harshness = np.concatenate([[-np.inf], thresholds, [np.inf]]), rows.times(parameters)
+        bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        harshness = rows.times(parameters)
         low, high = bounds[grades] - harshness, bounds[grades + 1] - harshness
         # sigmoid(high) - sigmoid(low) as a product, which does not cancel.
         spanned = -np.expm1(low - high)
         misfit = np.sum(np.logaddexp(0, -high) + np.logaddexp(0, low) - np.log(spanned))
         by_low, by_high = sigmoid(low) + 1 / spanned - 1, sigmoid(high) - 1 / spanned
-        by_bound = np.bincount(grades, by_low, cuts + 2) + np.bincount(grades + 1, by_high, cuts + 2)
+        by_bound = np.bincount(grades, by_low, cuts + 2)
+        by_bound += np.bincount(grades + 1, by_high, cuts + 2)
         by_gap = np.cumsum(by_bound[-2:0:-1])[::-1] * np.append(1, gaps)
         gradient = np.concatenate([rows.gradient(-by_low - by_high, width), by_gap])
         return misfit + penalties @ parameters**2 / 2, gradient + penalties * parameters
@@ -156,7 +158,8 @@ def fit_cumulative_link(
 
 
 def _judgement(model: SeverityModel) -> Column:
-    return map_slices(model.judge, "severity double, grade int, toxic_probability double", text_of())
+    fields = "severity double, grade int, toxic_probability double"
+    return map_slices(model.judge, fields, text_of())
 
 
 def _terms(words: Words) -> np.ndarray:

@@ -42,7 +42,10 @@ def invented_words(chance: random.Random, count: int) -> list[str]:
 
 def prose(chance: random.Random, length: int) -> str:
     """Sentences of invented words with function words between them."""
-    words = [chance.choice([w, w, chance.choice(_FUNCTION_WORDS)]) for w in invented_words(chance, length)]
+    words = [
+        chance.choice([w, w, chance.choice(_FUNCTION_WORDS)])
+        for w in invented_words(chance, length)
+    ]
     return " ".join(" ".join(words[at : at + 9]).capitalize() + "." for at in range(0, length, 9))
 
 
@@ -52,20 +55,26 @@ def junk(chance: random.Random, length: int) -> str:
     shouted = [f"{word.upper()}!!" for word in words]
     littered = [word + 3 * chance.choice("#@~") for word in words]
     stuck = [words[0]] * length
-    return chance.choice([*map(" ".join, (shouted, littered, stuck)), " | ".join(invented_words(chance, length))])
+    return chance.choice(
+        [*map(" ".join, (shouted, littered, stuck)), " | ".join(invented_words(chance, length))]
+    )
 
 
 def insulting(chance: random.Random, length: int, insults: int) -> str:
     """Prose with some invented insults in it."""
     words = prose(chance, length).split()
     for _ in range(insults):
-        words.insert(chance.randrange(length), chance.choice(["zwork", "Xuxx!", "vyzzle", "qwarf,"]))
+        words.insert(
+            chance.randrange(length), chance.choice(["zwork", "Xuxx!", "vyzzle", "qwarf,"])
+        )
     return " ".join(words)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> DataFrame:
-    """Rows ``(doc_id, text)`` or ``(doc_id, text, source)``, with a column for each clashing name."""
-    docs = frame(spark, "doc_id long, text string, source string", [(*row, "web")[:3] for row in rows])
+    """Rows ``(doc_id, text)`` or ``(doc_id, text, source)``, plus a column per clashing name."""
+    docs = frame(
+        spark, "doc_id long, text string, source string", [(*row, "web")[:3] for row in rows]
+    )
     return docs.select("*", *(F.lit("clash").alias(name) for name in clashing))
 
 
@@ -73,7 +82,9 @@ def odd_rows(first_id: int = 10_000) -> list[tuple]:
     """The odd texts, a repeated row, an id with two texts, and rows without an id."""
     repeated = [(first_id - 1, "said twice over")] * 2
     shared_id = [(first_id - 2, "one text of this id"), (first_id - 2, "and another")]
-    return [*enumerate(ODD_TEXTS, first_id), *repeated, *shared_id, (None, "nameless"), (None, None)]
+    return [
+        *enumerate(ODD_TEXTS, first_id), *repeated, *shared_id, (None, "nameless"), (None, None)
+    ]
 
 
 def linked_groups(items: Sequence, are_linked: Callable[..., bool]) -> tuple[list[set], list[int]]:

@@ -51,7 +51,9 @@ def test_parcels_give_back_what_was_packed():
         "reals": np.array([0.1]),
         "nothing": np.zeros(0, int),
     }
-    opened = unpack(pack(words=pa.array(["é", "\x00"]), no_words=pa.array([], pa.string()), **arrays))
+    opened = unpack(
+        pack(words=pa.array(["é", "\x00"]), no_words=pa.array([], pa.string()), **arrays)
+    )
     assert (opened.words.to_pylist(), opened.no_words.to_pylist()) == (["é", "\x00"], [])
     for name, values in arrays.items():
         np.testing.assert_array_equal(vars(opened)[name], values, strict=True)
@@ -59,7 +61,9 @@ def test_parcels_give_back_what_was_packed():
 
 def test_the_optimiser_finds_the_bottom_of_a_narrow_valley():
     steepness, bottom = np.array([1, 30, 900.0]), np.array([3, -2, 0.5])
-    found = minimize(lambda x: (steepness @ (x - bottom) ** 2, 2 * steepness * (x - bottom)), np.zeros(3))
+    found = minimize(
+        lambda x: (steepness @ (x - bottom) ** 2, 2 * steepness * (x - bottom)), np.zeros(3)
+    )
     np.testing.assert_allclose(found, bottom, atol=1e-3)
 
 

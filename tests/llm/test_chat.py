@@ -17,7 +17,21 @@ from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import assert_same_rows, frame, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["[INST]", "[/INST]", "</s>", "<|endoftext|>", "\\", "[", "<", "/s>", "INST]", " ", "\n", "🙂", "a"]
+FRAGMENTS = [
+    "[INST]",
+    "[/INST]",
+    "</s>",
+    "<|endoftext|>",
+    "\\",
+    "[",
+    "<",
+    "/s>",
+    "INST]",
+    " ",
+    "\n",
+    "🙂",
+    "a",
+]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
@@ -34,7 +48,9 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
     """Per conversation: id, turns, their digest, and the length and digest of what is learned."""
     results = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id)
+        own = sorted(
+            (n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id
+        )
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         learned = "".join(text for *_, role, text in own if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (transcript, learned)]
@@ -42,7 +58,9 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
     return results
 
 
-@given(turns=st.lists(st.fixed_dictionaries({"role": st.just("assistant") | HOSTILE, "text": HOSTILE})))
+@given(
+    turns=st.lists(st.fixed_dictionaries({"role": st.just("assistant") | HOSTILE, "text": HOSTILE}))
+)
 @settings(deadline=None, database=None)
 def test_no_text_can_forge_a_marker(chat_format, turns):
     encoded = chat_format.encode(pa.array([turns]))
@@ -53,13 +71,18 @@ def test_no_text_can_forge_a_marker(chat_format, turns):
 
 
 def test_odd_rows_and_conversations_too_long_for_one_row(spark, chat_format, as_if_large):
-    rows = [(1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(ODD_TEXTS + ODD_TEXTS[::-1])]
+    rows = [
+        (1, n, ("user", "assistant")[n % 2], text)
+        for n, text in enumerate(ODD_TEXTS + ODD_TEXTS[::-1])
+    ]
     rows += [(2, 0, "assistant", "tie b"), (2, 0, "assistant", "tie a"), (2, None, None, "last")]
     rows += [(None, 5, "assistant", "said again")] * 300
     rows += [(3, 1, "assistant", prose(random.Random(1), 20_000)), (3, 0, "user", "go on")]
     turns = frame(spark, TURNS, rows).selectExpr("*", "1 AS part", "2 AS formatted", "3 AS message")
     in_parts = format_conversations(turns, chat_format, part_bytes=2000)
-    assert_same_rows(rows_of(audit(in_parts, chat_format).drop("formatted_chars")), expected_digests(rows))
+    assert_same_rows(
+        rows_of(audit(in_parts, chat_format).drop("formatted_chars")), expected_digests(rows)
+    )
 
     parts = in_parts.where("conv_id IS NULL").orderBy("part").collect()
     whole = format_conversations(turns, chat_format).where("conv_id IS NULL").first()
@@ -80,4 +103,6 @@ def test_markers_that_overlap_are_refused():
 
 
 def test_an_empty_table_gives_no_rows(spark, chat_format):
-    assert audit(format_conversations(frame(spark, TURNS, []), chat_format), chat_format).collect() == []
+    assert audit(
+        format_conversations(frame(spark, TURNS, []), chat_format), chat_format
+    ).collect() == []

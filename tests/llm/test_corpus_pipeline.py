@@ -11,7 +11,9 @@ from tests.support import frame
 
 
 def write_corpus(spark, folder, rows: list[tuple], flags: list[tuple]):
-    documents(spark, rows, "quality", "severity", "size", "piece_ids").write.parquet(table_path(folder, "documents"))
+    documents(
+        spark, rows, "quality", "severity", "size", "piece_ids"
+    ).write.parquet(table_path(folder, "documents"))
     frame(spark, "doc_id long, toxic int", flags).write.parquet(table_path(folder, "labels"))
     return spark.read.parquet(table_path(folder, "documents"))
 
@@ -23,7 +25,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, voc
     texts += [junk(chance, 100) for _ in spoilt] + [insulting(chance, 100, 5) for _ in toxic]
     texts += [texts[n % 5] + " Thanks." * (n % 2) for n in copies]
     rows = [(n, text, ("a", "b", "b", "b", None)[n % 5]) for n, text in enumerate(texts)]
-    docs = write_corpus(spark, folder, rows + odd_rows(), [(n, int(n in toxic)) for n in range(1, 300, 2)])
+    docs = write_corpus(
+        spark, folder, rows + odd_rows(), [(n, int(n in toxic)) for n in range(1, 300, 2)]
+    )
 
     kept, columns = {}, docs.columns
     for name, stage in corpus_pipeline.STAGES:

@@ -62,16 +62,22 @@ def test_tight_clusters_are_accepted_without_listing_their_pairs():
 def test_groups_over_many_cells_with_odd_rows_equal_brute_force(spark, as_if_large):
     vectors = [(v, 0) for v in clustered(4, 250, 5, 0.15).tolist()]
     vectors += [(v, 1) for v in clustered(5, 150, 2, 0.01).tolist()]
-    vectors += [([1.0, 2.0], 2)] * 30 + [([3.0, 6.0], 2), ([1e300, 2e300], 2), ([1e-300, 2e-300], 2)]
+    vectors += [([1.0, 2.0], 2)] * 30 + [
+        ([3.0, 6.0], 2), ([1e300, 2e300], 2), ([1e-300, 2e-300], 2)
+    ]
     vectors += [([1.0, 2.0], label) for label in (3, None, None)] + [([1.0, 2.0, 0.0], 2)]
     vectors += [([1.0, 0, 0, 0], 4), ([49.0, 9, 3, 3], 4), ([49.0, -9, -3, -3.001], 4)]
-    vectors += 2 * [(v, 2) for v in (None, [], [0.0, 0.0], [1.0, None], [math.nan, 1], [math.inf, 1])]
+    vectors += 2 * [
+        (v, 2) for v in (None, [], [0.0, 0.0], [1.0, None], [math.nan, 1], [math.inf, 1])
+    ]
     rows = [(n, *vector) for n, vector in enumerate(vectors)]
     rows += [rows[0], (None, *vectors[1]), (None, None, None)]
 
     groups, links = linked_groups(rows, are_linked)
     names = [smallest_id(rows, group) for group in groups]
-    expected = [(row[0], count, name, row[0] == name) for row, count, name in zip(rows, links, names)]
+    expected = [
+        (row[0], count, name, row[0] == name) for row, count, name in zip(rows, links, names)
+    ]
     table = frame(spark, VECTORS, rows).selectExpr("*", "1 AS unit", "2 AS row", "3 AS n_links")
     assert_same_rows(rows_of(embedding_groups(table, cell_size=40)), expected)
 

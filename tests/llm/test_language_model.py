@@ -74,7 +74,9 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     rows = [(n, counting(30)) for n in range(300)] + [(300, counting(50_000)), *odd_rows()]
     rows += [(-1, "w1 w2 w3 w4"), (-2, "w4 w3 w2 w1"), (-3, "w1 unseen"), (-4, None)]
     docs = documents(spark, rows, "held_out", "score", "to")
-    scored = score_documents(docs, F.col("doc_id") < 0, Sampling(1, 2), shard_bytes=20_000).collect()
+    scored = score_documents(
+        docs, F.col("doc_id") < 0, Sampling(1, 2), shard_bytes=20_000
+    ).collect()
 
     tokens = [(n, n is not None and n < 0, [*words_of(text, lower=True), None]) for n, text in rows]
     counts = Counter(token for _, held_out, own in tokens if not held_out for token in own)
@@ -83,7 +85,10 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     def base_score(own: list) -> float:
         return sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
 
-    expected = [(*key, len(own), sum(t in counts for t in own), total, base_score(own)) for *key, own in tokens]
+    expected = [
+        (*key, len(own), sum(t in counts for t in own), total, base_score(own))
+        for *key, own in tokens
+    ]
     assert_same_rows([row[:6] for row in scored], expected)
     by_id = {row.doc_id: row for row in scored}
     assert by_id[-2].score < by_id[-2].base_score < by_id[-1].score < 0

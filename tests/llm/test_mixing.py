@@ -25,7 +25,9 @@ def reshared_targets(sizes: dict, weights: dict) -> dict:
 
 def test_report_and_mix_meet_the_reshared_targets(spark, as_if_large):
     chance = random.Random(1)
-    sources = ["big"] * 300 + ["Tiny"] * 4 + ["é"] * 90 + ["\U0001f600"] * 25 + ["￿"] * 70 + [None] * 60
+    sources = ["big"] * 300 + ["Tiny"] * 4 + ["é"] * 90 + [
+        "\U0001f600"
+    ] * 25 + ["￿"] * 70 + [None] * 60
     rows = [(n, "w " * chance.randint(1, 40), source) for n, source in enumerate(sources)]
     rows += [(*row, "odd") for row in odd_rows()] + [(-1, "", "blank"), (-2, "w " * 5000, "big")]
     docs = documents(spark, rows, "size", "target", "row", "content", "document", "_slice")
@@ -40,7 +42,9 @@ def test_report_and_mix_meet_the_reshared_targets(spark, as_if_large):
     assert targets["Tiny"] == 3 * sizes["Tiny"]
     for name in names:
         own = [row for row in report if row.source == name]
-        assert all((r.source_size, r.target) == (sizes[name], pytest.approx(targets[name])) for r in own)
+        assert all(
+            (r.source_size, r.target) == (sizes[name], pytest.approx(targets[name])) for r in own
+        )
         assert abs(sum(row.taken for row in own) - targets[name]) <= max(row.size for row in own)
         times = {row.taken / row.size for row in own if row.size}
         assert any(times <= {fewest, fewest + 1} for fewest in range(3))
@@ -48,7 +52,9 @@ def test_report_and_mix_meet_the_reshared_targets(spark, as_if_large):
 
     mixed = mix_documents(docs.repartition(3), weights)
     assert mixed.columns == docs.columns
-    reported = Counter(row.doc_id for row in report for _ in range(row.taken and row.taken // row.size))
+    reported = Counter(
+        row.doc_id for row in report for _ in range(row.taken and row.taken // row.size)
+    )
     assert Counter(row.doc_id for row in mixed.collect()) == reported
 
 

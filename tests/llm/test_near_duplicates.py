@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, rows_of
 
 def plain_groups(rows: list[tuple], width: int, percent: int) -> tuple[list[set], list[set]]:
     texts = [corpora.words_of(row[1], lower=True) for row in rows]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, 1)) if w} for w in texts]
+    sets = [
+        {tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, 1)) if w} for w in texts
+    ]
     return sets, linked_groups(sets, lambda a, b: a and 100 * len(a & b) >= percent * len(a | b))[0]
 
 
@@ -49,7 +51,9 @@ def test_chains_crowds_ties_and_odd_rows_are_grouped_exactly(spark, as_if_large)
     docs = documents(spark, rows, "size", "row", "node", "kept", "content")
     sets, groups = plain_groups(rows, 3, 85)
     names = [smallest_id(rows, group) for group in groups]
-    expected = [(row[0], len(own), name, row[0] == name) for row, own, name in zip(rows, sets, names)]
+    expected = [
+        (row[0], len(own), name, row[0] == name) for row, own, name in zip(rows, sets, names)
+    ]
     assert_same_rows(rows_of(near_duplicate_groups(docs, Resemblance(3, 0.85))), expected)
 
 

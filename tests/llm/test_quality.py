@@ -19,7 +19,9 @@ def corpus(seed: int, size: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_quality(documents(spark, corpus(1, 600) + odd_rows(), "votes", "draw"), max_examples=300)
+    return fit_quality(
+        documents(spark, corpus(1, 600) + odd_rows(), "votes", "draw"), max_examples=300
+    )
 
 
 def test_expectation_maximisation_recovers_the_accuracies():
@@ -41,7 +43,9 @@ def test_unseen_junk_goes_and_prose_stays_untouched(spark, model):
 def test_odd_and_very_long_rows_are_scored(spark, model):
     chance = random.Random(3)
     long = [(1, prose(chance, 100_000)), (2, prose(chance, 2000) + " " + junk(chance, 50_000))]
-    scored = score_quality(documents(spark, long + odd_rows(), "quality", "is_good"), model).collect()
+    scored = score_quality(
+        documents(spark, long + odd_rows(), "quality", "is_good"), model
+    ).collect()
     assert [(row.doc_id, row.text) for row in scored] == long + odd_rows()
     assert [row.is_good for row in scored[:2]] == [True, False]
     assert all((row.quality > 0) == bool(words_of(row.text)) for row in scored)
@@ -59,7 +63,9 @@ def test_a_model_of_an_empty_corpus_accepts_everything(spark):
 
 
 def test_the_query_agrees_with_labels_that_it_never_saw(spark, sample_dir):
-    labels = queries.corpus_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality AS label")
+    labels = queries.corpus_table(spark, sample_dir, "labels").selectExpr(
+        "doc_id", "quality AS label"
+    )
     scored = queries.quality_scores(spark, sample_dir).join(labels, "doc_id").toPandas()
     kept = scored.groupby("label").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -27,7 +27,9 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(spark, vocabulary
     paths = segmentations(" then é".encode(), ids)
     weights = np.exp([alpha * log_probabilities(vocabulary)[list(path)].sum() for path in paths])
     docs = spark.range(draws).selectExpr("id AS doc_id", "'then é' AS text")
-    drawn = Counter(tuple(row.piece_ids) for row in encode_sampled(docs, vocabulary, alpha=alpha).collect())
+    drawn = Counter(
+        tuple(row.piece_ids) for row in encode_sampled(docs, vocabulary, alpha=alpha).collect()
+    )
     assert drawn.keys() <= set(paths) and len(paths) > 20
     for path, expected in zip(paths, draws * weights / weights.sum()):
         assert abs(drawn[path] - expected) < 5 * expected**0.5 + 1
@@ -49,7 +51,9 @@ def test_a_draw_depends_only_on_seed_key_and_text(spark, vocabulary):
     docs = documents(spark, [(key, text) for key in (1, 1, 2, 3, None)])
 
     def encoded(rows, **options):
-        return rows_of(encode_sampled(rows, vocabulary, **options).selectExpr("doc_id", "string(piece_ids)"))
+        return rows_of(
+            encode_sampled(rows, vocabulary, **options).selectExpr("doc_id", "string(piece_ids)")
+        )
 
     together = encoded(docs.coalesce(1))
     assert together == encoded(docs.repartition(3)) != encoded(docs.coalesce(1), seed=7)
@@ -58,7 +62,9 @@ def test_a_draw_depends_only_on_seed_key_and_text(spark, vocabulary):
 
 def test_ids_that_spell_nothing_are_skipped(spark, vocabulary):
     word, lead_byte = vocabulary.spellings.index(b" the"), vocabulary.spellings.index(b"\xc3")
-    lists = frame(spark, "piece_ids array<int>", [(None,), ([1, -5, word, None, 10**6, lead_byte],)])
+    lists = frame(
+        spark, "piece_ids array<int>", [(None,), ([1, -5, word, None, 10**6, lead_byte],)]
+    )
     assert [row.decoded for row in decode(lists, vocabulary).collect()] == [None, "the�"]
 
 

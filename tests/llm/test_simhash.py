@@ -33,7 +33,9 @@ def plain_fingerprint(text: str | None) -> int:
 
 def test_fingerprints_of_odd_tied_and_very_long_texts(spark):
     rows = [*odd_rows(), (1, "even odds"), (2, prose(random.Random(1), 40_000))]
-    printed = fingerprints(documents(spark, rows, "fingerprint", "weight", "rows"), ["doc_id", "rows"])
+    printed = fingerprints(
+        documents(spark, rows, "fingerprint", "weight", "rows"), ["doc_id", "rows"]
+    )
     assert "Python" not in physical_plan(printed)
     assert_same_rows(rows_of(printed), [(n, "clash", plain_fingerprint(text)) for n, text in rows])
 
@@ -46,7 +48,9 @@ def test_a_small_edit_moves_few_bits_and_another_text_half(spark):
 
 
 def test_a_row_may_repeat_any_number_of_times(spark):
-    assert fingerprints(spark.range(70_000).selectExpr("1 AS doc_id", "'a' AS text")).count() == 70_000
+    assert fingerprints(
+        spark.range(70_000).selectExpr("1 AS doc_id", "'a' AS text")
+    ).count() == 70_000
 
 
 @pytest.mark.parametrize(("radius", "key_blocks"), [(3, 3), (5, 1)])
@@ -60,7 +64,9 @@ def test_the_search_finds_exactly_the_pairs_in_the_radius(spark, as_if_large, ra
     search = HammingSearch(table.selectExpr("*", "0 AS mask"), radius, key_blocks, tile_size=16)
 
     distinct = {bits for _, bits in rows}
-    close = [(a, b, apart(a, b)) for a in distinct for b in distinct if a < b and apart(a, b) <= radius]
+    close = [
+        (a, b, apart(a, b)) for a in distinct for b in distinct if a < b and apart(a, b) <= radius
+    ]
     assert_same_rows(rows_of(search.pairs()), close)
     near = {own: [n for n, bits in rows if apart(own, bits) <= radius] for own in distinct}
     expected = [(own, len(ids) - 1, min(set(ids) - {None})) for own, ids in near.items()]

@@ -17,7 +17,9 @@ SPELLINGS = st.text("abé", min_size=1, max_size=4)
 def greedy_count(word: str, pieces: set[bytes]) -> int:
     spelled, at, count = f" {word}".encode(), 0, 0
     while at < len(spelled):
-        at = next(end for end in range(min(at + 48, len(spelled)), at, -1) if spelled[at:end] in pieces)
+        at = next(
+            end for end in range(min(at + 48, len(spelled)), at, -1) if spelled[at:end] in pieces
+        )
         count += 1
     return count
 
@@ -33,7 +35,9 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(beginnings, continuations,
 
 def test_a_word_that_cannot_be_spelled_is_one_unknown_token(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("a\nabcdx\n##b\n##c\n##cdy\n##dz\n")
-    counted = count_tokens(documents(spark, [(1, "abcdz abcz a")]), read_automaton(f"{tmp_path}/vocab.txt"))
+    counted = count_tokens(
+        documents(spark, [(1, "abcdz abcz a")]), read_automaton(f"{tmp_path}/vocab.txt")
+    )
     assert tuple(counted.select("n_words", "n_tokens", "n_unknown").first()) == (3, 6, 1)
 
 

@@ -45,7 +45,9 @@ def test_unseen_texts_get_their_grades(spark, model):
     scored = score_toxicity(docs, model).collect()
     assert np.mean([abs(row.severity - grade_of(row.doc_id)) for row in scored]) < 0.1
     assert np.mean([row.grade == grade_of(row.doc_id) for row in scored]) > 0.95
-    assert drop_toxic(docs, model).collect() == [r for r in docs.collect() if not grade_of(r.doc_id)]
+    assert drop_toxic(docs, model).collect() == [
+        r for r in docs.collect() if not grade_of(r.doc_id)
+    ]
 
 
 def test_mere_flags_are_split_into_ordered_grades(spark):
@@ -58,8 +60,12 @@ def test_mere_flags_are_split_into_ordered_grades(spark):
 
 def test_odd_and_very_long_rows_are_scored(spark, model):
     chance = random.Random(3)
-    long = [(1, prose(chance, 50_000)), (2, prose(chance, 20_000) + " " + insulting(chance, 9000, 900))]
-    scored = score_toxicity(documents(spark, long + odd_rows(), "grade", "is_toxic"), model).collect()
+    long = [
+        (1, prose(chance, 50_000)), (2, prose(chance, 20_000) + " " + insulting(chance, 9000, 900))
+    ]
+    scored = score_toxicity(
+        documents(spark, long + odd_rows(), "grade", "is_toxic"), model
+    ).collect()
     assert [(row.doc_id, row.text) for row in scored] == long + odd_rows()
     assert [row.doc_id for row in scored if row.is_toxic] == [2]
 
@@ -71,7 +77,9 @@ def test_without_examples_every_text_is_clean(spark):
 
 
 def test_held_out_flags_of_a_realistic_corpus(spark, sample_dir):
-    docs, labels = (queries.corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.corpus_table(spark, sample_dir, name) for name in ("documents", "labels")
+    )
     fitted = fit_severity(docs, labels.where("doc_id % 3 > 0"), grade="toxic")
     scored = score_toxicity(docs, fitted).join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
     flagged = scored.groupby("toxic").is_toxic.mean()
