@@ -44,7 +44,8 @@ def item_families(log: DataFrame) -> DataFrame:
 def similar_merchants(log: DataFrame, k: int = 10) -> DataFrame:
     """Each merchant's ``k`` closest others by buyer overlap, among those sharing two buyers."""
     closest = closest_members(bought(log, "seller_id").toDF("group", "member"), k)
-    return closest.toDF("seller_id", "other_seller_id", "shared_buyers", "jaccard", "neighbour_rank")
+    names = "seller_id", "other_seller_id", "shared_buyers", "jaccard", "neighbour_rank"
+    return closest.toDF(*names)
 
 
 def frequent_category_sets(log: DataFrame, min_buyers: int = 5, one_in: int = 200) -> DataFrame:

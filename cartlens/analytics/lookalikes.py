@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.analytics.baskets import bought
-from cartlens.operators.graphs import connected_components
+from cartlens.operators.graphs import component_leaders
 from cartlens.operators.joins import block_join, lookup_join
 from cartlens.operators.ordering import running_totals
 from cartlens.sources.scratch import materialize, release, supersede
@@ -54,7 +54,7 @@ def similar_shoppers(log: DataFrame, threshold: float = 0.5, min_items: int = 5)
 
 
 def lookalike_links(log: DataFrame, threshold: float = 0.5, min_items: int = 5) -> DataFrame:
-    """Links ``(a, b)`` that connect the same accounts as `similar_shoppers`, about n for a ring of n.
+    """Links ``(a, b)`` that connect the same accounts as `similar_shoppers`, a few per account.
 
     If signatures are crowded, each account is first compared with just one pivot per signature.
     After that, only accounts in different rings need to meet. New pivots follow for as long as a
@@ -68,14 +68,13 @@ def lookalike_links(log: DataFrame, threshold: float = 0.5, min_items: int = 5)
         signers, pairings = contested.agg(F.count("*"), F.zeroifnull(F.sum("strays"))).first()
         if not _CROWD * signers < pairings < before / 2:
             break
-        pivots = contested.groupBy("signature").agg(F.min(F.struct("size", "user_id")).alias("pivot"))
-        spokes = lookup_join(contested, pivots, ["signature"]).where("user_id != pivot.user_id")
-        stars = spokes.selectExpr("user_id", "size", "pivot.user_id other_id", "pivot.size other_size")
-        links = links.union(sets.similar(stars).select("user_id", "other_id"))
-        rings = connected_components(links).selectExpr("node AS user_id", "component")
-        regrouped = lookup_join(spokes, rings, ["user_id"], "left").withColumn(
-            "ring", F.coalesce("component", "user_id")
-        )
+        smallest = F.expr("min(struct(size AS other_size, user_id AS other_id)) AS pivot")
+        pivots = contested.groupBy("signature").agg(smallest).select("signature", "pivot.*")
+        spokes = lookup_join(contested, pivots, ["signature"]).where("user_id != other_id")
+        links = links.union(sets.similar(spokes).select("user_id", "other_id"))
+        rings = component_leaders(links).withColumnRenamed("node", "user_id")
+        regrouped = lookup_join(spokes, rings, ["user_id"], "left")
+        regrouped = regrouped.withColumn("ring", F.coalesce("leader", "user_id"))
         earlier, contested = contested, _contested(regrouped.select(*signatures.columns))
         release(earlier)
         before = pairings
@@ -101,7 +100,7 @@ class _ItemSets:
         self.signatures = _signatures(self._items, exact).withColumn("ring", F.col("user_id"))
 
     def candidates(self, contested: DataFrame) -> DataFrame:
-        """``(user_id, size, other_id, other_size)`` that share a signature but not their ``ring``."""
+        """``(user_id, size, other_id, other_size)`` that share a signature but no ``ring``."""
         signed = _contested(self._lengthened(contested))
         # The signers in a signature's main ring meet only the others.
         in_main = F.col("ring") == F.col("main_ring")
@@ -112,14 +111,15 @@ class _ItemSets:
         )
         smaller = signed.where("as_smaller").withColumn("main_side", in_main)
         smaller = smaller.selectExpr("signature", "main_side", rows, "user_id", "size", "ring")
+        side = ["signature", "main_side", "rows"]
         return (
-            block_join(larger.where("rows > 0"), smaller, ["signature", "main_side", "rows"], "rows")
+            block_join(larger.where("rows > 0"), smaller, side, size="rows")
             .where("ring != other_ring AND (size, user_id) < (other_size, other_id)")
             .where(F.col("size") >= _at_least(self._threshold, F.col("other_size")))
         )
 
     def similar(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that reach the threshold, once each, with ``shared_items`` and ``jaccard``."""
+        """The distinct candidates that are similar, with ``shared_items`` and ``jaccard``."""
         pair = ["user_id", "size", "other_id", "other_size"]
         candidates = materialize(candidates.select(*pair).distinct())
         own = block_join(candidates, self._items.drop("position"), ["user_id", "size"], "size")

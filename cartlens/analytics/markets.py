@@ -98,7 +98,7 @@ class _Markets:
         return joining / max(markets, 1)
 
     def with_inside_share(self) -> DataFrame:
-        """``(seller_id, home, inside_share)``: the share of each merchant's ties within its home."""
+        """``(seller_id, home, inside_share)``: the share of a merchant's ties within its home."""
         edges = self._edges()
         per_buyer = edges.groupBy("user_id", "home").agg(F.count("*").alias("merchants"))
         return (

@@ -21,7 +21,8 @@ def predict_gender(log: DataFrame, info: DataFrame, seed: int = SEED) -> DataFra
     roots of the user's shares of rows per category, which damps a single much-visited category.
     Every category has an input of its own.
     """
-    visits = materialize(log.where(present("user_id", "cat_id")).groupBy("user_id", "cat_id").count())
+    cell = "user_id", "cat_id"
+    visits = materialize(log.where(present(*cell)).groupBy(*cell).count())
     categories = category_slots(visits)
     slots = categories.count()
     browsing = (

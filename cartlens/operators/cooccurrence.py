@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.joins import block_join, lookup_join
 from cartlens.operators.ranking import best_first, top_k_per_group
-from cartlens.sources.scratch import materialize
+from cartlens.sources.scratch import materialize, supersede
 
 
 def co_occurring_pairs(memberships: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def _remaining(memberships: DataFrame, wide_above: float = math.inf) -> DataFram
     )
     members = sized.groupBy("member").agg(facts.alias("facts")).where("facts.groups > 1")
     described = lookup_join(sized.where("group.size > 1"), members, ["member"])
-    return materialize(described.where("group != facts.largest").selectExpr("group", "facts AS member"))
+    remaining = described.where("group != facts.largest")
+    return supersede(sized, remaining.selectExpr("group", "facts AS member"))
 
 
 def _meetings(remaining: DataFrame, wanted: str) -> DataFrame:
@@ -124,7 +125,8 @@ def _completed(met: DataFrame, memberships: DataFrame) -> DataFrame:
     known = memberships.withColumn("one_more", F.lit(1))
     checked = lookup_join(materialize(unchecked), known, ["group", "member"], "left")
     shared = "count + zeroifnull(one_more) AS shared"
-    return checked.selectExpr("id_a AS a", "id_b AS b", shared, "groups_a", "groups_b").where("shared > 1")
+    pairs = checked.selectExpr("id_a AS a", "id_b AS b", shared, "groups_a", "groups_b")
+    return pairs.where("shared > 1")
 
 
 def _with_size(rows: DataFrame, memberships: DataFrame, side: str) -> DataFrame:

@@ -45,7 +45,7 @@ def frequent_sets(memberships: DataFrame, min_groups: int) -> DataFrame:
 
 
 def _spread(holders: DataFrame) -> DataFrame:
-    """Merge equal rows. The shuffle also deals the many sets of one wide group out over all tasks."""
+    """Merge equal rows. The shuffle also spreads the many sets of a wide group over tasks."""
     return holders.groupBy("members", "rest").agg(F.sum("copies").alias("copies"))
 
 

@@ -22,7 +22,7 @@ def in_buckets(rows: DataFrame, key: str) -> DataFrame:
 
 
 def rows_near(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From a table saved ``in_buckets`` of the first key: the rows with wanted keys, and few more."""
+    """From a table saved ``in_buckets`` of the first key: the wanted rows, and few more."""
     buckets = [row[0] for row in wanted.select(_bucket(keys[0])).distinct().collect()]
     # With more buckets than this, hardly a page could be skipped.
     if len(buckets) < _BUCKETS / 8:

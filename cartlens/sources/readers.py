@@ -138,7 +138,7 @@ def read_summary(spark: SparkSession, output: str) -> dict:
 
 
 def placed_lines(text: DataFrame) -> DataFrame:
-    """From a scan or stream of text files: ``file_name``, ``raw_line`` and the line's ``_split``."""
+    """From a scan or stream of text files: ``file_name``, ``raw_line`` and its ``_split``."""
     return text.select(_file_name(), F.col("value").alias("raw_line"), _split())
 
 

@@ -84,9 +84,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def _shuffles_removed_after_use(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "false"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")

@@ -39,7 +39,7 @@ class Manifest:
     """A version, and the state of its table. Number 0 stands for the table before its first batch.
 
     The rows lie in the versions from ``first_live`` on. ``sides`` has the ``[version, rows]`` of
-    each part of each side table. ``counters`` are numbers that a writer carries from batch to batch.
+    each part of each side table. ``counters`` are numbers carried from batch to batch.
     """
 
     number: int = 0
@@ -94,9 +94,7 @@ class VersionedTable:
         """The rows as they are now. Later batches don't change the returned DataFrame."""
         return self._scan(self.latest().live, self.schema).select(*self.schema.names)
 
-    def read_side(
-        self, name: str, schema: StructType, only: DataFrame | None = None
-    ) -> DataFrame:
+    def read_side(self, name: str, schema: StructType, only: DataFrame | None = None) -> DataFrame:
         """The rows of a side table. Those that match no row of ``only`` may be left out.
 
         The columns of ``only`` must be the side table's first ones.
@@ -148,8 +146,7 @@ class VersionedTable:
         if count := added.count():
             parts = [*draft.manifest.sides.get(name, []), [draft.manifest.number, count]]
             numbers, sizes = zip(*parts)
-            outgrown = (at for at, size in enumerate(sizes) if _MERGE_FACTOR * size <= sum(sizes[at + 1 :]))
-            first = next(outgrown, len(parts) - 1)
+            first = _first_outgrown(sizes)
             if merged := numbers[first:-1]:
                 earlier = self._scan(merged, rows.schema, _side_folder(name)).drop("version")
                 in_buckets(earlier, key).write.parquet(path, mode="append")
@@ -256,6 +253,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def _first_outgrown(sizes: Sequence[int]) -> int:
+    """The place of the oldest part that is due to be merged with the later ones, or of the last."""
+    due = (at for at, size in enumerate(sizes) if _MERGE_FACTOR * size <= sum(sizes[at + 1 :]))
+    return next(due, len(sizes) - 1)
+
+
 def _with_bucket(schema: StructType) -> StructType:
     return schema_of(schema, **{BUCKET: IntegerType()})
 

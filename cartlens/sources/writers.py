@@ -48,8 +48,8 @@ def write_pairs_text(
     A single file suits a short one, such as a top 100. Otherwise each task writes one range of the
     lines, and the order runs through the files by name.
     """
-    ordered = report.repartition(1).sortWithinPartitions(*order) if single_file else report.sort(*order)
-    lines = ordered.select(F.format_string("(%s,%s)", F.col(key), F.col(value)))
+    sort = report.repartition(1).sortWithinPartitions if single_file else report.sort
+    lines = sort(*order).select(F.format_string("(%s,%s)", F.col(key), F.col(value)))
     _writer(lines, folder).text(folder)
 
 

@@ -63,7 +63,8 @@ def live_young_merchants(
             with computed_once(young_merchant_counts(actions, profiles, day)) as added:
                 before = totals.read(only=added).withColumnRenamed("count", "before")
                 total = F.col("count") + F.zeroifnull("before")
-                totals.upsert(added.join(before, "seller_id", "left").withColumn("count", total), batch)
+                risen = added.join(before, "seller_id", "left").withColumn("count", total)
+                totals.upsert(risen, batch)
         board.update(totals.last_changes(), batch)
 
     needed = log.where(on_day(day) & is_engagement()).drop("item_id", "cat_id", "brand_id")

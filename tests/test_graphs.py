@@ -63,7 +63,11 @@ def test_closest_members_under_several_wide_groups_match_all_pairs(spark):
     held = {m: {g for g, group in enumerate(groups) if m in group} for m in range(120)}
     expected = []
     for a, own in held.items():
-        close = [(b, len(own & held[b]), len(own & held[b]) / len(own | held[b])) for b in held if len(own & held[b]) > 1 and b != a]
+        close = [
+            (b, len(own & held[b]), len(own & held[b]) / len(own | held[b]))
+            for b in held
+            if len(own & held[b]) > 1 and b != a
+        ]
         close.sort(key=lambda pair: (-pair[2], pair[0]))
         expected += [(a, *pair, rank) for rank, pair in enumerate(close[:3], 1)]
     rows = frame(spark, "group long, member long", [(g, m) for m in held for g in held[m]])
