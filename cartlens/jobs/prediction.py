@@ -11,8 +11,8 @@ from cartlens.models import evaluation, repeat_buyers, selection
 from cartlens.schemas import FEATURE_TABLE
 from cartlens.sources import files
 from cartlens.sources.readers import read_log, read_pairs, read_profiles, read_table
-from cartlens.sources.scratch import materialize
-from cartlens.sources.writers import write_table
+from cartlens.sources.scratch import materialize, scratch_path
+from cartlens.sources.writers import write_summary, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -20,16 +20,23 @@ logger = logging.getLogger(__name__)
 def repeat_buyer_prediction(
     spark: SparkSession, features: str, seed: int = SEED, output: str | None = None
 ) -> DataFrame:
-    """Train on 70% of a feature table and score the rest; report importances, accuracy and AUC."""
+    """Train on 70% of a feature table and score the rest; report importances, accuracy and AUC.
+
+    The report is logged, and saved in the output's summary. Without an output, both the rows and
+    the summary go to the scratch folder.
+    """
+    output = output or scratch_path(spark, "predictions")
     run = repeat_buyers.run_holdout(_read_features(spark, features), seed=seed)
-    rows = write_table(run.all_rows(), output) if output else materialize(run.all_rows())
+    rows = write_table(run.all_rows(), output)
     holdout = rows.where("probability IS NOT NULL")
-    for feature, importance in repeat_buyers.feature_importances(spark, run.forest).collect():
-        logger.info("Importance of %s: %.4f", feature, importance)
+    importances = dict(repeat_buyers.feature_importances(spark, run.forest).collect())
     outcome = evaluation.accuracy(holdout).first()
+    auc = evaluation.area_under_roc(holdout, "probability").first().auc
+    write_summary(spark, output, {**outcome.asDict(), "auc": auc, "importances": importances})
+    for feature, importance in importances.items():
+        logger.info("Importance of %s: %.4f", feature, importance)
     logger.info("Holdout accuracy: %s", outcome.accuracy)
     logger.info("Accuracy of always guessing the commoner label: %s", outcome.majority_accuracy)
-    auc = evaluation.area_under_roc(holdout, "probability").first().auc
     logger.info("Holdout area under the ROC curve: %s", auc)
     return rows
 

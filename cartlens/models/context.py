@@ -12,7 +12,7 @@ from cartlens.functions.predicates import is_purchase, present
 from cartlens.functions.sampling import HOLDOUT, SEED, TRAIN, random_fold
 from cartlens.models import repeat_buyers
 from cartlens.models.evaluation import area_under_roc
-from cartlens.models.training import fit, score
+from cartlens.models.training import fit_classifier, score
 from cartlens.operators.joins import lookup_join
 from cartlens.schemas import FEATURES, PAIR
 from cartlens.sources.scratch import materialize
@@ -79,7 +79,7 @@ def context_feature_gain(features: DataFrame, log: DataFrame, seed: int = SEED)
 
     def holdout_scores(name: str, columns: tuple[str, ...]) -> DataFrame:
         examples = repeat_buyers.training_examples(rows.where(is_training), columns)
-        forest = fit(repeat_buyers.new_forest(seed=seed), examples)
+        forest = fit_classifier(repeat_buyers.new_forest(seed=seed), examples)
         scores = score(forest, repeat_buyers.assemble_features(rows.where(is_holdout), columns))
         return scores.select(F.lit(name).alias("feature_set"), "label", "probability")
 

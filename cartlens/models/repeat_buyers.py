@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartlens.analytics.features import close_gaps
 from cartlens.analytics.labels import labelled
 from cartlens.functions.sampling import HOLDOUT, SEED, TRAIN, random_split
-from cartlens.models.training import binary_label, fit, fixed_layout, score
+from cartlens.models.training import binary_label, fit_classifier, fixed_layout, score
 from cartlens.operators.ranking import best_first, top_k_per_group
 from cartlens.schemas import FEATURES, PAIR
 
@@ -82,8 +82,8 @@ def new_forest(
 def train_forest(
     features: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED
 ) -> RandomForestClassificationModel:
-    """Fit the forest to all labelled rows of a feature table."""
-    return fit(new_forest(num_trees, seed=seed), training_examples(features))
+    """Fit the forest to all labelled rows of a feature table. Without any, it always gives 0."""
+    return fit_classifier(new_forest(num_trees, seed=seed), training_examples(features))
 
 
 def score_pairs(forest: RandomForestClassificationModel, features: DataFrame) -> DataFrame:

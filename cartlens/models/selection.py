@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.sampling import HOLDOUT, SEED, TRAIN, random_fold
 from cartlens.models.evaluation import area_under_roc
 from cartlens.models.repeat_buyers import new_forest, train_test_split, training_examples
-from cartlens.models.training import fit, score
+from cartlens.models.training import fit_classifier, score
 from cartlens.operators.ranking import numbered
 from cartlens.schemas import PAIR
 from cartlens.sources.scratch import checkpoint, materialize
@@ -42,7 +42,7 @@ def compare_classifiers(features: DataFrame, seed: int = SEED) -> DataFrame:
     def holdout_scores(name: str) -> DataFrame:
         return _fit_and_score(estimators[name], training, holdout).withColumn("model", F.lit(name))
 
-    base_rate = training.agg(F.avg("label")).scalar()
+    base_rate = training.agg(F.zeroifnull(F.avg("label"))).scalar()
     constant = holdout.select("label", base_rate, F.lit("constant"))
     scores = _union_of_each(spark, holdout_scores, estimators).union(constant)
     is_right = (F.col("probability") > 0.5) == (F.col("label") == 1)
@@ -96,12 +96,13 @@ def tune_forest(
     ranked = numbered(results, [F.desc("mean_auc"), "max_depth", "num_trees"], "best")
     table = checkpoint(ranked.withColumn("best", F.col("best") == 1))
     best = table.where("best").first()
-    return table, fit(new_forest(best.num_trees, best.max_depth, seed), examples)
+    return table, fit_classifier(new_forest(best.num_trees, best.max_depth, seed), examples)
 
 
 def _fit_and_score(estimator: Estimator, training: DataFrame, unseen: DataFrame) -> DataFrame:
     # Saving the scores at once keeps later tasks from carrying every model along.
-    return materialize(score(fit(estimator, training), unseen).select("label", "probability"))
+    scores = score(fit_classifier(estimator, training), unseen)
+    return materialize(scores.select("label", "probability"))
 
 
 def _union_of_each(

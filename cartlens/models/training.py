@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +30,8 @@ def fixed_layout(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     The examples are counted first, so pass a scan or a materialized table.
     """
     count = examples.count()
-    if not count:
-        raise ValueError("There are no examples to learn from")
     rows_each = min(max(count / _USUAL_PARTITIONS, _MIN_PARTITION_ROWS), _MAX_PARTITION_ROWS)
-    partitions = math.ceil(count / rows_each)
+    partitions = max(math.ceil(count / rows_each), 1)
     return checkpoint(examples.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
@@ -49,6 +47,15 @@ def fit(estimator: Estimator, examples: DataFrame) -> Model:
     return model
 
 
+def fit_classifier(estimator: Estimator, examples: DataFrame) -> Model:
+    """Like `fit`, for assembled features. Without examples, the model always guesses label 0."""
+    if examples.isEmpty():
+        width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+        blank = array_to_vector(F.lit([0.0] * width)).alias("features")
+        examples = examples.sparkSession.range(0, 1, 1, 1).select(blank, binary_label("id"))
+    return fit(estimator, examples)
+
+
 def score(classifier: Model, rows: DataFrame) -> DataFrame:
     """Add ``probability``, the chance of label 1, and ``prediction``: 1 if that exceeds 0.5."""
     columns = {

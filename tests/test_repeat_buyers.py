@@ -2,6 +2,7 @@
 
 import logging
 import math
+import posixpath
 import re
 
 import pytest
@@ -14,11 +15,14 @@ from cartlens.functions.sampling import random_fold
 from cartlens.jobs import prediction, streams
 from cartlens.models import context, evaluation, repeat_buyers, selection
 from cartlens.plans import prediction as plans
+from cartlens.plans import steps
 from cartlens.plans.features import LABELLED_INPUTS, UNLABELLED_INPUTS
 from cartlens.schemas import ACTIVITY_FEATURES, FEATURES, PAIR
 from cartlens.sources.data_folder import table, table_paths, tables
+from cartlens.sources.readers import read_summary
 from cartlens.sources.scratch import materialize
-from tests.support import frame, roc_area, rows_of
+from tests.awkward_tables import write_tables
+from tests.support import frame, log_of, roc_area, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +51,8 @@ def test_split_is_fair_overall_among_repeaters_and_at_the_busiest_merchant(spark
 
 def test_holdout_predictions_and_their_report(spark, sample_dir, labels, caplog):
     caplog.set_level(logging.INFO, "cartlens")
-    rows = plans.repeat_buyer_prediction(spark, sample_dir).toPandas()
+    saved = plans.repeat_buyer_prediction(spark, sample_dir)
+    rows = saved.toPandas()
     holdout = rows[rows.split == "holdout"]
     assert sorted(rows.row_id) == sorted(labels.row_id)
     assert rows[rows.split == "train"][["probability", "prediction"]].isna().all(axis=None)
@@ -61,10 +66,21 @@ def test_holdout_predictions_and_their_report(spark, sample_dir, labels, caplog)
     assert reported("ROC curve") == pytest.approx(roc_area(holdout.label, holdout.probability))
     assert reported("accuracy") == pytest.approx((holdout.prediction == holdout.label).mean())
     assert sum(map(reported, FEATURES)) == pytest.approx(1, abs=0.001)
+    summary = read_summary(spark, posixpath.dirname(saved.inputFiles()[0]))
+    assert (summary["auc"], summary["accuracy"]) == (reported("ROC curve"), reported("accuracy"))
+    assert summary["importances"] == pytest.approx({f: reported(f) for f in FEATURES}, abs=1e-4)
 
 
-def test_activity_matters_more_than_the_profile(spark, sample_dir):
-    importances = dict(plans.feature_importances(spark, sample_dir).collect())
+def test_a_forest_ranks_the_pairs_that_it_learned_from(spark, sample_dir):
+    rows = steps.score_pairs(spark, sample_dir).toPandas()
+    assert len(rows) == rows.row_id.nunique() == table(spark, sample_dir, "train_pairs").count()
+    assert (rows.prediction == (rows.probability > 0.5)).all()
+    assert roc_area(rows.label, rows.probability) > 0.8
+
+
+@pytest.mark.parametrize("plan", [plans.feature_importances, steps.train_forest])
+def test_activity_matters_more_than_the_profile(spark, sample_dir, plan):
+    importances = dict(plan(spark, sample_dir).collect())
     assert tuple(importances) == FEATURES and min(importances.values()) >= 0
     assert sum(importances.values()) == pytest.approx(1)
     assert sum(importances[name] for name in ACTIVITY_FEATURES) > 0.5
@@ -111,13 +127,46 @@ def test_the_same_seed_gives_the_same_forest_in_any_partitioning(awkward_feature
     assert scores(awkward_features, 1) != scores(awkward_features, 2)
 
 
-def test_a_single_label_gives_a_constant_forest_and_no_labels_fail(spark, awkward_features):
-    forest = repeat_buyers.train_forest(awkward_features.where("label = 0"), num_trees=3)
+@pytest.mark.parametrize("learned", ["label = 0", "label = -1"])
+def test_a_single_label_or_none_gives_a_constant_forest(spark, awkward_features, learned):
+    forest = repeat_buyers.train_forest(awkward_features.where(learned), num_trees=3)
     scores = repeat_buyers.score_pairs(forest, awkward_features)
     assert rows_of(scores.select("probability", "prediction").distinct()) == [(0.0, 0)]
     assert {row[1] for row in rows_of(repeat_buyers.feature_importances(spark, forest))} == {0.0}
-    with pytest.raises(ValueError, match="no examples"):
-        repeat_buyers.train_forest(awkward_features.where("label = -1"))
+
+
+@pytest.fixture(scope="module")
+def one_pair_dir(spark, tmp_path_factory):
+    """Tables with one labelled pair, which falls into the holdout, and one unlabelled pair."""
+    pairs = repeat_buyers.train_test_split(
+        spark.range(20).selectExpr("id user_id", "1L merchant_id")
+    )
+    user = pairs.where("split = 'holdout'").first().user_id
+    rows = {"train_pairs": [(1, user, 1, 1)], "test_pairs": [(1, user, 2)]}
+    return write_tables(tmp_path_factory.mktemp("one_pair"), rows)
+
+
+@pytest.mark.parametrize(
+    ("plan", "rows_from_none", "rows_from_one"),
+    [
+        (plans.repeat_buyer_prediction, 0, 1),
+        (plans.feature_importances, 10, 10),
+        (plans.repeat_buyer_gains, 0, 1),
+        (plans.score_unlabelled_pairs, 0, 1),
+        (plans.stream_score_pairs, 0, 1),
+        (plans.top_prospects_per_merchant, 0, 1),
+        (plans.compare_classifiers, 5, 5),
+        (plans.tune_forest, 6, 6),
+        (plans.context_feature_gain, 0, 2),
+        (steps.train_forest, 10, 10),
+        (steps.score_pairs, 0, 1),
+    ],
+)
+def test_forest_queries_need_no_training_rows(
+    spark, empty_dir, one_pair_dir, plan, rows_from_none, rows_from_one
+):
+    assert len(plan(spark, empty_dir).collect()) == rows_from_none
+    assert len(plan(spark, one_pair_dir).collect()) == rows_from_one
 
 
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark, awkward_features):
@@ -173,6 +222,15 @@ def test_both_feature_sets_beat_chance(spark, sample_dir):
     assert areas.keys() == {"pair", "pair_and_context"} and min(areas.values()) > 0.7
 
 
+def test_the_context_reveals_a_planted_merchant_effect(spark):
+    pairs = spark.range(2000).selectExpr(
+        "id AS row_id", "id AS user_id", "id % 40 AS merchant_id", "int(id % 40 < 8) AS label"
+    )
+    features = pairs.withColumns({f: F.xxhash64("row_id", F.lit(f)) % 5 * 1.0 for f in FEATURES})
+    areas = dict(context.context_feature_gain(features, log_of(spark)).collect())
+    assert areas["pair"] < 0.6 and areas["pair_and_context"] > 0.95
+
+
 def test_a_label_rate_uses_only_the_merchants_other_folds(spark, awkward_dir):
     pairs = table(spark, awkward_dir, "train_pairs").withColumn("own_fold", random_fold(PAIR, 5, 2))
     rows = context.attach_label_rate(pairs, pairs, folds=5, prior_rows=3, seed=1).collect()
