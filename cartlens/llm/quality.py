@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.sampling import SEED
-from cartlens.llm.batches import lists_of, map_slices
+from cartlens.llm.batches import lists_of, map_slices, struct_of, with_fields
 from cartlens.llm.hashing import hash_strings, scramble
 from cartlens.llm.labellers import LABELLERS, MIN_WORDS, LabelModel, cast_votes
 from cartlens.llm.linear import SPARSE_ROW, SparseRows, bounded_sample, minimize, sigmoid
@@ -46,9 +46,9 @@ def fit_quality(
     patterns = texts.select(votes).groupBy("votes").count().toArrow()
     labels = LabelModel.fit(_vote_rows(patterns["votes"]), patterns["count"].to_numpy())
 
-    features = map_slices(lambda some: _features(some).to_arrow(), SPARSE_ROW, "text")
+    example = map_slices(_example, f"votes array<tinyint>, features {SPARSE_ROW}", "text")
     sample = bounded_sample(texts, ["text"], max_examples, seed)
-    examples = sample.select(votes, features.alias("features")).toArrow()
+    examples = with_fields(sample, example).drop("text").toArrow()
     rows = SparseRows.from_arrow(examples["features"])
     good = labels.posterior(_vote_rows(examples["votes"]))
     bias = np.log(labels.good_share / (1 - labels.good_share))
@@ -93,6 +93,10 @@ def _votes(texts: pa.Array) -> pa.Array:
     return lists_of(cast_votes(Words.of(texts)).ravel(), np.full(len(texts), len(LABELLERS)))
 
 
+def _example(texts: pa.Array) -> pa.Array:
+    return struct_of(votes=_votes(texts), features=_features(texts).to_arrow())
+
+
 def _vote_rows(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, len(LABELLERS))
 
