@@ -1,3 +1,3 @@
 """Marketplace behaviour analytics on PySpark: rankings, audiences and repeat-buyer prediction."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
