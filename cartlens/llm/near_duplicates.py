@@ -25,8 +25,8 @@ from cartlens.llm.batches import lists_of, map_slices, ranges, struct_of, with_f
 from cartlens.llm.identity import content_key, with_documents
 from cartlens.llm.minhash import ShingleSets, rows_per_band
 from cartlens.llm.words import text_of
-from cartlens.operators.graphs import connected_components
-from cartlens.operators.joins import lookup_join, prefilter
+from cartlens.operators.graphs import component_leaders
+from cartlens.operators.joins import lookup_join
 from cartlens.sources.scratch import materialize, release, supersede
 
 _SIGNED = "size long, digest struct<high: long, low: long>, bands array<long>"
@@ -34,7 +34,8 @@ _SIGNED = "size long, digest struct<high: long, low: long>, bands array<long>"
 # Shingles are counted in this many slots. Collisions can cost comparisons, but never a link.
 _COUNTERS = 2**18
 
-_FIRST_HUBS, _HUB_GROWTH = 8, 16
+# The hubs per bucket in the first pass of settling, and the factor by which they grow.
+_HUBS = 32
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,11 @@ class Resemblance:
         """The threshold as a fraction, so that a pair right on it is judged without rounding."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
+    def holds(self, shared: Column, size: Column, other_size: Column) -> Column:
+        """Whether two sets of these sizes with so many shingles in common are linked."""
+        numerator, denominator = self.ratio
+        return denominator * shared >= numerator * (size + other_size - shared)
+
 
 def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
@@ -87,7 +93,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     """``(doc_id, content, size, group)`` for every row."""
-    width, band_rows = resemblance.words, rows_per_band(resemblance.threshold, resemblance.max_miss_rate)
+    width = resemblance.words
+    band_rows = rows_per_band(resemblance.threshold, resemblance.max_miss_rate)
 
     def sign(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, width)
@@ -98,9 +105,9 @@ def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     keyed = docs.select("doc_id", content_key(docs), "text")
     signed = with_fields(keyed, map_slices(sign, _SIGNED, text_of())).drop("text")
     signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
-    equal_sets = signed.where("size > 0").groupBy("digest", "size")
+    equal_sets = signed.where("size > 0").groupBy("digest")
     first = F.min_by(F.struct(F.col("row").alias("node"), "content", "bands"), "row")
-    nodes = materialize(equal_sets.agg(first.alias("first")).select("digest", "size", "first.*"))
+    nodes = materialize(equal_sets.agg(first.alias("first")).select("digest", "first.*"))
 
     components = _link(docs, nodes, resemblance)
     groups = _with_components(nodes.select("digest", "node"), components)
@@ -112,11 +119,10 @@ def _grouped(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _link(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """``(node, component)`` for the nodes that are linked with any other."""
-    entries = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    """``(node, component)``. A component is named after one of its nodes, which may be left out."""
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    hubs = materialize(buckets.where("nodes > 1").drop("nodes"))
-    stars = supersede(hubs, lookup_join(prefilter(entries, hubs, ["bucket"]), hubs, ["bucket"]))
+    stars = materialize(lookup_join(entries, buckets.where("nodes > 1").drop("nodes"), ["bucket"]))
 
     width = resemblance.words
     candidates = nodes.select("node", "content").join(stars.select("node").distinct(), "node")
@@ -125,73 +131,82 @@ def _link(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFr
     sets = materialize(texts.select("node", shingles.alias("shingles")))
 
     spokes = stars.where("node != hub")
-    components = materialize(connected_components(_confirm(spokes, sets, resemblance)))
-    unsettled = _in_split_buckets(spokes.withColumn("rank", F.lit(0)), components)
-    rest = materialize(sets.join(unsettled.select("node").distinct(), "node"))
+    apart = spokes.withColumns({"component": F.col("node"), "hub_component": F.col("hub")})
+    components = component_leaders(_confirm(apart, sets, resemblance)).toDF("node", "component")
+    per_bucket = _with_components(spokes, components).groupBy("bucket")
+    split = per_bucket.agg(F.expr("min(component) < max(component) AS is_split")).where("is_split")
+    unsettled = lookup_join(spokes, split, ["bucket"]).select("node").distinct()
+    rest = materialize(sets.join(unsettled, "node"))
+    release(stars, sets)
     if not rest.isEmpty():
         components = _settle(rest, components, resemblance)
-    release(stars, sets, rest)
+    release(rest)
     return components
 
 
 def _settle(sets: DataFrame, components: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The components after every link between any two of the sets is accounted for."""
-    members = saved = materialize(_rarest_shingles(sets, resemblance))
-    quota = _FIRST_HUBS
-    # Two sets that first meet in a bucket share none of the ``rank`` shingles before it.
-    size, room = F.col("size"), F.col("size") - F.col("rank")
+    members = placed = materialize(_rarest_shingles(sets, resemblance))
+    quota = _HUBS
     while True:
-        # Of any two members in different components, one lies outside the bucket's main one.
-        is_drawn = (F.col("component") != F.col("main")) & (uniform(["node"]) * F.col("strays") < quota)
-        is_hub = (F.col("node") == F.col("centre")) | is_drawn
-        hopeful = _in_split_buckets(members, components).where(
-            _resembles(room, size, F.col("smallest"), resemblance)
-        )
-        saved = supersede(saved, hopeful.select(*members.columns, "component", is_hub.alias("is_hub")))
-        if saved.isEmpty():
+        roles = _with_roles(_with_components(members, components), quota, resemblance)
+        placed = supersede(placed, roles)
+        if placed.isEmpty():
             return components
-        hubs = saved.where("is_hub").selectExpr(
-            "bucket", "node AS hub", "component AS hub_component", "size AS hub_size", "size - rank AS hub_room"
+        hubs = placed.where("is_hub").select("bucket", "node", "component", "size", "room")
+        hubs = hubs.toDF("bucket", "hub", "hub_component", "hub_size", "hub_room")
+        shared_at_most = F.least("room", "hub_room")
+        spokes = lookup_join(placed, hubs, ["bucket"]).where(
+            F.expr("component != hub_component")
+            & resemblance.holds(shared_at_most, F.col("size"), F.col("hub_size"))
         )
-        spokes = lookup_join(saved, hubs, ["bucket"]).where("component != hub_component")
-        spokes = spokes.where(_resembles(F.least(room, "hub_room"), size, F.col("hub_size"), resemblance))
-        links = _confirm(spokes, sets, resemblance)
-        if not links.isEmpty():
-            known = components.select("node", "component")
-            components = supersede(components, connected_components(links.union(known)))
-        members, quota = saved.where("NOT is_hub").select(*members.columns), quota * _HUB_GROWTH
+        merges = component_leaders(_confirm(spokes, sets, resemblance))
+        followers = components.where("node != component")
+        moved = lookup_join(followers, merges.toDF("component", "leader"), ["component"], "left")
+        moved = moved.select("node", F.coalesce("leader", "component").alias("component"))
+        components = supersede(components, moved.union(merges))
+        members, quota = placed.where("NOT is_hub").select(*members.columns), quota * _HUBS
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.select("node", "component"), "node", "left")
+    joined = rows.join(components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with facts about their bucket.
+def _with_roles(members: DataFrame, quota: int, resemblance: Resemblance) -> DataFrame:
+    """The members that could still link two components through their bucket, with ``is_hub``.
 
-    ``main`` is its largest component and ``strays`` counts the members outside it. ``centre`` is
-    the member with the fewest rarer shingles, which is the likeliest to resemble the others.
+    One hub is the member with the fewest rarer shingles, as the likeliest to resemble the others.
+    About ``quota`` more are drawn from the strays: those outside the bucket's largest component.
+    Every pair that matters has a stray in it.
     """
-    members = _with_components(members, components)
-    centrality = F.col("rank") + uniform(["node"])
+    eccentricity = F.col("size") - F.col("room") + uniform(["node"])
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
-        F.min(centrality).alias("centrality"),
-        F.min_by("node", centrality).alias("centre"),
+        F.min(eccentricity).alias("eccentricity"),
+        F.min_by("node", eccentricity).alias("centre"),
     )
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", "members").alias("main"),
+        F.max_by("component", F.col("members") + uniform(["component"])).alias("largest"),
         (F.sum("members") - F.max("members")).alias("strays"),
         F.min("smallest").alias("smallest"),
-        F.min_by("centre", "centrality").alias("centre"),
+        F.min_by("centre", "eccentricity").alias("centre"),
+    )
+    is_drawn = F.expr("component != largest") & (uniform(["node"], quota) * F.col("strays") < quota)
+    return (
+        lookup_join(members, buckets.where("strays > 0"), ["bucket"])
+        .where(resemblance.holds(F.col("room"), F.col("size"), F.col("smallest")))
+        .select(*members.columns, (F.expr("node = centre") | is_drawn).alias("is_hub"))
     )
-    return lookup_join(members, materialize(buckets.where("strays > 0")), ["bucket"])
 
 
 def _rarest_shingles(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """``(node, bucket, rank, size)``: so many shingles of each set that a similar set shares one."""
+    """``(node, bucket, room, size)``: so many shingles of each set that a similar set shares one.
+
+    ``room`` counts the shingles from this one on: the most that two sets can share if it is the
+    rarest that they have in common.
+    """
     counters = _count_shingles(sets)
     numerator, denominator = resemblance.ratio
 
@@ -204,12 +219,12 @@ def _rarest_shingles(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
         ]
         entries = struct_of(
             bucket=np.concatenate(chosen).view(np.int64),
-            rank=ranges(0, needed),
+            room=-ranges(-some.sizes, needed),
             size=np.repeat(some.sizes, needed),
         )
         return lists_of(entries, needed)
 
-    entries = map_slices(rarest, "array<struct<bucket: long, rank: long, size: long>>", "shingles")
+    entries = map_slices(rarest, "array<struct<bucket: long, room: long, size: long>>", "shingles")
     return sets.select("node", F.inline(entries))
 
 
@@ -229,21 +244,21 @@ def _count_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def _confirm(spokes: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The links ``(a, b)`` among the candidates ``(hub, node)``, judged on their full sets."""
+    """The links ``(a, b)`` between the components of a ``hub`` and a ``node`` with similar sets."""
 
     def overlap(ones: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(ShingleSets.from_arrow(ones).each(), ShingleSets.from_arrow(others).each())
         return pa.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
 
-    ends = spokes.selectExpr("least(hub, node) AS a", "greatest(hub, node) AS b")
-    pairs = edges = materialize(ends.distinct())
-    for end in "ba":
-        pairs = lookup_join(pairs, sets.toDF(end, f"set_{end}"), [end])
-    sizes = (F.expr(f"octet_length(set_{end}) DIV 8") for end in "ab")
-    is_link = _resembles(map_slices(overlap, "long", "set_a", "set_b"), *sizes, resemblance)
-    return supersede(edges, pairs.where(is_link).select("a", "b"))
-
-
-def _resembles(shared: Column, size: Column, other_size: Column, resemblance: Resemblance) -> Column:
-    numerator, denominator = resemblance.ratio
-    return denominator * shared >= numerator * (size + other_size - shared)
+    ends = spokes.selectExpr(
+        "least(hub, node) AS one",
+        "greatest(hub, node) AS other",
+        "least(hub_component, component) AS a",
+        "greatest(hub_component, component) AS b",
+    )
+    pairs = materialize(ends.distinct())
+    for end in "other", "one":
+        pairs = lookup_join(pairs, sets.toDF(end, f"{end}_set"), [end])
+    shared = map_slices(overlap, "long", "one_set", "other_set")
+    sizes = (F.expr(f"octet_length({end}_set) DIV 8") for end in ("one", "other"))
+    return pairs.where(resemblance.holds(shared, *sizes)).select("a", "b")
