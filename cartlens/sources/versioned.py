@@ -240,6 +240,8 @@ class KeyedTable(VersionedTable):
 
 def open_table(spark: SparkSession, root: str) -> VersionedTable | None:
     """The table at ``root``, as its latest version describes it, or None if there is none."""
+    if files.is_file(spark, root):
+        return None
     manifest = VersionedTable(spark, root, StructType()).latest()
     if not manifest.number:
         return None
