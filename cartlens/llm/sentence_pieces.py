@@ -9,6 +9,7 @@ there, and the forward sums are worked out once per distinct segment of a batch.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.sampling import SEED
-from cartlens.llm.batches import binaries_of, bytes_of, lists_of, map_slices, offsets_of
+from cartlens.llm.batches import binaries_of, bytes_of, lists_of, map_slices, offsets_of, ranges
 from cartlens.llm.hashing import uniforms
 from cartlens.llm.vocabulary import PieceVocabulary
 from cartlens.llm.words import text_of
 
 _NO_PIECE = -1
 
+# So few unfinished segments are quicker to go through one by one than side by side.
+_FEW_SEGMENTS = 8
+
 
 def encode_sampled(
     docs: DataFrame,
@@ -146,7 +150,7 @@ class _Lattice:
         """Per position, the log of the total weight of all paths from its segment's origin."""
         forward = np.zeros(len(longest))
         positions, last = origins + 1, origins + lengths
-        while len(positions):
+        while len(positions) > _FEW_SEGMENTS:
             at, pieces = positions, longest[positions]
             forward[at] = self._arriving(forward, at, pieces)
             while len(more := np.flatnonzero(self._shorter[pieces] != _NO_PIECE)):
@@ -154,8 +158,19 @@ class _Lattice:
                 forward[at] = np.logaddexp(forward[at], self._arriving(forward, at, pieces))
             unfinished = positions < last
             positions, last = positions[unfinished] + 1, last[unfinished]
+        edges_into = cache(self._edges_into)
+        for at in ranges(positions, last - positions + 1):
+            spans, weights = edges_into(longest[at])
+            forward[at] = np.logaddexp.reduce(forward[at - spans] + weights)
         return forward
 
+    def _edges_into(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The lengths and weights of a piece and of all its suffixes that are pieces."""
+        chain = [longest]
+        while self._shorter[chain[-1]] != _NO_PIECE:
+            chain.append(self._shorter[chain[-1]])
+        return self._lengths[chain], self._weights[chain]
+
     def _draw_edges(
         self, longest: np.ndarray, forward: np.ndarray, at: np.ndarray, draws: np.ndarray
     ) -> np.ndarray:
