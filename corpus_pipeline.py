@@ -5,13 +5,18 @@ tables. Its result is saved in the shared scratch folder before the next one rea
 executor never costs more than a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import mixing, near_duplicates, quality, sentence_pieces, toxicity
 from cartlens.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, corpus_table
 from cartlens.llm.vocabulary import read_sentencepiece, tokenizer_file
+from cartlens.session import get_session
+from cartlens.sources.files import require_unused
 from cartlens.sources.scratch import supersede
+from cartlens.sources.writers import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new or empty folder for the encoded documents")
+    arguments = parser.parse_args()
+    spark = get_session("corpus pipeline")
+    require_unused(spark, arguments.output)
+    write_table(run(spark, arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
