@@ -3,14 +3,15 @@
 A task cuts its documents into chunks, and sends each distinct bigram of a chunk to the shard that
 the hash of both its words picks. So a frequent word is spread over all shards. With the bigram go
 its postings: the documents of the chunk that have it. A bigram that many of them have goes as one
-stand-in document instead, and the chunk's roster remembers whom that stands for. So a frequent
-bigram weighs no more on its shard than a rare one.
+stand-in document instead, and the chunk's roster remembers whom that stands for. So however
+frequent a bigram is, a chunk sends its shard no more than a few postings.
 
 Words are told apart by their spelling; hashes only decide where they meet.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -97,38 +98,13 @@ def merge(parcels: pa.Table, shards: int) -> pa.Table:
     is_roster = pc.is_null(parcels["sender"])
     rosters = parcels["content"].filter(is_roster).to_pylist()
     parts = opened(parcels.filter(pc.invert(is_roster)))
-
-    spelled = [vars(part)[end] for end in ("contexts", "dishes") for part in parts.values()]
-    coded = pa.chunked_array(spelled, pa.string()).combine_chunks().dictionary_encode()
-    homes = (hash_strings(coded.dictionary) % shards).view(np.int64)
-    by_home = [("home", "ascending"), ("word", "ascending")]
-    order = pc.sort_indices(pa.table({"home": homes, "word": coded.dictionary}), by_home).to_numpy()
-    contexts, dishes = np.argsort(order)[coded.indices.to_numpy()].reshape(2, -1)
-    keys, places = np.unique(contexts * len(order) + dishes, return_inverse=True)
-    counts = add_up(places, joined(parts, "counts"), len(keys))
-    bigrams = Bigrams(coded.dictionary.take(order), homes[order], *divmod(keys, len(order)), counts)
-
-    readers = [np.unique(part.docs, return_inverse=True) for part in parts.values()]
-    per_chunk = np.array([len(docs) for docs, _ in readers], np.int64)
-    for part, (docs, numbers), first in zip(parts.values(), readers, offsets_of(per_chunk)):
-        part.gaps, part.readers = np.diff(docs, prepend=0), first + numbers
-    read = np.repeat(places, joined(parts, "spread"))
-    by_bigram = np.argsort(read, kind="stable")
-    postings = pack(
-        spread=np.bincount(read, minlength=len(keys)),
-        readers=joined(parts, "readers")[by_bigram],
-        times=joined(parts, "times")[by_bigram],
-        chunks=list(parts),
-        readers_per_chunk=per_chunk,
-        doc_gaps=joined(parts, "gaps"),
-        rosters=rosters,
-    )
+    bigrams, places = _distinct_bigrams(parts, shards)
     row = {
         "shard": parcels["to"][0].as_py(),
         "bigrams": pack(**vars(bigrams)),
-        "postings": postings,
-        "once": np.sum(counts == 1),
-        "twice": np.sum(counts == 2),
+        "postings": _packed_postings(parts, places, rosters),
+        "once": np.sum(bigrams.counts == 1),
+        "twice": np.sum(bigrams.counts == 2),
     }
     return pa.Table.from_pylist([row])
 
@@ -162,45 +138,107 @@ def gather(parcels: pa.Table) -> pa.Table:
     return result
 
 
+@dataclass(frozen=True)
+class _Postings:
+    """A chunk's distinct bigrams. Each has ``spread`` entries in ``docs`` and ``times``."""
+
+    contexts: np.ndarray
+    dishes: np.ndarray
+    spread: np.ndarray
+    docs: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> "_Postings":
+        shape = len(words.distinct), len(words.distinct), len(words.per_text)
+        cells = np.ravel_multi_index((np.roll(words.codes, 1), words.codes, words.owners), shape)
+        cells, times = np.unique(cells, return_counts=True)
+        keys, spread = np.unique(cells // shape[2], return_counts=True)
+        return cls(*divmod(keys, shape[1]), spread, cells % shape[2], times)
+
+
 def _chunk_parcels(chunk: pa.RecordBatch, number: int, shards: int) -> Iterator[Parcel]:
-    texts = pc.ascii_lower(chunk["text"]).cast(pa.string())
-    words, size = Words.of(pc.binary_join_element_wise(texts, _BOUNDARY, " ")), len(chunk)
-    shape = len(words.distinct), len(words.distinct), size
-    cells = np.ravel_multi_index((np.roll(words.codes, 1), words.codes, words.owners), shape)
-    cells, times = np.unique(cells, return_counts=True)
-    keys, docs = divmod(cells, size)
-    keys, spread = np.unique(keys, return_counts=True)
-    contexts, dishes = divmod(keys, len(words.distinct))
+    spelled, documents, postings = _read_chunk(chunk)
+    spread, docs, times = postings.spread, postings.docs, postings.times
     starts = offsets_of(spread)[:-1]
     counts = np.add.reduceat(times * ~chunk["held_out"].to_numpy(False)[docs], starts)
 
     common = np.flatnonzero(spread > _MAX_POSTINGS)
     stood_for = ranges(starts[common], spread[common])
-    documents = {name: chunk[name].take(np.arange(size)) for name in ("doc_id", "held_out")}
     roster = pack(
         chunk=number,
-        documents=pa.table(documents | {"n_tokens": words.per_text}),
+        documents=documents,
         spread=spread[common],
         docs=docs[stood_for],
         times=times[stood_for],
     )
-    docs[starts[common]] = size + np.arange(len(common))
+    docs[starts[common]] = len(documents) + np.arange(len(common))
     times[starts[common]] = spread[common] = 1
 
-    hashes = hash_strings(words.distinct)
-    targets = scramble(scramble(hashes)[contexts] + hashes[dishes]) % shards
+    hashes = hash_strings(spelled)
+    targets = scramble(scramble(hashes)[postings.contexts] + hashes[postings.dishes]) % shards
+    targets = targets.astype(np.min_scalar_type(shards))
     # Any shard that gets some of the bigrams can look after the roster.
     yield int(targets[len(targets) // 2]), None, roster
-    by_target = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
+    by_target = np.argsort(targets, kind="stable")
     for target, run in runs(targets[by_target]):
         sent = by_target[run]
-        postings = ranges(starts[sent], spread[sent])
+        entries = ranges(starts[sent], spread[sent])
         content = pack(
-            contexts=words.distinct.take(contexts[sent]),
-            dishes=words.distinct.take(dishes[sent]),
+            contexts=spelled.take(postings.contexts[sent]),
+            dishes=spelled.take(postings.dishes[sent]),
             counts=counts[sent],
             spread=spread[sent],
-            docs=docs[postings],
-            times=times[postings],
+            docs=docs[entries],
+            times=times[entries],
         )
         yield target, number, content
+
+
+def _read_chunk(chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Table, _Postings]:
+    """A chunk's distinct words, its documents without their texts, and its postings."""
+    texts = pc.ascii_lower(chunk["text"]).cast(pa.string())
+    words = Words.of(pc.binary_join_element_wise(texts, _BOUNDARY, " "))
+    # Unlike the slice, a copy does not take the buffers of its whole batch into the parcel.
+    documents = pa.table(chunk.drop_columns("text").take(np.arange(len(chunk))))
+    documents = documents.append_column("n_tokens", [words.per_text])
+    return words.distinct, documents, _Postings.of(words)
+
+
+def _distinct_bigrams(parts: dict[int, SimpleNamespace], shards: int) -> tuple[Bigrams, np.ndarray]:
+    """The bigrams of all chunks merged, and the place among them of each one that was sent."""
+    spelled = (vars(part).pop(end) for end in ("contexts", "dishes") for part in parts.values())
+    coded = pa.chunked_array(spelled).dictionary_encode().combine_chunks()
+    homes = (hash_strings(coded.dictionary) % shards).view(np.int64)
+    by_home = [("home", "ascending"), ("word", "ascending")]
+    order = pc.sort_indices(pa.table({"home": homes, "word": coded.dictionary}), by_home).to_numpy()
+    shape = len(order), len(order)
+    keys = np.ravel_multi_index(np.argsort(order)[coded.indices.to_numpy()].reshape(2, -1), shape)
+    keys, places = np.unique(keys, return_inverse=True)
+    counts = add_up(places, joined(parts, "counts"), len(keys))
+    words = coded.dictionary.take(order)
+    return Bigrams(words, homes[order], *np.unravel_index(keys, shape), counts), places
+
+
+def _packed_postings(
+    parts: dict[int, SimpleNamespace], places: np.ndarray, rosters: list[bytes]
+) -> bytes:
+    """The postings of all chunks in the order of the merged bigrams.
+
+    The documents that occur are numbered through all chunks as ``readers``. The gaps between their
+    places in their own chunks lead back to those places, and compress better.
+    """
+    readers = [np.unique(vars(part).pop("docs"), return_inverse=True) for part in parts.values()]
+    per_chunk = np.array([len(docs) for docs, _ in readers], np.int64)
+    numbers = [first + own for first, (_, own) in zip(offsets_of(per_chunk), readers)]
+    read = np.repeat(places, joined(parts, "spread"))
+    by_bigram = np.argsort(read, kind="stable")
+    return pack(
+        spread=np.bincount(read),
+        readers=np.concatenate(numbers)[by_bigram],
+        times=joined(parts, "times")[by_bigram],
+        chunks=list(parts),
+        readers_per_chunk=per_chunk,
+        doc_gaps=np.concatenate([np.diff(docs, prepend=0) for docs, _ in readers]),
+        rosters=rosters,
+    )
