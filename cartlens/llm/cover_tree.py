@@ -75,8 +75,11 @@ class CoverTree:
 
 def linked_nodes(
     one: CoverTree, other: CoverTree, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of node pairs that hold each pair of points with cosine >= ``threshold`` once."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Steps of some nodes of each tree, with a matrix of which of them are linked throughout.
+
+    Each pair of points with a cosine of at least ``threshold`` lies under exactly one true entry.
+    """
     limit = distance_at(threshold)
     waiting = [(np.array([0]), np.array([0]))]
     while waiting:
@@ -88,8 +91,8 @@ def linked_nodes(
         distances, radii = distance_at(cosines), one.radius[ours, None] + other.radius[theirs]
         are_points = (one.size[ours, None] == 1) & (other.size[theirs] == 1)
         all_linked = np.where(are_points, cosines >= threshold, distances + radii < limit - SLACK)
-        rows, columns = np.nonzero(all_linked)
-        yield ours[rows], theirs[columns]
+        if all_linked.any():
+            yield ours, theirs, all_linked
         undecided = ~are_points & ~all_linked & (distances - radii <= limit + SLACK)
         for row in np.flatnonzero(undecided.any(axis=1)):
             facing = theirs[undecided[row]]
@@ -102,15 +105,18 @@ def join(one: CoverTree, other: CoverTree, threshold: float) -> dict[str, np.nda
     The partners connect exactly what the links do, with one entry per point. If ``other`` is
     ``one`` itself, a point's links include its own weight.
     """
-    pairs = np.concatenate([np.stack(batch) for batch in linked_nodes(one, other, threshold)], 1)
     trees = [one] if other is one else [one, other]
     ids = np.concatenate([tree.ids for tree in trees])
     shifts = 0, len(ids) - len(other.ids)
-    edges = [np.stack([one.centre[pairs[0]], other.centre[pairs[1]] + shifts[1]])]
+    weights = one.node_weights(), other.node_weights()
+    gains, edges = [np.zeros_like(own) for own in weights], []
+    for ours, theirs, linked in linked_nodes(one, other, threshold):
+        gains[0][ours] += linked @ weights[1][theirs]
+        gains[1][theirs] += (linked * weights[0][ours, None]).sum(axis=0)
+        rows, columns = _spanning_entries(linked)
+        edges.append(np.stack([one.centre[ours[rows]], other.centre[theirs[columns]] + shifts[1]]))
     links = np.zeros(len(ids), np.int64)
-    gains = other.node_weights()[pairs[1]], one.node_weights()[pairs[0]]
-    for tree, shift, nodes, gain in zip(trees, shifts, pairs, gains):
-        per_node = np.bincount(nodes, gain).astype(np.int64)
+    for tree, shift, per_node in zip(trees, shifts, gains):
         nodes = np.flatnonzero(per_node)
         points, sizes = tree.points_of(nodes) + shift, tree.size[nodes]
         np.add.at(links, points, per_node[nodes].repeat(sizes))
@@ -129,6 +135,17 @@ def _cover(vectors: np.ndarray, radius: float) -> np.ndarray:
     return homes
 
 
+def _spanning_entries(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A few of the true entries, which connect the same rows and columns as all of them do."""
+    height, width = linked.shape
+    firsts = np.zeros_like(linked)
+    firsts[np.arange(height), linked.argmax(axis=1)] = True
+    firsts[linked.argmax(axis=0), np.arange(width)] = True
+    rows, columns = np.nonzero(linked & firsts)
+    groups = _lowest_connected(height + width, np.stack([rows, height + columns]))
+    return np.nonzero(linked & (firsts | (groups[:height, None] != groups[height:])))
+
+
 def _lowest_connected(count: int, edges: np.ndarray) -> np.ndarray:
     """For the numbers below ``count``, the lowest one that the edges lead to."""
     lowest = np.arange(count)

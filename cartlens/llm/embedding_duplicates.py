@@ -5,9 +5,9 @@ the undecided pairs of nodes down with it: a pair is dropped or accepted whole a
 covering radii allow. The nodes at the bottom are the cells. Each gets its own subtree, and every
 pair of cells that is left is traversed in a task. See ``cover_tree`` for the bounds.
 
-Links are counted and connected node by node, so a crowd of near copies is never listed in pairs.
-Vectors without any clusters leave the radii nothing to prune. The work is then quadratic in the
-size of a label, though still spread over tasks of bounded size.
+Links are counted and connected where they are found, and are never emitted as pairs. The radii
+decide nothing among vectors without any clusters, or within a crowd about as wide as the link
+distance. The arithmetic is then quadratic, though still spread over tasks of bounded size.
 """
 
 from functools import reduce
@@ -24,6 +24,7 @@ from cartlens.llm.cover_tree import SLACK, CoverTree
 from cartlens.llm.parcels import pack, unpack
 from cartlens.operators.graphs import component_leaders
 from cartlens.operators.joins import lookup_join
+from cartlens.session import shuffle_partitions
 from cartlens.sources.scratch import materialize, release, supersede
 
 # A level splits a large node into at most this many, around centres picked from so many points.
@@ -220,6 +221,8 @@ def _join_cells(pairs: DataFrame, members: DataFrame, threshold: float) -> DataF
         return lists_of(pa.concat_arrays(found), [len(some) for some in found])
 
     trees = materialize(members.groupBy("node").applyInArrow(build, "node long, tree binary"))
+    # If the trees are few enough to be broadcast, the pairs' own partitions decide the parallelism.
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     for end in "ab":
         pairs = lookup_join(pairs, trees.toDF(end, f"tree_{end}"), [end])
     return pairs.select(F.inline(map_slices(traverse, _FINDINGS, "tree_a", "tree_b")))

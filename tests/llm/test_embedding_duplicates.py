@@ -48,15 +48,15 @@ def test_the_traversal_yields_each_close_pair_once(threshold):
     vectors = clustered(2, 400, 6, 0.15)
     one, other = tree_of(vectors[:250]), tree_of(np.vstack([vectors[200:], vectors[-3:]]))
     found = np.zeros((len(one.ids), len(other.ids)), int)
-    for ours, theirs in linked_nodes(one, other, threshold):
-        for a, b in zip(ours[:, None], theirs[:, None]):
-            found[np.ix_(one.points_of(a), other.points_of(b))] += 1
+    for ours, theirs, linked in linked_nodes(one, other, threshold):
+        for row, column in np.argwhere(linked):
+            found[np.ix_(one.points_of(ours[[row]]), other.points_of(theirs[[column]]))] += 1
     np.testing.assert_array_equal(found, one.vectors @ other.vectors.T >= threshold)
 
 
 def test_tight_clusters_are_accepted_without_listing_their_pairs():
     tree = tree_of(clustered(3, 2000, 4, 0.005))
-    assert sum(len(ours) for ours, _ in linked_nodes(tree, tree, 0.98)) < 20
+    assert sum(linked.sum() for *_, linked in linked_nodes(tree, tree, 0.98)) < 20
 
 
 def test_groups_over_many_cells_with_odd_rows_equal_brute_force(spark, as_if_large):
