@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 
 from cartlens import schemas
 from cartlens.functions.days import day_key
+from cartlens.functions.predicates import is_purchase
 from cartlens.ingest.parsing import parse_log_lines
 from cartlens.sources.readers import FILES_PER_BATCH, in_file_order, new_deliveries
 from cartlens.sources.scratch import release
@@ -27,7 +28,8 @@ class LogStore(VersionedTable):
     """A log that only grows. A load's rows, damaged lines and file names are published as one.
 
     Rows lie in ``day_key=MMdd`` folders, however late they came, or under ``day_key=unknown``. The
-    root also reads as ordinary Parquet, so a stream can follow it.
+    loaded files also read as ordinary Parquet from the root, so a stream can follow it. Compacted
+    copies are hidden from such readers, who thus never see a row twice.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -88,6 +90,19 @@ class LogStore(VersionedTable):
             )
         )
 
+    def day_contents(self) -> DataFrame:
+        """Per stored day, its rows and purchases, and its distinct users and items."""
+        return (
+            self.read()
+            .groupBy("day_key")
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_if(is_purchase()).alias("purchases"),
+                F.count_distinct("user_id").alias("users"),
+                F.count_distinct("item_id").alias("items"),
+            )
+        )
+
     def _write_lines(self, draft: Draft, lines: DataFrame) -> None:
         # Damaged rows keep their text, so that the quarantine needs no second parse.
         rows = parse_log_lines(lines).withColumn("raw_line", F.expr("IF(damaged, raw_line, NULL)"))

@@ -7,14 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.analytics.features import pair_actions
-from cartlens.ingest import headers
+from cartlens.ingest import compaction, headers
 from cartlens.ingest.activity_store import PairActivityStore
 from cartlens.ingest.log_store import LogStore
 from cartlens.ingest.parsing import parse_profile_lines, parse_skip_list
 from cartlens.ingest.profile_store import ProfileStore
 from cartlens.schemas import USER_INFO
 from cartlens.sources.readers import read_deliveries, read_log, read_profiles, read_text
-from cartlens.sources.writers import write_table
+from cartlens.sources.writers import write_csv, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -39,6 +39,22 @@ def append_log_deliveries(
     return log.day_counts()
 
 
+def compact_log_store(
+    spark: SparkSession, store: str, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Merge the small files of a stored log, and show each day's files before and after.
+
+    The replaced files are no longer read, but stay on disk; see `replaced_log_folders`.
+    """
+    return compaction.compact(_existing_log(spark, store), target_bytes)
+
+
+def replaced_log_folders(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
+    """List the folders of a stored log that compaction has replaced, for you to remove."""
+    folders = compaction.replaced_folders(_existing_log(spark, store))
+    return write_csv(folders, output) if output else folders
+
+
 def load_user_profiles(spark: SparkSession, deliveries: str, output: str) -> DataFrame:
     """Save delivered profile CSV as a typed table, and report files with an unexpected header.
 
@@ -91,3 +107,10 @@ def merge_pair_activity(spark: SparkSession, new_log: str, store: str, batch: st
     activity = PairActivityStore(spark, store)
     activity.merge(pair_actions(read_log(spark, new_log)), batch)
     return activity.with_status(batch)
+
+
+def _existing_log(spark: SparkSession, store: str) -> LogStore:
+    log = LogStore(spark, store)
+    if log.latest().schema != log.schema.jsonValue():
+        raise FileNotFoundError(f"No stored log at {store}")
+    return log

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cartlens.analytics import quality
 from cartlens.analytics.features import pair_actions
 from cartlens.ingest.activity_store import PairActivityStore
+from cartlens.ingest.compaction import compact
+from cartlens.ingest.log_store import LogStore
 from cartlens.jobs import loading
 from cartlens.schemas import SALE_DAY
 from cartlens.sources.data_folder import table, table_path, table_paths, tables
@@ -40,6 +42,15 @@ def append_log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.append_log_deliveries(spark, lines, scratch_path(spark, "log"), log)
 
 
+def compact_log_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's contents and files after the deliveries have been added and small files merged."""
+    log = LogStore(spark, scratch_path(spark, "log"))
+    log.start_from(table(spark, data_dir, "user_log"))
+    log.load_new_files(table_path(data_dir, "user_log_lines"))
+    file_counts = compact(log)
+    return log.day_contents().join(file_counts, "day_key")
+
+
 def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored profile per user after the deliveries have been merged, with its status."""
     lines, info = table_paths(data_dir, "user_info_lines", "user_info")

@@ -4,12 +4,13 @@ A batch is written to a draft folder and published by a single rename::
 
     ROOT/version=00000002/part-*.parquet     the whole table, or what the batch added or changed
     ROOT/version=00000002/_side/NAME/        rows that must be saved along with it
+    ROOT/version=00000002/_merged/KEY=X/     all rows that a partition had so far, if compacted
     ROOT/version=00000002/_manifest.json     its batch, and which versions are still in use
     ROOT/_batches/batch=BATCH/2              where to look for a batch
 
 So a stopped writer leaves the table as it was. The latest manifest says all that a reader or writer
 needs, and no step lists the history. A table has one writer at a time. Nothing published is ever
-changed or deleted.
+changed, and nothing that an earlier run wrote is deleted.
 """
 
 import json
@@ -18,6 +19,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from cartlens.sources import files
 from cartlens.sources.buckets import BUCKET, in_buckets, rows_near
 from cartlens.sources.writers import write_table
 
+MERGED = "_merged"
 _MANIFEST = "_manifest.json"
 
 # A part of a side table is merged with the later ones once they have this many times its rows.
@@ -40,6 +43,7 @@ class Manifest:
 
     The rows lie in the versions from ``first_live`` on. ``sides`` has the ``[version, rows]`` of
     each part of each side table. ``counters`` are numbers carried from batch to batch.
+    ``merged`` names the version that last compacted a partition, such as ``day_key=1111``.
     """
 
     number: int = 0
@@ -49,6 +53,7 @@ class Manifest:
     keys: list[str] = field(default_factory=list)
     sides: dict[str, list[list[int]]] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
+    merged: dict[str, int] = field(default_factory=dict)
 
     @property
     def live(self) -> range:
@@ -73,6 +78,7 @@ class VersionedTable:
         self.schema = schema
         self.keys: list[str] = []
         self._last_seen = 0
+        self._own_versions: list[int] = []
 
     def latest(self) -> Manifest:
         """The newest version. It is sought in doubling steps from the last one seen."""
@@ -92,7 +98,27 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later batches don't change the returned DataFrame."""
-        return self._scan(self.latest().live, self.schema).select(*self.schema.names)
+        parts = (scan.select(*self.schema.names) for scan in self.scans(self.schema))
+        return reduce(DataFrame.union, parts)
+
+    def read_version(self, number: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self._scan([number], self.schema).select(*self.schema.names)
+
+    def scans(self, schema: StructType, file_format: str = "parquet") -> list[DataFrame]:
+        """Scans that together cover each file in force once: as added, and as compacted."""
+        manifest = self.latest()
+        added = self._scan(manifest.live, schema, file_format=file_format)
+        if not manifest.merged:
+            return [added]
+        column = next(iter(manifest.merged)).partition("=")[0]
+        entries = ", ".join(f"'{name}', {number}" for name, number in manifest.merged.items())
+        merged_in = F.expr(f"try_element_at(map({entries}), concat('{column}=', {column}))")
+        folders = [posixpath.join(self._path(n), MERGED, at) for at, n in manifest.merged.items()]
+        # Without this option, Spark refuses partitions that lie below different parents.
+        reader = self.spark.read.options(basePath=self.root, ignoreInvalidPartitionPaths=True)
+        merged = reader.load(folders, file_format, schema)
+        return [added.where(F.col("version") > F.zeroifnull(merged_in)), merged]
 
     def read_side(self, name: str, schema: StructType, only: DataFrame | None = None) -> DataFrame:
         """The rows of a side table. Those that match no row of ``only`` may be left out.
@@ -127,6 +153,7 @@ class VersionedTable:
             first_live=number if is_full else earlier.first_live,
             schema=self.schema.jsonValue(),
             keys=self.keys,
+            merged={} if is_full else earlier.merged,
         )
         files.make_folder(self.spark, posixpath.join(self._attempts_folder(batch), str(number)))
         with files.publishing(self.spark, *posixpath.split(self._path(number))) as folder:
@@ -134,6 +161,17 @@ class VersionedTable:
             files.write_note(self.spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest)))
             if files.exists(self.spark, self._path(number)):
                 raise FileExistsError(f"Another writer changed {self.root}; run the batch again")
+        self._own_versions.append(number)
+
+    def remove_own_replaced(self) -> None:
+        """Delete the partitions that this very object wrote and a compaction has since replaced."""
+        merged = self.latest().merged
+        for number in self._own_versions:
+            for parent in self._path(number), posixpath.join(self._path(number), MERGED):
+                file_system, location = files.locate(self.spark, parent)
+                for name in files.list_names(self.spark, parent):
+                    if number < merged.get(name, 0):
+                        file_system.delete(location.suffix(f"/{name}"), True)
 
     def write_side(self, draft: Draft, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a side table as part of a draft, and return just those rows as saved.
@@ -165,12 +203,18 @@ class VersionedTable:
         note = files.read_note(self.spark, f"{self._path(number)}/{_MANIFEST}") if number else "{}"
         return Manifest(**json.loads(note))
 
-    def _scan(self, numbers: Iterable[int], schema: StructType, folder: str = "") -> DataFrame:
+    def _scan(
+        self,
+        numbers: Iterable[int],
+        schema: StructType,
+        folder: str = "",
+        file_format: str = "parquet",
+    ) -> DataFrame:
         with_version = schema_of(schema, version=IntegerType())
         paths = [posixpath.join(self._path(number), folder) for number in numbers]
         if not paths:
             return empty_table(self.spark, with_version)
-        return self.spark.read.schema(with_version).option("basePath", self.root).parquet(*paths)
+        return self.spark.read.load(paths, file_format, with_version, basePath=self.root)
 
 
 class KeyedTable(VersionedTable):
@@ -193,17 +237,26 @@ class KeyedTable(VersionedTable):
         self.max_versions = max_versions
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. With ``only``, rows whose key is not among its keys may be left out."""
+        """The current rows. With ``only``, rows whose key is not among its keys may be left out.
+
+        ``only`` needs the first key column, and may lack the others.
+        """
         live = self.latest().live
         history = self._scan(live, _with_bucket(self._stored_schema))
         if only is not None:
-            history = rows_near(history, only, self.keys)
+            history = rows_near(history, only, [key for key in self.keys if key in only.columns])
         return self._present(self._newest(history) if len(live) > 1 else history)
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest batch stored: those it changed, or all if it wrote them anew."""
         return self._present(self._scan(self.latest().live[-1:], self._stored_schema))
 
+    def keys_written_after(self, number: int) -> DataFrame:
+        """The keys, possibly repeated, of all current rows that later versions may have changed."""
+        live = self.latest().live
+        later = range(max(number + 1, live.start), live.stop)
+        return self._scan(later, self._stored_schema).select(*self.keys)
+
     def upsert(self, changes: DataFrame, batch: str, remove_if: Column | None = None) -> None:
         """Store ``changes``, one row per key, or remove the key where ``remove_if`` holds."""
         with self.draft(batch, self.needs_full_version()) as draft:
