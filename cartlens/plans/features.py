@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.analytics import features, labels, quality
 from cartlens.jobs import exports
-from cartlens.models import context, repeat_buyers
+from cartlens.models import context, label_rates, repeat_buyers
 from cartlens.sources.data_folder import table, table_paths, tables
 from cartlens.sources.scratch import scratch_path
 
@@ -57,6 +57,11 @@ def pair_loyalty_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.attach_loyalty(*tables(spark, data_dir, "train_pairs", "user_log"))
 
 
+def merchant_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair with its merchant's repeat rate, in which its own user's labels have no part."""
+    return label_rates.merchant_label_rates(*tables(spark, data_dir, "train_pairs", "test_pairs"))
+
+
 def forward_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many gaps each feature has, and how many forward filling closes with another's value."""
     unfilled = features.pair_features(*tables(spark, data_dir, *LABELLED_INPUTS))
