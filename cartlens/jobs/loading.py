@@ -13,8 +13,15 @@ from cartlens.ingest.log_store import LogStore
 from cartlens.ingest.parsing import parse_profile_lines, parse_skip_list
 from cartlens.ingest.profile_store import ProfileStore
 from cartlens.schemas import USER_INFO
-from cartlens.sources.readers import read_deliveries, read_log, read_profiles, read_text
-from cartlens.sources.writers import write_csv, write_table
+from cartlens.sources import files
+from cartlens.sources.readers import (
+    read_deliveries,
+    read_log,
+    read_log_inferred,
+    read_profiles,
+    read_text,
+)
+from cartlens.sources.writers import write_csv, write_summary, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +35,21 @@ def load_activity_log(spark: SparkSession, deliveries: str, store: str) -> DataF
     return log.typed_lines()
 
 
+def load_log_inferred(spark: SparkSession, csv: str, report: str | None = None) -> DataFrame:
+    """Read log CSV that has a header but no declared schema, and tell each column's inferred type.
+
+    The types are logged, and saved as the summary of the ``report`` folder if one is given.
+    """
+    if report:
+        files.require_unused(spark, report)
+    log, inferred = read_log_inferred(spark, csv)
+    types = {field.name: field.dataType.simpleString() for field in inferred}
+    logger.info("Inferred types: %s", types)
+    if report:
+        write_summary(spark, report, {"inferred_types": types})
+    return log
+
+
 def append_log_deliveries(
     spark: SparkSession, deliveries: str, store: str, starting_log: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,13 @@ from cartlens.ingest.parsing import item_actions_on_day
 from cartlens.operators.ranking import best_first, numbered
 from cartlens.schemas import SALE_DAY, schema_of
 from cartlens.sources import files
-from cartlens.sources.readers import read_log, read_profiles, read_skip_list, read_text
+from cartlens.sources.readers import (
+    read_log,
+    read_numbered_lines,
+    read_profiles,
+    read_skip_list,
+    read_text,
+)
 from cartlens.sources.scratch import checkpoint, materialize
 from cartlens.sources.writers import write_pairs_text, write_summary, write_table
 
@@ -55,6 +61,23 @@ def top_items_from_lines(
     return _save_ranking(rankings.top_items(actions, day, k), output)
 
 
+def export_item_ranking(
+    spark: SparkSession, log: str, output: str, day: str = SALE_DAY, n_files: int = 8
+) -> DataFrame:
+    """Save the day's complete item ranking in files of similar length, ordered by file name.
+
+    Each run publishes a folder of its own, ``export-00000001`` and so on, inside the output. The
+    newest is thus always whole and free of earlier lines. Returns its lines as they read back.
+    """
+    counts = rankings.item_counts(read_log(spark, log, day), day)
+    earlier = files.list_names(spark, output, "export-" + "[0-9]" * 8)
+    last = int(earlier[-1].removeprefix("export-")) if earlier else 0
+    name = f"export-{last + 1:08d}"
+    with files.publishing(spark, output, name) as draft:
+        write_pairs_text(counts, "item_id", "count", best_first("item_id"), draft, n_files)
+    return read_numbered_lines(spark, posixpath.join(output, name))
+
+
 def top_young_merchants(
     spark: SparkSession, log: str, profiles: str, output: str, day: str = SALE_DAY, k: int = TOP
 ) -> DataFrame:

@@ -20,6 +20,12 @@ def top_items_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_items_from_lines(spark, lines, scratch_path(spark, "ranking"))
 
 
+def export_item_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale day's complete item ranking, as it reads back from eight ordered text files."""
+    log = table_path(data_dir, "user_log")
+    return reports.export_item_ranking(spark, log, scratch_path(spark, "ranking"))
+
+
 def top_young_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 merchants most popular with under-30s on the sale day."""
     inputs = table_paths(data_dir, "user_log", "user_info")

@@ -18,6 +18,7 @@ from cartlens.functions.predicates import on_day
 from cartlens.ingest.parsing import parse_skip_list
 from cartlens.operators.joins import lookup_join
 from cartlens.operators.ordering import running_totals
+from cartlens.operators.ranking import numbered
 from cartlens.sources import files
 from cartlens.sources.scratch import materialize, release, supersede
 from cartlens.sources.versioned import open_table
@@ -124,6 +125,30 @@ def read_csv_inferred(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.csv(source, StructType(fields), header=True, nullValue=r"\N")
 
 
+def read_log_inferred(spark: SparkSession, source: str) -> tuple[DataFrame, StructType]:
+    """Read log CSV by its header, and return it with the types inferred from all its values.
+
+    No guess can spoil a value. A column that was not found to hold integers is converted from its
+    text, since a double would round a long id. Days stay text and get back a lost leading zero.
+    """
+    if _typed_input(spark, source) is not None:
+        raise ValueError(f"{source} is a typed table, not CSV")
+    options = {"header": True, "enforceSchema": False, "multiLine": _quotes_lines(spark, source)}
+    guessed = spark.read.csv(source, inferSchema=True, **options)
+    _require_columns(guessed, schemas.USER_LOG.names, source)
+    exact = {f.name: f.dataType for f in guessed.schema if isinstance(f.dataType, IntegralType)}
+    exact.pop("time_stamp", None)
+    as_read = schemas.schema_of(**{name: exact.get(name, StringType()) for name in guessed.columns})
+    log = spark.read.csv(source, as_read, **options).select(
+        [
+            F.col(field.name).try_cast(field.dataType) if field.name in exact else _from_text(field)
+            for field in schemas.USER_LOG
+        ]
+    )
+    day = F.nullif(F.regexp_replace("time_stamp", r"\A([0-9]{3})\z", "0$1"), F.lit(""))
+    return log.withColumn("time_stamp", day), guessed.schema
+
+
 def read_pairs_text(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     """Read a saved report of ``(key,value)`` lines into the two columns of ``schema``."""
     parts = (F.regexp_extract("value", r"^\((.*),(.*)\)$", group) for group in (1, 2))
@@ -132,6 +157,14 @@ def read_pairs_text(spark: SparkSession, source: str, schema: StructType) -> Dat
     )
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_no, file_no, line)`` of a saved report, counted over its non-empty files by name."""
+    lines = in_file_order(placed_lines(_open_text(spark, folder)), "line_no")
+    names = materialize(numbered(lines.select("file_name").distinct(), ["file_name"], "file_no"))
+    placed = lookup_join(lines, names, ["file_name"])
+    return placed.select("line_no", "file_no", F.col("raw_line").alias("line"))
+
+
 def read_summary(spark: SparkSession, output: str) -> dict:
     """The key figures that a job saved with its output."""
     return json.loads(files.read_note(spark, posixpath.join(output, SUMMARY)))
@@ -154,8 +187,8 @@ def in_file_order(scan: DataFrame, name: str, first: int = 1) -> DataFrame:
     ends = running_totals(splits, ["_split"], {"end": F.col("rows")})
     shifts = materialize(ends.selectExpr("_split", "end - last AS _shift"))
     number = F.col("_row") + F.col("_shift") + (first - 1)
-    numbered = lookup_join(rows, shifts, ["_split"]).withColumn(name, number)
-    saved = supersede(rows, numbered.drop("_split", "_row", "_shift"))
+    placed = lookup_join(rows, shifts, ["_split"]).withColumn(name, number)
+    saved = supersede(rows, placed.drop("_split", "_row", "_shift"))
     release(shifts)
     return saved
 
@@ -187,6 +220,13 @@ def _open_text(spark: SparkSession, source: str | list[str]) -> DataFrame:
     return spark.read.text(source, lineSep="\n")
 
 
+def _quotes_lines(spark: SparkSession, source: str) -> bool:
+    """Whether a line of the CSV ends inside quotes. Only then must one task read a whole file."""
+    quoted = spark.read.text(source).where(F.col("value").contains('"'))
+    quotes = F.regexp_count(F.regexp_replace("value", r"\\.", ""), F.lit('"'))
+    return not quoted.where(quotes % 2 == 1).isEmpty()
+
+
 def _open_csv(spark: SparkSession, source: str) -> DataFrame:
     """CSV as text columns. A file whose header differs from the others' fails the read."""
     # An empty field is null anyway; naming another null marker keeps a quoted "" as empty text.

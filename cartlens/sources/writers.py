@@ -12,6 +12,9 @@ from cartlens.sources import files
 # Readers of the rows skip folders whose name starts with an underscore.
 SUMMARY = "_reports/summary.json"
 
+# Spark numbers files with five digits, so beyond this their names no longer sort in order.
+_MAX_ORDERED_FILES = 100_000
+
 
 def _writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     files.require_unused(rows.sparkSession, folder)
@@ -41,15 +44,18 @@ def write_pairs_text(
     value: str,
     order: Sequence[Column | str],
     folder: str,
-    single_file: bool = True,
+    n_files: int = 1,
 ) -> None:
     """Save a report as ``(key,value)`` lines in order.
 
     A single file suits a short one, such as a top 100. Otherwise each task writes one range of the
     lines, and the order runs through the files by name.
     """
-    sort = report.repartition(1).sortWithinPartitions if single_file else report.sort
-    lines = sort(*order).select(F.format_string("(%s,%s)", F.col(key), F.col(value)))
+    if not 1 <= n_files <= _MAX_ORDERED_FILES:
+        raise ValueError(f"The number of files must be 1 to {_MAX_ORDERED_FILES}, not {n_files}")
+    ranges = report.repartition(1) if n_files == 1 else report.repartitionByRange(n_files, *order)
+    line = F.format_string("(%s,%s)", F.col(key), F.col(value))
+    lines = ranges.sortWithinPartitions(*order).select(line)
     _writer(lines, folder).text(folder)
 
 

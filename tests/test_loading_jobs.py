@@ -11,7 +11,7 @@ from cartlens.ingest.log_store import LogStore
 from cartlens.ingest.profile_store import ProfileStore
 from cartlens.jobs import loading
 from cartlens.sources.data_folder import table
-from cartlens.sources.readers import read_log
+from cartlens.sources.readers import read_log, read_summary
 from tests.support import action, lines_of, log_of, profiles_of, rows_of
 
 HEADER = ",".join(schemas.USER_LOG.names)
@@ -152,3 +152,18 @@ def test_a_stopped_or_repeated_activity_merge_changes_nothing(spark, tmp_path, m
             (2, 30, 1, 1, 1, 1, 0, 0, 1, 0, "unchanged"),
             (3, 30, 1, 1, 1, 1, None, None, None, None, "inserted"),
         ]
+
+
+def test_inferred_types_are_reported_and_spoil_no_value(spark, tmp_path):
+    lines = [HEADER, f"{2**62 + 1},{2**62 + 1},3,4,,0512,2", "1,2.0,3,4,,512,9", ",,,,,,"]
+    (tmp_path / "log.csv").write_text("\n".join([*lines, "1,2,3,4,,0000,0"]))
+    log = loading.load_log_inferred(spark, str(tmp_path / "log.csv"), str(tmp_path / "report"))
+    assert log.schema == schemas.USER_LOG
+    assert rows_of(log) == [
+        (None,) * 7,
+        (1, 2, 3, 4, None, "0000", 0),
+        (1, 2, 3, 4, None, "0512", 9),
+        (2**62 + 1, 2**62 + 1, 3, 4, None, "0512", 2),
+    ]
+    types = read_summary(spark, str(tmp_path / "report"))["inferred_types"]
+    assert list(types.values()) == ["bigint", "double", "int", "int", "string", "int", "int"]

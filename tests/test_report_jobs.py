@@ -7,8 +7,8 @@ import pytest
 from cartlens.analytics import demographics, rankings
 from cartlens.jobs import exports, reports
 from cartlens.schemas import CART, CLICK, SKIP_USERS
-from cartlens.sources.writers import write_csv
 from cartlens.sources.readers import read_summary
+from cartlens.sources.writers import write_csv
 from tests.support import action, frame, log_of, physical_plan, profiles_of, rows_of, text_lines
 
 
@@ -122,3 +122,21 @@ def test_the_report_checks_all_inputs_before_writing(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="gender"):
         reports.sale_day_report(spark, inputs[0], str(tmp_path / "info.csv"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_the_complete_ranking_is_cut_evenly_through_ties_and_runs_do_not_mix(spark, tmp_path):
+    log, output = str(tmp_path / "log"), tmp_path / "ranking"
+    tied = [action(item=item) for item in range(-5, 395)]
+    others = action(item=99), action(item=None), action(kind=CLICK), action(item=7, day="0618")
+    log_of(spark, *tied, *others).write.parquet(log)
+    expected = ["(99,2)", *(f"({item},1)" for item in range(-5, 395) if item != 99)]
+
+    line_nos, file_nos, lines = zip(*rows_of(reports.export_item_ranking(spark, log, str(output))))
+    assert list(lines) == expected and line_nos == tuple(range(1, 401))
+    assert list(file_nos) == sorted(file_nos) and set(file_nos) == set(range(1, 9))
+    assert max(map(file_nos.count, set(file_nos))) <= 60
+    saved = "".join(file.read_text() for file in sorted(output.glob("export-00000001/part-*")))
+    assert saved.split() == expected
+
+    assert rows_of(reports.export_item_ranking(spark, log, str(output), "0618")) == [(1, 1, "(7,1)")]
+    assert reports.export_item_ranking(spark, log, str(output), "0101").isEmpty()

@@ -103,7 +103,7 @@ def test_pairs_text_is_one_ordered_file_that_keeps_every_digit(spark, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_long_pairs_text_is_ordered_across_several_files(spark, tmp_path):
     report = spark.range(1000).selectExpr("id", "-id AS value").repartition(3)
-    writers.write_pairs_text(report, "id", "value", ["id"], str(tmp_path), single_file=False)
+    writers.write_pairs_text(report, "id", "value", ["id"], str(tmp_path), n_files=8)
     parts = [file.read_text() for file in sorted(tmp_path.glob("part-*"))]
     assert len(parts) > 1 and "".join(parts).split() == [f"({n},{-n})" for n in range(1000)]
 
