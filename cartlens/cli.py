@@ -61,6 +61,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         hint = parameter.annotation
         settings = {"type": int if hint is int else str}
+        if hint == Sequence[int]:
+            settings = {"type": int, "nargs": "+"}
         if typing.get_origin(hint) is typing.Literal:
             settings["choices"] = typing.get_args(hint)
         if parameter.default is parameter.empty:

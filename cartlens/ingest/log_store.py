@@ -20,7 +20,6 @@ _STORED = schemas.schema_of(
     raw_line=StringType(),
     day_key=StringType(),
 )
-_FILES = schemas.schema_of(file_name=StringType())
 _STARTING_BATCH = "start"
 
 
@@ -76,7 +75,7 @@ class LogStore(VersionedTable):
 
     def loaded_files(self) -> DataFrame:
         """The ``file_name`` of every loaded file."""
-        return self.read_side("files", _FILES).distinct()
+        return self.read_side("files", schemas.FILE_NAMES).distinct()
 
     def day_counts(self) -> DataFrame:
         """Per stored day, the rows taken over at the start and those added from files."""

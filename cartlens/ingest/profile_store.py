@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cartlens.analytics.audiences import one_profile_per_user
 from cartlens.ingest.parsing import parse_profile_lines
 from cartlens.ingest.tracked import TrackedTable
-from cartlens.schemas import PROFILE_FEATURES, USER_INFO
+from cartlens.schemas import DELIVERED_LINES, FILE_NAMES, PROFILE_FEATURES, USER_INFO
+from cartlens.sources.readers import in_file_order, new_deliveries
+from cartlens.sources.scratch import materialize, release
 
 
 class ProfileStore(TrackedTable):
@@ -23,18 +25,40 @@ class ProfileStore(TrackedTable):
 
     def merge(self, lines: DataFrame, batch: str) -> None:
         """Apply delivered lines: a user's last line replaces both values, even with nulls."""
-        if self.has(batch):
-            return
+        if not self.has(batch):
+            self.upsert(self._changes(parse_profile_lines(lines), self.read(), batch), batch)
+
+    def load_new_files(self, deliveries: str) -> None:
+        """Merge the files that are not recorded as loaded, and quarantine their damaged lines.
+
+        So an old file that is offered again cannot undo a newer one.
+        """
+        for lines in new_deliveries(self.spark, deliveries, self.read_side("files", FILE_NAMES)):
+            if lines.isEmpty():
+                continue
+            if "line_id" not in lines.columns:
+                lines = in_file_order(lines, "line_id")
+            rows = materialize(parse_profile_lines(lines))
+            batch = f"files-{self.latest().number + 1}"
+            with self.draft(batch, self.needs_full_version()) as draft:
+                self.write_changes(draft, self._changes(rows, self.read(only=rows), batch))
+                self.write_side(draft, "quarantine", rows.where("damaged").to(DELIVERED_LINES))
+                self.write_side(draft, "files", lines.select("file_name").distinct())
+            release(lines, rows)
+
+    def quarantine(self) -> DataFrame:
+        """``(line_id, file_name, raw_line)`` of every damaged line that `load_new_files` met."""
+        return self.read_side("quarantine", DELIVERED_LINES)
+
+    def _changes(self, rows: DataFrame, stored: DataFrame, batch: str) -> DataFrame:
         latest = (
-            parse_profile_lines(lines)
-            .groupBy("user_id")
+            rows.groupBy("user_id")
             .agg(*(F.max_by(name, "line_id").alias(name) for name in PROFILE_FEATURES))
             .dropna(subset="user_id")
         )
         profile = F.struct(*PROFILE_FEATURES)
-        changes = (
-            latest.join(self.read().select("user_id", profile.alias("stored")), "user_id", "left")
+        return (
+            latest.join(stored.select("user_id", profile.alias("stored")), "user_id", "left")
             .where(~profile.eqNullSafe(F.col("stored")))
             .withColumns(self.tracking(batch, is_new=F.col("stored").isNull()))
         )
-        self.upsert(changes, batch)

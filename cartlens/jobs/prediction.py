@@ -1,14 +1,18 @@
 """Jobs that train, judge, save and apply the repeat-buyer forest."""
 
 import logging
+import posixpath
+from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.analytics.features import Fill, pair_features
 from cartlens.functions.sampling import SEED
-from cartlens.models import evaluation, repeat_buyers, selection
-from cartlens.schemas import FEATURE_TABLE
+from cartlens.ingest.score_stores import ScoreStores
+from cartlens.models import backtest, evaluation, repeat_buyers, selection
+from cartlens.schemas import FEATURE_TABLE, LABELLED_PAIRS
 from cartlens.sources import files
 from cartlens.sources.readers import read_log, read_pairs, read_profiles, read_table
 from cartlens.sources.scratch import materialize, scratch_path
@@ -28,19 +32,57 @@ def repeat_buyer_prediction(
     output = output or scratch_path(spark, "predictions")
     run = repeat_buyers.run_holdout(_read_features(spark, features), seed=seed)
     rows = write_table(run.all_rows(), output)
-    holdout = rows.where("probability IS NOT NULL")
-    importances = dict(repeat_buyers.feature_importances(spark, run.forest).collect())
-    outcome = evaluation.accuracy(holdout).first()
-    auc = evaluation.area_under_roc(holdout, "probability").first().auc
-    write_summary(spark, output, {**outcome.asDict(), "auc": auc, "importances": importances})
-    for feature, importance in importances.items():
-        logger.info("Importance of %s: %.4f", feature, importance)
-    logger.info("Holdout accuracy: %s", outcome.accuracy)
-    logger.info("Accuracy of always guessing the commoner label: %s", outcome.majority_accuracy)
-    logger.info("Holdout area under the ROC curve: %s", auc)
+    _report_quality(run.forest, rows.where("probability IS NOT NULL"), output)
     return rows
 
 
+def repeat_buyer_model_report(
+    spark: SparkSession, pairs: str, log: str, profiles: str, output: str, seed: int = SEED
+) -> DataFrame:
+    """Train the forest on 70% of the labelled pairs, and save it with its quality on the rest.
+
+    The output gets the folders ``model``, ``predictions`` and ``report``, whose one row is
+    returned. Its summary has the same figures, with the importances by name.
+    """
+    inputs = read_table(spark, pairs, LABELLED_PAIRS), read_log(spark, log)
+    info = read_profiles(spark, profiles)
+    files.require_unused(spark, output)
+    run = repeat_buyers.run_holdout(materialize(pair_features(*inputs, info, "forward")), seed=seed)
+    run.forest.save(posixpath.join(output, "model"))
+    holdout = write_table(run.holdout.drop("split"), posixpath.join(output, "predictions"))
+    quality = _report_quality(run.forest, holdout, output)
+    report = holdout.agg(
+        (F.count("*") + run.training.count()).alias("n_rows"),
+        F.count("*").alias("n_holdout"),
+        F.count_if(F.col("label") == 1).alias("holdout_positives"),
+        *(F.lit(quality[name]).cast("double").alias(name) for name in ("accuracy", "auc")),
+        F.lit(list(quality["importances"].values())).alias("importances"),
+    )
+    return write_table(report, posixpath.join(output, "report"))
+
+
+def repeat_buyer_backtest(
+    spark: SparkSession,
+    log: str,
+    profiles: str,
+    output: str,
+    months: Sequence[int] = backtest.TEST_MONTHS,
+    horizon: int = backtest.HORIZON,
+    seed: int = SEED,
+) -> DataFrame:
+    """Score past months' new buyers with forests that know only what was known as each began.
+
+    The output's summary has the accuracy and AUC of each month that had new buyers.
+    """
+    inputs = read_log(spark, log), read_profiles(spark, profiles)
+    files.require_unused(spark, output)
+    scores = write_table(backtest.backtest(*inputs, months, horizon, seed), output)
+    quality = [month.asDict() for month in sorted(backtest.monthly_quality(scores).collect())]
+    write_summary(spark, output, {"horizon": horizon, "months": quality})
+    logger.info("Quality by month: %s", quality)
+    return scores
+
+
 def train_forest(spark: SparkSession, features: str, model: str, seed: int = SEED) -> DataFrame:
     """Train on all labelled rows of a feature table, save the model and show its importances."""
     _require_new(spark, model)
@@ -73,6 +115,53 @@ def score_pairs(
     return write_table(repeat_buyers.score_pairs(forest, pair_features(*inputs, fill)), output)
 
 
+def start_pair_scores(
+    spark: SparkSession, model: str, pairs: str, log: str, profiles: str, stores: str
+) -> DataFrame:
+    """Score pairs with a saved model, and store all that `refresh_pair_scores` needs later.
+
+    Train the model on unfilled features. A stopped start goes on where it was when run again.
+    """
+    inputs = read_pairs(spark, pairs), read_log(spark, log), read_profiles(spark, profiles)
+    scores = ScoreStores(spark, stores)
+    scores.start_from(RandomForestClassificationModel.load(model), *inputs)
+    return scores.read()
+
+
+def refresh_pair_scores(
+    spark: SparkSession,
+    model: str,
+    stores: str,
+    log_deliveries: str | None = None,
+    profile_deliveries: str | None = None,
+) -> DataFrame:
+    """Take in new log and profile files, and score anew only the pairs whose features they change.
+
+    Files that were taken in before are skipped, so it is safe to run again, also after a stop.
+    """
+    scores = ScoreStores(spark, stores)
+    scores.refresh(RandomForestClassificationModel.load(model), log_deliveries, profile_deliveries)
+    return scores.read()
+
+
+def _report_quality(
+    forest: RandomForestClassificationModel, holdout: DataFrame, output: str
+) -> dict:
+    """Log the importances and the holdout's figures, and save them as the output's summary."""
+    spark = holdout.sparkSession
+    importances = dict(repeat_buyers.feature_importances(spark, forest).collect())
+    outcome = evaluation.accuracy(holdout).first()
+    auc = evaluation.area_under_roc(holdout, "probability").first().auc
+    quality = {**outcome.asDict(), "auc": auc, "importances": importances}
+    write_summary(spark, output, quality)
+    for feature, importance in importances.items():
+        logger.info("Importance of %s: %.4f", feature, importance)
+    logger.info("Holdout accuracy: %s", outcome.accuracy)
+    logger.info("Accuracy of always guessing the commoner label: %s", outcome.majority_accuracy)
+    logger.info("Holdout area under the ROC curve: %s", auc)
+    return quality
+
+
 def _read_features(spark: SparkSession, source: str) -> DataFrame:
     return materialize(read_table(spark, source, FEATURE_TABLE))
 

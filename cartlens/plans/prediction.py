@@ -27,6 +27,18 @@ def repeat_buyer_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.repeat_buyer_prediction(spark, feature_file)
 
 
+def repeat_buyer_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's holdout accuracy, AUC and importances, as saved beside it and its scores."""
+    inputs = table_paths(data_dir, *LABELLED_INPUTS)
+    return prediction.repeat_buyer_model_report(spark, *inputs, scratch_path(spark, "report"))
+
+
+def repeat_buyer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new buyers of July to September, each month scored by a forest taught only its past."""
+    inputs = table_paths(data_dir, "user_log", "user_info")
+    return prediction.repeat_buyer_backtest(spark, *inputs, scratch_path(spark, "backtest"))
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the forest."""
     run = repeat_buyers.run_holdout(_features(spark, data_dir, "forward"))
@@ -53,6 +65,15 @@ def stream_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_score_pairs(spark, model, *inputs, scratch_path(spark, "scores"))
 
 
+def refresh_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabelled pairs' stored scores before and after the deliveries have been taken in."""
+    model = _saved(spark, repeat_buyers.train_forest(_features(spark, data_dir, "none")))
+    stores = scratch_path(spark, "scores")
+    prediction.start_pair_scores(spark, model, *table_paths(data_dir, *UNLABELLED_INPUTS), stores)
+    deliveries = table_paths(data_dir, "user_log_lines", "user_info_lines")
+    return prediction.refresh_pair_scores(spark, model, stores, *deliveries)
+
+
 def top_prospects_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's ten unlabelled new buyers most likely to come back."""
     forest = repeat_buyers.train_forest(_features(spark, data_dir, "none"))

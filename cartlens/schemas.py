@@ -57,3 +57,4 @@ FEATURE_TABLE = schema_of(LABELLED_PAIRS, **dict.fromkeys(FEATURES, DoubleType()
 
 TEXT_LINES = schema_of(raw_line=StringType())
 DELIVERED_LINES = schema_of(line_id=LongType(), file_name=StringType(), raw_line=StringType())
+FILE_NAMES = schema_of(file_name=StringType())
