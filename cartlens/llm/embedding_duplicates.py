@@ -30,6 +30,8 @@ from cartlens.sources.scratch import materialize, release, supersede
 # A level splits a large node into at most this many, around centres picked from so many points.
 _FAN_OUT, _CANDIDATES = 16, 256
 
+_SMALLEST_DOUBLE = 5e-324
+
 _FINDINGS = "array<struct<point: long, links: long, partner: long>>"
 
 
@@ -50,58 +52,68 @@ def embedding_groups(
     """
     if not -1 < threshold < 1 - 1e-9 or cell_size < 1:
         raise ValueError("The threshold must lie between -1 and 1, and a cell must hold a vector")
-    rows = materialize(_directions(vectors))
-    copies = rows.dropna(subset="digest").groupBy("digest", "space")
-    as_one = "min(row) AS point", "count(*) AS weight", "first(unit) AS unit"
-    points = materialize(copies.agg(*map(F.expr, as_one)))
+    rows = _directions(vectors)
+    copies = rows.dropna(subset="digest").groupBy("digest", "space", "vector", "length")
+    distinct = copies.agg(F.count("*").alias("weight"))
+    points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()))
+    digests = materialize(points.select("digest", "point"))
     findings = _traverse(points, threshold, cell_size)
     components = component_leaders(findings.selectExpr("point AS a", "partner AS b"))
-    per_point = (
-        points.select("digest", "point")
-        .join(findings.groupBy("point").agg((F.sum("links") - 1).alias("n_links")), "point")
-        .join(components.toDF("point", "component"), "point", "left")
+    links = findings.groupBy("point").agg((F.sum("links") - 1).alias("n_links"))
+    per_point = digests.join(links, "point").join(components.toDF("point", "group"), "point", "left")
+    ids = materialize(rows.select("vec_id", "digest"))
+    grouped = materialize(
+        lookup_join(ids, per_point, ["digest"], "left").selectExpr(
+            "vec_id", "zeroifnull(n_links) AS n_links", "coalesce(group, point) AS group"
+        )
     )
-    linked = lookup_join(rows.select("row", "vec_id", "digest"), per_point, ["digest"], "left")
-    group = "coalesce(component, point, row) AS group"
-    grouped = materialize(linked.selectExpr("vec_id", "zeroifnull(n_links) AS n_links", group))
-    release(rows, points, findings, components)
-    names = grouped.groupBy("group").agg(F.min("vec_id").alias("component_id"))
-    return lookup_join(grouped, names, ["group"]).selectExpr(
-        "vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept"
+    release(ids, digests, findings, components)
+    names = grouped.groupBy("group").agg(F.min("vec_id").alias("smallest"))
+    return (
+        lookup_join(grouped, names, ["group"], "left")
+        .selectExpr("vec_id", "n_links", "coalesce(smallest, vec_id) AS component_id")
+        .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 
 
 def _directions(vectors: DataFrame) -> DataFrame:
-    """``(row, vec_id, space, unit, digest)``. The digest is null if the row cannot be linked."""
-    doubles = vectors.selectExpr("vec_id", "label", "cast(embedding AS array<double>) AS vector")
-    # NaN is the largest double. A power of two scales without rounding and keeps squares in range.
-    largest = F.array_max(F.transform("vector", lambda x: F.abs(F.coalesce(x, F.lit(np.nan)))))
-    is_usable = F.col("label").isNotNull() & (largest > 0) & (largest < np.inf)
-    measured = doubles.withColumn("scale", F.when(is_usable, 2.0 ** (F.ceil(F.log2(largest)) - 1)))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("scale")) ** 2)
-    measured = measured.withColumn("length", F.sqrt(squares))
-    space = F.struct("label", F.size("vector").alias("dimensions"))
-    halves = (F.xxhash64(F.lit(half), space, "vector").alias(half) for half in ("high", "low"))
-    return measured.select(
-        F.monotonically_increasing_id().alias("row"),
-        "vec_id",
-        space.alias("space"),
-        F.transform("vector", lambda x: x / F.col("scale") / F.col("length")).alias("unit"),
-        F.when(F.col("length") > 0, F.struct(*halves)).alias("digest"),
-    )
+    """``(vec_id, space, vector, length, digest)``. The digest is null if the row cannot be linked.
+
+    Single-precision vectors are saved and shuffled as they are, at half the size of unit vectors.
+    They are widened before any arithmetic.
+    """
+    rows = vectors.selectExpr("vec_id", "label", "embedding AS vector")
+    if rows.schema["vector"].dataType.simpleString() != "array<float>":
+        doubles = rows.withColumn("vector", F.col("vector").cast("array<double>"))
+        # A power of two scales without rounding and keeps the squares in range.
+        scale = 2.0 ** (F.rint(F.log2(F.array_max(F.transform("vector", lambda x: F.abs(x))))) - 1)
+        scales = F.array_repeat(F.greatest(scale, F.lit(_SMALLEST_DOUBLE)), F.size("vector"))
+        rows = doubles.withColumn("vector", F.zip_with("vector", scales, lambda x, by: x / by))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    space = F.struct("label", F.size("vector").alias("dimensions")).alias("space")
+    measured = rows.select("vec_id", space, "vector", F.sqrt(squares).alias("length"))
+    # NaN is the largest double, so this leaves it out too.
+    is_usable = F.expr("space.label IS NOT NULL AND length > 0 AND length < double('inf')")
+    halves = (F.xxhash64(F.lit(half), "space", "vector").alias(half) for half in ("high", "low"))
+    return measured.withColumn("digest", F.when(is_usable, F.struct(*halves)))
+
+
+def _unit() -> Column:
+    return F.transform("vector", lambda x: x / F.col("length")).alias("unit")
 
 
 def _traverse(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
     """``(point, links, partner)`` rows as ``cover_tree.join`` gives them, for the whole forest.
 
-    A node is named after the point at its centre.
+    A node is named after the point at its centre. The table of ``points`` is released on the way.
     """
     limit = float(cover_tree.distance_at(threshold))
-    centre = F.struct("point", "unit")
-    roots = points.groupBy("space").agg(
-        F.min("point").alias("node"), F.array(F.min_by(centre, "point")).alias("centres")
+    firsts = materialize(points.groupBy("space").agg(F.min("point").alias("point")))
+    roots = lookup_join(points, firsts.select("point"), ["point"], "left_semi").select(
+        "space", F.col("point").alias("node"), F.array(F.struct("point", _unit())).alias("centres")
     )
-    members = materialize(_to_nearest_centre(lookup_join(points, roots, ["space"])))
+    roots = supersede(firsts, roots)
+    members = supersede(points, _to_nearest_centre(lookup_join(points, roots, ["space"])))
     pairs = members.where("point = node").selectExpr("node AS a", "node AS b")
     findings = []
     while True:
@@ -117,12 +129,13 @@ def _traverse(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
         if sizes.where(F.col("points") > cell_size).isEmpty():
             break
         members = supersede(members, _next_level(undecided, cell_size))
-    found = reduce(DataFrame.unionByName, findings, _join_cells(pairs, undecided, threshold))
-    return supersede(members, found)
+    trees = supersede(members, _cell_trees(undecided))
+    found = reduce(DataFrame.unionByName, findings, _join_cells(pairs, trees, threshold))
+    return supersede(trees, found)
 
 
-def _distance(one: Column | str, other: Column | str) -> Column:
-    gaps = F.zip_with(one, other, lambda x, y: x - y)
+def _distance(unit: Column | str, vector: Column | str, length: Column | float = 1.0) -> Column:
+    gaps = F.zip_with(unit, vector, lambda x, y: x - y / length)
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
 
 
@@ -132,18 +145,18 @@ def _to_nearest_centre(members: DataFrame) -> DataFrame:
     def option(centre: Column) -> Column:
         # Ties are spread at random, so that even points at one spot part ways.
         draw = F.when(centre["point"] != F.col("point"), F.xxhash64("point", centre["point"]))
-        distance = _distance(centre["unit"], "unit")
+        distance = _distance(centre["unit"], "vector", F.col("length"))
         return F.struct(distance.alias("distance"), draw, centre["point"].alias("node"))
 
     chosen = members.withColumn("best", F.array_min(F.transform("centres", option)))
     return chosen.selectExpr(
-        "point", "weight", "unit", "node AS parent", "best.node", "best.distance"
+        "point", "weight", "vector", "length", "node AS parent", "best.node", "best.distance"
     )
 
 
 def _summarise(members: DataFrame) -> DataFrame:
     return members.groupBy("parent", "node").agg(
-        F.first(F.when(F.expr("point = node"), F.col("unit")), ignorenulls=True).alias("unit"),
+        F.first(F.when(F.expr("point = node"), _unit()), ignorenulls=True).alias("unit"),
         F.max("distance").alias("radius"),
         F.count("*").alias("points"),
         F.sum("weight").alias("weight"),
@@ -196,7 +209,7 @@ def _next_level(members: DataFrame, cell_size: int) -> DataFrame:
     is_large = F.col("points") > cell_size
     large = members.where(is_large).withColumn("is_centre", F.expr("point = node"))
     is_drawn = uniform(["point", "points"]) * F.col("points") < _CANDIDATES
-    drawn = large.where(F.col("is_centre") | is_drawn).groupBy("node")
+    drawn = large.where(F.col("is_centre") | is_drawn).select("*", _unit()).groupBy("node")
     picked = drawn.applyInArrow(pick_centres, "node long, point long, unit array<double>")
     centres = picked.groupBy("node").agg(F.collect_list(F.struct("point", "unit")).alias("centres"))
     moved = _to_nearest_centre(lookup_join(large, materialize(centres), ["node"]))
@@ -204,23 +217,37 @@ def _next_level(members: DataFrame, cell_size: int) -> DataFrame:
     return moved.unionByName(small.select(*moved.columns))
 
 
-def _join_cells(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """The findings for pairs of cells. Each cell's tree is built once."""
+def _cell_trees(members: DataFrame) -> DataFrame:
+    """``(node, tree)``: each cell's tree, packed with its vectors as they were given."""
 
     def build(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("distance", "ascending"), ("point", "ascending")])
-        points, weights = cell["point"].to_numpy(), cell["weight"].to_numpy()
-        tree = CoverTree.build(points, _matrix(cell["unit"]), weights)
-        return pa.table({"node": cell["node"][:1], "tree": [pack(**vars(tree))]})
+        points, weights, lengths = (cell[name].to_numpy() for name in ("point", "weight", "length"))
+        vectors = _matrix(cell["vector"])
+        tree = CoverTree.build(np.arange(len(cell)), vectors / lengths[:, None], weights)
+        given = {"ids": points, "vectors": vectors, "lengths": lengths}
+        in_order = {name: values[tree.ids] for name, values in given.items()}
+        return pa.table({"node": cell["node"][:1], "tree": [pack(**vars(tree) | in_order)]})
+
+    return members.groupBy("node").applyInArrow(build, "node long, tree binary")
+
+
+def _unpack_tree(packed: bytes) -> CoverTree:
+    fields = vars(unpack(packed))
+    fields["vectors"] = fields["vectors"] / fields.pop("lengths")[:, None]
+    return CoverTree(**fields)
+
+
+def _join_cells(pairs: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
+    """The findings for pairs of cells."""
 
     def traverse(ones: pa.Array, others: pa.Array) -> pa.Array:
         found = []
         for packed in zip(ones.to_pylist(), others.to_pylist()):
-            trees = [CoverTree(**vars(unpack(tree))) for tree in dict.fromkeys(packed)]
-            found.append(struct_of(**cover_tree.join(trees[0], trees[-1], threshold)))
+            ends = [_unpack_tree(tree) for tree in dict.fromkeys(packed)]
+            found.append(struct_of(**cover_tree.join(ends[0], ends[-1], threshold)))
         return lists_of(pa.concat_arrays(found), [len(some) for some in found])
 
-    trees = materialize(members.groupBy("node").applyInArrow(build, "node long, tree binary"))
     # If the trees are few enough to be broadcast, the pairs' own partitions decide the parallelism.
     pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     for end in "ab":

@@ -89,3 +89,15 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_matches_its_sql(spark, sample_dir):
     result = queries.embedding_near_duplicates(spark, sample_dir)
     assert_matches_plain_sql(result, "embedding_near_duplicates", "embeddings", sample_dir)
+
+
+def test_single_precision_vectors_are_compared_as_their_doubles(spark):
+    vectors = [vector.tolist() for vector in clustered(3, 300, 5, 0.1)]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
+    extreme = [[3e38, 3e38], [1e-45, 1e-45], [1.0, 1.0], [1.0, 1.0]]
+    rows = [(n, vector, 1) for n, vector in enumerate(extreme + odd + vectors)]
+    singles = frame(spark, "vec_id long, embedding array<float>, label int", rows)
+    doubles = singles.withColumn("embedding", singles.embedding.cast("array<double>"))
+    groups = rows_of(embedding_groups(singles, cell_size=128))
+    assert groups == rows_of(embedding_groups(doubles))
+    assert [row[1:3] for row in groups[:10]] == [(3, 0)] * 4 + [(0, n) for n in range(4, 10)]
