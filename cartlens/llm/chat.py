@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Tokenizer
 
-from cartlens.llm.batches import map_slices, ranges, slices, struct_of, with_fields
+from cartlens.llm.batches import lists_of, map_slices, ranges, slices, struct_of, with_fields
+from cartlens.llm.offset_tokenizer import OffsetTokenizer
 from cartlens.llm.words import text_of
 from cartlens.operators.joins import lookup_join
 from cartlens.operators.ordering import running_totals
@@ -48,6 +48,7 @@ class ChatFormat:
     Markers that the vocabulary lacks get the next free ids. Inside roles and texts, a backslash is
     put after the first character of every marker or special token, and backslashes are doubled.
     The loss covers the texts of ``learned_roles``, and with ``learn_turn_end`` their end marker.
+    See `OffsetTokenizer` for ``ranks_path``, which changes only the speed.
     """
 
     def __init__(
@@ -56,16 +57,13 @@ class ChatFormat:
         template: Template = Template(),
         learned_roles: Sequence[str] = ("assistant",),
         learn_turn_end: bool = False,
+        ranks_path: str | None = None,
     ):
         self._template = template
         self._learned_roles = frozenset(learned_roles)
         self._unlearned_tail = 0 if learn_turn_end else len(template.turn_end)
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.add_special_tokens(list(astuple(template)))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        controls = [token.content for token in added if token.special]
+        self._tokenizer = OffsetTokenizer(tokenizer_path, astuple(template), ranks_path)
+        controls = self._tokenizer.controls
         _require_escapable(controls)
         heads = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
         self._needs_escape = re.compile("|".join([r"\\", *heads]))
@@ -76,14 +74,15 @@ class ChatFormat:
         texts, token_ids, masks = [], [], []
         for turns in conversations.to_pylist():
             text, learned_spans = self._render(turns)
-            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids, token_spans = self._tokenizer.encode(text)
             texts.append(text)
-            token_ids.append(encoding.ids)
-            masks.append(_overlapping(encoding.offsets, learned_spans))
+            token_ids.append(ids)
+            masks.append(_overlapping(token_spans, learned_spans))
+        lengths = [len(ids) for ids in token_ids]
         return struct_of(
             formatted=pa.array(texts, pa.string()),
-            token_ids=pa.array(token_ids, pa.list_(pa.int32())),
-            loss_mask=pa.array(masks, pa.list_(pa.bool_())),
+            token_ids=lists_of(np.concatenate([np.empty(0, np.int32), *token_ids]), lengths),
+            loss_mask=lists_of(np.concatenate([np.empty(0, bool), *masks]), lengths),
         )
 
     def decode(self, token_ids: pa.Array, loss_masks: pa.Array) -> pa.Array:
@@ -115,7 +114,7 @@ class ChatFormat:
         return self._needs_escape.sub(r"\g<0>\\", text)
 
     def _spell(self, ids: pa.Array) -> str:
-        return self._tokenizer.decode(ids.to_numpy().tolist(), skip_special_tokens=False)
+        return self._tokenizer.decode(ids.to_numpy())
 
 
 def format_conversations(
@@ -209,11 +208,9 @@ def _digest_parts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Itera
         yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **sizes, **digests}], schema)
 
 
-def _overlapping(
-    token_spans: Sequence[tuple[int, int]], spans: Sequence[tuple[int, int]]
-) -> np.ndarray:
+def _overlapping(tokens: np.ndarray, spans: Sequence[tuple[int, int]]) -> np.ndarray:
     """Per token, whether it overlaps any of the spans. Both are sorted."""
-    tokens, spans = (np.array(x, np.int64).reshape(-1, 2) for x in (token_spans, spans))
+    spans = np.array(spans, np.int64).reshape(-1, 2)
     first = np.searchsorted(tokens[:, 1], spans[:, 0], "right")
     beyond = np.searchsorted(tokens[:, 0], spans[:, 1], "left")
     mask = np.zeros(len(tokens), bool)

@@ -39,9 +39,9 @@ def byte_format(**options) -> ChatFormat:
     return ChatFormat(tokenizer_file("byte_bpe_50k.json"), **options)
 
 
-@pytest.fixture(scope="module")
-def chat_format():
-    return byte_format()
+@pytest.fixture(scope="module", params=[None, "byte_bpe_50k.tiktoken"])
+def chat_format(request):
+    return byte_format(ranks_path=request.param and tokenizer_file(request.param))
 
 
 def expected_digests(rows: list[tuple]) -> list[tuple]:
