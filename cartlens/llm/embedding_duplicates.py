@@ -60,7 +60,8 @@ def embedding_groups(
     findings = _traverse(points, threshold, cell_size)
     components = component_leaders(findings.selectExpr("point AS a", "partner AS b"))
     links = findings.groupBy("point").agg((F.sum("links") - 1).alias("n_links"))
-    per_point = digests.join(links, "point").join(components.toDF("point", "group"), "point", "left")
+    groups = components.toDF("point", "group")
+    per_point = digests.join(links, "point").join(groups, "point", "left")
     ids = materialize(rows.select("vec_id", "digest"))
     grouped = materialize(
         lookup_join(ids, per_point, ["digest"], "left").selectExpr(

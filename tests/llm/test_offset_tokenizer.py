@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from cartlens.llm.offset_tokenizer import OffsetTokenizer
 from cartlens.llm.vocabulary import tokenizer_file
 
-FRAGMENTS = ["</s>", "<|endoftext|>", " ", "\n", "\t", "\xa0", "'s", "the", "12", "é", "語", "🙂", "\0"]
+FRAGMENTS = ["</s>", "<|endoftext|>", " ", "\n", "\t", "\xa0"]
+FRAGMENTS += ["'s", "the", "12", "é", "語", "🙂", "\0"]
 
 
 def tokenizer(ranks: str | None = None) -> OffsetTokenizer:
