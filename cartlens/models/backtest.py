@@ -39,7 +39,8 @@ def backtest(
     cutoff = f"{last:%m}{calendar.monthrange(last.year, last.month)[1]}"
     buyers = materialize(past_new_buyers(log, cutoff, horizon))
     # The forest lays out its examples by row_id, so that a seed repeats it.
-    buyers = supersede(buyers, attach_profiles(buyers, info).withColumn("row_id", F.xxhash64(*PAIR)))
+    keyed = buyers.withColumn("row_id", F.xxhash64(*PAIR))
+    buyers = supersede(buyers, attach_profiles(keyed, info))
     first_day = F.col("first_purchase_day")
 
     def scores(month: int) -> DataFrame:

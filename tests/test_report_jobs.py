@@ -138,5 +138,6 @@ def test_the_complete_ranking_is_cut_evenly_through_ties_and_runs_do_not_mix(spa
     saved = "".join(file.read_text() for file in sorted(output.glob("export-00000001/part-*")))
     assert saved.split() == expected
 
-    assert rows_of(reports.export_item_ranking(spark, log, str(output), "0618")) == [(1, 1, "(7,1)")]
+    second = reports.export_item_ranking(spark, log, str(output), "0618")
+    assert rows_of(second) == [(1, 1, "(7,1)")]
     assert reports.export_item_ranking(spark, log, str(output), "0101").isEmpty()
