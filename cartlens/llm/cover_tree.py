@@ -125,6 +125,18 @@ def join(one: CoverTree, other: CoverTree, threshold: float) -> dict[str, np.nda
     return {"point": ids[links > 0], "links": links[links > 0], "partner": partners[links > 0]}
 
 
+def combine(findings: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The results of several joins as one, which again has a single entry per point."""
+    points, links, partners = (
+        np.concatenate([found[name] for found in findings])
+        for name in ("point", "links", "partner")
+    )
+    ids, edges = np.unique(np.stack([points, partners]), return_inverse=True)
+    totals = np.zeros(len(ids), np.int64)
+    np.add.at(totals, edges[0], links)
+    return {"point": ids, "links": totals, "partner": ids[_lowest_connected(len(ids), edges)]}
+
+
 def _cover(vectors: np.ndarray, radius: float) -> np.ndarray:
     """Per vector, the place of a centre within ``radius``. Centres lie further apart than that."""
     homes = np.full(len(vectors), -1)

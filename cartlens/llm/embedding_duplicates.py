@@ -2,8 +2,8 @@
 
 Spark grows the top of each tree, a level at a time, until every node fits into a task. It carries
 the undecided pairs of nodes down with it: a pair is dropped or accepted whole as soon as the
-covering radii allow. The nodes at the bottom are the cells. Each gets its own subtree, and every
-pair of cells that is left is traversed in a task. See ``cover_tree`` for the bounds.
+covering radii allow. The nodes at the bottom are the cells. Each gets its own subtree, and the pairs
+of cells that are left are traversed a tile at a time. See ``cover_tree`` for the bounds.
 
 Links are counted and connected where they are found, and are never emitted as pairs. The radii
 decide nothing among vectors without any clusters, or within a crowd about as wide as the link
@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.sampling import uniform
 from cartlens.llm import cover_tree
-from cartlens.llm.batches import lists_of, map_slices, struct_of
 from cartlens.llm.cover_tree import SLACK, CoverTree
 from cartlens.llm.parcels import pack, unpack
 from cartlens.operators.graphs import component_leaders
 from cartlens.operators.joins import lookup_join
-from cartlens.session import shuffle_partitions
 from cartlens.sources.scratch import materialize, release, supersede
 
 # A level splits a large node into at most this many, around centres picked from so many points.
@@ -32,32 +30,33 @@ _FAN_OUT, _CANDIDATES = 16, 256
 
 _SMALLEST_DOUBLE = 5e-324
 
-_FINDINGS = "array<struct<point: long, links: long, partner: long>>"
+_FINDINGS = "point long, links long, partner long"
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.98, cell_size: int = 2048
+    vectors: DataFrame, threshold: float = 0.98, cell_size: int = 2048, bundle_size: int = 16
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row ``(vec_id, embedding, label)``.
 
     Two rows are linked if they have the same label and length, and a cosine of at least
     ``threshold`` in double precision. ``n_links`` counts the other rows linked directly.
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``kept``
-    tells whether that is its own. No task holds more than twice ``cell_size`` vectors.
+    tells whether that is its own. A cell has at most ``cell_size`` vectors, and a task holds two
+    bundles of about ``bundle_size`` cells. Larger bundles shuffle less.
 
     A null label links with nothing, nor does a vector that is null, empty or zero or has a null or
     non-finite component. Repeated rows are separate vectors and linked with each other. A null id
     names a component only if it has no other. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    if not -1 < threshold < 1 - 1e-9 or cell_size < 1:
-        raise ValueError("The threshold must lie between -1 and 1, and a cell must hold a vector")
+    if not -1 < threshold < 1 - 1e-9 or min(cell_size, bundle_size) < 1:
+        raise ValueError("The threshold must lie between -1 and 1, and both sizes be at least 1")
     rows = _directions(vectors)
     copies = rows.dropna(subset="digest").groupBy("digest", "space", "vector", "length")
     distinct = copies.agg(F.count("*").alias("weight"))
     points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()))
     digests = materialize(points.select("digest", "point"))
-    findings = _traverse(points, threshold, cell_size)
+    findings = _traverse(points, threshold, cell_size, bundle_size)
     components = component_leaders(findings.selectExpr("point AS a", "partner AS b"))
     links = findings.groupBy("point").agg((F.sum("links") - 1).alias("n_links"))
     groups = components.toDF("point", "group")
@@ -103,7 +102,7 @@ def _unit() -> Column:
     return F.transform("vector", lambda x: x / F.col("length")).alias("unit")
 
 
-def _traverse(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
+def _traverse(points: DataFrame, threshold: float, cell_size: int, bundle_size: int) -> DataFrame:
     """``(point, links, partner)`` rows as ``cover_tree.join`` gives them, for the whole forest.
 
     A node is named after the point at its centre. The table of ``points`` is released on the way.
@@ -115,7 +114,7 @@ def _traverse(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
     )
     roots = supersede(firsts, roots)
     members = supersede(points, _to_nearest_centre(lookup_join(points, roots, ["space"])))
-    pairs = members.where("point = node").selectExpr("node AS a", "node AS b")
+    pairs = members.where("point = node").selectExpr("node AS root", "node AS a", "node AS b")
     findings = []
     while True:
         nodes = materialize(_summarise(members))
@@ -123,7 +122,7 @@ def _traverse(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
         is_all_linked = F.col("furthest") < limit - SLACK
         if not (accepted := judged.where(is_all_linked)).isEmpty():
             findings.append(materialize(_link_whole_nodes(accepted, members)))
-        pairs = judged.where(~is_all_linked).select("a", "b")
+        pairs = judged.where(~is_all_linked).select("root", "a", "b")
         in_play = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         sizes = materialize(nodes.select("node", "points").join(in_play, "node"))
         undecided = lookup_join(members, sizes, ["node"])
@@ -131,8 +130,11 @@ def _traverse(points: DataFrame, threshold: float, cell_size: int) -> DataFrame:
             break
         members = supersede(members, _next_level(undecided, cell_size))
     trees = supersede(members, _cell_trees(undecided))
-    found = reduce(DataFrame.unionByName, findings, _join_cells(pairs, trees, threshold))
-    return supersede(trees, found)
+    tiled = materialize(_tiled(pairs, bundle_size))
+    between_cells = _join_cells(tiled, trees, threshold)
+    found = materialize(reduce(DataFrame.unionByName, findings, between_cells))
+    release(trees, tiled, *findings)
+    return found
 
 
 def _distance(unit: Column | str, vector: Column | str, length: Column | float = 1.0) -> Column:
@@ -173,6 +175,7 @@ def _child_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         "distance", _distance("child_a.unit", "child_b.unit")
     )
     return measured.selectExpr(
+        "root",
         "child_a.node AS a",
         "child_b.node AS b",
         "child_a.weight AS weight_a",
@@ -239,21 +242,29 @@ def _unpack_tree(packed: bytes) -> CoverTree:
     return CoverTree(**fields)
 
 
-def _join_cells(pairs: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
-    """The findings for pairs of cells."""
+def _tiled(pairs: DataFrame, bundle_size: int) -> DataFrame:
+    """``(tile, a, b)``. A root's cells are dealt into bundles, and a tile is a pair of bundles."""
+    cells = pairs.select("root", F.explode(F.array("a", "b")).alias("node")).distinct()
+    bundles = cells.groupBy("root").agg(F.ceil(F.count("*") / bundle_size).alias("bundles"))
+    sides = F.sort_array(F.array(*(F.pmod(F.xxhash64(end), "bundles") for end in "ab")))
+    tile = F.xxhash64("root", sides).alias("tile")
+    return lookup_join(pairs, bundles, ["root"]).select(tile, "a", "b")
 
-    def traverse(ones: pa.Array, others: pa.Array) -> pa.Array:
-        found = []
-        for packed in zip(ones.to_pylist(), others.to_pylist()):
-            ends = [_unpack_tree(tree) for tree in dict.fromkeys(packed)]
-            found.append(struct_of(**cover_tree.join(ends[0], ends[-1], threshold)))
-        return lists_of(pa.concat_arrays(found), [len(some) for some in found])
 
-    # If the trees are few enough to be broadcast, the pairs' own partitions decide the parallelism.
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
-    for end in "ab":
-        pairs = lookup_join(pairs, trees.toDF(end, f"tree_{end}"), [end])
-    return pairs.select(F.inline(map_slices(traverse, _FINDINGS, "tree_a", "tree_b")))
+def _join_cells(tiled: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
+    """The findings for pairs of cells. A cell travels once per tile, whatever it faces there."""
+
+    def traverse(pairs: pa.Table, cells: pa.Table) -> pa.Table:
+        packed = dict(zip(cells["node"].to_pylist(), cells["tree"]))
+        found = []
+        for pair in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            ends = [_unpack_tree(packed[node].as_py()) for node in dict.fromkeys(pair)]
+            found.append(cover_tree.join(ends[0], ends[-1], threshold))
+        return pa.table(cover_tree.combine(found))
+
+    needed = tiled.selectExpr("tile AS to", "explode(array(a, b)) AS node").distinct()
+    delivered = lookup_join(needed, trees, ["node"]).groupBy("to")
+    return tiled.groupBy("tile").cogroup(delivered).applyInArrow(traverse, _FINDINGS)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

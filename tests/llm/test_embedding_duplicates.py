@@ -1,12 +1,13 @@
 """Cover trees keep their invariants, and their traversal finds what comparing all pairs finds."""
 
 import math
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
 from cartlens.llm import queries
-from cartlens.llm.cover_tree import SLACK, CoverTree, linked_nodes
+from cartlens.llm.cover_tree import SLACK, CoverTree, combine, join, linked_nodes
 from cartlens.llm.embedding_duplicates import embedding_groups
 from tests.llm.corpora import assert_matches_plain_sql, linked_groups, smallest_id
 from tests.support import assert_same_rows, frame, rows_of
@@ -59,12 +60,25 @@ def test_tight_clusters_are_accepted_without_listing_their_pairs():
     assert sum(linked.sum() for *_, linked in linked_nodes(tree, tree, 0.98)) < 20
 
 
+def test_the_combined_joins_of_cells_equal_the_join_of_the_whole():
+    vectors = clustered(6, 300, 8, 0.2)
+    parts = np.array_split(np.arange(len(vectors)), 4)
+    cells = [CoverTree.build(ids, vectors[ids], np.ones_like(ids)) for ids in parts]
+    combined = combine([join(*pair, 0.98) for pair in combinations_with_replacement(cells, 2)])
+    whole = tree_of(vectors)
+    np.testing.assert_equal(combined, combine([join(whole, whole, 0.98)]))
+    np.testing.assert_array_equal(combined["links"], (vectors @ vectors.T >= 0.98).sum(axis=1))
+
+
+def test_cells_without_links_give_no_findings():
+    one, other = tree_of(np.eye(4)[:2]), tree_of(np.eye(4)[2:])
+    assert not any(map(len, combine([join(one, other, 0.98)]).values()))
+
+
 def test_groups_over_many_cells_with_odd_rows_equal_brute_force(spark, as_if_large):
     vectors = [(v, 0) for v in clustered(4, 250, 5, 0.15).tolist()]
     vectors += [(v, 1) for v in clustered(5, 150, 2, 0.01).tolist()]
-    vectors += [([1.0, 2.0], 2)] * 30 + [
-        ([3.0, 6.0], 2), ([1e300, 2e300], 2), ([1e-300, 2e-300], 2)
-    ]
+    vectors += [([scale, 2 * scale], 2) for scale in [1.0] * 30 + [3.0, 1e300, 1e-300]]
     vectors += [([1.0, 2.0], label) for label in (3, None, None)] + [([1.0, 2.0, 0.0], 2)]
     vectors += [([1.0, 0, 0, 0], 4), ([49.0, 9, 3, 3], 4), ([49.0, -9, -3, -3.001], 4)]
     vectors += 2 * [
@@ -79,7 +93,7 @@ def test_groups_over_many_cells_with_odd_rows_equal_brute_force(spark, as_if_lar
         (row[0], count, name, row[0] == name) for row, count, name in zip(rows, links, names)
     ]
     table = frame(spark, VECTORS, rows).selectExpr("*", "1 AS unit", "2 AS row", "3 AS n_links")
-    assert_same_rows(rows_of(embedding_groups(table, cell_size=40)), expected)
+    assert_same_rows(rows_of(embedding_groups(table, cell_size=40, bundle_size=3)), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
