@@ -88,6 +88,10 @@ def linked_nodes(
             waiting.append((ours[_NODES_AT_ONCE:], theirs))
             ours = ours[:_NODES_AT_ONCE]
         cosines = one.vectors[one.centre[ours]] @ other.vectors[other.centre[theirs]].T
+        # Most of their nodes are out of reach of all of ours, which one cosine each shows.
+        reach = limit + SLACK + one.radius[ours].max() + other.radius[theirs]
+        in_reach = distance_at(cosines.max(axis=0)) <= reach
+        theirs, cosines = theirs[in_reach], cosines[:, in_reach]
         distances, radii = distance_at(cosines), one.radius[ours, None] + other.radius[theirs]
         are_points = (one.size[ours, None] == 1) & (other.size[theirs] == 1)
         all_linked = np.where(are_points, cosines >= threshold, distances + radii < limit - SLACK)
