@@ -135,12 +135,18 @@ class _Lattice:
         starts, ends = cuts[:-1], cuts[1:]
         shifts = origins[segments.indices.to_numpy()] - starts
         chosen = np.full(len(data), _NO_PIECE, np.int32)
-        while len(ends):
+        while len(ends) > _FEW_SEGMENTS:
             pieces = self._draw_edges(longest, forward, ends + shifts, uniforms(keys + ends))
             ends = ends - self._lengths[pieces]
             chosen[ends] = pieces
             unfinished = np.flatnonzero(ends > starts)
             starts, ends, shifts, keys = (x[unfinished] for x in (starts, ends, shifts, keys))
+        # The last segments may be very long, so they draw an edge into every position at once.
+        for start, end, shift, key in zip(starts, ends, shifts, keys):
+            at = np.arange(start + 1, end + 1)
+            pieces = self._draw_edges(longest, forward, at + shift, uniforms(key + at))
+            path = _path_back(self._lengths[pieces])
+            chosen[at[path] - self._lengths[pieces[path]]] = pieces[path]
         places = np.flatnonzero(chosen != _NO_PIECE)
         return lists_of(chosen[places], np.diff(np.searchsorted(places, text_bounds)))
 
@@ -189,6 +195,15 @@ class _Lattice:
         return forward[at - self._lengths[pieces]] + self._weights[pieces]
 
 
+def _path_back(lengths: np.ndarray) -> np.ndarray:
+    """The positions on the way from the last one, given the length of the edge into each."""
+    steps, at, path = lengths.tolist(), len(lengths) - 1, []
+    while at >= 0:
+        path.append(at)
+        at -= steps[at]
+    return np.array(path, np.int64)
+
+
 def _longest_suffix(spelling: bytes, ids: dict[bytes, int]) -> int:
     """The longest other piece that ends this one. A whole character is not broken into bytes."""
     if len(spelling.decode(errors="replace")) <= 1:

@@ -60,6 +60,15 @@ def test_a_draw_depends_only_on_seed_key_and_text(spark, vocabulary):
     assert len({ids for _, ids in together}) == 4
 
 
+def test_a_long_run_is_cut_alike_alone_and_among_many(spark, vocabulary):
+    rows = [(n, "=" * 2000) for n in range(20)]
+    alone, among_many = (
+        encode_sampled(documents(spark, some).coalesce(1), vocabulary).collect()[0]
+        for some in (rows[:1], rows)
+    )
+    assert alone == among_many
+
+
 def test_ids_that_spell_nothing_are_skipped(spark, vocabulary):
     word, lead_byte = vocabulary.spellings.index(b" the"), vocabulary.spellings.index(b"\xc3")
     lists = frame(
