@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from cartlens.operators.joins import lookup_join, prefilter
 from cartlens.sources.scratch import materialize
 
+# By default JSON rounds times to milliseconds, and rows that differ by less would be taken for one.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def content_key(docs: DataFrame) -> Column:
     """``content``: a 128-bit digest of the whole row."""
-    others = F.to_json(F.struct("*").withField("text", docs["text"].isNull()))
+    others = F.to_json(F.struct("*").withField("text", docs["text"].isNull()), _EXACT_TIMES)
     halves = (F.xxhash64(F.lit(half), others, "text").alias(half) for half in ("high", "low"))
     return F.struct(*halves).alias("content")
 

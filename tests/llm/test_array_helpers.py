@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlens.llm.batches import slices
 from cartlens.llm.hashing import hash_strings
+from cartlens.llm.identity import content_key
 from cartlens.llm.linear import bounded_sample, minimize
 from cartlens.llm.parcels import pack, unpack
 from cartlens.llm.words import split_words, word_count
@@ -71,3 +73,9 @@ def test_a_sample_keeps_its_bound_under_any_partitioning(spark):
     rows = spark.range(3000).selectExpr("id % 1000 AS key")
     one, other = (rows_of(bounded_sample(rows.repartition(n), ["key"], 50, seed=1)) for n in (1, 5))
     assert one == other and len(one) == len(set(one)) == 50
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_rows_a_microsecond_apart_have_different_content_keys(spark, kind):
+    docs = spark.range(2).selectExpr("'same' AS text", f"cast(timestamp_micros(id) AS {kind}) seen")
+    assert len(set(docs.select(content_key(docs)).collect())) == 2
