@@ -5,15 +5,27 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The working arrays for a slice of text are some twenty times its size.
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python one slice at a time, unless it has a limit of its own.
+
+    A batch lies outside the heap, in the JVM and again in Python, and is cut into slices anyway.
+    Spark ends it one row past the limit, so that stays somewhat below a slice.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 3 // 4)
+
+
 def slices(rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
     """The rows in consecutive parts of at most ``max_bytes``. A longer row is a part by itself."""
     if len(rows) > 1 and rows.nbytes > max_bytes:
