@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
 tables. Its result is saved in the shared scratch folder before the next one reads it, so a lost
-executor never costs more than a part of one stage.
+executor never costs more than a part of one stage. The stages that run Python lower the session's
+Arrow batch size if it is unset, which saves executor memory.
 """
 
 import argparse
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import mixing, near_duplicates, quality, sentence_pieces, toxicity
+from cartlens.llm.batches import use_small_batches
 from cartlens.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, corpus_table
 from cartlens.llm.vocabulary import read_sentencepiece, tokenizer_file
 from cartlens.session import get_session
@@ -21,6 +23,7 @@ from cartlens.sources.writers import write_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from weak labels takes for junk."""
+    use_small_batches(spark)
     return quality.keep_good(docs, quality.fit_quality(docs))
 
 
@@ -29,12 +32,14 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The model learns from the labelled texts of the whole corpus, including those dropped already.
     """
+    use_small_batches(spark)
     corpus, labels = (corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return toxicity.drop_toxic(docs, toxicity.fit_severity(corpus, labels, grade="toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by 80% of their five-word shingles."""
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -45,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by the ids of a sampled segmentation, and their number."""
+    use_small_batches(spark)
     vocabulary = read_sentencepiece(tokenizer_file(PIECE_MODEL))
     encoded = sentence_pieces.encode_sampled(docs, vocabulary).drop("text")
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
