@@ -2,8 +2,8 @@
 
 Each buyer ties a merchant to their other merchants with a total weight of 1, so a crawler counts no
 more than anyone else. Every merchant starts as a market of its own, and the markets' labels spread
-through the buyers: each buyer passes on those that they have the most merchants in. So merchant
-pairs are never listed, a pass is linear in the purchases, and there may be any number of markets.
+through the buyers: each buyer passes on all the markets that they buy in. Every tie counts, there
+may be any number of markets, and the merchant pairs of a buyer who buys everywhere are not listed.
 """
 
 import itertools
@@ -14,30 +14,34 @@ from pyspark.sql import functions as F
 
 from cartlens.analytics.baskets import bought
 from cartlens.functions.sampling import uniform
-from cartlens.operators.graphs import connected_components
-from cartlens.operators.joins import SaltedRows, lookup_join
+from cartlens.operators.joins import SaltedRows, block_join, lookup_join
 from cartlens.operators.ranking import top_k_per_group
 from cartlens.sources.scratch import materialize, release, supersede
 
-_LABELS_PER_BUYER = 3
+# What chooses a market: a merchant when moving, and a whole market when merging.
+_UNIT = ("unit", "degree", "home")
+_BUYER = ("user_id", "others")
 
 
 def merchant_communities(
-    log: DataFrame, merge_share: float = 0.15, tolerance: float = 0.05
+    log: DataFrame, merge_share: float = 0.15, tolerance: float = 0.05, wide_above: int = 256
 ) -> DataFrame:
     """Every merchant with a buyer, with its ``community_id`` and ``community_size``.
 
     Merchants move to the market to which their ties most exceed those of chance. A whole market
     then joins the one that suits it best, provided that its ties there come to ``merge_share`` of
     those within itself; a few stray buyers do not join two markets, however small they are. Both
-    steps repeat until they change no more than a share ``tolerance`` of the merchants or markets.
+    steps repeat until at most a share ``tolerance`` of the merchants or markets want a change.
     A community is named after its smallest ``seller_id``.
 
     ``buyers`` and ``inside_share``, the share of its ties that stay in the community, tell how
     firmly a merchant belongs there. That share is null if its buyers bought nowhere else.
+
+    The ties of buyers with more than ``wide_above`` merchants are summed once for all merchants
+    that have the same such buyers. That changes only the cost.
     """
     purchases = bought(log, "seller_id")
-    markets = _Markets(purchases)
+    markets = _Markets(purchases, wide_above)
     markets.settle(tolerance)
     while markets.merge(merge_share) > tolerance:
         markets.settle(tolerance)
@@ -61,13 +65,15 @@ class _Markets:
     A merchant's ``degree`` is the sum of its ties, and a market's ``volume`` that of its merchants.
     """
 
-    def __init__(self, purchases: DataFrame):
+    def __init__(self, purchases: DataFrame, wide_above: int):
         users = purchases.groupBy("user_id").agg((F.count("*") - 1).alias("others"))
         edges = materialize(lookup_join(purchases, users.where("others > 0"), ["user_id"]))
         degrees = edges.groupBy("seller_id").agg(F.count("*").alias("degree"))
         self._placed = materialize(degrees.withColumn("home", F.col("seller_id")))
         self._merchants, self._total = self._placed.agg(F.count("*"), F.sum("degree")).first()
         self._by_merchant = SaltedRows(edges, ["seller_id"])
+        self._is_wide = F.col("others") >= wide_above
+        self._has_wide = not edges.where(self._is_wide).isEmpty()
         self._seeds = itertools.count()
 
     def settle(self, tolerance: float) -> None:
@@ -77,10 +83,15 @@ class _Markets:
             before = restless
 
     def merge(self, merge_share: float) -> float:
-        """Join closely tied markets, and return the share of markets that joined another."""
+        """Join closely tied markets, and return the share of markets that wanted to join one."""
         volumes = self._volumes()
-        between = self._ties("home").join(volumes.toDF("home", "degree"), "home")
-        elsewhere = F.when(F.expr("market != home"), F.struct(self._surplus(), "market", "tie"))
+        stakes = lookup_join(self._per_buyer(), volumes, ["market"]).selectExpr(
+            *_BUYER, "market AS unit", "volume AS degree", "market AS home", "count AS stake"
+        )
+        between = self._ties(stakes)
+        is_larger = F.expr("(volume, xxhash64(market)) > (degree, xxhash64(home)) AS is_larger")
+        option = F.struct(self._surplus(), "market", "tie", is_larger)
+        elsewhere = F.when(F.expr("market != home"), option)
         choices = materialize(
             lookup_join(between, volumes, ["market"])
             .groupBy("home")
@@ -89,12 +100,11 @@ class _Markets:
         is_close = F.expr("best.surplus > 0") & (F.col("best.tie") >= merge_share * F.col("inside"))
         joining, markets = choices.agg(F.count_if(is_close), F.count("*")).first()
         if joining:
-            links = choices.where(is_close).selectExpr("home AS a", "best.market AS b")
-            merged = connected_components(links).selectExpr("node AS home", "component")
+            merged = _without_chains(choices.where(is_close).select("home", "best.*"))
             renamed = lookup_join(self._placed, merged, ["home"], "left")
-            renamed = renamed.selectExpr("seller_id", "degree", "coalesce(component, home) AS home")
+            renamed = renamed.selectExpr("seller_id", "degree", "coalesce(market, home) AS home")
             self._placed = supersede(self._placed, renamed)
-        release(choices)
+        release(between, choices)
         return joining / max(markets, 1)
 
     def with_inside_share(self) -> DataFrame:
@@ -110,7 +120,8 @@ class _Markets:
     def _move(self) -> int:
         """One pass. Return the number of merchants that preferred another market to their own."""
         volumes = self._volumes()
-        options = lookup_join(self._ties("seller_id", "degree", "home"), volumes, ["market"])
+        ties = self._ties(self._edges().selectExpr("*", "seller_id AS unit", "1 AS stake"))
+        options = lookup_join(ties, volumes, ["market"]).withColumnRenamed("unit", "seller_id")
         preference = F.struct(self._surplus(), F.expr("market = home"), "market", "volume")
         best = options.groupBy("seller_id").agg(F.max(preference).alias("best"))
         # Moves to a smaller market happen only half the time, or merchants would keep swapping.
@@ -126,20 +137,75 @@ class _Markets:
             )
         )
         self._placed = supersede(self._placed, moved)
+        release(ties)
         return self._placed.where("restless").count()
 
-    def _ties(self, *unit: str) -> DataFrame:
-        """``tie``: the weight from each unit to each ``market`` that its buyers pass on."""
-        edges = self._edges()
-        per_buyer = edges.groupBy("user_id", F.col("home").alias("market")).count()
-        strongest_first = [F.desc("count"), uniform(["market"], next(self._seeds))]
-        passed = top_k_per_group(per_buyer, ["user_id"], strongest_first, _LABELS_PER_BUYER, "rank")
-        return (
-            lookup_join(edges, passed, ["user_id"])
-            .groupBy(*unit, "market")
-            .agg(F.expr("sum((count - int(market = home)) / others) AS tie"))
+    def _ties(self, stakes: DataFrame) -> DataFrame:
+        """``tie``: the whole weight from each unit to its home and any ``market`` that may be best.
+
+        ``stakes`` has a row per unit and buyer, who buys at ``stake`` of the unit's merchants.
+        """
+        per_buyer, is_wide = self._per_buyer(), self._is_wide
+        ties = (
+            block_join(stakes.where(~is_wide), per_buyer.where(~is_wide), _BUYER, "others")
+            .groupBy(*_UNIT, "market")
+            .agg(F.expr("sum(stake * (count - int(market = home)) / others) AS tie"))
+            .where("tie > 0")
+        )
+        if not self._has_wide:
+            return ties
+        return self._with_wide_ties(ties, stakes.where(is_wide), per_buyer.where(is_wide))
+
+    def _with_wide_ties(
+        self, ties: DataFrame, stakes: DataFrame, per_buyer: DataFrame
+    ) -> DataFrame:
+        """Add the wide buyers' weight to ``ties``, and the best markets that only they lead to.
+
+        Units with the same stakes of the same wide buyers form a class, named by a 128-bit
+        fingerprint. Those buyers tie all of a class alike to each market, so that is summed once.
+        """
+        stakes = materialize(stakes)
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "user_id", "stake")) for half in range(2))
+        facts = F.struct(*halves).alias("class"), F.expr("sum(stake / others) AS to_itself")
+        units = materialize(stakes.groupBy(*_UNIT).agg(*facts))
+        class_of = units.select("unit", "class")
+        examples = class_of.groupBy("class").agg(F.min("unit").alias("unit"))
+        by_class = materialize(
+            block_join(lookup_join(stakes, examples, ["unit"]), per_buyer, _BUYER, "others")
+            .groupBy("class", "market")
+            .agg(F.expr("sum(stake * count / others) AS wide_tie"))
+        )
+        # A class's tie to a unit's home includes each merchant's tie to itself, which is none.
+        homes = units.selectExpr(*_UNIT, "home", "-to_itself")
+        offers = self._offers(units, by_class).selectExpr(*_UNIT, "market", "0D")
+        listed = ties.union(homes).union(offers).groupBy(*_UNIT, "market")
+        listed = materialize(listed.agg(F.sum("tie").alias("tie")))
+        classed = lookup_join(listed, class_of, ["unit"], "left")
+        whole = materialize(
+            lookup_join(classed, by_class, ["class", "market"], "left")
+            .selectExpr(*_UNIT, "market", "tie + zeroifnull(wide_tie) AS tie")
             .where("tie > 0")
         )
+        release(stakes, units, by_class, listed)
+        return whole
+
+    def _offers(self, units: DataFrame, by_class: DataFrame) -> DataFrame:
+        """Each unit's two best markets by its wide buyers alone, of which one may be its home.
+
+        Further buyers only add to these, so no other market can win unless they lead there too.
+        Of equally tied markets the smallest are best, and units of one class and degree agree.
+        """
+        tied = lookup_join(by_class.toDF("class", "market", "tie"), self._volumes(), ["market"])
+        smallest_first = [F.asc("volume"), F.desc("market")]
+        smallest = top_k_per_group(tied, ["class", "tie"], smallest_first, 2, "rank")
+        kinds = units.select("class", "degree").distinct()
+        options = lookup_join(smallest, kinds, ["class"]).withColumn("home", F.lit(None))
+        best_first = [self._surplus().desc(), F.desc("market")]
+        best = top_k_per_group(options, ["class", "degree"], best_first, 2, "rank")
+        return lookup_join(units, best.select("class", "degree", "market"), ["class", "degree"])
+
+    def _per_buyer(self) -> DataFrame:
+        return self._edges().groupBy(*_BUYER, F.col("home").alias("market")).count()
 
     def _edges(self) -> DataFrame:
         return self._by_merchant.join(self._placed.select("seller_id", "degree", "home"))
@@ -151,3 +217,18 @@ class _Markets:
         """By how much a ``tie`` exceeds that of chance. Rounding keeps reruns from parting ways."""
         by_chance = F.expr("double(degree) * (volume - IF(market = home, degree, 0))") / self._total
         return F.round(F.col("tie") - by_chance, 9).alias("surplus")
+
+
+def _without_chains(wishes: DataFrame) -> DataFrame:
+    """``(home, market)``: the wishes to join a market that itself stays. There always is one.
+
+    Following a chain would lump markets that have little in common, so the others choose anew in
+    the next pass. A market that wishes for a smaller one waits while that has a wish of its own.
+    """
+
+    def into_none_of(rows: DataFrame, leaving: DataFrame) -> DataFrame:
+        return lookup_join(rows, leaving.selectExpr("home AS market"), ["market"], "left_anti")
+
+    downward = into_none_of(wishes.where("NOT is_larger"), wishes)
+    ready = wishes.where("is_larger").unionByName(downward)
+    return into_none_of(ready, ready).select("home", "market")

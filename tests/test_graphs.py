@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cartlens.analytics import lookalikes
+from cartlens.analytics import lookalikes, markets
 from cartlens.analytics.baskets import similar_merchants
 from cartlens.analytics.flows import merchant_flow_rank
 from cartlens.analytics.lookalikes import similar_shoppers
@@ -203,6 +203,59 @@ def test_large_small_and_lone_markets_are_found(spark):
     assert found[-2:] == [(52, 50, 3, 1, 1.0), (60, 60, 1, 1, None)]
 
 
+def test_a_niche_whose_buyers_each_span_several_larger_markets_is_kept(spark):
+    planted, niche = [range(first, first + 5) for first in range(0, 300, 5)], range(900, 903)
+    baskets = [basket for market in planted * 4 for basket in itertools.combinations(market, 4)]
+    baskets += [[*niche, *(s for market in planted[n::20] for s in market[:4])] for n in range(20)]
+    log = log_of(spark, *(action(u, seller=s) for u, basket in enumerate(baskets) for s in basket))
+    found = rows_of(merchant_communities(log))
+    assert found[-3:] == [(seller, 900, 3, 20, pytest.approx(2 / 14)) for seller in niche]
+    assert [row[:3] for row in found[:-3]] == [(s, m[0], 5) for m in planted for s in m]
+
+
+@pytest.mark.parametrize("wide_above", [1, 10, 256])
+def test_home_ties_and_best_markets_match_summing_all_pairs(spark, monkeypatch, wide_above):
+    rng = random.Random(10)
+    baskets = [rng.sample(range(80), size) for size in [80, 60, 30] + [2, 3, 7] * 8]
+    purchases = [(user, seller) for user, basket in enumerate(baskets) for seller in basket]
+    state = markets._Markets(frame(spark, "user_id long, seller_id long", purchases), wide_above)
+    listed, ties_of = [], state._ties
+
+    def recording(stakes):
+        ties = ties_of(stakes)
+        listed.append({(row.unit, row.market): row.tie for row in ties.collect()})
+        return ties
+
+    def best_elsewhere(ties):
+        options = sorted(
+            (round(tie - degree[unit] * volume[market] / len(purchases), 9), market, unit)
+            for (unit, market), tie in ties.items()
+            if (unit, market) not in at_home
+        )
+        return {unit: market for _, market, unit in options}
+
+    monkeypatch.setattr(state, "_ties", recording)
+    for step in state._move, state._move, lambda: state.merge(0.15):
+        home = dict(state._placed.select("seller_id", "home").collect())
+        unit_of = {seller: seller for seller in home} if step == state._move else home
+        at_home = {(unit_of[seller], home[seller]) for seller in home}
+        degree, volume = (Counter(of[seller] for _, seller in purchases) for of in (unit_of, home))
+        expected = Counter()
+        for basket in baskets:
+            for a, b in itertools.permutations(basket, 2):
+                expected[unit_of[a], home[b]] += 1 / (len(basket) - 1)
+        step()
+        found = dict.fromkeys(at_home, 0) | listed.pop()
+        assert found == pytest.approx({key: expected[key] for key in found})
+        assert best_elsewhere(found) == best_elsewhere(expected)
+
+
+def test_accounts_that_buy_everywhere_form_a_market_without_listing_its_pairs(spark):
+    log = spark.range(150_000).selectExpr("id % 3 user_id", "id DIV 3 seller_id", "2 action_type")
+    found = merchant_communities(log).groupBy("community_id", "inside_share").count()
+    assert rows_of(found) == [(0, 1.0, 50_000)]
+
+
 def test_markets_of_realistic_tables_have_high_modularity(spark, sample_dir):
     found = affinities.merchant_communities(spark, sample_dir).toPandas().set_index("seller_id")
     purchases = duckdb_over(sample_dir).sql("FROM user_log WHERE action_type = 2").df()
