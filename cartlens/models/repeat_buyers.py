@@ -22,6 +22,9 @@ from cartlens.schemas import FEATURES, PAIR
 NUM_TREES = 200
 MAX_DEPTH = 5
 
+# While a forest grows, each example carries a draw per tree: about a kilobyte, read at every level.
+_PARTITION_ROWS = 100_000
+
 
 class _ForestModel(RandomForestClassificationModel):
     """A fitted forest that wraps its trees in Python objects only when they are asked for.
@@ -67,15 +70,18 @@ def train_test_split(pairs: DataFrame, train_share: float = 0.7, seed: int = SEE
 def training_examples(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """The labelled rows of a feature table as ``(pair, features, label)``, ready for fitting."""
     examples = assemble_features(labelled(features), columns)
-    return fixed_layout(examples.select("row_id", *PAIR, "features", binary_label()), ["row_id"])
+    examples = examples.select("row_id", *PAIR, "features", binary_label())
+    return fixed_layout(examples, ["row_id"], _PARTITION_ROWS)
 
 
 def new_forest(
     num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> RandomForestClassifier:
     """An unfitted forest with Gini impurity and no class weights."""
+    # Caching each example's node in every tree triples its size, and pays off only in deep trees.
+    is_deep = max_depth > MAX_DEPTH
     return _Forest(
-        numTrees=num_trees, maxDepth=max_depth, impurity="gini", cacheNodeIds=True, seed=seed
+        numTrees=num_trees, maxDepth=max_depth, impurity="gini", cacheNodeIds=is_deep, seed=seed
     )
 
 

@@ -23,14 +23,17 @@ def binary_label(column: str = "label") -> Column:
     return F.col(column).cast("double").alias("label", metadata=two_classes)
 
 
-def fixed_layout(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fixed_layout(
+    examples: DataFrame, keys: Sequence[str], max_rows: int = _MAX_PARTITION_ROWS
+) -> DataFrame:
     """Checkpoint the examples in partitions and an order that depend only on their unique keys.
 
     Bootstrap samples are drawn per partition, so without this a seed alone does not repeat a model.
-    The examples are counted first, so pass a scan or a materialized table.
+    There are enough partitions for each to hold about ``max_rows`` at most. The examples are
+    counted first, so pass a scan or a materialized table.
     """
     count = examples.count()
-    rows_each = min(max(count / _USUAL_PARTITIONS, _MIN_PARTITION_ROWS), _MAX_PARTITION_ROWS)
+    rows_each = min(max(count / _USUAL_PARTITIONS, _MIN_PARTITION_ROWS), max_rows)
     partitions = max(math.ceil(count / rows_each), 1)
     return checkpoint(examples.repartition(partitions, *keys).sortWithinPartitions(*keys))
 

@@ -118,6 +118,15 @@ def test_the_forest_has_200_gini_trees_of_depth_five_at_most(awkward_features):
     assert forest.getImpurity() == "gini" and forest.numFeatures == 10
 
 
+def test_a_forest_task_holds_a_bounded_share_of_many_examples(spark):
+    columns = [f"id AS {name}" for name in ("row_id", *PAIR, *FEATURES)]
+    features = spark.range(1_000_000).selectExpr(*columns, "int(id % 2) AS label")
+    examples = repeat_buyers.training_examples(features)
+    sizes = [size for _, size in rows_of(examples.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 105_000
+    assert not repeat_buyers.new_forest().getCacheNodeIds()
+
+
 def test_the_same_seed_gives_the_same_forest_in_any_partitioning(awkward_features):
     def scores(features, seed):
         forest = repeat_buyers.train_forest(features, num_trees=5, seed=seed)
