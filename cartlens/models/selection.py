@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.sampling import HOLDOUT, SEED, TRAIN, random_fold
+from cartlens.models.depths import scores_by_depth
 from cartlens.models.evaluation import area_under_roc
 from cartlens.models.repeat_buyers import new_forest, train_test_split, training_examples
 from cartlens.models.training import fit_classifier, score
@@ -70,21 +71,22 @@ def tune_forest(
     """Cross-validate every setting. Return their table, and the best one fitted to all rows.
 
     A fold that lacks a label counts as 0.5. Ties go to the shallower, then the smaller forest.
+    Per fold and number of trees only the deepest forest is grown, since it contains the others.
     """
     spark = features.sparkSession
     examples = training_examples(features).withColumn("fold", random_fold(PAIR, folds, seed))
     setting = ["num_trees", "max_depth"]
     trials = list(itertools.product(num_trees, max_depths, range(folds)))
 
-    def fold_scores(trial: tuple[int, int, int]) -> DataFrame:
-        trees, depth, fold = trial
+    def fold_scores(fit: tuple[int, int]) -> DataFrame:
+        trees, fold = fit
         held_out = F.col("fold") == fold
-        scores = _fit_and_score(
-            new_forest(trees, depth, seed), examples.where(~held_out), examples.where(held_out)
-        )
-        return scores.withColumns(dict(zip([*setting, "fold"], map(F.lit, trial))))
+        forest = fit_classifier(new_forest(trees, max(max_depths), seed), examples.where(~held_out))
+        scores = materialize(scores_by_depth(forest, examples.where(held_out), max_depths))
+        return scores.withColumns({"num_trees": F.lit(trees), "fold": F.lit(fold)})
 
-    scores = _union_of_each(spark, fold_scores, sorted(trials, reverse=True))
+    fits = itertools.product(sorted(num_trees, reverse=True), range(folds))
+    scores = _union_of_each(spark, fold_scores, fits)
     results = (
         spark.tvf.inline(F.array(*(F.struct(*map(F.lit, trial)) for trial in trials)))
         .toDF(*setting, "fold")
