@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType
 
 from cartlens.analytics.features import DISTINCT_COUNTS, row_counts
 from cartlens.ingest.tracked import TrackedTable
+from cartlens.operators.distinct import distinct_values_by
 from cartlens.schemas import ACTIVITY_FEATURES, PAIR, schema_of
 
 _FEATURES = schema_of(**dict.fromkeys([*PAIR, *ACTIVITY_FEATURES], LongType()))
@@ -40,13 +41,7 @@ class PairActivityStore(TrackedTable):
 
     def _unseen_values(self, actions: DataFrame) -> DataFrame:
         """Rows with a pair and one of its items, categories or days; the other two are null."""
-        columns = list(DISTINCT_COUNTS.values())
-        values = (
-            actions.groupingSets([(*PAIR, column) for column in columns], *PAIR, *columns)
-            .count()
-            .select(*PAIR, *columns)
-            .dropna(how="all", subset=columns)
-        )
+        values = distinct_values_by(actions, PAIR, list(DISTINCT_COUNTS.values()))
         seen = self.read_side(_SEEN, values.schema, only=actions.select(*PAIR))
         return values.join(seen, [values[c].eqNullSafe(seen[c]) for c in seen.columns], "left_anti")
 

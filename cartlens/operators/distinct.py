@@ -6,6 +6,8 @@ first: ordinary groups use sets, and only huge ones are shuffled by value, which
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,54 @@ def count_distinct_by(
         columns = {name: count(value) for name, value in values.items()} | dict(others)
         return part.groupBy(*keys).agg(*(value.alias(name) for name, value in columns.items()))
 
+    ordinary, huge = partial(aggregate, count=_set_size), partial(aggregate, count=F.count_distinct)
+    return _by_group_size(rows, keys, ordinary, huge, max_set_rows)
+
+
+def distinct_values_by(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_set_rows: int = 50_000
+) -> DataFrame:
+    """A row per group and distinct non-null value of one of ``columns``. The others are null.
+
+    Unless ``rows`` is small, its key columns are read one extra time, so pass a scan.
+    """
+
+    def from_sets(part: DataFrame) -> DataFrame:
+        # Shuffling first keeps a task from holding the values of a whole compressed input split.
+        groups = part.repartition(*keys).groupBy(*keys)
+        sets = groups.agg(*(F.collect_set(column).alias(column) for column in columns))
+        *starts, end = accumulate(map(F.size, columns), initial=F.lit(0))
+        values = (F.get(c, F.col("_place") - start).alias(c) for c, start in zip(columns, starts))
+        places = F.explode(F.sequence(F.lit(0), end - 1))
+        return sets.withColumn("_place", places).select(*keys, *values)
+
+    def by_value(part: DataFrame) -> DataFrame:
+        groups = part.groupingSets([(*keys, column) for column in columns], *keys, *columns)
+        return groups.count().select(*keys, *columns)
+
+    values = _by_group_size(rows.select(*keys, *columns), keys, from_sets, by_value, max_set_rows)
+    return values.dropna(how="all", subset=list(columns))
+
+
+def _by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    for_ordinary: Callable[[DataFrame], DataFrame],
+    for_huge: Callable[[DataFrame], DataFrame],
+    max_set_rows: int,
+) -> DataFrame:
+    """Pass each group whole to one of two equivalent aggregations, and unite their results."""
     if is_small(rows):
-        return aggregate(rows, _set_size)
+        return for_ordinary(rows)
     hashed = rows.withColumn("_group", F.xxhash64(*keys))
     sample = hashed.select("_group").sample(min(1.0, _SAMPLED_ROWS / max_set_rows), seed=0)
     huge = materialize(sample.groupBy("_group").count().where(F.col("count") >= _SAMPLED_ROWS))
     if huge.isEmpty():
-        return aggregate(rows, _set_size)
+        return for_ordinary(rows)
     if not is_small(huge):
-        return aggregate(rows, F.count_distinct)
-    ordinary = aggregate(hashed.join(huge, "_group", "left_anti"), _set_size)
-    return ordinary.union(aggregate(hashed.join(huge, "_group", "left_semi"), F.count_distinct))
+        return for_huge(rows)
+    ordinary = for_ordinary(hashed.join(huge, "_group", "left_anti"))
+    return ordinary.union(for_huge(hashed.join(huge, "_group", "left_semi")))
 
 
 def _set_size(value: Column | str) -> Column:
