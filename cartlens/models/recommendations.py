@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.days import is_valid_day
 from cartlens.functions.predicates import present
-from cartlens.operators.joins import lookup_join
+from cartlens.operators.joins import is_small, lookup_join, prefilter
 from cartlens.operators.ordering import running_totals
 from cartlens.operators.ranking import best_first, top_k_per_group
 from cartlens.schemas import SALE_DAY
-from cartlens.sources.scratch import materialize, supersede
+from cartlens.sources.scratch import materialize, release, supersede
 
 # Everyone's taste for the shelf of all merchants: a fallback once their own shelves run out.
 _GENERAL_TASTE = 0.01
@@ -26,6 +26,7 @@ _GENERAL_TASTE = 0.01
 _FIRST_STRETCH = 4
 _STRETCH_GROWTH = 8
 _PLACES_PER_BLOCK = 256
+_ROWS_PER_TASK = 300_000
 
 
 def recommend_merchants(log: DataFrame, before: str = SALE_DAY, k: int = 10) -> DataFrame:
@@ -65,29 +66,53 @@ def _best_unvisited(tastes: DataFrame, appeals: DataFrame, visited: DataFrame, k
     shelves = materialize(running_totals(appeals, order, {"place": F.lit(1)}, by=["shelf"]))
     shelves = shelves.withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
     picks = visited.selectExpr("user_id", "0 AS pick_rank", "seller_id", "0D AS score").limit(0)
-    first, last, promising = 1, _FIRST_STRETCH, tastes
+    first, last, promising, settled = 1, _FIRST_STRETCH, tastes, picks
     while True:
-        stretch = shelves.where(F.col("place").between(first, last))
+        stretch = materialize(shelves.where(F.col("place").between(first, last)).drop("place"))
         blocks = stretch.groupBy("shelf", "block").agg(F.max("appeal").alias("best"))
-        to_beat = picks.where(F.col("pick_rank") == k).select("user_id", "score")
+        to_beat = picks.where(F.col("pick_rank") == k).selectExpr("user_id", "score AS to_beat")
         promising = supersede(
             promising,
             lookup_join(lookup_join(tastes, to_beat, ["user_id"], "left"), blocks, ["shelf"])
-            .where("score IS NULL OR taste * best >= score")
-            .select("user_id", "shelf", "taste", "block"),
+            .where("to_beat IS NULL OR taste * best >= to_beat")
+            .select("user_id", "shelf", "taste", "block", "to_beat"),
         )
         if promising.isEmpty():
-            return picks
-        contenders = (
-            lookup_join(promising, stretch, ["shelf", "block"])
-            .selectExpr("user_id", "seller_id", "taste * appeal AS score")
-            .unionByName(picks.drop("pick_rank"))
-            .groupBy("user_id", "seller_id")
-            .agg(F.max("score").alias("score"))
-            .join(visited, ["user_id", "seller_id"], "left_anti")
-        )
+            release(stretch, promising)
+            return settled.unionByName(picks)
+        contenders = _contenders(promising, stretch, picks, visited)
         by_score = best_first("seller_id", "score")
         best = top_k_per_group(contenders, ["user_id"], by_score, k, "pick_rank")
-        picks = supersede(picks, best.select(*picks.columns))
-        tastes = promising.drop("block").distinct()
+        earlier, picks = picks, materialize(best.select(*picks.columns))
+        release(stretch)
+        # Users who have left all shelves keep their picks, which are not carried any further.
+        finished = earlier.join(picks.where("pick_rank = 1"), "user_id", "left_anti")
+        settled = settled.unionByName(finished)
+        # Appeal falls along a shelf, so if any of its blocks is promising, the first one is.
+        leading = promising.where(F.col("block") == first // _PLACES_PER_BLOCK)
+        tastes = leading.select("user_id", "shelf", "taste")
         first, last = last + 1, last * _STRETCH_GROWTH
+
+
+def _contenders(
+    promising: DataFrame, stretch: DataFrame, picks: DataFrame, visited: DataFrame
+) -> DataFrame:
+    """``(user_id, seller_id, score)`` for users who read on: their picks and what may beat them."""
+    seen = prefilter(visited, stretch, ["seller_id"]).withColumn("seen", F.lit(True))
+    known = picks.drop("pick_rank").unionByName(seen, allowMissingColumns=True)
+    known = prefilter(known, promising, ["user_id"]).withColumnRenamed("seller_id", "known_id")
+    rows = promising.unionByName(known, allowMissingColumns=True)
+    if is_small(stretch):
+        # Once a user's rows lie together, the many merchants that they fan out to need no shuffle.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        at_most = promising.count() + picks.count() + visited.count()
+        rows = rows.repartition(max(at_most // _ROWS_PER_TASK, cores), "user_id")
+    return (
+        lookup_join(rows, stretch, ["shelf", "block"], "left")
+        .withColumn("score", F.expr("coalesce(score, taste * appeal)"))
+        .where("to_beat IS NULL OR score >= to_beat")
+        .groupBy("user_id", F.coalesce("known_id", "seller_id").alias("seller_id"))
+        .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
+        .where("seen IS NULL")
+        .drop("seen")
+    )

@@ -11,6 +11,7 @@ from cartlens.models.embeddings import item_embeddings, similar_items
 from cartlens.models.gender import category_slots
 from cartlens.models.recommendations import recommend_merchants
 from cartlens.models.segments import SHARES, shopper_segments
+from cartlens.operators.ranking import top_k_per_group
 from cartlens.plans import learning
 from cartlens.plans.catalog import public_functions
 from cartlens.schemas import CLICK
@@ -117,6 +118,24 @@ def test_picks_are_the_best_of_all_unvisited_merchants(spark, awkward_dir):
     assert rows_of(recommend_merchants(log)) == [row for row in everything if row[1] <= 10]
 
 
+def test_only_users_who_read_on_are_ranked_again(spark, monkeypatch):
+    ranked = []
+
+    def watching(contenders, *arguments):
+        ranked.append({row.user_id for row in contenders.select("user_id").collect()})
+        return top_k_per_group(contenders, *arguments)
+
+    monkeypatch.setattr("cartlens.models.recommendations.top_k_per_group", watching)
+    shoppers = [action(user, seller=user % 3, day="0601") for user in range(1, 31)]
+    crawler = [action(0, seller=seller, day="0601") for seller in range(600)]
+    log = log_of(spark, *shoppers, *crawler, action(1, seller=600, day="0601"))
+    picks = rows_of(recommend_merchants(log, k=2))
+    assert ranked[0] == set(range(1, 31)) and ranked[-1] == {0}
+    assert sorted((user, seller) for user, _, seller, _ in picks) == [(0, 600)] + [
+        (user, seller) for user in range(1, 31) for seller in range(3) if seller != user % 3
+    ]
+
+
 def test_embeddings_tell_what_held_out_users_browse_together(spark, sample_dir):
     log = table(spark, sample_dir, "user_log").withColumn("split", random_split(["user_id"]))
     vectors = dict(item_embeddings(log.where("split = 'train'")).collect())
